@@ -14,6 +14,9 @@ from churnlens.schemas import EXACT_DECIMAL
 # Field contents that stand for a missing value in files that are read by header name.
 NULL_WORDS = ("", "NA", "N/A", "None", "null")
 
+# Types whose fields never fail a file: any text is text, and an invalid date becomes null.
+NEVER_AT_FAULT = ("string", "date")
+
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 _WELL_QUOTED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
@@ -59,7 +62,7 @@ def typed_value(text: Column, kind: str) -> Column:
 
 
 def is_bad_number(text: Column, kind: str) -> Column:
-    """Tell whether a numeric field holds something else. Text and dates are never at fault."""
-    if kind in ("string", "date"):
+    """Tell whether a numeric field holds something else."""
+    if kind in NEVER_AT_FAULT:
         return F.lit(False)
     return text.isNotNull() & typed_value(text, kind).isNull()

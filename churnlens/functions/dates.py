@@ -28,7 +28,7 @@ def date_from_integer(value: Column) -> Column:
 
 def date_from_text(text: Column) -> Column:
     """Read YYYYMMDD text; null unless it is exactly eight digits that name a real day."""
-    return F.when(text.rlike(r"\A[0-9]{8}\z"), _calendar_day(text.try_cast("int"), earliest=10101))
+    return _calendar_day(F.when(text.rlike(r"\A[0-9]{8}\z"), text.try_cast("int")), earliest=10101)
 
 
 def date_from_iso_text(text: Column) -> Column:

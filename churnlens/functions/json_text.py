@@ -9,25 +9,30 @@ from churnlens.functions.numbers import number_from_text
 from churnlens.schemas import FEATURES, NUMERIC_FEATURES, ddl
 
 # The variant types of JSON strings and integers; an integer beyond 64 bits is read as a decimal.
-_CODE_TYPES = ["STRING", "BIGINT", *(f"DECIMAL({digits},0)" for digits in range(19, 39))]
+_CODE_TYPES = r"\A(?:STRING|BIGINT|DECIMAL\((?:19|[23][0-9]),0\))\z"
 
+# Nearly every request body has this form, and then needs no parser.
+_PLAIN_BODY = r'\A\{"msno": ?"([^"\\\x00-\x1f]*+)"\}\z'
 
-def _top_level_members(text: Column, members: Mapping[str, str]) -> Column:
-    """Parse the named members of a JSON object; null if the text is anything but one object.
 
-    ``from_json`` ignores whatever follows the first value. Inside an array, with a closing null
-    that must come out as the second and last element, nothing can follow unnoticed.
+def _parsed_values(text: Column, members: Mapping[str, str]) -> Column:
+    """Parse text as the start of an array of objects that ends with a null.
+
+    ``from_json`` ignores whatever follows the first value. Inside an array it cannot.
     """
-    values = F.from_json(
+    return F.from_json(
         F.concat(F.lit("["), text, F.lit(",null]")),
         f"array<struct<{ddl(members)}>>",
         {"allowSingleQuotes": "false"},
     )
+
+
+def _only_object(values: Column) -> Column:
     return F.when(F.size(values) == 2, F.get(values, 0))
 
 
 def _code(member: Column) -> Column:
-    return F.when(F.schema_of_variant(member).isin(_CODE_TYPES), member.cast("string"))
+    return F.when(F.schema_of_variant(member).rlike(_CODE_TYPES), member.cast("string"))
 
 
 def read_documents(frame: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -39,8 +44,10 @@ def read_documents(frame: DataFrame, features: Sequence[str] = FEATURES) -> Data
     members = {name: "string" if name in NUMERIC_FEATURES else "variant" for name in features}
     readers = {"string": number_from_text, "variant": _code}
     document = F.col("features")
+    # With a projection per step, a document is parsed once however often it is used.
     return (
-        frame.withColumn("features", _top_level_members(document, members))
+        frame.withColumn("features", _parsed_values(document, members))
+        .withColumn("features", _only_object(document))
         .withColumns({name: readers[kind](document[name]) for name, kind in members.items()})
         .drop("features")
     )
@@ -53,5 +60,7 @@ def feature_document() -> Column:
 
 def requested_subscriber(body: Column) -> Column:
     """Return the top-level string ``msno`` of a request body; null if it has none."""
-    member = _top_level_members(body, {"msno": "variant"})["msno"]
-    return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
+    member = _only_object(_parsed_values(body, {"msno": "variant"}))["msno"]
+    return F.when(body.rlike(_PLAIN_BODY), F.regexp_extract(body, _PLAIN_BODY, 1)).when(
+        F.schema_of_variant(member) == "STRING", member.cast("string")
+    )

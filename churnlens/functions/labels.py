@@ -44,3 +44,9 @@ class DisplayLabels:
 
 
 ENGLISH = DisplayLabels()
+
+
+def shortened_id(msno: Column) -> Column:
+    """Show a subscriber id by its first 14 and last 8 characters, unless that hides nothing."""
+    ends = F.concat(F.substring(msno, 1, 14), F.lit("..."), F.substring(msno, -8, 8))
+    return F.when(F.length(msno) > 14 + 8, ends).otherwise(msno)

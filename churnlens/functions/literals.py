@@ -17,7 +17,9 @@ def constant(value: object, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), kind)
 
 
-def constant_rows(spark: SparkSession, rows: Iterable[tuple], columns: Mapping[str, str]) -> DataFrame:
+def constant_rows(
+    spark: SparkSession, rows: Iterable[tuple], columns: Mapping[str, str]
+) -> DataFrame:
     """Return a few rows as a frame that, unlike ``createDataFrame``, starts no Python workers."""
     structs = constant([dict(zip(columns, row)) for row in rows], f"array<struct<{ddl(columns)}>>")
     return spark.range(0, 1, numPartitions=1).select(F.inline(structs))

@@ -1,32 +1,34 @@
 """Strict reading of numbers from text, and guarded ratios.
 
-Spark's casts also accept ``NaN``, ``1d``, ``0x1p3`` and tabs, so the text is matched first.
+Spark's casts also accept ``NaN``, ``1d``, ``0x1p3`` and tabs, so only text made of a numeral's
+characters is passed on to them.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from churnlens.schemas import EXACT_DECIMAL
 
-_NUMBER_TEXT = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
-_INTEGER_TEXT = r"\A *+[+-]?+[0-9]++ *+\z"
+_NUMBER_CHARACTERS = r"\A[-+.0-9eE ]++\z"
+_INTEGER_CHARACTERS = r"\A[-+0-9 ]++\z"
 
 
 def number_from_text(text: Column) -> Column:
     """Read a finite decimal numeral as a double; null for any other text."""
-    value = text.try_cast("double")
-    # Text that is short and has no exponent cannot overflow, which saves converting it twice.
-    plain = (F.octet_length(text) < 300) & ~text.contains("e") & ~text.contains("E")
-    return F.when(text.rlike(_NUMBER_TEXT) & (plain | (F.abs(value) < float("inf"))), value)
+    # The remainder keeps a finite value and makes NaN of an overflow, without converting twice.
+    finite = F.nanvl(text.try_cast("double") % math.inf, F.lit(None))
+    return F.when(text.rlike(_NUMBER_CHARACTERS), finite)
 
 
 def integer_from_text(text: Column) -> Column:
     """Read an optional sign and digits as a 32-bit integer; null for any other text."""
-    return F.when(text.rlike(_INTEGER_TEXT), text.try_cast("int"))
+    return F.when(text.rlike(_INTEGER_CHARACTERS), text.try_cast("int"))
 
 
 def decimal_from_text(text: Column) -> Column:
-    """Read a numeral exactly, to nine places with halves up; null if it is none or is too large."""
+    """Read a numeral exactly, to nine places with halves up; null if it is none or too large."""
     size = F.abs(number_from_text(text))
     # A vanishing value such as 1e-999999999 would otherwise be expanded digit by digit.
     return F.when(size < 1e-10, F.lit("0")).when(size < 1e30, text).try_cast(EXACT_DECIMAL)

@@ -123,7 +123,8 @@ def upsert_members(warehouse: Warehouse, members: DataFrame, deliveries: DataFra
             .when(F.col("was_member"), "updated")
             .otherwise("inserted")
         )
-        return release.replace(CURRENT_MEMBERS, merged.select("msno", "row.*", action.alias("action")))
+        current = merged.select("msno", "row.*", action.alias("action"))
+        return release.replace(CURRENT_MEMBERS, current)
 
 
 def start_usage_state(warehouse: Warehouse, logs: DataFrame, reference_date: date) -> None:

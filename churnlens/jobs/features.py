@@ -99,15 +99,17 @@ def upsert_history(
     with warehouse.release() as release:
         history = release.read(HISTORY, TABLES[HISTORY])
         old = history.where(is_touched)
+        new = documents.join(old, key, "left_anti")
         parts = {
             "kept": old.join(documents, key, "left_anti"),
             "updated": documents.join(old.select(*key, "snapshot_id"), key),
-            "inserted": with_new_ids(documents.join(old, key, "left_anti"), history, "snapshot_id", key),
+            "inserted": with_new_ids(new, history, "snapshot_id", key),
         }
         merged = checkpointed(
-            stacked(part.select(*columns, F.lit(name).alias("action")) for name, part in parts.items())
+            stacked(parts[name].select(*columns, F.lit(name).alias("action")) for name in parts)
         )
         rewritten = release.replace_dates(HISTORY, merged.drop("action"), "snapshot_date")
 
     untouched = warehouse.read(HISTORY).where(~is_touched).withColumn("action", F.lit("kept"))
-    return untouched.unionByName(rewritten.join(merged.select("snapshot_id", "action"), "snapshot_id"))
+    actions = merged.select("snapshot_id", "action")
+    return untouched.unionByName(rewritten.join(actions, "snapshot_id"))

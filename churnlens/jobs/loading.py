@@ -64,8 +64,9 @@ def organise_by_subscriber(
 def build_manifest(folder: str, file_names: Mapping[str, str] | None = None) -> dict:
     """List the file and the field order of each raw table; a file is ``<table>.csv`` by default."""
     names = {**{table: f"{table}.csv" for table in RAW_TABLES}, **(file_names or {})}
+    root = str(folder).rstrip("/")
     specs = [
-        {"table": table, "file": f"{str(folder).rstrip('/')}/{names[table]}", "columns": list(columns)}
+        {"table": table, "file": f"{root}/{names[table]}", "columns": list(columns)}
         for table, columns in RAW_TABLES.items()
     ]
     return {"table_specs": specs}
@@ -94,8 +95,8 @@ def bulk_load(
     with warehouse.release() as release:
 
         def copy(spec: Mapping) -> tuple[str, int]:
-            table = spec["table"]
-            rows = read_by_position(warehouse.spark, spec["file"], table, spec["columns"], multiline)
+            table, path, columns = spec["table"], spec["file"], spec["columns"]
+            rows = read_by_position(warehouse.spark, path, table, columns, multiline)
             return table, release.replace(table, rows).count()
 
         return dict(concurrently(warehouse.spark, copy, specs))

@@ -39,6 +39,7 @@ def _fit_and_promote(
         judged = with_scores(rows.where(~is_train), model).withColumnRenamed("is_churn", "outcome")
         quality = {row.split: row for row in ranking_quality(judged, ["split"]).collect()}
         sizes = dict(rows.groupBy("split").count().collect())
+        examples = train.select(feature_document()).take(_INPUT_EXAMPLES)
         run = TrainingRun(
             model_version=model.version,
             parameters={**asdict(settings), **facts},
@@ -48,7 +49,7 @@ def _fit_and_promote(
                 for split in held_out
                 for metric in ("auc", "log_loss")
             },
-            input_examples=[text for (text,) in train.select(feature_document()).take(_INPUT_EXAMPLES)],
+            input_examples=[text for (text,) in examples],
         )
         register(release, model, preparation, run)
     return Trained(run, published_model(warehouse), rows)

@@ -11,6 +11,13 @@ from churnlens.operators.snapshot import with_defaults
 from churnlens.schemas import NUMERIC_FEATURES
 from churnlens.session import checkpointed
 
+_TERM_COLUMNS = {
+    "term": "string",
+    "feature_mean": "double",
+    "feature_stddev": "double",
+    "coefficient": "double",
+}
+
 
 def logistic_coefficients(rows: DataFrame, penalty: float = 0.005) -> DataFrame:
     """Fit a logistic model on the standardised numerics, with missing values as 0.
@@ -31,8 +38,5 @@ def logistic_coefficients(rows: DataFrame, penalty: float = 0.005) -> DataFrame:
         (name, scales.means[name], scales.deviations[name], float(weight))
         for name, weight in zip(NUMERIC_FEATURES, fitted.coefficients.toArray())
     ]
-    return constant_rows(
-        rows.sparkSession,
-        [*terms, ("intercept", None, None, fitted.intercept)],
-        {"term": "string", **dict.fromkeys(("feature_mean", "feature_stddev", "coefficient"), "double")},
-    )
+    terms.append(("intercept", None, None, fitted.intercept))
+    return constant_rows(rows.sparkSession, terms, _TERM_COLUMNS)

@@ -57,7 +57,9 @@ class Preparation:
 
     def positions(self) -> list[tuple[str, str | None]]:
         """Return the feature, and for an indicator its category, at each position of a vector."""
-        indicators = [(name, value) for name in CATEGORICAL_FEATURES for value in self.categories[name]]
+        indicators = [
+            (name, value) for name in CATEGORICAL_FEATURES for value in self.categories[name]
+        ]
         return [(name, None) for name in NUMERIC_FEATURES] + indicators
 
     def _filled(self, name: str) -> Column:

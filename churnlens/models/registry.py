@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from churnlens.errors import MissingDataError
 from churnlens.models.preparation import Preparation
 from churnlens.models.trees import Node, TreeModel
-from churnlens.schemas import FEATURES, NUMERIC_FEATURES, TABLES, ddl
+from churnlens.schemas import FEATURE_TYPES, FEATURES, TABLES, ddl
 from churnlens.session import collect_bounded
 from churnlens.sources.warehouse import Release, Warehouse
 
@@ -69,8 +69,8 @@ def load_models(trees: DataFrame) -> list[TreeModel]:
 
 def _node(members: dict) -> Node:
     """Build a node from JSON, in which a number that is not finite is written as text."""
-    numbers = {name: float(members[name]) for name in ("threshold", "leaf_value") if name in members}
-    return Node(**{**members, **numbers})
+    numeric = members.keys() & {"threshold", "leaf_value"}
+    return Node(**(members | {name: float(members[name]) for name in numeric}))
 
 
 def production_model(trees: DataFrame) -> TreeModel:
@@ -91,21 +91,22 @@ def published_model(warehouse: Warehouse) -> TreeModel:
 
 def next_version(release: Release) -> int:
     """Return the number of the version that this release would add."""
-    highest = release.read(TREES).agg(F.max("model_version")).first()[0] if release.has(TREES) else 0
+    (highest,) = release.read(TREES, TABLES[TREES]).agg(F.max("model_version")).first()
     return (highest or 0) + 1
 
 
-def register(release: Release, model: TreeModel, preparation: Preparation, run: TrainingRun) -> None:
+def register(
+    release: Release, model: TreeModel, preparation: Preparation, run: TrainingRun
+) -> None:
     """Add a version. Its trees and its record appear together when the release is published."""
     trees = [(model.version, tree_no, nodes) for tree_no, nodes in model.trees.items()]
-    kinds = {name: "double" if name in NUMERIC_FEATURES else "string" for name in FEATURES}
     record = {
         **asdict(run),
         "trained_at": datetime.now(timezone.utc),
         "parameters": {name: str(value) for name, value in run.parameters.items()},
         "feature_count": len(FEATURES),
         "preparation": json.dumps(asdict(preparation)),
-        "input_schema": ddl(kinds),
+        "input_schema": ddl(FEATURE_TYPES),
     }
     for name, rows, columns in ((TREES, trees, TABLES[TREES]), (RUNS, [record], _RUN_COLUMNS)):
         release.append(name, release.spark.createDataFrame(rows, ddl(columns)).hint("rebalance"))

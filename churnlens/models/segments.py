@@ -18,7 +18,7 @@ def _distance_to_own_mean(assigned: DataFrame, segments: int) -> tuple[Column, s
     axes = range(len(_AXES))
     mean = F.array(*(F.avg(F.col("point")[axis]) for axis in axes))
     means = dict(assigned.groupBy("segment").agg(mean).collect())
-    listed = constant([means.get(segment) for segment in range(segments + 1)], "array<array<double>>")
+    listed = constant(list(map(means.get, range(segments + 1))), "array<array<double>>")
     offsets = [F.col("point")[axis] - listed[F.col("segment")][axis] for axis in axes]
     return sum(offset * offset for offset in offsets), set(means)
 

@@ -58,7 +58,7 @@ def _shuffled_within_label(rows: DataFrame, seed: int) -> DataFrame:
 
 
 def stratified_split(rows: DataFrame, seed: int = SEED) -> DataFrame:
-    """Add ``split`` to the rows labelled 0 or 1: 70% train, 15% valid and 15% test of each label."""
+    """Add ``split`` to rows labelled 0 or 1: 70% train, 15% valid and 15% test of each label."""
     split = (
         F.when(F.expr(f"place < (label_rows * {_TRAIN_END} + 50) div 100"), "train")
         .when(F.expr(f"place < (label_rows * {_VALID_END} + 50) div 100"), "valid")
@@ -68,6 +68,6 @@ def stratified_split(rows: DataFrame, seed: int = SEED) -> DataFrame:
 
 
 def stratified_folds(rows: DataFrame, folds: int, seed: int = SEED) -> DataFrame:
-    """Add ``fold``, from 1, to the rows labelled 0 or 1; a label's folds differ by at most a row."""
+    """Add ``fold``, from 1, to rows labelled 0 or 1; a label's folds differ by at most a row."""
     fold = (F.col("place") % folds + 1).cast("int")
     return _shuffled_within_label(rows, seed).select(*rows.columns, fold.alias("fold"))

@@ -13,11 +13,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from churnlens.errors import SizeLimitError
 from churnlens.schemas import CATEGORICAL_FEATURES, FEATURE_DEFAULTS, FEATURES, NUMERIC_FEATURES
 from churnlens.session import ship_by_value
 
 ship_by_value(__name__)
 
+# Every scoring task holds a model's tables. Those of 250 trees of depth 6 take at most 32 MB.
+MAX_TABLE_BYTES = 512 << 20
+
 _WORD_BITS = 32
 
 # Rows are worked through in pieces whose leaf bits stay in the processor's cache.
@@ -82,10 +86,10 @@ class LeafTables:
         self.leaf_values = np.array(values)
         # One more column of zeros serves the words of a large tree in which no bit is left.
         self._word_values = np.pad(self.leaf_values.reshape(-1, _WORD_BITS), ((0, 0), (0, 1)))
-        self._tables = {
-            name: _feature_table([split for split in splits if split[0].feature == name], len(values))
-            for name in FEATURES
-        }
+        tests = {(node.feature, node.test_value) for node, _, _ in splits}
+        if len(tests) * len(values) // 8 > MAX_TABLE_BYTES:
+            raise SizeLimitError(f"Model {model.version} is too large to send to every task.")
+        self._tables = {name: _feature_table(name, splits, len(values)) for name in FEATURES}
 
     def _ranges(self, name: str, column: pa.Array) -> np.ndarray:
         tested, _ = self._tables[name]
@@ -94,7 +98,7 @@ class LeafTables:
         return pc.index_in(column, pa.array(tested, column.type)).fill_null(len(tested)).to_numpy()
 
     def reachable(self, rows: pa.StructArray) -> Iterator[np.ndarray]:
-        """Yield, piece by piece, the leaf bits that each value allows: features by rows by words."""
+        """Yield, in pieces, the leaf bits that each value allows: features by rows by words."""
         ranges = [self._ranges(name, rows.field(name)) for name in FEATURES]
         words = len(self._word_values)
         bits = np.empty((len(FEATURES), _PIECE_ROWS, words), np.uint32)
@@ -111,8 +115,11 @@ class LeafTables:
         return self._word_values.take(word_starts + lowest_bit)
 
 
-def _feature_table(splits: list[tuple[Node, slice, slice]], leaves: int) -> tuple[list, np.ndarray]:
+def _feature_table(
+    feature: str, all_splits: list[tuple[Node, slice, slice]], leaves: int
+) -> tuple[list, np.ndarray]:
     """Return a feature's test values, and the reachable leaves of each range between them."""
+    splits = [split for split in all_splits if split[0].feature == feature]
     tested = sorted({node.test_value for node, _, _ in splits})
     place_of = {value: place for place, value in enumerate(tested)}
     ranges = np.arange(len(tested) + 1)

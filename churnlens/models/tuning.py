@@ -41,7 +41,8 @@ def cross_validate(
     def judged_fold(trial: tuple[int, int, int]) -> DataFrame:
         depth, rate_pct, fold = trial
         preparation, matrix = prepared[fold - 1]
-        fitted = replace(base, max_depth=depth, learning_rate=rate_pct / 100).classifier().fit(matrix)
+        settings = replace(base, max_depth=depth, learning_rate=rate_pct / 100)
+        fitted = settings.classifier().fit(matrix)
         return fitted.transform(encoded(folded.where(F.col("fold") == fold), preparation)).select(
             *(F.lit(value).alias(name) for name, value in zip([*_SETTING, "fold"], trial)),
             vector_to_array(F.col("probability"))[1].alias("churn_probability"),

@@ -99,7 +99,7 @@ def running_billing_features(transactions: DataFrame, reference_date: date) -> D
 
 
 def billing_summary(transactions: DataFrame) -> DataFrame:
-    """Return each subscriber's row count, first transaction, latest expiry and cancellation flag."""
+    """Return each subscriber's row count, first transaction, latest expiry and cancel flag."""
     return billing_rows(transactions).groupBy("msno").agg(*_history_totals()).drop("latest")
 
 

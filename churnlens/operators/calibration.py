@@ -67,6 +67,9 @@ def isotonic_calibration(judged: DataFrame, keys: Sequence[str]) -> DataFrame:
     pools = points.groupBy(*keys, F.col("pool").alias("churn_probability")).agg(*sums)
     run = Window.partitionBy(*keys, "pool")
     rate = F.sum("churners").over(run) / F.sum("predictions").over(run)
-    rates = _pooled(pools, keys).withColumn("calibrated_probability", rate)
-    by_pool = rates.select(*keys, F.col("churn_probability").alias("pool"), "calibrated_probability")
+    by_pool = (
+        _pooled(pools, keys)
+        .withColumn("calibrated_probability", rate)
+        .select(*keys, F.col("churn_probability").alias("pool"), "calibrated_probability")
+    )
     return points.join(by_pool, [*keys, "pool"]).drop("pool", BLOCK)

@@ -21,11 +21,10 @@ def _bin_counts(documents: DataFrame, cut_points: dict[str, list[float]]) -> Dat
     """Count documents per date, feature and bin. Missing values fall in the null bin."""
 
     def bin_of(name: str) -> Column:
-        value = F.col(name)
         if name not in cut_points:
-            return value
-        cuts_below = sum(((value > cut).cast("int") for cut in cut_points[name]), F.lit(0))
-        return F.when(value.isNotNull(), cuts_below.cast("string"))
+            return F.col(name)
+        ranges = [f"WHEN {name} <= {cut!r}D THEN '{n}'" for n, cut in enumerate(cut_points[name])]
+        return F.expr(f"CASE {' '.join(ranges)} WHEN {name} IS NOT NULL THEN 'top' END")
 
     return (
         read_documents(documents)
@@ -90,7 +89,9 @@ def score_drift(predictions: DataFrame, threshold: float) -> DataFrame:
     """Return the exact Kolmogorov-Smirnov distance between each snapshot's scores and the last."""
     score, rows = F.col("churn_probability"), F.col("rows")
     scores = checkpointed(
-        valid_predictions(predictions).groupBy("snapshot_date", score).agg(F.count("*").alias("rows"))
+        valid_predictions(predictions)
+        .groupBy("snapshot_date", score)
+        .agg(F.count("*").alias("rows"))
     )
     # One row per calendar date, so it can be ordered in one task and broadcast.
     in_order = Window.orderBy("snapshot_date")
@@ -107,7 +108,10 @@ def score_drift(predictions: DataFrame, threshold: float) -> DataFrame:
     as_later = scores.select("snapshot_date", score, rows.alias("later"), F.lit(0).alias("earlier"))
     followed = F.broadcast(dates.where(F.col("next_date").isNotNull()))
     as_earlier = scores.join(followed, "snapshot_date").select(
-        F.col("next_date").alias("snapshot_date"), score, F.lit(0).alias("later"), rows.alias("earlier")
+        F.col("next_date").alias("snapshot_date"),
+        score,
+        F.lit(0).alias("later"),
+        rows.alias("earlier"),
     )
     both = (
         as_later.unionByName(as_earlier)
@@ -123,6 +127,5 @@ def score_drift(predictions: DataFrame, threshold: float) -> DataFrame:
         .agg(F.max(F.abs(gap)).alias("ks_distance"))
     )
     drifted = F.coalesce(F.col("ks_distance") > threshold, F.lit(False))
-    return (
-        dates.drop("next_date").join(distances, "snapshot_date").withColumn("drift_detected", drifted)
-    )
+    compared = dates.drop("next_date").join(distances, "snapshot_date")
+    return compared.withColumn("drift_detected", drifted)

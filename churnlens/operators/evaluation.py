@@ -70,7 +70,9 @@ def ranking_quality(judged: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def quality_by_segment(judged: DataFrame, history: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+def quality_by_segment(
+    judged: DataFrame, history: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
     """Return ranking quality per gender, city and payment method, as stored at the time."""
     stored = read_documents(documents_by_date(history), CATEGORICAL_FEATURES)
     key = ["msno", "snapshot_date"]

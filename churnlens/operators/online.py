@@ -18,7 +18,7 @@ SKEW_TOLERANCE = 1e-6
 
 
 def encode_records(snapshot: DataFrame, prefix: str = KEY_PREFIX) -> DataFrame:
-    """Turn a snapshot into one record per subscriber: date and features as text, never the label."""
+    """Turn a snapshot into one record per subscriber: date and features as text, but no label."""
     texts = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in RECORD_FIELDS]
     return one_row_per_subscriber(snapshot).select(
         F.concat(F.lit(prefix), "msno").alias("store_key"),
@@ -42,13 +42,15 @@ def _field(name: str) -> Column:
     return F.try_element_at("field_values", F.lit(name))
 
 
+def _field_columns(records: DataFrame) -> DataFrame:
+    return records.withColumns({name: _field(name) for name in RECORD_FIELDS}).drop("field_values")
+
+
 def stored_fields(store: DataFrame) -> DataFrame:
     """Spread every record into columns as it is stored, with no defaults, whatever its key."""
-    values = {
-        name: number_from_text(_field(name)) if name in NUMERIC_FEATURES else _field(name)
-        for name in RECORD_FIELDS
-    }
-    return store.withColumns({"field_count": F.size("field_values"), **values}).drop("field_values")
+    return _field_columns(store.withColumn("field_count", F.size("field_values"))).withColumns(
+        {name: number_from_text(F.col(name)) for name in NUMERIC_FEATURES}
+    )
 
 
 def subscriber_records(store: DataFrame, prefix: str = KEY_PREFIX) -> DataFrame:
@@ -72,8 +74,7 @@ def decode_records(records: DataFrame) -> DataFrame:
 
     unreadable = [F.when(F.col(name).isNull(), name) for name in NUMERIC_FEATURES]
     return (
-        records.withColumns({name: _field(name) for name in RECORD_FIELDS})
-        .drop("field_values")
+        _field_columns(records)
         .withColumn("snapshot_date", date_from_iso_text(F.col("snapshot_date")))
         .withColumns({name: feature(name) for name in FEATURES})
         .withColumn("bad_fields", F.array_compact(F.array(*unreadable)))

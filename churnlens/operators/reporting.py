@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions.dates import instant
-from churnlens.functions.labels import ENGLISH, DisplayLabels
+from churnlens.functions.labels import ENGLISH, DisplayLabels, shortened_id
 from churnlens.functions.literals import constant
 from churnlens.functions.numbers import percent, sum_or_zero
 from churnlens.functions.risk import BANDS, is_high_risk, risk_band
@@ -208,10 +208,11 @@ def retention_report(
         },
     }
     shown = [F.struct(F.lit(k).alias("card"), text.alias("text")) for k, text in cards.items()]
+    riskiest = watchlist(scored, labels=labels).withColumn("short_id", shortened_id(F.col("msno")))
     return totals.select(
         instant(generated_at).alias("generated_at"),
         "*",
         F.array(*shown).alias("summary_cards"),
         _nested(segment_distribution(scored, labels=labels)).alias("segments"),
-        _nested(watchlist(scored, labels=labels)).alias("watchlist"),
+        _nested(riskiest).alias("watchlist"),
     )

@@ -9,7 +9,7 @@ from churnlens.functions.json_text import requested_subscriber
 from churnlens.functions.risk import predicts_churn
 from churnlens.models.scoring import churn_probability
 from churnlens.models.trees import TreeModel
-from churnlens.operators.online import decode_records, subscriber_records
+from churnlens.operators.online import RECORD_FIELDS, decode_records, subscriber_records
 from churnlens.operators.skew import lookup_join
 
 SERVED = HTTPStatus.OK.value
@@ -57,18 +57,19 @@ def _status() -> Column:
 def with_status(parsed: DataFrame, store: DataFrame) -> DataFrame:
     """Add the status that each parsed request gets, without scoring it."""
     records = _requested_records(parsed, store).select("msno", "is_readable")
-    return lookup_join(parsed, records, ["msno"]).withColumn("status", _status()).drop("is_readable")
+    matched = lookup_join(parsed, records, ["msno"])
+    return matched.withColumn("status", _status()).drop("is_readable")
 
 
 def answer_requests(parsed: DataFrame, store: DataFrame, model: TreeModel) -> DataFrame:
-    """Add status, probability, prediction, model version and the record's date to each request.
+    """Add status, probability, prediction, model version and the decoded record to each request.
 
     The status is 422 for an invalid body, 404 for a subscriber without a record, 500 for a record
     with an unreadable number, and otherwise 200. Only then are the model's three columns set.
     ``parsed`` is read more than once, so it should be stored or checkpointed.
     """
     scores = _requested_records(parsed, store).select(
-        "msno", "is_readable", "snapshot_date", churn_probability(model).alias("score")
+        "msno", "is_readable", *RECORD_FIELDS, churn_probability(model).alias("score")
     )
     served, score = F.col("is_readable"), F.col("score")
     answers = {

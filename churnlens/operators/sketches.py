@@ -26,7 +26,7 @@ HEAVY_SHARE = 0.0015
 
 
 def _towards_later_days(daily: DataFrame, column: str, days: int) -> DataFrame:
-    """Repeat each day's row for every day whose trailing range holds it; ``age`` is the distance."""
+    """Repeat a day's row for each day whose trailing range holds it, ``age`` days later."""
     aged = daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
     return aged.withColumn(column, F.date_add(column, F.col("age")))
 

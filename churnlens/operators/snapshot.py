@@ -97,7 +97,9 @@ def one_row_per_subscriber(snapshot: DataFrame) -> DataFrame:
     return ranked.where(F.col("preference") == 1).drop("preference")
 
 
-def segment_churn_rates(labels: DataFrame, members: DataFrame, transactions: DataFrame) -> DataFrame:
+def segment_churn_rates(
+    labels: DataFrame, members: DataFrame, transactions: DataFrame
+) -> DataFrame:
     """Return the observed churn rate by every subset of city, gender and payment method."""
     # No categorical depends on the reference date.
     methods = billing_features(transactions, date.max).select("msno", "dominant_payment_method")

@@ -14,15 +14,14 @@ from churnlens.jobs.loading import adopt_tables
 from churnlens.operators import billing, history, snapshot, usage
 from churnlens.operators.profile import profile_features
 from churnlens.plans.defaults import BACKFILL_DATES, MIDWEEK, REFERENCE_DATE, REFRESH_DATE, RUN_TIME
-from churnlens.sources.tables import read_table, read_tables
+from churnlens.sources.tables import read_for_parsing, read_table, read_tables
 from churnlens.sources.warehouse import Warehouse
 
 
 def reference_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the default as-of date of a feature run; without any valid date the query fails."""
-    latest = snapshot.latest_dates(
-        read_table(spark, data_dir, "billing_transactions"), read_table(spark, data_dir, "user_logs")
-    )
+    transactions = read_table(spark, data_dir, "billing_transactions")
+    latest = snapshot.latest_dates(transactions, read_table(spark, data_dir, "user_logs"))
     required = F.coalesce("reference_date", F.raise_error(snapshot.NO_VALID_DATE))
     return latest.withColumn("reference_date", required)
 
@@ -100,7 +99,7 @@ def incremental_usage_refresh(
     """
     warehouse = warehouse or Warehouse(spark)
     start_usage_state(warehouse, read_table(spark, data_dir, "user_logs"), as_of)
-    files = read_table(spark, data_dir, "csv_deliveries")
+    files = read_for_parsing(spark, data_dir, "csv_deliveries")
     for run_time in earlier_runs:
         refresh_usage(warehouse, files.where(F.col("received_at") < instant(run_time)), as_of)
     return refresh_usage(warehouse, files, as_of)
@@ -124,7 +123,7 @@ def feature_history_upsert(
 
 def feature_history_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which of a subscriber's stored features changed from one snapshot to their next."""
-    return history.feature_changes(read_table(spark, data_dir, HISTORY))
+    return history.feature_changes(read_for_parsing(spark, data_dir, HISTORY))
 
 
 def features_at_prediction(spark: SparkSession, data_dir: str) -> DataFrame:

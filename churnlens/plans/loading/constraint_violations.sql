@@ -49,13 +49,15 @@ too_long AS (
     SELECT 'label_feedback' AS table_name, count(*) FILTER (length(msno) > 255) AS msno
     FROM label_feedback
     UNION ALL BY NAME
-    SELECT 'monitoring_log' AS table_name, count(*) FILTER (length(metric_name) > 128) AS metric_name
+    SELECT 'monitoring_log' AS table_name,
+           count(*) FILTER (length(metric_name) > 128) AS metric_name
     FROM monitoring_log)
 SELECT table_name, 'not_null' AS rule, name AS column_name, value AS violations
 FROM (UNPIVOT nulls ON COLUMNS(* EXCLUDE (table_name)))
 UNION ALL SELECT table_name, 'unique', column_name, violations FROM repeats
 UNION ALL
-SELECT table_name, 'max_length', name, value FROM (UNPIVOT too_long ON COLUMNS(* EXCLUDE (table_name)))
+SELECT table_name, 'max_length', name, value
+FROM (UNPIVOT too_long ON COLUMNS(* EXCLUDE (table_name)))
 UNION ALL
 SELECT 'label_feedback', 'foreign_key', 'prediction_id', count(prediction_id)
 FROM label_feedback ANTI JOIN prediction_log USING (prediction_id)

@@ -11,6 +11,7 @@ numbered AS (
 SELECT *,
        CASE WHEN regexp_full_match(line || ',', '(("([^"]|"")*"|[^,"]*),)*') THEN list_transform(
            regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,"]*),', 1),
-           lambda field: CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE field END)
+           lambda field: CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"')
+                              ELSE field END)
        END AS fields
 FROM numbered

@@ -12,7 +12,7 @@ from churnlens.operators.sketches import heavy_accounts
 from churnlens.plans.defaults import REFERENCE_DATE
 from churnlens.schemas import RAW_TABLES
 from churnlens.sources.database import Database
-from churnlens.sources.tables import read_table, read_tables
+from churnlens.sources.tables import read_for_parsing, read_table, read_tables
 from churnlens.sources.warehouse import Warehouse
 
 BILLING_FEATURE_INPUT = """
@@ -31,7 +31,7 @@ def delivery_validation(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Check each delivered file against its table's schema, and quarantine those that fail."""
-    files = read_table(spark, data_dir, "csv_deliveries")
+    files = read_for_parsing(spark, data_dir, "csv_deliveries")
     return deliveries.validate_deliveries(warehouse or Warehouse(spark), files).drop("target_table")
 
 
@@ -40,7 +40,7 @@ def csv_typed_scan(
 ) -> DataFrame:
     """Append the valid listening files to a typed table, each bound by its own header."""
     warehouse = warehouse or Warehouse(spark)
-    files = read_table(spark, data_dir, "csv_deliveries")
+    files = read_for_parsing(spark, data_dir, "csv_deliveries")
     deliveries.load_deliveries(warehouse, files, "user_logs")
     return warehouse.read(deliveries.delivered_table("user_logs"))
 
@@ -48,8 +48,8 @@ def csv_typed_scan(
 def csv_force_null_scan(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Read delivered billing files by position, with exact amounts, and quarantine the unreadable."""
-    files = read_table(spark, data_dir, "csv_deliveries")
+    """Read billing files by position, with exact amounts, and quarantine the unreadable."""
+    files = read_for_parsing(spark, data_dir, "csv_deliveries")
     warehouse = warehouse or Warehouse(spark)
     return deliveries.bulk_load_deliveries(warehouse, files, "billing_transactions")
 
@@ -61,7 +61,7 @@ def member_delivery_upsert(
     merged = deliveries.upsert_members(
         warehouse or Warehouse(spark),
         read_table(spark, data_dir, "members"),
-        read_table(spark, data_dir, "csv_deliveries"),
+        read_for_parsing(spark, data_dir, "csv_deliveries"),
     )
     return merged.select(*RAW_TABLES["members"], "delivery_id", "action")
 

@@ -20,7 +20,7 @@ from churnlens.operators.predictions import judged_predictions
 from churnlens.operators.quantiles import approximate_profile
 from churnlens.operators.skew import HotKeys
 from churnlens.plans.defaults import RUN_TIME
-from churnlens.sources.tables import read_table
+from churnlens.sources.tables import read_for_parsing, read_table
 from churnlens.sources.warehouse import Warehouse
 
 _BY_VERSION = ["model_version"]
@@ -82,7 +82,7 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, data_dir: str, threshold: float = 0.2) -> DataFrame:
     """Measure how far each feature's distribution has moved since the first stored snapshot."""
-    return drift.feature_drift(read_table(spark, data_dir, HISTORY), threshold)
+    return drift.feature_drift(read_for_parsing(spark, data_dir, HISTORY), threshold)
 
 
 def score_drift(spark: SparkSession, data_dir: str, threshold: float = 0.1) -> DataFrame:
@@ -92,13 +92,14 @@ def score_drift(spark: SparkSession, data_dir: str, threshold: float = 0.1) -> D
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every numeric feature of every stored snapshot by approximate percentiles."""
-    return approximate_profile(read_table(spark, data_dir, HISTORY))
+    return approximate_profile(read_for_parsing(spark, data_dir, HISTORY))
 
 
 def approx_roc_auc(
     spark: SparkSession, data_dir: str, days: int = 30, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store a small summary per version and day, and estimate the trailing AUC from those alone."""
+    daily = sketches.score_summaries(_judged(spark, data_dir))
     with (warehouse or Warehouse(spark)).release() as release:
-        stored = release.replace("score_summaries", sketches.score_summaries(_judged(spark, data_dir)))
+        stored = release.replace("score_summaries", daily)
     return sketches.estimate_trailing_auc(stored, days)

@@ -7,8 +7,8 @@ dates AS (
 gaps AS (
     SELECT dates.*,
            count(*) FILTER (scores.snapshot_date = dates.snapshot_date) OVER so_far / predictions
-           - count(*) FILTER (scores.snapshot_date = previous_date) OVER so_far / previous_predictions
-               AS gap
+           - count(*) FILTER (scores.snapshot_date = previous_date) OVER so_far
+             / previous_predictions AS gap
     FROM dates JOIN scores ON scores.snapshot_date IN (dates.snapshot_date, previous_date)
     WINDOW so_far AS (PARTITION BY dates.snapshot_date ORDER BY churn_probability))
 SELECT snapshot_date, predictions, mean_probability, previous_date, max(abs(gap)) AS ks_distance,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from churnlens.functions.labels import ENGLISH, DisplayLabels
 from churnlens.jobs.features import HISTORY
+from churnlens.jobs.scoring import publish_scores
 from churnlens.models.explanations import explain_scores
 from churnlens.models.inspection import compare_versions
 from churnlens.models.registry import TREES, load_models, production_model
@@ -46,9 +47,7 @@ def ranked_risk_scores(
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Score, band and rank every subscriber, and replace the stored table of scores."""
-    ranked = reporting.ranked_scores(_scored(spark, data_dir), labels)
-    with (warehouse or Warehouse(spark)).release() as release:
-        return release.replace("risk_scores", ranked)
+    return publish_scores(warehouse or Warehouse(spark), _scored(spark, data_dir), labels)
 
 
 def risk_overview(spark: SparkSession, data_dir: str, labels: DisplayLabels = ENGLISH) -> DataFrame:

@@ -14,5 +14,6 @@ SELECT dimension, place::INT AS segment_rank, segment,
             WHEN dimension = 'gender' AND segment = 'female' THEN 'Female'
             ELSE segment END AS segment_label,
        user_count,
-       round_even(10000 * user_count / sum(user_count) OVER (PARTITION BY dimension), 0) / 100 AS pct
+       round_even(10000 * user_count / sum(user_count) OVER (PARTITION BY dimension), 0) / 100
+           AS pct
 FROM largest

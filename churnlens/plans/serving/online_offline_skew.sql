@@ -5,5 +5,6 @@ WITH pairs AS (
                 ELSE categories[place] <> coalesce(category, 'unknown') END AS differs
     FROM {{decoded_lists}} JOIN {{document_values}} USING (msno, snapshot_date))
 SELECT feature, count(msno) AS pairs, count(*) FILTER (is_unreadable) AS unreadable,
-       count(*) FILTER (differs) AS mismatches, max(difference) FILTER (differs) AS max_abs_difference
+       count(*) FILTER (differs) AS mismatches,
+       max(difference) FILTER (differs) AS max_abs_difference
 FROM (SELECT unnest({{feature_names}}) AS feature) LEFT JOIN pairs USING (feature) GROUP BY feature

@@ -1,4 +1,5 @@
-WITH offline AS (SELECT msno, max(snapshot_date) AS offline_date FROM feature_snapshots GROUP BY msno)
+WITH offline AS (
+    SELECT msno, max(snapshot_date) AS offline_date FROM feature_snapshots GROUP BY msno)
 SELECT msno, offline_date, snapshot_date AS online_date,
        CASE WHEN bad_fields IS NULL THEN 'missing'
             WHEN offline_date IS NULL THEN 'orphan'

@@ -14,9 +14,9 @@ from churnlens.operators import online, predictions
 from churnlens.operators.serving import RESPONSE_COLUMNS, answer_requests, distinct_requests
 from churnlens.operators.snapshot import feature_snapshot
 from churnlens.plans.defaults import REFERENCE_DATE, RETENTION_START
-from churnlens.schemas import TABLES
+from churnlens.schemas import FEATURES, TABLES
 from churnlens.session import checkpointed
-from churnlens.sources.tables import read_table, read_tables
+from churnlens.sources.tables import read_for_parsing, read_table, read_tables
 from churnlens.sources.warehouse import Warehouse
 
 
@@ -41,7 +41,7 @@ def online_features_upsert(
 
 def online_features_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the online store as the scorer reads it, and name the fields that it cannot read."""
-    store = read_table(spark, data_dir, ONLINE_STORE)
+    store = read_for_parsing(spark, data_dir, ONLINE_STORE)
     return online.decode_records(online.subscriber_records(store))
 
 
@@ -59,19 +59,20 @@ def online_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def online_offline_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often online values differ from the stored documents of the same date."""
-    store = read_table(spark, data_dir, ONLINE_STORE)
-    return online.compare_with_history(store, read_table(spark, data_dir, HISTORY))
+    store = read_for_parsing(spark, data_dir, ONLINE_STORE)
+    return online.compare_with_history(store, read_for_parsing(spark, data_dir, HISTORY))
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
     model = production_model(read_table(spark, data_dir, TREES))
-    requests = checkpointed(distinct_requests(read_table(spark, data_dir, "prediction_requests")))
-    return answer_requests(requests, read_table(spark, data_dir, ONLINE_STORE), model)
+    requests = distinct_requests(read_for_parsing(spark, data_dir, "prediction_requests"))
+    store = read_for_parsing(spark, data_dir, ONLINE_STORE)
+    return answer_requests(checkpointed(requests), store, model)
 
 
 def predict_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer each prediction request once: with a score, or with the status that refuses it."""
-    return _responses(spark, data_dir).select(*RESPONSE_COLUMNS)
+    """Answer each prediction request once: with a score and its features, or with a refusal."""
+    return _responses(spark, data_dir).select(*RESPONSE_COLUMNS, *FEATURES)
 
 
 def prediction_log_append(
@@ -131,7 +132,8 @@ def prediction_log_purge(
 
     log = warehouse.read(PREDICTIONS).withColumn("had_link", has_link)
     feedback = warehouse.read(FEEDBACK).join(earlier, "feedback_id")
-    return listed(PREDICTIONS, log, "prediction_id").union(listed(FEEDBACK, feedback, "feedback_id"))
+    remaining = listed(PREDICTIONS, log, "prediction_id")
+    return remaining.unionByName(listed(FEEDBACK, feedback, "feedback_id"))
 
 
 def risk_band_migration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,3 +16,8 @@ def statement(name: str) -> str:
     """Return the complete SQL of ``<name>.sql``."""
     (path,) = Path(__file__).parent.glob(f"*/{name}.sql")
     return expand(path.read_text(encoding="utf-8"))
+
+
+def statement_names() -> set[str]:
+    """Return the names of all statements."""
+    return {path.stem for path in Path(__file__).parent.glob("*/*.sql")}

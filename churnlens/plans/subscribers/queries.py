@@ -24,7 +24,7 @@ def segment_churn_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def membership_spells(
     spark: SparkSession, data_dir: str, as_of: date = REFERENCE_DATE
 ) -> DataFrame:
-    """Join each subscriber's billing periods into unbroken memberships, which shows their lapses."""
+    """Join each subscriber's billing periods into unbroken memberships, to show their lapses."""
     return membership.membership_spells(read_table(spark, data_dir, "billing_transactions"), as_of)
 
 
@@ -51,7 +51,7 @@ def active_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_listeners(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store a small sketch of each day's listeners, and estimate trailing counts from those alone."""
+    """Store a sketch of each day's listeners, and estimate trailing counts from those alone."""
     daily = sketches.listener_sketches(read_table(spark, data_dir, "user_logs"))
     with (warehouse or Warehouse(spark)).release() as release:
         stored = release.replace("listener_sketches", daily)

@@ -68,7 +68,9 @@ def feature_vector(
     with (warehouse or Warehouse(spark)).release() as release:
         release.note("feature_preparation", asdict(preparation))
     return subscribers.select(
-        "msno", preparation.vector().alias("vector"), preparation.unseen_count().alias("unseen_count")
+        "msno",
+        preparation.vector().alias("vector"),
+        preparation.unseen_count().alias("unseen_count"),
     )
 
 
@@ -100,13 +102,14 @@ def churn_end_to_end(
     settings: BoostingSettings = PRODUCTION_SETTINGS,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Run the scheduled chain, then score each snapshot row both offline and from the online store."""
+    """Run the scheduled chain, then score each snapshot row offline and from the online store."""
     warehouse = adopt_tables(warehouse or Warehouse(spark), data_dir, TREES, ONLINE_STORE)
     result = run_chain(warehouse, read_tables(spark, data_dir), as_of, settings)
     snapshot, model = result.snapshot.rows, result.trained.model
 
     unlabelled = snapshot.where(F.col("is_churn").isNull() | ~F.col("is_churn").isin(0, 1))
-    offline = with_scores(result.trained.rows.unionByName(unlabelled, allowMissingColumns=True), model)
+    everyone = result.trained.rows.unionByName(unlabelled, allowMissingColumns=True)
+    offline = with_scores(everyone, model)
     records = decode_records(subscriber_records(warehouse.read(ONLINE_STORE).where("written")))
     online = records.select("msno", churn_probability(model).alias("online_probability"))
     return lookup_join(offline, online, ["msno"], hot=HotKeys.of(snapshot, "msno")).select(
@@ -130,7 +133,8 @@ def retrain_from_feedback(
     examples = history.feedback_examples(
         read_table(spark, data_dir, "label_feedback"), read_table(spark, data_dir, HISTORY)
     )
-    trained = training.retrain_on_feedback(warehouse or Warehouse(spark), examples, cut_off, settings)
+    warehouse = warehouse or Warehouse(spark)
+    trained = training.retrain_on_feedback(warehouse, examples, cut_off, settings)
     return trained.rows.where(F.col("split") == "test").select(
         "msno",
         "snapshot_date",

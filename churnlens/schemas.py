@@ -24,6 +24,7 @@ NUMERIC_FEATURES = (
 )
 CATEGORICAL_FEATURES = ("city", "gender", "dominant_payment_method")
 FEATURES = NUMERIC_FEATURES + CATEGORICAL_FEATURES
+FEATURE_TYPES = {name: "double" if name in NUMERIC_FEATURES else "string" for name in FEATURES}
 FEATURE_DEFAULTS = {
     **dict.fromkeys(NUMERIC_FEATURES, 0.0),
     **dict.fromkeys(CATEGORICAL_FEATURES, UNKNOWN),

@@ -16,11 +16,19 @@ from churnlens.errors import InvalidInputError, SizeLimitError
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# These affect speed only, never a result, and can be set on a running session.
+SPEED_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, and wide rows of parsed text generate such methods.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 RECOMMENDED_SETTINGS = {
+    **SPEED_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
@@ -36,6 +44,13 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def apply_speed_settings(spark: SparkSession) -> None:
+    """Give a session that was started elsewhere those speed settings that it leaves unset."""
+    for name, value in SPEED_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from churnlens.errors import InvalidInputError, MissingDataError
-from churnlens.functions.csv_text import fields_of, is_bad_number, typed_value, without_null_words
+from churnlens.functions.csv_text import NEVER_AT_FAULT, fields_of, typed_value, without_null_words
 from churnlens.schemas import bulk_columns, ddl, typed_columns
 
 # Columns that may not be null in a file that is read by header name.
@@ -51,9 +51,10 @@ def _reader(spark: SparkSession, path: str, multiline: bool | None) -> DataFrame
 
 
 def _checked_value(text: Column, kind: str, where: str) -> Column:
+    if kind in NEVER_AT_FAULT:
+        return typed_value(text, kind)
     complaint = F.concat(F.lit(f"Bad number in {where}: "), text)
-    failure = F.when(is_bad_number(text, kind), F.raise_error(complaint))
-    return F.coalesce(typed_value(text, kind), failure)
+    return F.coalesce(typed_value(text, kind), F.when(text.isNotNull(), F.raise_error(complaint)))
 
 
 def read_by_name(
@@ -82,13 +83,15 @@ def read_by_name(
     malformed = F.raise_error(F.concat(F.lit(f"Malformed record in {table}: "), uneven))
 
     def value(name: str, kind: str) -> Column:
-        checked = _checked_value(without_null_words(F.col(name)), kind, f"{table}.{name}")
+        checked = _checked_value(F.col(name), kind, f"{table}.{name}")
         if name in REQUIRED_COLUMNS:
             checked = F.coalesce(checked, F.raise_error(f"Empty {name} in {table}."))
         return checked.alias(name)
 
-    return records.where(F.when(acceptable, True).otherwise(malformed)).select(
-        *(value(name, kind) for name, kind in columns.items())
+    return (
+        records.where(F.when(acceptable, True).otherwise(malformed))
+        .select(*(without_null_words(F.col(name)).alias(name) for name in columns))
+        .select(*(value(name, kind) for name, kind in columns.items()))
     )
 
 

@@ -30,9 +30,7 @@ def store_by_subscriber(
     buckets = buckets or release.spark.sparkContext.defaultParallelism
     folder, order = release.new_folder(name), ["msno", *_DATE_ORDER.get(name, [])]
     (
-        frame.withColumn("_bucket", F.pmod(F.hash("msno"), F.lit(buckets)))
-        .hint("rebalance", "_bucket")
-        .drop("_bucket")
+        frame.hint("rebalance", buckets, "msno")
         .write.bucketBy(buckets, "msno")
         .sortBy(*order)
         .saveAsTable(_catalog_name(folder), format="parquet", path=folder)

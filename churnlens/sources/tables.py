@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.errors import MissingDataError
 from churnlens.schemas import RAW_TABLES, TABLES, ddl
+from churnlens.session import apply_speed_settings
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -15,9 +16,22 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table."""
+    apply_speed_settings(spark)
     return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table of files, documents or records, whose text costs more to parse than to move.
+
+    Text compresses so well that minutes of parsing can lie in one Parquet row group. So a table
+    that is too small to keep all cores busy is spread over them by its id.
+    """
+    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    if table.rdd.getNumPartitions() > cores:
+        return table
+    return table.repartition(cores, table.columns[0])
+
+
 def read_tables(
     spark: SparkSession, data_dir: str, names: Iterable[str] = tuple(RAW_TABLES)
 ) -> dict[str, DataFrame]:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from churnlens.errors import InvalidInputError, MissingDataError, PublicationError
 from churnlens.schemas import ddl
-from churnlens.session import scratch_folder
+from churnlens.session import apply_speed_settings, scratch_folder
 from churnlens.sources.folders import Folder
 
 # An upserted table is rewritten as one folder when it has this many, so that reads stay cheap.
@@ -34,6 +34,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         """Open the warehouse at ``root``, or a new one in the session's shared folder."""
+        apply_speed_settings(spark)
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_folder(spark)
         self._releases = Folder(spark, f"{self.root}/releases")

@@ -28,12 +28,14 @@ def stream_deliveries(
 def delivery_totals(warehouse: Warehouse) -> DataFrame:
     """Return per target table the files loaded and refused, and the rows and nulls stored."""
     is_loaded = F.col("status") == ACCEPTED
-    stored = load_summary(
-        {table: warehouse.read(delivered_table(table)).select(*RAW_TABLES[table]) for table in RAW_TABLES}
-    )
+    tables = {
+        table: warehouse.read(delivered_table(table)).select(*columns)
+        for table, columns in RAW_TABLES.items()
+    }
+    stored = load_summary(tables).withColumnRenamed("table_name", "target_table")
     return (
         warehouse.read("delivery_verdicts")
-        .unionByName(stored.withColumnRenamed("table_name", "target_table"), allowMissingColumns=True)
+        .unionByName(stored, allowMissingColumns=True)
         .groupBy("target_table")
         .agg(
             F.count_if(is_loaded).alias("files_loaded"),

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from churnlens.operators.billing import running_billing_features
 from churnlens.operators.usage import usage_features
-from churnlens.sources.warehouse import Warehouse
+from churnlens.sources.warehouse import Release, Warehouse
 from churnlens.streaming.runner import publish_batches
 
 USAGE_TABLE = "usage_features"
@@ -17,9 +17,10 @@ BILLING_TABLE = "billing_features"
 def _keep_current(
     features: DataFrame, warehouse: Warehouse, table: str, every: str | None
 ) -> StreamingQuery:
-    return publish_batches(
-        features, warehouse, table, lambda rows, release: release.upsert(table, rows, ["msno"]), every
-    )
+    def upsert(changed: DataFrame, release: Release) -> None:
+        release.upsert(table, changed, ["msno"])
+
+    return publish_batches(features, warehouse, table, upsert, every)
 
 
 def stream_usage_features(

@@ -31,6 +31,7 @@ def _changed_contributions(predictions: DataFrame, feedback: DataFrame) -> DataF
     """
     served = F.struct(*_QUALITY_KEY, "churn_probability", "churn_label").alias("served")
     linked = feedback.where(F.col("prediction_id").isNotNull())
+    last_outcome = F.max_by("actual_churn", "feedback_id").alias("outcome")
     matched = (
         valid_predictions(predictions)
         .select("prediction_id", served)
@@ -38,7 +39,7 @@ def _changed_contributions(predictions: DataFrame, feedback: DataFrame) -> DataF
             linked.select("prediction_id", "feedback_id", "actual_churn"), allowMissingColumns=True
         )
         .groupBy("prediction_id")
-        .agg(F.max("served").alias("served"), F.max_by("actual_churn", "feedback_id").alias("outcome"))
+        .agg(F.max("served").alias("served"), last_outcome)
         .where(F.col("served").isNotNull() & F.col("outcome").isNotNull())
         .select("prediction_id", "served.*", "outcome")
     )

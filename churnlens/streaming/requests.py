@@ -69,6 +69,7 @@ def stream_request_traffic(
             for name, status in _STATUS_COUNTS.items()
         ]
         rated = serving.with_status(checkpointed(visits), release.read(ONLINE_STORE))
-        add_to_totals(release, TRAFFIC, rated.select(*key, "requests", *by_status, "subscribers"), key)
+        amounts = rated.select(*key, "requests", *by_status, "subscribers")
+        add_to_totals(release, TRAFFIC, amounts, key)
 
     return publish_batches(first_sightings, warehouse, TRAFFIC, count, every)
