@@ -1,28 +1,43 @@
-"""Building small tables, and comparing Spark results with DuckDB's."""
+"""Building small tables, stopping jobs midway, and checking results in simple, slow ways."""
 
+import json
 import math
-from collections.abc import Iterable, Mapping
-from datetime import datetime, timezone
+import uuid
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from datetime import date, datetime, timezone
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
-from churnlens.schemas import TABLES, ddl
+from churnlens.schemas import FEATURE_TYPES, TABLES, ddl
+from churnlens.sources.folders import Folder
+from churnlens.sources.warehouse import Warehouse
+
+AS_OF = date(2024, 3, 31)
 
 
 def utc(*parts: int) -> datetime:
     return datetime(*parts, tzinfo=timezone.utc)
 
 
-def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | Mapping]) -> DataFrame:
-    """Make a frame from tuples, or from dictionaries in which absent columns are null."""
+def _arrow_table(schema: str, rows: Iterable[tuple | Mapping]) -> pa.Table:
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    named = [row if isinstance(row, Mapping) else dict(zip(arrow_schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(named, arrow_schema))
+    names = arrow_schema.names
+    named = [row if isinstance(row, Mapping) else dict(zip(names, row)) for row in rows]
+    return pa.Table.from_pylist(named, arrow_schema)
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | Mapping]) -> DataFrame:
+    """Make a frame from tuples, or from dictionaries; absent columns are null."""
+    return spark.createDataFrame(_arrow_table(schema, rows))
 
 
 def table(spark: SparkSession, name: str, rows: Iterable[tuple | Mapping] = ()) -> DataFrame:
@@ -30,6 +45,62 @@ def table(spark: SparkSession, name: str, rows: Iterable[tuple | Mapping] = ())
     return frame(spark, ddl(TABLES[name]), rows)
 
 
+def feature_rows(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
+    """Make a frame with an id, a label and the 18 features."""
+    return frame(spark, ddl(TABLES["train_label"] | FEATURE_TYPES), rows)
+
+
+def documents(spark: SparkSession, *stored: tuple[str, date, Mapping | str]) -> DataFrame:
+    """Make a feature history from subscribers, dates and documents."""
+    rows = [
+        (number, msno, day, text if isinstance(text, str) else json.dumps(text))
+        for number, (msno, day, text) in enumerate(stored, start=1)
+    ]
+    return table(spark, "feature_snapshots", rows)
+
+
+def publish(warehouse: Warehouse, **tables: Iterable[tuple | Mapping]) -> None:
+    """Replace input tables in a warehouse by these rows."""
+    with warehouse.release() as release:
+        for name, rows in tables.items():
+            folder = release.new_folder(name)
+            arrive(Path(folder), name, rows)
+            release.link(name, TABLES[name], [folder])
+
+
+def arrive(folder: Path, name: str, rows: Iterable[tuple | Mapping]) -> str:
+    """Let one more Parquet file with rows of an input table appear in a folder."""
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_arrow_table(ddl(TABLES[name]), rows), folder / f"{uuid.uuid4().hex}.parquet")
+    return str(folder)
+
+
+@contextmanager
+def stopped(just_after_publishing: bool = False) -> Iterator[None]:
+    """Make the job in the block stop just before it first publishes, or just after."""
+    create_text = Folder.create_text
+
+    def stop(folder: Folder, name: str, text: str) -> None:
+        if just_after_publishing:
+            create_text(folder, name, text)
+        raise RuntimeError("stopped on purpose")
+
+    with patch.object(Folder, "create_text", stop), pytest.raises(Exception, match="on purpose"):
+        yield
+
+
+def pairwise_auc(judged: Iterable[tuple[float, int]]) -> float:
+    """Return the area under the ROC curve by comparing every churner with every stayer."""
+    judged = list(judged)
+    left, stayed = ([score for score, outcome in judged if outcome == label] for label in (1, 0))
+    return sum((a > b) + (a == b) / 2 for a in left for b in stayed) / len(left) / len(stayed)
+
+
+def mean_log_loss(judged: Iterable[tuple[float, int]]) -> float:
+    losses = [-math.log(max(score if outcome else 1 - score, 1e-15)) for score, outcome in judged]
+    return sum(losses) / len(losses)
+
+
 def _sort_key(row: tuple) -> list:
     exact = [repr(value) for value in row if not isinstance(value, float | list)]
     return exact + [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]
