@@ -1,3 +1,10 @@
 """Subscription churn analytics on Spark: loading, features, training, scoring and monitoring."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Task functions travel with the job, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

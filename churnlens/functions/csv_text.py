@@ -61,8 +61,11 @@ def typed_value(text: Column, kind: str) -> Column:
     return _READERS[kind](text)
 
 
-def is_bad_number(text: Column, kind: str) -> Column:
-    """Tell whether a numeric field holds something else."""
-    if kind in NEVER_AT_FAULT:
-        return F.lit(False)
-    return text.isNotNull() & typed_value(text, kind).isNull()
+def is_no_number(field: Column, kind: Column) -> Column:
+    """Tell whether a field of a numeric type holds anything else, which includes nothing."""
+    unreadable = [
+        F.when(kind == numeric, typed_value(field, numeric).isNull())
+        for numeric in _READERS
+        if numeric not in NEVER_AT_FAULT
+    ]
+    return F.coalesce(*unreadable, F.lit(False))

@@ -15,7 +15,7 @@ from churnlens.errors import InvalidInputError
 from churnlens.functions.dates import with_real_dates
 from churnlens.operators.usage import features_of_rows, fold_usage, usage_rows
 from churnlens.schemas import RAW_TABLES
-from churnlens.session import concurrently
+from churnlens.session import checkpointed, concurrently
 from churnlens.sources.deliveries import (
     ACCEPTED,
     files_for,
@@ -48,11 +48,12 @@ def _admit(
     """Judge the files that the job has not seen, quarantine the bad, and return the good."""
     if release.has(f"{job}_verdicts"):
         deliveries = deliveries.join(release.read(f"{job}_verdicts"), "delivery_id", "left_anti")
-    verdicts = release.append(f"{job}_verdicts", judge(deliveries))
-    refusals = verdicts.where(F.col("status") != ACCEPTED)
-    reasons = refusals.select("delivery_id", F.col("status").alias("reason"))
-    release.append(f"{job}_quarantine", deliveries.join(reasons, "delivery_id"))
-    return deliveries.join(refusals, "delivery_id", "left_anti")
+    is_refused = F.col("status") != ACCEPTED
+    refused_content = F.when(is_refused, F.col("content"))
+    judged = checkpointed(judge(deliveries).withColumn("content", refused_content))
+    release.append(f"{job}_verdicts", judged.drop("received_at", "content"))
+    refused = judged.where(is_refused).select(*deliveries.columns, F.col("status").alias("reason"))
+    return deliveries.join(release.append(f"{job}_quarantine", refused), "delivery_id", "left_anti")
 
 
 def validate_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:

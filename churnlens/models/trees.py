@@ -15,9 +15,6 @@ import pyarrow.compute as pc
 
 from churnlens.errors import SizeLimitError
 from churnlens.schemas import CATEGORICAL_FEATURES, FEATURE_DEFAULTS, FEATURES, NUMERIC_FEATURES
-from churnlens.session import ship_by_value
-
-ship_by_value(__name__)
 
 # Every scoring task holds a model's tables. Those of 250 trees of depth 6 take at most 32 MB.
 MAX_TABLE_BYTES = 512 << 20

@@ -1,6 +1,5 @@
 """Sessions, the shared working folder, and the few ways in which jobs run Spark actions."""
 
-import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -8,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from churnlens.errors import InvalidInputError, SizeLimitError
@@ -78,11 +77,6 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def ship_by_value(module_name: str) -> None:
-    """Send a module's task functions along with the job, so executors need no installed copy."""
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """Return the number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,18 +1,17 @@
 """Delivered CSV files, held one per row, each with a header of its own.
 
-Files are exploded into records and judged by column expressions. Only one small verdict per file
-is shuffled, and a refused file never stops the others.
+A file is judged within its row, so judging needs no shuffle and a refused file never stops the
+others. Only accepted files are exploded into records.
 """
 
-import operator
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.functions.csv_text import (
     fields_of,
-    is_bad_number,
+    is_no_number,
     lines_of,
     typed_value,
     without_null_words,
@@ -23,131 +22,127 @@ from churnlens.sources.csv_files import REQUIRED_COLUMNS
 
 ACCEPTED = "ok"
 
-_MOST_COLUMNS = max(len(columns) for columns in RAW_TABLES.values())
+_POSITIONAL_FAULTS = ("broken_quoting", "wrong_field_count", "bad_number")
 
 
-def _files(deliveries: DataFrame) -> DataFrame:
-    return deliveries.withColumn("lines", lines_of(F.col("content"))).drop("content")
+def files_for(deliveries: DataFrame, table: str) -> DataFrame:
+    """Keep the deliveries that name exactly this table."""
+    return deliveries.where(F.col("target_table") == table)
 
 
-def _records(files: DataFrame) -> DataFrame:
-    """Explode the lines after the header; a file without any keeps one row with a null line."""
-    after_header = F.slice("lines", 2, F.size("lines"))
-    records = files.select("*", F.posexplode_outer(after_header).alias("record_no", "line"))
-    return records.drop("lines").withColumn("fields", fields_of(F.col("line")))
-
-
-def _text(slot: int) -> Column:
-    return F.col(f"text_{slot}")
-
-
-def _records_by_name(deliveries: DataFrame) -> DataFrame:
-    """Give each record ``text_0`` onwards: its fields in the order of its table's columns."""
-    declared = {table: list(columns) for table, columns in RAW_TABLES.items()}
-    wanted = F.try_element_at(constant(declared, "map<string,array<string>>"), "target_table")
-    header = F.col("header")
-    named = F.filter(header, lambda name: F.array_contains(wanted, name))
-    places = F.transform(wanted, lambda name: (F.array_position(header, name) - 1).cast("int"))
-    files = (
-        _files(deliveries)
-        .withColumn("header", fields_of(F.get("lines", 0)))
-        .withColumn("places", F.when(F.sort_array(named) == F.sort_array(wanted), places))
-        .withColumn("width", F.array_size(header))
-    )
-    return _records(files).withColumns(
-        {
-            f"text_{slot}": without_null_words(F.get("fields", F.get("places", slot)))
-            for slot in range(_MOST_COLUMNS)
+def _split_files(deliveries: DataFrame) -> DataFrame:
+    """Add the fields of each file's ``header``, and its other lines as ``records``."""
+    parts = {
+        "header": fields_of(F.get("lines", 0)),
+        "records": F.slice("lines", 2, F.size("lines")),
+    }
+    return deliveries.withColumn("lines", lines_of(F.col("content"))).withColumns(parts)
+
+
+def _per_record(check: Callable[[Column], Column]) -> Column:
+    """Apply a check to each record's fields, holding only one record's fields at a time."""
+    return F.transform("records", lambda line: F.transform(F.array(fields_of(line)), check)[0])
+
+
+def _column_rules() -> Column:
+    """Return the type of each column of a file's table, and whether it must have a value."""
+    rules = {
+        table: {
+            name: {"kind": kind, "required": name in REQUIRED_COLUMNS}
+            for name, kind in typed_columns(table).items()
         }
-    )
+        for table in RAW_TABLES
+    }
+    by_table = constant(rules, "map<string,map<string,struct<kind:string,required:boolean>>>")
+    return F.try_element_at(by_table, "target_table")
 
 
-def _has_bad_value(table: str) -> Column:
-    faults = []
-    for slot, (name, kind) in enumerate(typed_columns(table).items()):
-        faults.append(is_bad_number(_text(slot), kind))
-        if name in REQUIRED_COLUMNS:
-            faults.append(_text(slot).isNull())
-    return (F.col("target_table") == table) & reduce(operator.or_, faults)
+def _breaks_rule(field: Column, rule: Column) -> Column:
+    must_be_number = rule["required"] | without_null_words(field).isNotNull()
+    return is_no_number(field, rule["kind"]) & must_be_number
 
 
 def judge_by_name(deliveries: DataFrame) -> DataFrame:
-    """Rate each file as the loader that binds columns by header name would.
+    """Add ``status``, ``record_count`` and ``bad_records``, binding columns by header name.
 
     ``status`` is the first that applies of ``unknown_table``, ``bad_header`` (absent, broken, or
     a column missing or named twice), ``bad_records`` (broken quoting, a surplus field, a bad
     number or an empty label) and ``ok``. ``bad_records`` is null for the first two.
     """
-    malformed = F.col("fields").isNull() | (F.array_size("fields") > F.col("width"))
-    is_bad = reduce(operator.or_, map(_has_bad_value, RAW_TABLES), malformed)
-    counted = _records_by_name(deliveries).groupBy("delivery_id", "target_table").agg(
-        F.bool_and(F.col("target_table").isin(*RAW_TABLES)).alias("is_known"),
-        F.bool_and(F.col("places").isNotNull()).alias("is_bound"),
-        F.count("line").alias("record_count"),
-        F.count_if(F.col("line").isNotNull() & is_bad).alias("bad_records"),
-    )
+    declared, rules = _column_rules(), F.col("rules")
+    named = F.filter("header", lambda name: F.map_contains_key(declared, name))
+    is_bound = F.sort_array(named) == F.sort_array(F.map_keys(declared))
+    in_header_order = F.transform("header", lambda name: F.try_element_at(declared, name))
+
+    def is_bad(fields: Column) -> Column:
+        is_malformed = fields.isNull() | (F.size(fields) > F.size(rules))
+        return is_malformed | F.array_contains(F.zip_with(fields, rules, _breaks_rule), True)
+
+    bad_records = F.size(F.array_remove(_per_record(is_bad), False))
     status = (
-        F.when(~F.col("is_known"), "unknown_table")
-        .when(~F.col("is_bound"), "bad_header")
+        F.when(declared.isNull(), "unknown_table")
+        .when(rules.isNull(), "bad_header")
         .when(F.col("bad_records") > 0, "bad_records")
         .otherwise(ACCEPTED)
     )
-    return counted.select(
-        "delivery_id",
-        "target_table",
-        status.alias("status"),
-        "record_count",
-        F.when(F.col("is_bound"), F.col("bad_records")).alias("bad_records"),
+    return (
+        _split_files(deliveries)
+        .withColumn("rules", F.when(is_bound, in_header_order))
+        .withColumn("bad_records", F.when(rules.isNotNull(), bad_records))
+        .select(*deliveries.columns, *_verdict(status, F.col("bad_records")))
     )
 
 
-def rows_by_name(accepted: DataFrame, table: str, *origin: str) -> DataFrame:
-    """Read the accepted files for one table into its ingested types.
+def judge_by_position(deliveries: DataFrame, table: str) -> DataFrame:
+    """Add ``status``, ``record_count`` and ``bad_records``, skipping each header unread.
 
-    Each row keeps its ``delivery_id``; ``origin`` may add ``received_at`` and ``record_no``.
+    ``status`` is the first that applies of ``broken_quoting``, ``wrong_field_count``,
+    ``bad_number`` and ``ok``.
     """
-    records = _records_by_name(files_for(accepted, table)).where(F.col("line").isNotNull())
-    values = [
-        typed_value(_text(slot), kind).alias(name)
-        for slot, (name, kind) in enumerate(typed_columns(table).items())
-    ]
-    return records.select("delivery_id", *origin, *values)
+    kinds = constant(list(bulk_columns(table).values()), "array<string>")
 
+    def fault(fields: Column) -> Column:
+        bad = F.zip_with(fields, kinds, lambda text, kind: (text != "") & is_no_number(text, kind))
+        return (
+            F.when(fields.isNull(), 0)
+            .when(F.size(fields) != F.size(kinds), 1)
+            .when(F.array_contains(bad, True), 2)
+        )
 
-def _records_by_position(deliveries: DataFrame, table: str) -> DataFrame:
-    def text(slot: int) -> Column:
-        field = F.get("fields", slot)
-        is_quoted_id = F.col("line").startswith('"') if slot == 0 else F.lit(False)
-        return F.when((field != "") | is_quoted_id, field)
+    worst = F.get(constant(_POSITIONAL_FAULTS, "array<string>"), F.array_min("faults"))
+    verdict = _verdict(F.coalesce(worst, F.lit(ACCEPTED)), F.size(F.array_compact("faults")))
+    files = _split_files(deliveries).withColumn("faults", _per_record(fault))
+    return files.select(*deliveries.columns, *verdict)
 
-    return _records(_files(files_for(deliveries, table))).withColumns(
-        {f"text_{slot}": text(slot) for slot in range(len(RAW_TABLES[table]))}
-    )
 
+def _verdict(status: Column, bad_records: Column) -> list[Column]:
+    return [
+        status.alias("status"),
+        F.size("records").cast("bigint").alias("record_count"),
+        bad_records.cast("bigint").alias("bad_records"),
+    ]
 
-def judge_by_position(deliveries: DataFrame, table: str) -> DataFrame:
-    """Rate each file for one table as the bulk loader would, which skips the header unread.
 
-    ``status`` is the first that applies of ``broken_quoting``, ``wrong_field_count``,
-    ``bad_number`` and ``ok``.
+def _records(files: DataFrame) -> DataFrame:
+    # A plain explode makes Spark split each file once more, just to skip those without records.
+    lines = files.select("*", F.posexplode_outer("records").alias("record_no", "line"))
+    return lines.where(F.col("line").isNotNull()).withColumn("fields", fields_of(F.col("line")))
+
+
+def rows_by_name(accepted: DataFrame, table: str, *origin: str) -> DataFrame:
+    """Read the accepted files for one table into its ingested types.
+
+    Each row keeps its ``delivery_id``; ``origin`` may add ``received_at`` and ``record_no``.
     """
-    kinds = list(bulk_columns(table).values())
-    bad_numbers = [is_bad_number(_text(slot), kind) for slot, kind in enumerate(kinds)]
-    statuses = constant(
-        ["broken_quoting", "wrong_field_count", "bad_number", ACCEPTED], "array<string>"
-    )
-    fault = (
-        F.when(F.col("line").isNull(), F.lit(None))
-        .when(F.col("fields").isNull(), 0)
-        .when(F.array_size("fields") != len(kinds), 1)
-        .when(reduce(operator.or_, bad_numbers), 2)
-    )
-    records = _records_by_position(deliveries, table).withColumn("fault", fault)
-    return records.groupBy("delivery_id", "target_table").agg(
-        F.get(statuses, F.coalesce(F.min("fault"), F.lit(3))).alias("status"),
-        F.count("line").alias("record_count"),
-        F.count("fault").alias("bad_records"),
+    columns = typed_columns(table)
+    places = F.transform(
+        constant(list(columns), "array<string>"),
+        lambda name: (F.array_position("header", name) - 1).cast("int"),
     )
+    texts = F.transform("places", lambda place: without_null_words(F.get("fields", place)))
+    files = _split_files(files_for(accepted, table)).withColumn("places", places)
+    records = _records(files).withColumn("texts", texts)
+    return records.select("delivery_id", *origin, *_typed_texts(columns))
 
 
 def rows_by_position(accepted: DataFrame, table: str) -> DataFrame:
@@ -155,14 +150,17 @@ def rows_by_position(accepted: DataFrame, table: str) -> DataFrame:
 
     An empty field is null, quoted or not, except that a quoted empty ``msno`` stays empty text.
     """
-    records = _records_by_position(accepted, table).where(F.col("line").isNotNull())
-    values = [
-        typed_value(_text(slot), kind).alias(name)
-        for slot, (name, kind) in enumerate(bulk_columns(table).items())
-    ]
-    return records.select("delivery_id", *values)
 
+    def text(field: Column, place: Column) -> Column:
+        return F.when((field != "") | ((place == 0) & F.col("line").startswith('"')), field)
 
-def files_for(deliveries: DataFrame, table: str) -> DataFrame:
-    """Keep the deliveries that name exactly this table."""
-    return deliveries.where(F.col("target_table") == table)
+    records = _records(_split_files(files_for(accepted, table)))
+    records = records.withColumn("texts", F.transform("fields", text))
+    return records.select("delivery_id", *_typed_texts(bulk_columns(table)))
+
+
+def _typed_texts(columns: dict[str, str]) -> list[Column]:
+    return [
+        typed_value(F.get("texts", place), kind).alias(name)
+        for place, (name, kind) in enumerate(columns.items())
+    ]

@@ -26,10 +26,10 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     Text compresses so well that minutes of parsing can lie in one Parquet row group. So a table
     that is too small to keep all cores busy is spread over them by its id.
     """
-    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    if table.rdd.getNumPartitions() > cores:
+    table = read_table(spark, data_dir, name)
+    if table.rdd.getNumPartitions() > spark.sparkContext.defaultParallelism:
         return table
-    return table.repartition(cores, table.columns[0])
+    return table.repartition(table.columns[0])
 
 
 def read_tables(

@@ -13,18 +13,18 @@ pytest.register_assert_rewrite("tests.support")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    session = build_session(
-        "local[4]",
-        {
-            "spark.sql.shuffle.partitions": "4",
-            "spark.driver.memory": "4g",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-            # No result may depend on the session's time zone, so the tests use an awkward one.
-            "spark.sql.session.timeZone": "Asia/Kathmandu",
-        },
-    )
+    settings = {
+        "spark.sql.shuffle.partitions": "4",
+        "spark.driver.memory": "4g",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # No result may depend on the session's time zone, so the tests use an awkward one.
+        "spark.sql.session.timeZone": "Asia/Kathmandu",
+    }
+    # Started in another folder, the workers cannot import the package, just as on a cluster.
+    with pytest.MonkeyPatch.context() as patch:
+        patch.chdir(tmp_path_factory.mktemp("spark"))
+        session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
