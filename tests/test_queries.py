@@ -8,14 +8,20 @@ from churnlens.operators.snapshot import feature_snapshot
 from churnlens.plans.catalog import QUERIES
 from churnlens.plans.statements import statement, statement_names
 from churnlens.sources.tables import read_tables
+from tests.odd_tables import write_odd_tables
 from tests.support import AS_OF, assert_matches_sql, plan_of
 
 
+@pytest.fixture(scope="module")
+def odd_data_dir(data_dir, tmp_path_factory):
+    return write_odd_tables(data_dir, tmp_path_factory.mktemp("odd"))
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in statement_names()])
-def test_query_returns_what_its_sql_states(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
+def test_query_returns_what_its_sql_states(spark, odd_data_dir, name):
+    result = QUERIES[name](spark, odd_data_dir)
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
-    assert_matches_sql(result, statement(name), data_dir)
+    assert_matches_sql(result, statement(name), odd_data_dir)
 
 
 def test_usage_features_take_one_pass_and_one_shuffle(spark, data_dir):
