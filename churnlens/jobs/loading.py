@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from churnlens.errors import InvalidInputError
 from churnlens.functions.dates import with_real_dates
+from churnlens.operators.skew import HotKeys
 from churnlens.schemas import RAW_TABLES, TABLES
 from churnlens.session import concurrently
 from churnlens.sources.csv_files import read_by_name, read_by_position
@@ -54,11 +55,12 @@ def organise_by_subscriber(
 ) -> None:
     """Replace raw tables by these rows, with real dates, organised by subscriber and date."""
     with warehouse.release() as release:
-        concurrently(
-            warehouse.spark,
-            lambda name: store_by_subscriber(release, name, with_real_dates(tables[name]), buckets),
-            tables,
-        )
+
+        def store(name: str) -> None:
+            rows = with_real_dates(tables[name])
+            store_by_subscriber(release, name, rows, buckets, HotKeys.of(rows, "msno"))
+
+        concurrently(warehouse.spark, store, tables)
 
 
 def build_manifest(folder: str, file_names: Mapping[str, str] | None = None) -> dict:

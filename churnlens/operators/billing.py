@@ -1,4 +1,4 @@
-"""The five billing features of a subscriber, from their whole history.
+"""The five billing features of a subscriber, from their whole history, and what they pay.
 
 Every figure is a count, a minimum or a maximum, so rows are combined before they are shuffled and
 no account's history is ever sorted or gathered in one place.
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.functions.dates import with_real_dates
+from churnlens.functions.numbers import sum_or_zero
 from churnlens.schemas import UNKNOWN
 
 BILLING_FEATURES = (
@@ -114,3 +115,31 @@ def monthly_values(transactions: DataFrame, as_of: date) -> DataFrame:
     )
     latest = F.max(F.struct("transaction_date", (DAYS_PER_MONTH * amount / days).alias("value")))
     return payments.groupBy("msno").agg(latest["value"].alias("monthly_value"))
+
+
+def monthly_billing(transactions: DataFrame, as_of: date) -> DataFrame:
+    """Return each month's payers, revenue, discounts, refunds and cancellations.
+
+    A cancellation carries no revenue, whatever amount it repeats; a negative amount is a refund.
+    """
+    amount, is_cancel = F.col("actual_amount_paid"), F.zeroifnull("is_cancel") != 0
+    discount = F.when(~is_cancel & (amount >= 0), F.col("plan_list_price") - amount)
+    figures = {
+        "payments": F.count_if(~is_cancel & (amount > 0)),
+        "cancellations": F.count_if(is_cancel),
+        "revenue": sum_or_zero(F.when(~is_cancel & (amount > 0), amount)),
+        "discounts": sum_or_zero(F.when(discount > 0, discount)),
+        "refunds": sum_or_zero(F.when(amount < 0, -amount)),
+    }
+    return (
+        billing_rows(transactions)
+        .where(F.col("transaction_date") <= as_of)
+        .groupBy(F.trunc("transaction_date", "month").alias("month_start"), "msno")
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+        .groupBy("month_start")
+        .agg(
+            F.count_if(F.col("payments") > 0).alias("paying_users"),
+            *(F.sum(name).alias(name) for name in figures),
+        )
+        .withColumn("revenue_per_payer", F.try_divide("revenue", "paying_users"))
+    )

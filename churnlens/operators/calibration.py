@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from churnlens.operators.evaluation import counts_by_score, outcome_counts, steps_reached
-from churnlens.operators.ordered import BLOCK, in_blocks
+from churnlens.operators.ordered import BLOCK, block_per_task, in_blocks
 from churnlens.session import checkpointed
 
 BINS = 10
@@ -60,7 +60,7 @@ def isotonic_calibration(judged: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     sums = [F.sum("churners").alias("churners"), F.sum("predictions").alias("predictions")]
     blocks = in_blocks(counts_by_score(judged, keys), [*keys, "churn_probability"])
-    points = checkpointed(_pooled(blocks, [*keys, BLOCK]))
+    points = checkpointed(_pooled(block_per_task(blocks), [*keys, BLOCK]))
 
     pools = points.groupBy(*keys, F.col("pool").alias("churn_probability")).agg(*sums)
     run = Window.partitionBy(*keys, "pool")

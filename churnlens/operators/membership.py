@@ -113,3 +113,23 @@ def cohort_retention(spells: DataFrame, last_month: date) -> DataFrame:
         )
         .withColumn("retention", F.col("retained") / F.col("cohort_size"))
     )
+
+
+def survival_curve(spells: DataFrame, as_of: date) -> DataFrame:
+    """Estimate the share of first and of later memberships that outlast each number of days.
+
+    This is the Kaplan-Meier estimate. A loss is only known once the grace period has passed, so a
+    spell that has not lapsed counts as observed up to the last day for which that is so.
+    """
+    last_known_day = F.date_sub(F.lit(as_of), GRACE_DAYS + 1)
+    days = F.datediff(F.least("end_date", last_known_day), "start_date")
+    lengths = (
+        spells.where(days >= 0)
+        .groupBy((F.col("spell_no") > 1).alias("is_return"), days.alias("days"))
+        .agg(F.count_if("lapsed").alias("lost"), F.count_if(~F.col("lapsed")).alias("censored"))
+    )
+    # These windows hold one row per length in days.
+    kind = Window.partitionBy("is_return")
+    at_risk = F.sum(F.col("lost") + F.col("censored")).over(kind.orderBy(F.desc("days")))
+    survival = F.product(1 - F.col("lost") / F.col("at_risk")).over(kind.orderBy("days"))
+    return lengths.withColumn("at_risk", at_risk).withColumn("survival", survival)

@@ -31,6 +31,12 @@ def in_blocks(frame: DataFrame, order: Order) -> DataFrame:
     return checkpointed(frame.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id()))
 
 
+def block_per_task(blocks: DataFrame) -> DataFrame:
+    """Give each block a task of its own, where hashing their numbers would make some share one."""
+    cores = blocks.sparkSession.sparkContext.defaultParallelism
+    return blocks.repartitionById(max(blocks.rdd.getNumPartitions(), cores), BLOCK)
+
+
 def numbered(frame: DataFrame, order: Order, name: str) -> DataFrame:
     """Number all rows from 1 along ``order``, without gaps or repeats, in one shuffle."""
     placed = checkpointed(
@@ -51,7 +57,8 @@ def _with_carry(blocks: DataFrame, carry: DataFrame, keys: Sequence[str]) -> Dat
     """Join on block and group. Inside a struct, null keys match each other."""
     place = F.struct(BLOCK, *keys)
     carried = F.broadcast(carry.withColumn("_place", place).drop(BLOCK, *keys))
-    return blocks.withColumn("_place", place).join(carried, "_place", "left").drop("_place")
+    placed = block_per_task(blocks).withColumn("_place", place)
+    return placed.join(carried, "_place", "left").drop("_place")
 
 
 def running_sums(
@@ -104,7 +111,8 @@ def greatest_before(
     if not hot:
         return frame.withColumn(name, over_earlier_rows(*keys))
 
-    blocks = in_blocks(frame.where(hot.is_hot()), [*keys, *order])
+    # The hash lets a block end among rows that tie, such as a batch that shares one timestamp.
+    blocks = in_blocks(frame.where(hot.is_hot()), [*keys, *order, F.xxhash64(*frame.columns)])
     by_block = Window.partitionBy(*keys).orderBy(BLOCK)
     carry = (
         blocks.groupBy(*keys, BLOCK)

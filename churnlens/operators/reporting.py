@@ -5,7 +5,7 @@
 """
 
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -161,6 +161,21 @@ def segment_distribution(
     )
 
 
+def risk_by_segment(scored: DataFrame) -> DataFrame:
+    """Return the expected losses and high-risk share of every gender, city and payment method."""
+    high_risk = F.count_if(is_high_risk(F.col("churn_probability")))
+    return (
+        scored.select("churn_probability", segments_of_row())
+        .groupBy("dimension", "segment")
+        .agg(
+            F.count("*").alias("user_count"),
+            F.sum("churn_probability").alias("expected_churners"),
+            high_risk.alias("high_risk_users"),
+            percent(high_risk, F.count("*")).alias("high_risk_pct"),
+        )
+    )
+
+
 def revenue_at_risk(scored: DataFrame, monthly_values: DataFrame) -> DataFrame:
     """Sum what each band pays per month, and how much of it is expected to be lost."""
 
@@ -178,6 +193,17 @@ def revenue_at_risk(scored: DataFrame, monthly_values: DataFrame) -> DataFrame:
     return _as_rows(scored.join(monthly_values, "msno", "left"), F.array(*map(revenue, BANDS)))
 
 
+def expiring_at_risk(scored: DataFrame, spells: DataFrame, as_of: date, days: int) -> DataFrame:
+    """List the subscribers of medium or high risk whose membership ends within the next days."""
+    days_left = F.datediff("end_date", F.lit(as_of))
+    expiring = spells.where(days_left.between(0, days)).select(
+        "msno", F.col("end_date").alias("expires_on"), days_left.alias("days_left")
+    )
+    renews = (F.col("latest_is_auto_renew") > 0).alias("renews_automatically")
+    at_risk = scored.where(F.col("risk_band") != "low")
+    return at_risk.select("msno", "churn_probability", "risk_band", renews).join(expiring, "msno")
+
+
 def _nested(section: DataFrame) -> Column:
     """Gather a top-k section into one array, ordered by its leading columns."""
     return section.select(F.sort_array(F.collect_list(F.struct(*section.columns)))).scalar()

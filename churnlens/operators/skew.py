@@ -75,12 +75,12 @@ class HotKeys:
     def scatter(self, frame: DataFrame, name: str) -> DataFrame:
         """Put each row into one slice of its key.
 
-        The slice follows from the row's values and its partition, not from its position: exact
-        copies are still spread, and a task that runs again makes the same choice.
+        The slice follows from the row's position, so that even exact copies are spread. Sorting
+        first fixes the positions, so that a task that runs again makes the same choice.
         """
-        hashable = [column for column, kind in frame.dtypes if "map<" not in kind]
-        choice = F.pmod(F.hash(F.spark_partition_id(), *hashable), self._slice_count())
-        return frame.withColumn(name, F.when(self.is_hot(), choice).otherwise(0))
+        in_order = frame.sortWithinPartitions(F.xxhash64(*frame.columns), *frame.columns)
+        choice = F.pmod(F.hash(F.monotonically_increasing_id()), self._slice_count())
+        return in_order.withColumn(name, F.when(self.is_hot(), choice).otherwise(0))
 
     def replicate(self, frame: DataFrame, name: str) -> DataFrame:
         """Put a copy of each row into every slice of its key."""

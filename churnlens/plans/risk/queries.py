@@ -15,6 +15,7 @@ from churnlens.models.scoring import with_scores
 from churnlens.operators import reporting
 from churnlens.operators.billing import monthly_values
 from churnlens.operators.history import scoring_rows
+from churnlens.operators.membership import membership_spells
 from churnlens.operators.snapshot import feature_snapshot
 from churnlens.plans.defaults import REFERENCE_DATE, RUN_TIME
 from churnlens.schemas import CATEGORICAL_FEATURES
@@ -94,6 +95,19 @@ def retention_report(
     return reporting.retention_report(_scored(spark, data_dir), generated_at, labels)
 
 
+def risk_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show in which genders, cities and payment methods the expected losses lie."""
+    return reporting.risk_by_segment(_scored(spark, data_dir))
+
+
+def expiring_at_risk(
+    spark: SparkSession, data_dir: str, as_of: date = REFERENCE_DATE, days: int = 30
+) -> DataFrame:
+    """List the subscribers at risk whose membership ends soon, to reach them before it does."""
+    spells = membership_spells(read_table(spark, data_dir, "billing_transactions"), as_of)
+    return reporting.expiring_at_risk(_scored(spark, data_dir), spells, as_of, days)
+
+
 def revenue_at_risk(spark: SparkSession, data_dir: str, as_of: date = REFERENCE_DATE) -> DataFrame:
     """Weigh scores by what subscribers pay, to show the monthly revenue that each band may lose."""
     values = monthly_values(read_table(spark, data_dir, "billing_transactions"), as_of)

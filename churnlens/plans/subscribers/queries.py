@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.models import segments
 from churnlens.operators import audience, membership, sketches, snapshot
+from churnlens.operators.billing import monthly_billing
 from churnlens.operators.usage import usage_features
 from churnlens.plans.defaults import FIRST_BILLED_MONTH, REFERENCE_DATE
 from churnlens.sources.tables import read_table
@@ -43,6 +44,18 @@ def cohort_retention(spark: SparkSession, data_dir: str, as_of: date = REFERENCE
     return membership.cohort_retention(membership_spells(spark, data_dir, as_of), as_of)
 
 
+def membership_survival(
+    spark: SparkSession, data_dir: str, as_of: date = REFERENCE_DATE
+) -> DataFrame:
+    """Estimate how long first and later memberships last, counting those that still run."""
+    return membership.survival_curve(membership_spells(spark, data_dir, as_of), as_of)
+
+
+def monthly_revenue(spark: SparkSession, data_dir: str, as_of: date = REFERENCE_DATE) -> DataFrame:
+    """Sum each month's revenue, discounts and refunds, and count its payers and cancellations."""
+    return monthly_billing(read_table(spark, data_dir, "billing_transactions"), as_of)
+
+
 def active_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count exactly the listeners of each day, week and month, and those who just fell silent."""
     return audience.active_listeners(read_table(spark, data_dir, "user_logs"))

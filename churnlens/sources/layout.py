@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.errors import MissingDataError
+from churnlens.operators.skew import HotKeys
 from churnlens.schemas import ddl
 from churnlens.sources.warehouse import Release, Warehouse
 
@@ -21,20 +22,26 @@ def _catalog_name(folder: str) -> str:
 
 
 def store_by_subscriber(
-    release: Release, name: str, frame: DataFrame, buckets: int | None = None
+    release: Release,
+    name: str,
+    frame: DataFrame,
+    buckets: int | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Replace a table by these rows, in ``buckets`` buckets or else one per core.
 
-    Rebalancing lets several tasks write a bucket that one account has made much too large.
+    The rows of ``hot`` accounts are written by all tasks. Where finding those would mean parsing
+    the input twice, rebalancing still splits a bucket that one account has made much too large.
     """
     buckets = buckets or release.spark.sparkContext.defaultParallelism
     folder, order = release.new_folder(name), ["msno", *_DATE_ORDER.get(name, [])]
-    (
-        frame.hint("rebalance", buckets, "msno")
-        .write.bucketBy(buckets, "msno")
-        .sortBy(*order)
-        .saveAsTable(_catalog_name(folder), format="parquet", path=folder)
-    )
+    if hot:
+        anywhere = F.hash(F.spark_partition_id(), *frame.columns).cast("string")
+        routed = frame.repartition(buckets, F.when(hot.is_hot(), anywhere).otherwise(F.col("msno")))
+    else:
+        routed = frame.hint("rebalance", buckets, "msno")
+    writer = routed.write.bucketBy(buckets, "msno").sortBy(*order)
+    writer.saveAsTable(_catalog_name(folder), format="parquet", path=folder)
     release.link(name, dict(frame.dtypes), [folder], buckets=buckets, order=order)
     return release.read(name)
 

@@ -16,6 +16,8 @@ from churnlens.streaming.runner import add_to_totals, publish_batches
 RESPONSES = "prediction_responses"
 TRAFFIC = "request_traffic"
 
+_VISITORS = "request_traffic_visitors"
+_TRAFFIC_KEY = ["hour_start", "request_source"]
 _STATUS_COUNTS = {
     "served": serving.SERVED,
     "not_found": serving.UNKNOWN_SUBSCRIBER,
@@ -40,36 +42,41 @@ def stream_predictions(
     return publish_batches(serving.distinct_requests(requests), warehouse, RESPONSES, answer, every)
 
 
+def _first_visits(visits: DataFrame, release: Release) -> DataFrame:
+    """Remember who asked in which hour and through which caller, and return those who are new."""
+    visitors = visits.where(F.col("msno").isNotNull()).select(*_TRAFFIC_KEY, "msno")
+    if release.has(_VISITORS):
+        # A literal bound reaches the scan, which then skips the files of earlier hours.
+        (earliest,) = visitors.agg(F.unix_seconds(F.min("hour_start"))).first()
+        is_open = F.col("hour_start") >= F.timestamp_seconds(F.lit(earliest))
+        known = release.read(_VISITORS).where(is_open)
+        visitors = visitors.join(known, visitors.columns, "left_anti")
+    return release.append(_VISITORS, visitors)
+
+
+def _count_traffic(batch: DataFrame, release: Release) -> None:
+    hour = utc_hour(F.col("requested_at")).alias("hour_start")
+    caller = F.coalesce("request_source", F.lit(UNKNOWN)).alias("request_source")
+    visits = checkpointed(batch.groupBy(hour, caller, "msno").agg(F.count("*").alias("requests")))
+    by_status = [
+        F.when(F.col("status") == status, F.col("requests")).alias(name)
+        for name, status in _STATUS_COUNTS.items()
+    ]
+    rated = serving.with_status(visits, release.read(ONLINE_STORE))
+    newcomers = _first_visits(visits, release).select(*_TRAFFIC_KEY, F.lit(1).alias("subscribers"))
+    amounts = rated.select(*_TRAFFIC_KEY, "requests", *by_status).unionByName(
+        newcomers, allowMissingColumns=True
+    )
+    add_to_totals(release, TRAFFIC, amounts.fillna(0), _TRAFFIC_KEY)
+
+
 def stream_request_traffic(
     requests: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep counts of requests, statuses and distinct subscribers per UTC hour and caller.
 
-    The stream passes on each request once, and each subscriber once per hour and caller. Even the
+    A subscriber is counted only on their first visit of an hour through a caller. Even the
     distinct count then simply adds up, so a batch never looks at earlier requests.
     """
-    key, is_request = ["hour_start", "request_source"], F.col("request_id").isNotNull()
-    parsed = serving.parse_requests(requests).select(
-        "request_id",
-        "msno",
-        utc_hour(F.col("requested_at")).alias("hour_start"),
-        F.coalesce("request_source", F.lit(UNKNOWN)).alias("request_source"),
-    )
-    first_sightings = parsed.dropDuplicates(["request_id"]).unionByName(
-        parsed.drop("request_id").dropDuplicates(), allowMissingColumns=True
-    )
-
-    def count(batch: DataFrame, release: Release) -> None:
-        visits = batch.groupBy(*key, "msno").agg(
-            F.count_if(is_request).alias("requests"),
-            F.count_if(~is_request & F.col("msno").isNotNull()).alias("subscribers"),
-        )
-        by_status = [
-            F.when(F.col("status") == status, F.col("requests")).otherwise(0).alias(name)
-            for name, status in _STATUS_COUNTS.items()
-        ]
-        rated = serving.with_status(checkpointed(visits), release.read(ONLINE_STORE))
-        amounts = rated.select(*key, "requests", *by_status, "subscribers")
-        add_to_totals(release, TRAFFIC, amounts, key)
-
-    return publish_batches(first_sightings, warehouse, TRAFFIC, count, every)
+    new_requests = serving.distinct_requests(requests)
+    return publish_batches(new_requests, warehouse, TRAFFIC, _count_traffic, every)
