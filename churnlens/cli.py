@@ -1,6 +1,7 @@
 """The command line: one command per job, each of which prints its report as JSON."""
 
 import json
+import logging
 import sys
 from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
@@ -66,6 +67,7 @@ _COMMANDS: dict[Callable, list[Argument]] = {
         _option("most_log_loss", type=float, default=MOST_LOG_LOSS),
     ],
     commands.purge: [_argument("before", type=datetime.fromisoformat, help="a UTC date or time")],
+    commands.compact: [_argument("tables", nargs="*")],
     commands.serve: [_FOLDER, _EVERY],
     commands.follow_traffic: [_FOLDER, _EVERY],
     commands.follow_deliveries: [_FOLDER, _EVERY],
@@ -99,6 +101,8 @@ def build_parser() -> ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, and return the exit status."""
     options = vars(build_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("churnlens").setLevel(logging.INFO)
     command = options.pop("command")
     warehouse = Warehouse(build_session(options.pop("master")), options.pop("warehouse"))
     try:

@@ -1,7 +1,7 @@
 """What each command of the command line does.
 
-A command takes the warehouse and its own options, and returns a small report to print. The first
-line of its docstring is its help text.
+A command takes the warehouse and its own options, and returns a small report to print. Its
+docstring is its help text.
 """
 
 import inspect
@@ -168,10 +168,16 @@ def monitor(warehouse: Warehouse, least_auc: float, most_log_loss: float) -> dic
 
 
 def purge(warehouse: Warehouse, before: datetime) -> dict:
-    """Take older predictions out of the log, and list the folders that are no longer needed."""
+    """Take older predictions out of the log, and clear the links that led to them."""
     logs.purge_predictions(warehouse, before)
-    remaining = warehouse.read(logs.PREDICTIONS).count()
-    return {"log_rows": remaining, "unused_folders": warehouse.unused_folders()}
+    return {"log_rows": warehouse.read(logs.PREDICTIONS).count()}
+
+
+def compact(warehouse: Warehouse, tables: list[str]) -> dict:
+    """Rewrite appended tables as large files, and list the folders that are no longer needed."""
+    for name in tables:
+        warehouse.compact(name)
+    return {"unused_folders": warehouse.unused_folders()}
 
 
 def serve(warehouse: Warehouse, folder: str, every: str | None) -> None:

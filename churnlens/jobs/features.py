@@ -13,13 +13,13 @@ from churnlens.functions.json_text import feature_document
 from churnlens.operators.backfill import point_in_time_features
 from churnlens.operators.identifiers import with_new_ids
 from churnlens.operators.online import encode_records, merge_records
-from churnlens.operators.quality import stacked
 from churnlens.operators.snapshot import (
     RawTables,
     default_reference_date,
     feature_snapshot,
     one_row_per_subscriber,
 )
+from churnlens.operators.stacking import stacked
 from churnlens.schemas import TABLES
 from churnlens.session import checkpointed
 from churnlens.sources.warehouse import Warehouse

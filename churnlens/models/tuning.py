@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from churnlens.models.boosting import BoostingSettings, encoded, prepare
 from churnlens.models.splits import stratified_folds
 from churnlens.operators.evaluation import ranking_quality
-from churnlens.operators.quality import stacked
+from churnlens.operators.stacking import stacked
 from churnlens.session import concurrently
 
 TUNING_SETTINGS = BoostingSettings(trees=30)

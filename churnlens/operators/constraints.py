@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.functions.numbers import sum_or_zero
-from churnlens.operators.quality import findings, stacked
+from churnlens.operators.stacking import findings, stacked
 
 
 @dataclass(frozen=True)

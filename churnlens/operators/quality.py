@@ -12,6 +12,7 @@ from churnlens.functions.dates import with_real_dates
 from churnlens.functions.numbers import ratio_or_zero, sum_or_zero
 from churnlens.operators.profile import GENDERS, PLAUSIBLE_AGES
 from churnlens.operators.snapshot import RawTables
+from churnlens.operators.stacking import findings, stacked
 from churnlens.schemas import COMPACT_DATE_COLUMNS, RAW_TABLES
 
 SECONDS_PER_DAY = 86_400
@@ -24,17 +25,6 @@ _COVERAGE_FLAGS = {
 }
 
 
-def stacked(frames: Iterable[DataFrame]) -> DataFrame:
-    """Put frames with the same columns below each other."""
-    return reduce(DataFrame.unionByName, frames)
-
-
-def findings(frame: DataFrame, table_name: str, rows: Iterable[Column]) -> DataFrame:
-    """Compute structs of aggregates in one pass over a table, and return each as a row."""
-    measured = frame.agg(F.array(*rows).alias("rows"))
-    return measured.select(F.lit(table_name).alias("table_name"), F.inline("rows"))
-
-
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Count the rows of each table."""
     return stacked(

@@ -1,7 +1,6 @@
 """Summaries of bounded size that can be stored per day and combined later."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +9,7 @@ from churnlens.functions.dates import utc_date
 from churnlens.functions.literals import constant
 from churnlens.operators.audience import AUDIENCE_SPANS, listens
 from churnlens.operators.evaluation import area_under_curve
+from churnlens.operators.stacking import stacked
 
 # 2 ** 14 HyperLogLog registers: 8 KB a day, for a standard error of 0.8%.
 _LISTENER_REGISTER_BITS = 14
@@ -133,4 +133,4 @@ def heavy_accounts(tables: Mapping[str, DataFrame]) -> DataFrame:
     Every account with 0.2% is reported and none with less than 0.1%. The tasks' sketches are merged
     in two steps, so that no task has to merge them all.
     """
-    return reduce(DataFrame.unionByName, (_heavy_accounts_of(*item) for item in tables.items()))
+    return stacked(_heavy_accounts_of(name, table) for name, table in tables.items())

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from churnlens.errors import InvalidInputError, MissingDataError
-from churnlens.functions.csv_text import NEVER_AT_FAULT, fields_of, typed_value, without_null_words
+from churnlens.functions.csv_text import NEVER_AT_FAULT, NULL_WORDS, fields_of, typed_value
 from churnlens.schemas import bulk_columns, ddl, typed_columns
 
 # Columns that may not be null in a file that is read by header name.
@@ -34,7 +34,7 @@ def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
         raise
     line = F.col("value")
     left_open = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
-    return not lines.where(left_open).isEmpty()
+    return lines.where(left_open).count() > 0
 
 
 def _reader(spark: SparkSession, path: str, multiline: bool | None) -> DataFrameReader:
@@ -50,11 +50,14 @@ def _reader(spark: SparkSession, path: str, multiline: bool | None) -> DataFrame
     )
 
 
-def _checked_value(text: Column, kind: str, where: str) -> Column:
+def _checked_value(table: str, name: str, kind: str, null_words: Sequence[str]) -> Column:
+    """Read a field as its type, failing on a numeric field that is neither a number nor null."""
+    text = F.col(name)
+    value, is_given = typed_value(text, kind), ~text.isin(*null_words)
     if kind in NEVER_AT_FAULT:
-        return typed_value(text, kind)
-    complaint = F.concat(F.lit(f"Bad number in {where}: "), text)
-    return F.coalesce(typed_value(text, kind), F.when(text.isNotNull(), F.raise_error(complaint)))
+        return F.when(is_given, value) if kind == "string" else value
+    complaint = F.concat(F.lit(f"Bad number in {table}.{name}: "), text)
+    return F.coalesce(value, F.when(is_given, F.raise_error(complaint)))
 
 
 def read_by_name(
@@ -83,16 +86,13 @@ def read_by_name(
     malformed = F.raise_error(F.concat(F.lit(f"Malformed record in {table}: "), uneven))
 
     def value(name: str, kind: str) -> Column:
-        checked = _checked_value(F.col(name), kind, f"{table}.{name}")
+        checked = _checked_value(table, name, kind, NULL_WORDS)
         if name in REQUIRED_COLUMNS:
             checked = F.coalesce(checked, F.raise_error(f"Empty {name} in {table}."))
         return checked.alias(name)
 
-    return (
-        records.where(F.when(acceptable, True).otherwise(malformed))
-        .select(*(without_null_words(F.col(name)).alias(name) for name in columns))
-        .select(*(value(name, kind) for name, kind in columns.items()))
-    )
+    well_formed = records.where(F.when(acceptable, True).otherwise(malformed))
+    return well_formed.select(*(value(name, kind) for name, kind in columns.items()))
 
 
 def read_by_position(
@@ -115,8 +115,7 @@ def read_by_position(
     def value(name: str, kind: str) -> Column:
         if name not in columns:
             return F.lit(None).cast(kind)
-        text = F.col(name) if name == "msno" else F.when(F.col(name) != "", F.col(name))
-        return _checked_value(text, kind, f"{table}.{name}")
+        return F.col(name) if name == "msno" else _checked_value(table, name, kind, [""])
 
     return records.select(
         *(value(name, kind).alias(name) for name, kind in bulk_columns(table).items())

@@ -6,6 +6,7 @@ So Spark writes every result to a folder of its own, and the job then publishes
 """
 
 import json
+import logging
 import threading
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
@@ -27,6 +28,7 @@ MAX_UPSERT_FOLDERS = 16
 _LAYER = "_layer"
 _WITHDRAWN = "_withdrawn"
 _PUBLISHING = threading.Lock()
+_LOG = logging.getLogger(__name__)
 
 
 class Warehouse:
@@ -89,6 +91,15 @@ class Warehouse:
             text = json.dumps({**current, **release.changes}, indent=1)
             if not self._releases.create_text(_release_name(number + 1), text):
                 raise PublicationError("Another job has published at the same moment.")
+        _LOG.info("Release %d publishes %s.", number + 1, ", ".join(release.changes))
+
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many appends have scattered as one folder of large files."""
+        with self.release() as release:
+            rows = release.read(name)
+            if release.entry(name).keys() != {"columns", "folders"}:
+                raise InvalidInputError(f"{name} has a layout of its own and needs no compacting.")
+            release.replace(name, rows.hint("rebalance"))
 
 
 class Release:

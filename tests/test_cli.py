@@ -61,7 +61,9 @@ def test_upkeep_of_the_logs(run, tiny_data_dir):
     assert run("monitor", "--least-auc", "0", "--most-log-loss", "99")["breaches"] == 0
     assert run("retrain", "2024-02-29", *FEW_TREES)["model_version"] == 7
     assert run("train", "--from-history", *FEW_TREES)["model_version"] == 8
-    assert run("purge", "2100-01-01")["log_rows"] == 0
+    assert run("purge", "2100-01-01") == {"log_rows": 0}
+    unused = run("compact", "monitoring_log")["unused_folders"]
+    assert any("monitoring_log" in path for path in unused)
 
 
 def test_a_query_is_stored_whole_and_printed_in_part(run, warehouse, tiny_data_dir):

@@ -45,6 +45,19 @@ def test_lookup_join_spreads_hot_keys_and_keeps_every_row(spark, events):
     assert_balanced(joined)
 
 
+def test_exact_copies_from_one_partition_are_spread_too(spark):
+    copies = spark.range(0, 5_000, numPartitions=1).selectExpr("if(id < 0, null, 'hot') AS key")
+    assert_balanced(lookup_join(copies, frame(spark, "key string, n int", [("hot", 1)]), ["key"]))
+
+
+def test_events_that_share_key_and_time_are_spread(spark, events):
+    one_batch = events.selectExpr("id", "if(id < 0, key, 'hot') AS key", "time div 1000 AS time")
+    stored = frame(spark, "key string, time bigint, value int", [("hot", 0, 7), ("hot", 1, 8)])
+    joined = as_of_join(one_batch, stored, ["key"], "time", F.col("value"), "best")
+    assert rows_of(joined.groupBy("best").count()) == [(7, len(EVENTS))]
+    assert_balanced(joined)
+
+
 def test_keys_that_are_hot_on_both_sides_still_pair_exactly(spark):
     left = [(key, n) for n, key in enumerate(["both", "left", None] * 9 + ["right", "lone"])]
     right = [(key, n) for n, key in enumerate(["both", "right"] * 3 + ["left"])]

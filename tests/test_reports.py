@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from churnlens.models.segments import listener_segments
 from churnlens.operators.audience import active_listeners
 from churnlens.operators.constraints import WAREHOUSE_RULES, constraint_violations
-from churnlens.operators.membership import cohort_retention, membership_spells, monthly_flow
+from churnlens.operators.membership import (
+    cohort_retention,
+    membership_spells,
+    monthly_flow,
+    survival_curve,
+)
 from churnlens.operators.reporting import risk_overview, segment_distribution
 from churnlens.plans.catalog import QUERIES
 from churnlens.plans.statements import statement
@@ -104,6 +109,11 @@ def test_retention_counts_the_spells_that_cover_a_month_end(spells):
     assert_rows(cohort_retention(spells, AS_OF), expected)
 
 
+def test_running_spells_count_as_at_risk_only_while_a_loss_would_be_known(spells):
+    expected = [(False, 29, 1, 0, 2, 0.5), (False, 59, 0, 1, 1, 0.5)]
+    assert_rows(survival_curve(spells, AS_OF), expected)
+
+
 def test_a_listener_becomes_inactive_after_exactly_thirty_days(spark):
     listens = [("a", 19691215), ("a", 19691215), ("b", 19700113), ("", 19700114), (None, 19700115)]
     assert_rows(

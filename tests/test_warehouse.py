@@ -68,6 +68,19 @@ def test_appended_rows_may_add_columns_but_not_lack_any(spark, warehouse):
     assert rows_of(warehouse.read("grown")) == [(1, None), (2, "b")]
 
 
+def test_compacting_keeps_the_rows_and_frees_the_old_folders(spark, warehouse):
+    with warehouse.release() as release:
+        for number in (1, 1, 2):
+            release.append("log", pairs(spark, (number, "a")))
+        release.upsert("keyed", pairs(spark, (1, "a")), ["id"])
+    appended = warehouse.entry("log")["folders"]
+    warehouse.compact("log")
+    assert rows_of(warehouse.read("log")) == [(1, "a"), (1, "a"), (2, "a")]
+    assert warehouse.unused_folders() == sorted(appended)
+    with pytest.raises(InvalidInputError):
+        warehouse.compact("keyed")
+
+
 def test_upserts_replace_and_withdraw_rows_across_rewrites(spark, warehouse, monkeypatch):
     monkeypatch.setattr(warehouse_module, "MAX_UPSERT_FOLDERS", 2)
     batches = [([(1, "a"), (2, "a"), (3, "a")], []), ([(1, "b")], [(2,)]), ([(2, "c")], [(3,)])]
