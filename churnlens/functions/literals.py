@@ -14,7 +14,7 @@ def constant(value: object, kind: str) -> Column:
 
     Spark folds the expression while planning, so a long list costs one call, not one per item.
     """
-    return F.from_json(F.lit(json.dumps(value)), kind)
+    return F.from_json(F.lit(json.dumps(value, default=str)), kind)
 
 
 def constant_rows(

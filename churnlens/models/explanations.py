@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from churnlens.functions.literals import constant
 from churnlens.models.scoring import model_input
-from churnlens.models.trees import LeafTables, TreeModel
+from churnlens.models.trees import TreeModel
 from churnlens.schemas import FEATURE_DEFAULTS, FEATURES
 
 # Contributions smaller than this are left over from cancelling sums, and are shown as 0.
@@ -24,7 +24,7 @@ NEGLIGIBLE = 1e-9
 
 def explain_scores(rows: DataFrame, model: TreeModel) -> DataFrame:
     """Return each subscriber's 18 contributions; with ``base_margin`` they add up to the margin."""
-    tables = LeafTables(model)
+    tables = model.tables
     (defaults,) = tables.reachable(pa.array([FEATURE_DEFAULTS]))
     base_margin = float(tables.word_values(np.bitwise_and.reduce(defaults)).sum())
     needs_own = np.unpackbits(~defaults[:, 0].view(np.uint8), axis=1, bitorder="little").T

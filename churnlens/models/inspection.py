@@ -22,7 +22,7 @@ from churnlens.functions.risk import (
 )
 from churnlens.models.scoring import churn_probability, model_input
 from churnlens.models.splits import SEED, with_lot
-from churnlens.models.trees import LeafTables, TreeModel
+from churnlens.models.trees import TreeModel
 from churnlens.schemas import FEATURES
 from churnlens.session import checkpointed
 
@@ -32,7 +32,7 @@ _CIRCLE_ROWS = 1_000
 
 def boosting_curve(rows: DataFrame, model: TreeModel) -> DataFrame:
     """Return the log loss and the errors on labelled rows after each tree, in one pass."""
-    tables, tree_numbers = LeafTables(model), sorted(model.trees)
+    tables, tree_numbers = model.tables, sorted(model.trees)
 
     def totals_per_tree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count, loss, errors = 0, 0.0, 0
@@ -50,6 +50,7 @@ def boosting_curve(rows: DataFrame, model: TreeModel) -> DataFrame:
             counts = [count] * len(tree_numbers)
             yield pa.record_batch(dict(tree_no=tree_numbers, rows=counts, loss=loss, errors=errors))
 
+    # The window holds one row per tree.
     lowest_first = Window.partitionBy("rows").orderBy("log_loss", "tree_no")
     return (
         rows.select("is_churn", model_input(model).alias("input"))
@@ -85,7 +86,7 @@ def permutation_importance(
     In each of the ``shuffles``, every row takes the value of one random other row and gives its
     own to another, so no feature's distribution changes.
     """
-    tables = LeafTables(model)
+    tables = model.tables
 
     @F.arrow_udf("array<double>")
     def swapped_margins(own: pa.Array, donor: pa.Array) -> pa.Array:
@@ -114,6 +115,7 @@ def permutation_importance(
         for name in ("unshuffled", "shuffled")
     )
     feature = F.get(constant(FEATURES, "array<string>"), F.col("place")).alias("feature")
+    # The window holds one row per feature.
     greatest_first = Window.partitionBy("rows").orderBy(F.desc("importance"), "feature")
     return (
         per_feature.groupBy(feature)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.functions.risk import probability_from_margin, risk_band
-from churnlens.models.trees import LeafTables, TreeModel
+from churnlens.models.trees import TreeModel
 from churnlens.schemas import FEATURES
 
 
@@ -17,7 +17,7 @@ def model_input(model: TreeModel) -> Column:
 
 def margin(model: TreeModel) -> Column:
     """Return the sum of the model's trees for a row, which is its log odds of leaving."""
-    tables = LeafTables(model)
+    tables = model.tables
 
     @F.arrow_udf("double")
     def tree_margin(rows: pa.Array) -> pa.Array:

@@ -7,6 +7,7 @@ row's features then leaves one bit per tree (Lucchese et al., "QuickScorer", SIG
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -55,6 +56,11 @@ class TreeModel:
     trees: Mapping[int, Sequence[Node | None]]
     fills: Mapping[str, float | str] = field(default_factory=lambda: dict(FEATURE_DEFAULTS))
 
+    @cached_property
+    def tables(self) -> "LeafTables":
+        """Lay the model out for scoring, once however many batches it scores."""
+        return LeafTables(self)
+
 
 class LeafTables:
     """A model laid out for scoring. Every tree starts on a word of its own."""

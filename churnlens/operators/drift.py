@@ -1,21 +1,37 @@
 """Shifts in the distributions of features and scores, which show before any outcome is known."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from churnlens.functions.json_text import read_documents
+from churnlens.functions.literals import constant_rows
 from churnlens.functions.numbers import sum_or_zero
 from churnlens.operators.ordered import running_sums
 from churnlens.operators.predictions import valid_predictions
 from churnlens.operators.quantiles import exact_cut_points
 from churnlens.schemas import FEATURES, NUMERIC_FEATURES
-from churnlens.session import checkpointed
+from churnlens.session import checkpointed, collect_bounded
 
 NUMERIC_BINS = 10
 
 # A bin's share is raised to this, so that a bin that one side lacks adds a finite amount.
 LEAST_SHARE = 0.0001
 
+# A few figures per snapshot date are broadcast. This is centuries of daily snapshots.
+MAX_DATES = 100_000
+
+_DATE_COLUMNS = {
+    "snapshot_date": "date",
+    "predictions": "bigint",
+    "mean_probability": "double",
+    "previous_date": "date",
+}
+
+
+def _per_date(frame: DataFrame, *figures: Column) -> list[Row]:
+    totals = frame.groupBy("snapshot_date").agg(*figures)
+    return sorted(collect_bounded(totals, MAX_DATES, "snapshot dates"))
+
 
 def _bin_counts(documents: DataFrame, cut_points: dict[str, list[float]]) -> DataFrame:
     """Count documents per date, feature and bin. Missing values fall in the null bin."""
@@ -48,13 +64,14 @@ def feature_drift(history: DataFrame, threshold: float) -> DataFrame:
     them, and the charge is taken back for those that it has.
     """
     documents = history.select("snapshot_date", "features")
-    sizes = checkpointed(history.groupBy("snapshot_date").agg(F.count("*").alias("size")))
-    is_baseline = F.col("snapshot_date") == sizes.agg(F.min("snapshot_date")).first()[0]
+    dates = _per_date(history, F.count("*"))
+    sizes = constant_rows(history.sparkSession, dates, {"snapshot_date": "date", "size": "bigint"})
+    is_baseline = F.col("snapshot_date") == min((day for day, _ in dates), default=None)
     baseline_values = read_documents(documents.where(is_baseline), NUMERIC_FEATURES)
     counts = _bin_counts(documents, exact_cut_points(baseline_values, NUMERIC_BINS))
 
     share, baseline_share = F.col("share"), F.col("baseline_share")
-    # The broadcast sides have one row per calendar date and one row per feature.
+    # The broadcast sides have one row per date and one row per feature.
     shares = checkpointed(
         counts.join(F.broadcast(sizes), "snapshot_date").select(
             "snapshot_date", "feature", "bin", (F.col("documents") / F.col("size")).alias("share")
@@ -93,25 +110,16 @@ def score_drift(predictions: DataFrame, threshold: float) -> DataFrame:
         .groupBy("snapshot_date", score)
         .agg(F.count("*").alias("rows"))
     )
-    # One row per calendar date, so it can be ordered in one task and broadcast.
-    in_order = Window.orderBy("snapshot_date")
-    dates = checkpointed(
-        scores.groupBy("snapshot_date")
-        .agg(
-            F.sum(rows).alias("predictions"),
-            (F.sum(score * rows) / F.sum(rows)).alias("mean_probability"),
-        )
-        .withColumn("previous_date", F.lag("snapshot_date").over(in_order))
-        .withColumn("next_date", F.lead("snapshot_date").over(in_order))
-    )
+    totals = _per_date(scores, F.sum(rows), F.sum(score * rows) / F.sum(rows))
+    previous_dates = [None, *(row.snapshot_date for row in totals)]
+    chained = [(*row, previous) for row, previous in zip(totals, previous_dates)]
+    dates = F.broadcast(constant_rows(predictions.sparkSession, chained, _DATE_COLUMNS))
 
     as_later = scores.select("snapshot_date", score, rows.alias("later"), F.lit(0).alias("earlier"))
-    followed = F.broadcast(dates.where(F.col("next_date").isNotNull()))
-    as_earlier = scores.join(followed, "snapshot_date").select(
-        F.col("next_date").alias("snapshot_date"),
-        score,
-        F.lit(0).alias("later"),
-        rows.alias("earlier"),
+    as_earlier = (
+        scores.withColumnRenamed("snapshot_date", "previous_date")
+        .join(dates, "previous_date")
+        .select("snapshot_date", score, F.lit(0).alias("later"), rows.alias("earlier"))
     )
     both = (
         as_later.unionByName(as_earlier)
@@ -127,5 +135,4 @@ def score_drift(predictions: DataFrame, threshold: float) -> DataFrame:
         .agg(F.max(F.abs(gap)).alias("ks_distance"))
     )
     drifted = F.coalesce(F.col("ks_distance") > threshold, F.lit(False))
-    compared = dates.drop("next_date").join(distances, "snapshot_date")
-    return compared.withColumn("drift_detected", drifted)
+    return dates.join(distances, "snapshot_date").withColumn("drift_detected", drifted)

@@ -62,7 +62,10 @@ def _update_quality(changed: DataFrame, release: Release) -> None:
     changed = release.upsert(_CONTRIBUTIONS, changed, ["prediction_id"])
     amounts = changed.drop("prediction_id")
     if earlier is not None:
-        replaced = earlier.join(changed, "prediction_id", "left_semi")
+        # Ids rise over time, so this bound lets the scan skip predictions that are long settled.
+        (lowest,) = changed.agg(F.min("prediction_id")).first()
+        recent = earlier.where(F.col("prediction_id") >= lowest)
+        replaced = recent.join(changed, "prediction_id", "left_semi")
         taken_back = [(-F.col(name)).alias(name) for name in _AMOUNTS]
         amounts = amounts.unionByName(replaced.select(*_QUALITY_KEY, *taken_back))
     totals = add_to_totals(release, _TOTALS, amounts, _QUALITY_KEY).where(F.col("predictions") > 0)

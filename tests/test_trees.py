@@ -101,7 +101,7 @@ def test_the_highest_stored_version_is_in_production(spark):
 def test_a_model_too_large_for_the_tasks_is_refused(monkeypatch):
     monkeypatch.setattr(trees, "MAX_TABLE_BYTES", 100)
     with pytest.raises(SizeLimitError):
-        margin(MODEL)
+        margin(TreeModel(8, MODEL.trees))
 
 
 def test_contributions_equal_the_mean_gain_over_all_orders(spark):
