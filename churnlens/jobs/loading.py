@@ -10,6 +10,7 @@ from churnlens.operators.skew import HotKeys
 from churnlens.schemas import RAW_TABLES, TABLES
 from churnlens.session import concurrently
 from churnlens.sources.csv_files import read_by_name, read_by_position
+from churnlens.sources.folders import Folder
 from churnlens.sources.layout import store_by_subscriber
 from churnlens.sources.tables import table_path
 from churnlens.sources.warehouse import Warehouse
@@ -20,10 +21,11 @@ def adopt_tables(warehouse: Warehouse, data_dir: str, *names: str) -> Warehouse:
 
     This copies no rows. Jobs write their changes elsewhere, so the originals stay as they are.
     """
+    folder = Folder(warehouse.spark, str(data_dir)).absolute_path()
     with warehouse.release() as release:
         for name in names:
             if not release.has(name):
-                release.link(name, TABLES[name], [table_path(data_dir, name)])
+                release.link(name, TABLES[name], [table_path(folder, name)])
     return warehouse
 
 

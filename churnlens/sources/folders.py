@@ -16,6 +16,11 @@ class Folder:
     def _path_of(self, name: str):
         return self._jvm.org.apache.hadoop.fs.Path(self.path, name)
 
+    def absolute_path(self) -> str:
+        """Return the folder's path in a form that does not depend on the working directory."""
+        here = self._path_of(".")
+        return self.path if here.isAbsolute() else self._files.makeQualified(here).toString()
+
     def holds(self, name: str) -> bool:
         """Tell whether the folder has an entry of this name."""
         return self._files.exists(self._path_of(name))

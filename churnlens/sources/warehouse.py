@@ -38,7 +38,7 @@ class Warehouse:
         """Open the warehouse at ``root``, or a new one in the session's shared folder."""
         apply_speed_settings(spark)
         self.spark = spark
-        self.root = str(root).rstrip("/") if root else scratch_folder(spark)
+        self.root = Folder(spark, str(root or scratch_folder(spark))).absolute_path().rstrip("/")
         self._releases = Folder(spark, f"{self.root}/releases")
         self._newest_seen: tuple[int, dict[str, Any]] = (0, {})
 

@@ -96,6 +96,11 @@ def test_unnamed_warehouses_lie_in_the_shared_folder(spark):
     assert Path(Warehouse(spark).root).parent == Path(shared_folder(spark))
 
 
+def test_a_relative_root_is_made_absolute(spark):
+    root = Warehouse(spark, "some/where/").root
+    assert root.startswith("file:/") and root.endswith("/some/where")
+
+
 def test_speed_settings_leave_the_users_choice_alone(spark):
     name = "spark.sql.codegen.hugeMethodLimit"
     with temporary_settings(spark, {name: "12345"}):
