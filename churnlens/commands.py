@@ -16,7 +16,7 @@ from churnlens.jobs.chain import run_chain
 from churnlens.models.boosting import BoostingSettings
 from churnlens.models.registry import model_versions, published_model
 from churnlens.models.scoring import with_scores
-from churnlens.operators import history, quality, serving
+from churnlens.operators import history, online, quality, serving
 from churnlens.plans.catalog import QUERIES
 from churnlens.schemas import FEATURES, RAW_TABLES
 from churnlens.sources.folders import Folder
@@ -146,8 +146,9 @@ def report(warehouse: Warehouse, from_history: bool) -> dict:
 def predict(warehouse: Warehouse, msno: list[str]) -> list[dict]:
     """Score a few subscribers from their online records."""
     asked = warehouse.spark.createDataFrame([(value,) for value in msno], "msno string")
-    store, model = warehouse.read(features.ONLINE_STORE), published_model(warehouse)
-    answers = serving.answer_requests(asked, store, model)
+    is_asked_for = F.col("store_key").isin([online.KEY_PREFIX + value for value in msno])
+    records = warehouse.read(features.ONLINE_STORE).where(is_asked_for)
+    answers = serving.answer_requests(asked, records, published_model(warehouse))
     return _printed(answers.withColumn("features", F.struct(*FEATURES)).drop(*FEATURES), len(msno))
 
 

@@ -13,6 +13,7 @@ from churnlens.operators.profile import PROFILE_FEATURES, profile_features
 from churnlens.operators.skew import HotKeys, lookup_join, many_to_many_left_join
 from churnlens.operators.usage import USAGE_FEATURES, usage_features
 from churnlens.schemas import CATEGORICAL_FEATURES, FEATURE_DEFAULTS
+from churnlens.session import concurrently
 
 RawTables = Mapping[str, DataFrame]
 
@@ -55,7 +56,9 @@ def labelled(frame: DataFrame) -> DataFrame:
 
 def _labels_with(labels: DataFrame, members: DataFrame, *per_subscriber: DataFrame) -> DataFrame:
     profiles = profile_features(members.where(F.col("msno").isNotNull()))
-    hot_labels, hot_profiles = HotKeys.of(labels, "msno"), HotKeys.of(profiles, "msno")
+    hot_labels, hot_profiles = concurrently(
+        labels.sparkSession, lambda side: HotKeys.of(side, "msno"), [labels, profiles]
+    )
     rows = many_to_many_left_join(
         labels.select("msno", "is_churn"), profiles, hot_labels, hot_profiles
     )

@@ -15,6 +15,7 @@ from churnlens.jobs.logs import (
     PREDICTIONS,
     log_daily_quality,
 )
+from churnlens.jobs.summaries import summarise_scores
 from churnlens.operators import calibration, drift, evaluation, sketches
 from churnlens.operators.predictions import judged_predictions
 from churnlens.operators.quantiles import approximate_profile
@@ -99,7 +100,5 @@ def approx_roc_auc(
     spark: SparkSession, data_dir: str, days: int = 30, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store a small summary per version and day, and estimate the trailing AUC from those alone."""
-    daily = sketches.score_summaries(_judged(spark, data_dir))
-    with (warehouse or Warehouse(spark)).release() as release:
-        stored = release.replace("score_summaries", daily)
+    stored = summarise_scores(warehouse or Warehouse(spark), _judged(spark, data_dir))
     return sketches.estimate_trailing_auc(stored, days)

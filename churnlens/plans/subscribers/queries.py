@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from churnlens.jobs.summaries import summarise_listeners
 from churnlens.models import segments
 from churnlens.operators import audience, membership, sketches, snapshot
 from churnlens.operators.billing import monthly_billing
@@ -65,10 +66,8 @@ def approx_active_listeners(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store a sketch of each day's listeners, and estimate trailing counts from those alone."""
-    daily = sketches.listener_sketches(read_table(spark, data_dir, "user_logs"))
-    with (warehouse or Warehouse(spark)).release() as release:
-        stored = release.replace("listener_sketches", daily)
-    return sketches.estimate_listeners(stored)
+    logs = read_table(spark, data_dir, "user_logs")
+    return sketches.estimate_listeners(summarise_listeners(warehouse or Warehouse(spark), logs))
 
 
 def listener_segments(

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from churnlens.errors import InvalidInputError
 from churnlens.operators.billing import running_billing_features
 from churnlens.operators.usage import usage_features
 from churnlens.sources.warehouse import Release, Warehouse
@@ -15,10 +16,16 @@ BILLING_TABLE = "billing_features"
 
 
 def _keep_current(
-    features: DataFrame, warehouse: Warehouse, table: str, every: str | None
+    features: DataFrame, warehouse: Warehouse, table: str, reference_date: date, every: str | None
 ) -> StreamingQuery:
+    """Upsert each batch's changes. The state holds for one date, so a restart must keep that."""
+    date_note, wanted = f"{table}_date", reference_date.isoformat()
+    if warehouse.entry(date_note, wanted) != wanted:
+        raise InvalidInputError(f"{table} is kept as of {warehouse.entry(date_note)}.")
+
     def upsert(changed: DataFrame, release: Release) -> None:
         release.upsert(table, changed, ["msno"])
+        release.note(date_note, wanted)
 
     return publish_batches(features, warehouse, table, upsert, every)
 
@@ -27,7 +34,8 @@ def stream_usage_features(
     logs: DataFrame, warehouse: Warehouse, reference_date: date, every: str | None = None
 ) -> StreamingQuery:
     """Upsert the ten usage features of the subscribers that each batch of log rows changes."""
-    return _keep_current(usage_features(logs, reference_date), warehouse, USAGE_TABLE, every)
+    features = usage_features(logs, reference_date)
+    return _keep_current(features, warehouse, USAGE_TABLE, reference_date, every)
 
 
 def stream_billing_features(
@@ -35,4 +43,4 @@ def stream_billing_features(
 ) -> StreamingQuery:
     """Upsert the five billing features of the subscribers that each batch of payments changes."""
     features = running_billing_features(transactions, reference_date)
-    return _keep_current(features, warehouse, BILLING_TABLE, every)
+    return _keep_current(features, warehouse, BILLING_TABLE, reference_date, every)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from churnlens.errors import PublicationError
 from churnlens.session import temporary_settings
 from churnlens.sources.warehouse import Release, Warehouse
 
@@ -35,7 +36,10 @@ def publish_batches(
 
     def publish(batch: DataFrame, number: int) -> None:
         with warehouse.release() as release:
-            if number > release.entry(progress, -1):
+            applied = release.entry(progress, -1)
+            if number < applied:
+                raise PublicationError(f"The checkpoint of {name} is older than its tables.")
+            if number > applied:
                 apply(batch, release)
                 release.note(progress, number)
             else:

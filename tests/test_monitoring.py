@@ -8,11 +8,12 @@ from datetime import date
 
 import pytest
 
+from churnlens.jobs.summaries import summarise_listeners
 from churnlens.operators.calibration import calibration_table, isotonic_calibration
 from churnlens.operators.drift import feature_drift, score_drift
 from churnlens.operators.evaluation import lift_by_decile, ranking_quality, threshold_sweep
 from churnlens.operators.predictions import judged_predictions
-from churnlens.operators.sketches import heavy_accounts
+from churnlens.operators.sketches import estimate_listeners, heavy_accounts
 from churnlens.plans.catalog import QUERIES
 from churnlens.plans.statements import statement
 from tests.support import (
@@ -139,6 +140,14 @@ def test_estimated_listeners_are_within_five_percent(spark, data_dir):
         assert estimates[day["activity_date"]][name] == pytest.approx(day[name], rel=0.05, abs=2)
 
 
+def test_later_runs_add_and_replace_daily_sketches(spark, warehouse):
+    for listens in ([("a", 20240301), ("b", 20240302)], [("", 20240302), ("a", 20240303)] * 2):
+        sketches = summarise_listeners(warehouse, table(spark, "user_logs", listens))
+    estimates = estimate_listeners(sketches).select("activity_date", "log_rows", "listeners_7d")
+    expected = [(date(2024, 3, 1), 1, 1), (date(2024, 3, 2), 2, 2), (date(2024, 3, 3), 2, 2)]
+    assert_rows(estimates, expected)
+
+
 def test_estimated_trailing_auc_is_within_a_hundredth(spark, data_dir):
     exact = run_sql(statement("trailing_auc"), data_dir).to_pylist()
     estimates = {row[:4]: row.auc for row in QUERIES["approx_roc_auc"](spark, data_dir).collect()}

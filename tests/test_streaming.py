@@ -4,12 +4,13 @@ import math
 
 import pytest
 
-from churnlens.errors import MissingDataError
+from churnlens.errors import InvalidInputError, MissingDataError
 from churnlens.models.trees import Node
 from churnlens.operators.billing import billing_features
 from churnlens.operators.usage import usage_features
 from churnlens.sources.tables import stream_table
 from churnlens.streaming import deliveries, features, predictions, requests
+from churnlens.streaming.runner import publish_batches
 from tests.support import AS_OF, arrive, assert_rows, publish, rows_of, stopped, table, utc
 
 NOON = utc(2024, 4, 1, 12)
@@ -102,6 +103,15 @@ def test_streamed_usage_equals_the_batch_features(spark, warehouse, arriving):
     follow(*late)
     expected = usage_features(table(spark, "user_logs", first + late), AS_OF)
     assert_rows(warehouse.read(features.USAGE_TABLE), rows_of(expected))
+    with pytest.raises(InvalidInputError, match="as of 2024-03-31"):
+        features.stream_usage_features(arriving("user_logs"), warehouse, NOON.date())
+
+
+def test_a_lost_checkpoint_fails_instead_of_skipping_rows(warehouse, arriving):
+    with warehouse.release() as release:
+        release.note("labels_last_batch", 5)
+    with pytest.raises(Exception, match="older than its tables"):
+        publish_batches(arriving("train_label"), warehouse, "labels", print).awaitTermination()
 
 
 def test_streamed_billing_equals_the_batch_features(spark, warehouse, arriving):
