@@ -1,7 +1,10 @@
 """Answering prediction requests from the online store, for a whole table of requests at once."""
 
+from collections.abc import Iterator
 from http import HTTPStatus
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,9 +36,19 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     return requests.withColumn("msno", requested_subscriber(F.col("body"))).drop("body")
 
 
+def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        _, first_rows = np.unique(batch["request_id"].to_numpy(), return_index=True)
+        yield batch.take(first_rows)
+
+
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """Parse requests and keep one row per ``request_id``; bodies never enter the shuffle."""
-    return parse_requests(requests).dropDuplicates(["request_id"])
+    parsed = parse_requests(requests)
+    if parsed.isStreaming:
+        # Unlike a batch, a stream would shuffle every copy of a request to the same task.
+        parsed = parsed.mapInArrow(_without_nearby_copies, parsed.schema)
+    return parsed.dropDuplicates(["request_id"])
 
 
 def _requested_records(parsed: DataFrame, store: DataFrame) -> DataFrame:

@@ -43,11 +43,15 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def unset_settings(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Keep those of the settings for which the session has no value of its own."""
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+
+
 def apply_speed_settings(spark: SparkSession) -> None:
     """Give a session that was started elsewhere those speed settings that it leaves unset."""
-    for name, value in SPEED_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    for name, value in unset_settings(spark, SPEED_SETTINGS).items():
+        spark.conf.set(name, value)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from churnlens.errors import PublicationError
-from churnlens.session import temporary_settings
+from churnlens.session import temporary_settings, unset_settings
 from churnlens.sources.warehouse import Release, Warehouse
 
 # No row is dropped for being late, so state is never evicted; it has to live outside the heap.
@@ -32,7 +32,7 @@ def publish_batches(
     the last batch again, and the number tells whether that batch has been applied. ``every`` is
     an interval such as ``"1 minute"``; without it the stream takes in what is there and ends.
     """
-    progress = f"{name}_last_batch"
+    spark, progress = stream.sparkSession, f"{name}_last_batch"
 
     def publish(batch: DataFrame, number: int) -> None:
         with warehouse.release() as release:
@@ -48,7 +48,7 @@ def publish_batches(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(publish).trigger(**trigger)
-    with temporary_settings(stream.sparkSession, _STATE_SETTINGS):
+    with temporary_settings(spark, unset_settings(spark, _STATE_SETTINGS)):
         return writer.option("checkpointLocation", f"{warehouse.root}/streams/{name}").start()
 
 

@@ -76,6 +76,16 @@ def test_traffic_counts_each_request_and_subscriber_once(warehouse, arriving):
     )
 
 
+def test_a_storm_of_copies_is_thinned_before_it_reaches_the_state(warehouse, arriving):
+    publish(warehouse, online_features=[record("a")])
+    storm = arriving("prediction_requests", *[request(1, "a")] * 25_000)
+    running = requests.stream_request_traffic(storm, warehouse)
+    running.awaitTermination()
+    assert rows_of(warehouse.read(requests.TRAFFIC), "requests") == [(1,)]
+    (state,) = running.lastProgress.stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_deliveries_are_loaded_or_quarantined_once(warehouse, arriving):
     def follow(*files):
         arrived = arriving("csv_deliveries", *files)
