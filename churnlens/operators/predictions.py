@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions.dates import utc_date
-from churnlens.functions.risk import is_high_risk, is_probability, risk_band
-from churnlens.operators.ordered import as_of_join, with_previous
+from churnlens.functions.risk import is_probability, risk_band
+from churnlens.operators.ordered import as_of_join
 from churnlens.operators.skew import lookup_join
 from churnlens.session import checkpointed
 
@@ -103,11 +103,3 @@ def band_migration(predictions: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("user_count"))
         .withColumn("share", F.col("user_count") / F.sum("user_count").over(same_origin))
     )
-
-
-def with_alert_flags(scores: DataFrame) -> DataFrame:
-    """Add ``previous_probability``, and ``is_alert`` where a valid score enters the high band."""
-    paired = with_previous(scores, ["msno"], LOG_ORDER, ["churn_probability"])
-    before = F.col("previous.churn_probability")
-    enters = is_high_risk(F.col("churn_probability")) & (before.isNull() | ~is_high_risk(before))
-    return paired.withColumns({"previous_probability": before, "is_alert": enters}).drop("previous")

@@ -1,2 +1,3 @@
 -- The feature values of each subscriber's newest document, null where missing.
-FROM {{document_values}} QUALIFY snapshot_date = max(snapshot_date) OVER (PARTITION BY msno)
+FROM {{document_values}}
+QUALIFY rank() OVER (PARTITION BY msno ORDER BY snapshot_date DESC, snapshot_id DESC) = 1

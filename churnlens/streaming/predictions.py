@@ -1,11 +1,12 @@
 """Following the prediction log: running model quality, and alerts on high risk."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from churnlens.functions.risk import is_high_risk, loss_of
-from churnlens.operators.predictions import LOG_ORDER, valid_predictions, with_alert_flags
+from churnlens.operators.ordered import with_previous
+from churnlens.operators.predictions import LOG_ORDER, valid_predictions
 from churnlens.operators.skew import lookup_join
 from churnlens.session import checkpointed
 from churnlens.sources.warehouse import Release, Warehouse
@@ -17,6 +18,7 @@ ALERTS = "risk_alerts"
 _CONTRIBUTIONS = "feedback_quality_contributions"
 _TOTALS = "feedback_quality_totals"
 _SCORES = "risk_alerts_scores"
+_LATEST = "risk_alerts_latest_scores"
 
 _QUALITY_KEY = ["model_version", "snapshot_date"]
 _AMOUNTS = ("predictions", "churners", "correct", "loss")
@@ -84,24 +86,46 @@ def stream_feedback_quality(
     return publish_batches(changed, warehouse, QUALITY, _update_quality, every)
 
 
-def _update_alerts(batch: DataFrame, release: Release) -> None:
-    """Judge again each touched subscriber's scores from their earliest new one on.
+def _score() -> Column:
+    return F.struct(*LOG_ORDER, "churn_probability")
+
+
+def _stored_neighbours(new: DataFrame, release: Release) -> DataFrame:
+    """Return the stored scores next to which the new ones may belong.
 
-    Of the scores before that only the last matters, as a predecessor.
+    A new score either follows its subscriber's latest, or takes over the predecessor of a stored
+    score that was made after it. So scores from before the earliest new one need not be read.
     """
-    place = F.struct(*LOG_ORDER)
-    since = release.append(_SCORES, batch).groupBy("msno").agg(F.min(place).alias("since"))
-    touched = lookup_join(release.read(_SCORES), since, ["msno"], "inner")
-    reopened_id = F.when(place >= F.col("since"), F.col("prediction_id")).alias("reopened_id")
-    relevant = touched.groupBy("msno", reopened_id).agg(
-        F.max(F.struct(*LOG_ORDER, "churn_probability")).alias("score")
+    (micros,) = new.agg(F.unix_micros(F.min("created_at"))).first()
+    recent = release.read(_SCORES).where(F.col("created_at") >= F.timestamp_micros(F.lit(micros)))
+    touched = new.select("msno").distinct()
+    linked = lookup_join(recent, touched, ["msno"], "left_semi").select(
+        "msno", F.inline(F.array_compact(F.array(_score(), "previous")))
     )
-    flagged = with_alert_flags(checkpointed(relevant.select("msno", "reopened_id", "score.*")))
-    candidates = checkpointed(
-        flagged.where(F.col("reopened_id").isNotNull() & is_high_risk(F.col("churn_probability")))
-    )
-    alerts = candidates.where("is_alert").select(*_SCORE_COLUMNS, "previous_probability")
-    release.upsert(ALERTS, alerts, ["prediction_id"], withdrawn=candidates.where("not is_alert"))
+    return linked.unionByName(release.read(_LATEST).join(touched, "msno", "left_semi")).distinct()
+
+
+def _link_scores(batch: DataFrame, release: Release) -> DataFrame:
+    """Store and return, with their ``previous``, the scores that are new or follow a new one."""
+    scores = checkpointed(batch.withColumn("is_new", F.lit(True)))
+    if release.has(_SCORES):
+        stored = _stored_neighbours(scores, release).withColumn("is_new", F.lit(False))
+        scores = checkpointed(scores.unionByName(stored))
+    latest = scores.groupBy("msno").agg(F.max(_score()).alias("score"))
+    release.upsert(_LATEST, latest.select("msno", "score.*"), ["msno"])
+
+    paired = with_previous(scores, ["msno"], LOG_ORDER, ["churn_probability", "is_new"])
+    previous = F.col("previous").dropFields("is_new").alias("previous")
+    changed = paired.where("is_new OR previous.is_new").select(*_SCORE_COLUMNS, previous)
+    return release.append(_SCORES, changed)
+
+
+def _update_alerts(batch: DataFrame, release: Release) -> None:
+    high = _link_scores(batch, release).where(is_high_risk(F.col("churn_probability")))
+    before = F.col("previous.churn_probability")
+    enters = before.isNull() | ~is_high_risk(before)
+    alerts = high.where(enters).select(*_SCORE_COLUMNS, before.alias("previous_probability"))
+    release.upsert(ALERTS, alerts, ["prediction_id"], withdrawn=high.where(~enters))
 
 
 def stream_risk_alerts(

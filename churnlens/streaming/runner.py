@@ -10,12 +10,14 @@ from churnlens.errors import PublicationError
 from churnlens.session import temporary_settings, unset_settings
 from churnlens.sources.warehouse import Release, Warehouse
 
-# No row is dropped for being late, so state is never evicted; it has to live outside the heap.
-_STATE_SETTINGS = {
+_STREAM_SETTINGS = {
+    # No row is dropped for being late, so state is never evicted; it has to live outside the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The default encoding of timestamps has no statistics, so a time filter could skip no file.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 
@@ -48,7 +50,7 @@ def publish_batches(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(publish).trigger(**trigger)
-    with temporary_settings(spark, unset_settings(spark, _STATE_SETTINGS)):
+    with temporary_settings(spark, unset_settings(spark, _STREAM_SETTINGS)):
         return writer.option("checkpointLocation", f"{warehouse.root}/streams/{name}").start()
 
 

@@ -50,6 +50,15 @@ def test_exact_copies_from_one_partition_are_spread_too(spark):
     assert_balanced(lookup_join(copies, frame(spark, "key string, n int", [("hot", 1)]), ["key"]))
 
 
+def test_slices_do_not_depend_on_the_order_in_which_a_task_reads_its_rows(spark):
+    hot = HotKeys("key", "string", {"hot": 16, None: 16})
+    attempts = [
+        rows_of(hot.scatter(frame(spark, "id bigint, key string", rows).coalesce(1), "slice"))
+        for rows in (EVENTS[:300], EVENTS[299::-1])
+    ]
+    assert attempts[0] == attempts[1]
+
+
 def test_events_that_share_key_and_time_are_spread(spark, events):
     one_batch = events.selectExpr("id", "if(id < 0, key, 'hot') AS key", "time div 1000 AS time")
     stored = frame(spark, "key string, time bigint, value int", [("hot", 0, 7), ("hot", 1, 8)])

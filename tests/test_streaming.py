@@ -1,6 +1,7 @@
 """Streams with late rows, stopped on either side of publishing. All their rows are made up."""
 
 import math
+import random
 
 import pytest
 
@@ -168,3 +169,21 @@ def test_a_late_score_adds_changes_or_withdraws_an_alert(warehouse, arriving):
     late = {15: 0.95, 25: 0.2, 45: 0.3, 46: 7.0, 55: 0.9}
     follow(*(prediction(n, score, n) for n, score in late.items()))
     assert alerts() == {1: None, 15: 0.1, 30: 0.2, 50: 0.3}
+
+
+def test_alerts_do_not_depend_on_the_order_of_arrival(spark, warehouse, tmp_path):
+    dice = random.Random(5)
+    log = [prediction(n, dice.random(), n // 5, dice.choice("aaabcdefgh")) for n in range(300)]
+    delayed = sorted(log, key=lambda row: row[0] + dice.choice([0, 0, 0, dice.randrange(120)]))
+    for batch in (delayed[:90], delayed[90:180], [], delayed[180:270], delayed[270:]):
+        folder = arrive(tmp_path / "log", "prediction_log", batch)
+    arrived = stream_table(spark, folder, "prediction_log", files_per_batch=1)
+    predictions.stream_risk_alerts(arrived, warehouse).awaitTermination()
+
+    expected, last = {}, {}
+    for number, msno, _, score, *_ in log:
+        if score > 0.7 >= last.get(msno, 0):
+            expected[number] = last.get(msno)
+        last[msno] = score
+    alerts = warehouse.read(predictions.ALERTS)
+    assert dict(rows_of(alerts, "prediction_id", "previous_probability")) == expected
