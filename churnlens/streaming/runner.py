@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,6 +21,15 @@ _STREAM_SETTINGS = {
 }
 
 
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """Return the settings that a stream starts with, where the session has none of its own."""
+    context, settings = spark.sparkContext, dict(_STREAM_SETTINGS)
+    if context.master.startswith("local"):
+        # Every partition keeps a state store, and the default of 200 overwhelms one machine.
+        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    return unset_settings(spark, settings)
+
+
 def publish_batches(
     stream: DataFrame,
     warehouse: Warehouse,
@@ -50,7 +59,7 @@ def publish_batches(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(publish).trigger(**trigger)
-    with temporary_settings(spark, unset_settings(spark, _STREAM_SETTINGS)):
+    with temporary_settings(spark, _stream_settings(spark)):
         return writer.option("checkpointLocation", f"{warehouse.root}/streams/{name}").start()
 
 

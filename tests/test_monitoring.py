@@ -179,3 +179,14 @@ def test_heavy_accounts_are_found_among_many_light_ones(spark):
     for row in found:
         assert (row.table_name, row.total_rows) == ("logs", total)
         assert abs(row.estimated_rows - counts[row.msno]) <= total / 1000
+
+
+def test_reported_accounts_respect_both_limits(spark, data_dir):
+    reported = rows_of(QUERIES["approx_heavy_subscribers"](spark, data_dir))
+    for name in ("user_logs", "billing_transactions", "prediction_log"):
+        ids = run_sql(f"SELECT msno FROM {name} WHERE msno IS NOT NULL", data_dir)["msno"]
+        shares = {msno: rows / len(ids) for msno, rows in Counter(ids.to_pylist()).items()}
+        found = {msno: rows / total for source, msno, rows, total in reported if source == name}
+        assert found.keys() >= {msno for msno, share in shares.items() if share >= 0.002}
+        for msno, share in found.items():
+            assert shares[msno] >= 0.001 >= abs(share - shares[msno])

@@ -13,8 +13,10 @@ from churnlens.models.inspection import boosting_curve, compare_versions, permut
 from churnlens.models.registry import production_model
 from churnlens.models.scoring import margin
 from churnlens.models.trees import Node, TreeModel
+from churnlens.plans.catalog import QUERIES
+from churnlens.plans.statements import statement
 from churnlens.schemas import CATEGORICAL_FEATURES, FEATURE_DEFAULTS, NUMERIC_FEATURES
-from tests.support import assert_rows, feature_rows, mean_log_loss, rows_of, table
+from tests.support import assert_rows, feature_rows, mean_log_loss, rows_of, run_sql, table
 
 VALUES = {
     "age": [0.0, 1.0, 2.0, 3.0],
@@ -121,6 +123,17 @@ def test_contributions_equal_the_mean_gain_over_all_orders(spark):
         assert base_margin == pytest.approx(walked_margin(FEATURE_DEFAULTS))
 
 
+def test_contributions_add_up_to_each_high_risk_score(spark, data_dir):
+    scores = run_sql(statement("ranked_risk_scores"), data_dir).to_pylist()
+    expected = {row["msno"]: row["churn_probability"] for row in scores}
+    explained = QUERIES["score_explanations"](spark, data_dir).groupBy("msno", "base_margin").sum()
+    rebuilt = {
+        msno: 1 / (1 + math.exp(-base - total))
+        for msno, base, total in rows_of(explained, "msno", "base_margin", "sum(contribution)")
+    }
+    assert rebuilt == pytest.approx({msno: p for msno, p in expected.items() if p > 0.7})
+
+
 def test_the_boosting_curve_measures_every_prefix_of_the_trees(rows):
     prefixes = {number: [judged(row, number) for row in ROWS] for number in MODEL.trees}
     best = min(prefixes, key=lambda number: mean_log_loss(prefixes[number]))
