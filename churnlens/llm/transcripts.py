@@ -37,9 +37,10 @@ _MARKER = re.compile(rf"(?:\[\d\d?:\d\d(?::\d\d)?\] )?(?:{'|'.join(_SHAPES)}) ?"
 _LINE_BREAK = re.compile(r"\r?\n")
 
 # Each feature of a line, and how many values it has.
-_FEATURES = {"name": 4096, "speaker": 4, "change": 4, "layout": 24, "length": 12, "ending": 5}
+_FEATURES = {"name": 4096, "speaker": 5, "layout": 24, "length": 12, "ending": 5, "is_last": 2}
 _FEATURE_STARTS = offsets_of(list(_FEATURES.values()))
-_PRIOR_LINES = 1.0
+# No feature makes a state less likely than this, compared with the state that it favours most.
+_DOUBT = 0.002
 _TURN = pa.struct({"role": pa.string(), "text": pa.string()})
 
 
@@ -54,25 +55,24 @@ class _Lines:
     def features(self) -> np.ndarray:
         """Return for each line the column of each of its features' values.
 
-        A marker counts as regular if it has the shape of the transcript's first, and ``speaker``
-        and ``change`` describe it by the order of the speakers, which holds for unknown names too.
+        A marker is regular if it has the shape of the transcript's first. ``speaker`` tells if it
+        names the first, the second, a later or the same speaker, which needs no known name.
         """
         regular = next((marker.lastindex for marker in self.markers if marker), None)
         opens_with_marker = any(self.markers[:1])
-        speakers, recent, in_fence, rows, previous = {}, [None, None], False, [], -2
+        speakers, speaking, in_fence, previous, rows = {}, None, False, -2, []
         for number, marker in zip(self.numbers, self.markers):
-            text, name, speaker, change, kind = self.texts[number], 0, 0, 0, 0
+            text, name, speaker, kind = self.texts[number], 0, 0, 0
             if marker:
                 label = marker[marker.lastindex].lower()
                 name = 1 + zlib.crc32(label.encode()) % (_FEATURES["name"] - 1)
                 kind = 1 + (marker.lastindex == regular)
                 if marker.lastindex == regular and not in_fence:
-                    speaker = min(speakers.setdefault(label, len(speakers) + 1), 3)
-                    change = 1 + [*recent, label].index(label)
-                    recent = recent if label == recent[0] else [label, recent[0]]
+                    place = min(speakers.setdefault(label, len(speakers) + 1), 3)
+                    speaker, speaking = 4 if label == speaking else place, label
             layout = 8 * kind + 4 * opens_with_marker + 2 * in_fence + (number > previous + 1)
-            ending = 1 + ".?!:".find(text.rstrip()[-1])
-            rows.append((name, speaker, change, layout, min(len(text).bit_length(), 11), ending))
+            length, ending = min(len(text).bit_length(), 11), 1 + ".?!:".find(text.rstrip()[-1])
+            rows.append((name, speaker, layout, length, ending, number == self.numbers[-1]))
             in_fence ^= text.count("```") % 2 == 1
             previous = number
         return np.array(rows, np.int64).reshape(-1, len(_FEATURES)) + _FEATURE_STARTS[:-1]
@@ -108,15 +108,14 @@ class TranscriptModel:
         seen, moves = np.split(counts, _FEATURE_STARTS[-1:], axis=1)
         emissions = []
         for values in np.split(seen, _FEATURE_STARTS[1:-1], axis=1):
-            overall = (values.sum(axis=0) + 1) / (values.sum() + values.shape[1])
-            smoothed = values + _PRIOR_LINES * overall
+            shares = values / np.maximum(values.sum(axis=1, keepdims=True), 1)
             # A value that was never seen, such as a new name, favours no state.
-            chances = np.where(values.any(axis=0), smoothed / smoothed.sum(axis=1)[:, None], 1)
+            chances = np.where(values.any(axis=0), shares + _DOUBT * shares.max(axis=0), 1)
             emissions.append(np.log(chances))
 
         role, phase = np.divmod(np.arange(len(counts)), len(_PHASES))
         allowed = (phase != _CONTINUED) | (np.append(role, -1)[:, None] == role)
-        moves = moves.T + _PRIOR_LINES / len(counts)
+        moves = moves.T + 1 / len(counts)
         moves = np.where(allowed, np.log(moves / (moves * allowed).sum(axis=1)[:, None]), -np.inf)
         return cls(roles, moves[-1], moves[:-1], np.hstack(emissions).T)
 
