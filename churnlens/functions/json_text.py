@@ -11,24 +11,31 @@ from churnlens.schemas import FEATURES, NUMERIC_FEATURES, ddl
 # The variant types of JSON strings and integers; an integer beyond 64 bits is read as a decimal.
 _CODE_TYPES = r"\A(?:STRING|BIGINT|DECIMAL\((?:19|[23][0-9]),0\))\z"
 
+_END = "end of text"
+
 # Nearly every request body has this form, and then needs no parser.
 _PLAIN_BODY = r'\A\{"msno": ?"([^"\\\x00-\x1f]*+)"\}\z'
 
 
+def _end_mark(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
 def _parsed_values(text: Column, members: Mapping[str, str]) -> Column:
-    """Parse text as the start of an array of objects that ends with a null.
+    """Parse text as the start of an array whose last object holds a hash of the text.
 
-    ``from_json`` ignores whatever follows the first value. Inside an array it cannot.
+    ``from_json`` ignores whatever follows the first value. Inside an array it cannot, and a text
+    that closes the array itself cannot also supply its own hash.
     """
     return F.from_json(
-        F.concat(F.lit("["), text, F.lit(",null]")),
-        f"array<struct<{ddl(members)}>>",
-        {"allowSingleQuotes": "false"},
+        F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"'), _end_mark(text), F.lit('"}]')),
+        f"array<struct<{ddl({**members, _END: 'string'})}>>",
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
 
 
-def _only_object(values: Column) -> Column:
-    return F.when(F.size(values) == 2, F.get(values, 0))
+def _only_object(values: Column, text: Column) -> Column:
+    return F.when(F.get(values, 1)[_END] == _end_mark(text), F.get(values, 0))
 
 
 def _code(member: Column) -> Column:
@@ -46,10 +53,10 @@ def read_documents(frame: DataFrame, features: Sequence[str] = FEATURES) -> Data
     document = F.col("features")
     # With a projection per step, a document is parsed once however often it is used.
     return (
-        frame.withColumn("features", _parsed_values(document, members))
-        .withColumn("features", _only_object(document))
+        frame.withColumn("_values", _parsed_values(document, members))
+        .withColumn("features", _only_object(F.col("_values"), document))
         .withColumns({name: readers[kind](document[name]) for name, kind in members.items()})
-        .drop("features")
+        .drop("features", "_values")
     )
 
 
@@ -60,7 +67,7 @@ def feature_document() -> Column:
 
 def requested_subscriber(body: Column) -> Column:
     """Return the top-level string ``msno`` of a request body; null if it has none."""
-    member = _only_object(_parsed_values(body, {"msno": "variant"}))["msno"]
+    member = _only_object(_parsed_values(body, {"msno": "variant"}), body)["msno"]
     return F.when(body.rlike(_PLAIN_BODY), F.regexp_extract(body, _PLAIN_BODY, 1)).when(
         F.schema_of_variant(member) == "STRING", member.cast("string")
     )

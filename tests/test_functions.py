@@ -120,6 +120,10 @@ def test_documents_give_only_well_typed_top_level_members(spark):
         ('{"Age": 1, "extra": {"age": 2, "city": "3"}, "city": null}', None, None),
         *((text, None, None) for text in ('[{"age": 1}]', '{"age": 1} x', "{'age': 1}", "", "7")),
         ('{"age": 1},{"age": 2}', None, None),
+        ('{"age": 31},null] junk', None, None),
+        ('{"age": 31},{"age": 2}]', None, None),
+        ('{"age": 31},{"end of text": "0"}]', None, None),
+        *((f'{{"age": 31, "x": {word}}}', None, None) for word in ("NaN", "+INF", "-Infinity")),
         ('{"age": 1, "city": "cut off', None, None),
     ]
     stored = frame(spark, "text string, features string", [(row[0], row[0]) for row in expected])
@@ -134,6 +138,8 @@ def test_a_request_needs_a_top_level_string_id(spark):
         r'{"msno": "a\/"}': "a/",
         ' {"other": {"msno": "x"}, "msno": " A "} ': " A ",
         '{"msno": "a"} trailing': None,
+        '{"msno":"a"},{"msno":"b"}]': None,
+        '{"msno": "a", "x": NaN}': None,
         '{"msno": "raw\ttab"}': None,
         **dict.fromkeys(invalid),
     }
