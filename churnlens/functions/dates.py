@@ -1,6 +1,6 @@
 """YYYYMMDD values and UTC days and hours, whatever the session's time zone."""
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +47,16 @@ def with_real_dates(frame: DataFrame) -> DataFrame:
     )
 
 
+def dated_until(frame: DataFrame, column: str, last: date) -> DataFrame:
+    """Keep a raw table's rows whose date is valid and not after ``last``, with real dates.
+
+    The bound is also put on a YYYYMMDD integer itself, where it reaches the files' statistics.
+    """
+    if dict(frame.dtypes)[column] != "date":
+        frame = frame.where(F.col(column) <= last.year * 10_000 + last.month * 100 + last.day)
+    return with_real_dates(frame).where(F.col(column) <= last)
+
+
 def _floor_micros(moment: Column, unit: int) -> Column:
     micros = F.unix_micros(moment)
     return micros - F.pmod(micros, F.lit(unit))

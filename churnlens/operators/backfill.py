@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.errors import InvalidInputError
+from churnlens.functions.dates import dated_until
 from churnlens.operators import billing, usage
 from churnlens.operators.snapshot import with_defaults
 
@@ -22,7 +23,7 @@ def _count_before(dates: Sequence[date], day: Column) -> Column:
 
 
 def _billing_as_of(transactions: DataFrame, dates: list[date]) -> DataFrame:
-    rows = billing.billing_rows(transactions).where(F.col("transaction_date") <= dates[-1])
+    rows = billing.billed_until(transactions, dates[-1])
     period = _count_before(dates, F.col("transaction_date"))
     by_period = billing.totals_by_method(rows.withColumn("period", period), ["msno", "period"])
     from_period_on = F.slice(F.lit(dates), F.col("period") + 1, len(dates))
@@ -33,7 +34,7 @@ def _billing_as_of(transactions: DataFrame, dates: list[date]) -> DataFrame:
 
 def _usage_as_of(logs: DataFrame, dates: list[date]) -> DataFrame:
     """Count a row at every date within reach, and at least at the next one, as a last listen."""
-    rows = usage.usage_rows(logs).where(F.col("date") <= dates[-1])
+    rows = usage.usage_rows(dated_until(logs, "date", dates[-1]))
     passed = _count_before(dates, F.col("date"))
     reached = _count_before(dates, F.date_add("date", usage.LAST_MONTH[1] + 1))
     in_reach = F.slice(F.lit(dates), passed + 1, F.greatest(reached - passed, F.lit(1)))

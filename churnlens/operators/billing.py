@@ -1,7 +1,8 @@
 """The five billing features of a subscriber, from their whole history, and what they pay.
 
 Every figure is a count, a minimum or a maximum, so rows are combined before they are shuffled and
-no account's history is ever sorted or gathered in one place.
+no account's history is ever sorted or gathered in one place. Keys that order rows are packed into
+decimals, since Spark would sort the rows to find the greatest struct.
 """
 
 from collections.abc import Sequence
@@ -10,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.functions.dates import with_real_dates
+from churnlens.functions.dates import dated_until, with_real_dates
 from churnlens.functions.numbers import sum_or_zero
 from churnlens.schemas import UNKNOWN
 
@@ -23,25 +24,68 @@ BILLING_FEATURES = (
 )
 DAYS_PER_MONTH = 30.0
 
-# Stands for a missing payment method. It lies below every real id, so it wins a tie.
-_NO_METHOD = -(1 << 32)
+# Stands for a missing method or flag. It lies below every 32-bit value.
+_MISSING = -(1 << 32)
+
+# Packed keys leave this much room for a 32-bit value or its absence, and for any day's number.
+_VALUE_ROOM = 1 << 34
+_DAY_ROOM = 1 << 22
+_EPOCH_DAY = date(1970, 1, 1).toordinal()
 
 
 def billing_rows(transactions: DataFrame) -> DataFrame:
     """Keep the rows that name a subscriber, with real dates and a non-null ``method``."""
-    method = F.coalesce(F.col("payment_method_id").cast("bigint"), F.lit(_NO_METHOD))
+    method = F.coalesce(F.col("payment_method_id").cast("bigint"), F.lit(_MISSING))
     named = transactions.where(F.col("msno").isNotNull())
     return with_real_dates(named).withColumn("method", method)
 
 
+def billed_until(transactions: DataFrame, last: date) -> DataFrame:
+    """Return the billing rows that have a valid date on or before ``last``."""
+    return billing_rows(dated_until(transactions, "transaction_date", last))
+
+
+def is_cancellation() -> Column:
+    """Tell whether a row cancels a membership, which any flag but 0 or null does."""
+    return F.zeroifnull("is_cancel") != 0
+
+
+def expiry_claim() -> Column:
+    """Rank a row's expiry: by the row's date, then cancellations first, then the later expiry."""
+    claim = 2 * _day_number("transaction_date", 0) + is_cancellation().cast("int")
+    return claim * _DAY_ROOM + _day_number("membership_expire_date", 0)
+
+
+def claimed_expiry(claim: Column) -> Column:
+    """Return the date in an ``expiry_claim`` of a row that has an expiry."""
+    return F.date_from_unix_date((claim % _DAY_ROOM - _EPOCH_DAY).cast("int"))
+
+
+def current_expiries(transactions: DataFrame, as_of: date) -> DataFrame:
+    """Return when each membership ends, by its latest row with an expiry, even a cancellation."""
+    rows = billed_until(transactions, as_of).where(F.col("membership_expire_date").isNotNull())
+    return rows.groupBy("msno").agg(claimed_expiry(F.max(expiry_claim())).alias("expires_on"))
+
+
+def _packed(rank: Column, value: Column) -> Column:
+    """Pack a rank that is not negative, and a value that breaks its ties, into one number."""
+    return rank.cast("decimal(19,0)") * _VALUE_ROOM + (value - _MISSING)
+
+
+def _unpacked(packed: Column) -> Column:
+    return (packed % _VALUE_ROOM).cast("bigint") + _MISSING
+
+
+def _day_number(column: str, if_missing: int) -> Column:
+    return F.coalesce(F.unix_date(column) + _EPOCH_DAY, F.lit(if_missing)).cast("bigint")
+
+
 def _history_totals() -> list[Column]:
     # An undated row counts as the latest; ties go to the later expiry, then to renewing.
-    recency = F.struct(
-        F.col("transaction_date").isNull().alias("is_undated"),
-        "transaction_date",
-        "membership_expire_date",
-        "is_auto_renew",
-    )
+    billed = _day_number("transaction_date", if_missing=_DAY_ROOM)
+    expiry = _day_number("membership_expire_date", if_missing=0)
+    renews = F.coalesce(F.col("is_auto_renew").cast("bigint"), F.lit(_MISSING))
+    recency = _packed(billed * _DAY_ROOM + expiry, renews)
     return [
         F.count("*").alias("transaction_count"),
         F.min("transaction_date").alias("first_transaction_date"),
@@ -58,7 +102,7 @@ def totals_by_method(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def merge_methods(by_method: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Combine totals per group. Unless ``method`` is a key, the most used one is kept."""
-    most_used = F.max_by("method", F.struct("transaction_count", -F.col("method")))
+    most_used = -_unpacked(F.max(_packed(F.col("transaction_count"), -F.col("method"))))
     return by_method.groupBy(*keys).agg(
         F.sum("transaction_count").alias("transaction_count"),
         F.min("first_transaction_date").alias("first_transaction_date"),
@@ -73,13 +117,14 @@ def features_from_totals(reference_date: Column) -> list[Column]:
     """Derive the five features from a subscriber's totals."""
     paid_until = F.coalesce("latest_expire_date", reference_date)
     months = F.datediff(paid_until, "first_transaction_date") / DAYS_PER_MONTH
-    method = F.when(F.col("method") != _NO_METHOD, F.col("method").cast("string"))
+    method = F.when(F.col("method") != _MISSING, F.col("method").cast("string"))
+    renews = F.nullif(_unpacked(F.col("latest")), F.lit(_MISSING))
     return [
         F.col("transaction_count").cast("double"),
         F.zeroifnull(months).alias("service_months"),
         F.col("had_cancel").cast("double"),
         method.otherwise(UNKNOWN).alias("dominant_payment_method"),
-        F.zeroifnull("latest.is_auto_renew").cast("double").alias("latest_is_auto_renew"),
+        F.zeroifnull(renews).cast("double").alias("latest_is_auto_renew"),
     ]
 
 
@@ -107,12 +152,8 @@ def billing_summary(transactions: DataFrame) -> DataFrame:
 def monthly_values(transactions: DataFrame, as_of: date) -> DataFrame:
     """Return what each paying subscriber's latest payment comes to per 30 days."""
     amount, days = F.col("actual_amount_paid"), F.col("payment_plan_days")
-    payments = billing_rows(transactions).where(
-        (F.zeroifnull("is_cancel") == 0)
-        & (F.col("transaction_date") <= as_of)
-        & (days > 0)
-        & (amount > 0)
-    )
+    is_payment = ~is_cancellation() & (days > 0) & (amount > 0)
+    payments = billed_until(transactions, as_of).where(is_payment)
     latest = F.max(F.struct("transaction_date", (DAYS_PER_MONTH * amount / days).alias("value")))
     return payments.groupBy("msno").agg(latest["value"].alias("monthly_value"))
 
@@ -121,8 +162,9 @@ def monthly_billing(transactions: DataFrame, as_of: date) -> DataFrame:
     """Return each month's payers, revenue, discounts, refunds and cancellations.
 
     A cancellation carries no revenue, whatever amount it repeats; a negative amount is a refund.
+    Rows without a subscriber count towards everything but ``paying_users``.
     """
-    amount, is_cancel = F.col("actual_amount_paid"), F.zeroifnull("is_cancel") != 0
+    amount, is_cancel = F.col("actual_amount_paid"), is_cancellation()
     discount = F.when(~is_cancel & (amount >= 0), F.col("plan_list_price") - amount)
     figures = {
         "payments": F.count_if(~is_cancel & (amount > 0)),
@@ -132,13 +174,12 @@ def monthly_billing(transactions: DataFrame, as_of: date) -> DataFrame:
         "refunds": sum_or_zero(F.when(amount < 0, -amount)),
     }
     return (
-        billing_rows(transactions)
-        .where(F.col("transaction_date") <= as_of)
+        dated_until(transactions, "transaction_date", as_of)
         .groupBy(F.trunc("transaction_date", "month").alias("month_start"), "msno")
         .agg(*(figure.alias(name) for name, figure in figures.items()))
         .groupBy("month_start")
         .agg(
-            F.count_if(F.col("payments") > 0).alias("paying_users"),
+            F.count_if((F.col("payments") > 0) & F.col("msno").isNotNull()).alias("paying_users"),
             *(F.sum(name).alias(name) for name in figures),
         )
         .withColumn("revenue_per_payer", F.try_divide("revenue", "paying_users"))

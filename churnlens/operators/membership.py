@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from churnlens.functions.dates import month_number, month_start
 from churnlens.functions.literals import constant_rows
 from churnlens.functions.numbers import sum_or_zero
-from churnlens.operators.billing import billing_rows
+from churnlens.operators.billing import billed_until, is_cancellation
 
 # A subscriber who pays again within this many days of expiry has not left.
 GRACE_DAYS = 30
@@ -21,8 +21,8 @@ def membership_spells(transactions: DataFrame, as_of: date) -> DataFrame:
     """
     start, expiry = F.col("transaction_date"), F.col("membership_expire_date")
     days = (
-        billing_rows(transactions)
-        .where((F.zeroifnull("is_cancel") == 0) & (start <= as_of) & (expiry >= start))
+        billed_until(transactions, as_of)
+        .where(~is_cancellation() & (expiry >= start))
         .groupBy("msno", start.alias("start_date"))
         .agg(F.max(expiry).alias("end_date"), F.count("*").alias("period_count"))
     )

@@ -193,12 +193,10 @@ def revenue_at_risk(scored: DataFrame, monthly_values: DataFrame) -> DataFrame:
     return _as_rows(scored.join(monthly_values, "msno", "left"), F.array(*map(revenue, BANDS)))
 
 
-def expiring_at_risk(scored: DataFrame, spells: DataFrame, as_of: date, days: int) -> DataFrame:
+def expiring_at_risk(scored: DataFrame, expiries: DataFrame, as_of: date, days: int) -> DataFrame:
     """List the subscribers of medium or high risk whose membership ends within the next days."""
-    days_left = F.datediff("end_date", F.lit(as_of))
-    expiring = spells.where(days_left.between(0, days)).select(
-        "msno", F.col("end_date").alias("expires_on"), days_left.alias("days_left")
-    )
+    days_left = F.datediff("expires_on", F.lit(as_of))
+    expiring = expiries.withColumn("days_left", days_left).where(days_left.between(0, days))
     renews = (F.col("latest_is_auto_renew") > 0).alias("renews_automatically")
     at_risk = scored.where(F.col("risk_band") != "low")
     return at_risk.select("msno", "churn_probability", "risk_band", renews).join(expiring, "msno")

@@ -61,7 +61,9 @@ class HotKeys:
     def is_hot(self) -> Column:
         """Tell whether a row has one of these keys; never null."""
         key, values = F.col(self.column), [value for value in self.slices if value is not None]
-        return F.when(key.isNull(), None in self.slices).otherwise(key.isin(values))
+        if None in self.slices:
+            return key.isNull() | key.isin(values)
+        return key.isNotNull() & key.isin(values)
 
     def _slice_count(self) -> Column:
         known = {value: count for value, count in self.slices.items() if value is not None}

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.errors import MissingDataError
-from churnlens.functions.dates import with_real_dates
+from churnlens.functions.dates import dated_until, with_real_dates
 from churnlens.operators.billing import BILLING_FEATURES, billing_features
 from churnlens.operators.profile import PROFILE_FEATURES, profile_features
-from churnlens.operators.skew import HotKeys, lookup_join, many_to_many_left_join
+from churnlens.operators.skew import HotKeys, many_to_many_left_join
 from churnlens.operators.usage import USAGE_FEATURES, usage_features
-from churnlens.schemas import CATEGORICAL_FEATURES, FEATURE_DEFAULTS
+from churnlens.schemas import CATEGORICAL_FEATURES, FEATURE_DEFAULTS, FEATURES
 from churnlens.session import concurrently
 
 RawTables = Mapping[str, DataFrame]
@@ -55,29 +55,49 @@ def labelled(frame: DataFrame) -> DataFrame:
 
 
 def _labels_with(labels: DataFrame, members: DataFrame, *per_subscriber: DataFrame) -> DataFrame:
+    """Left join profiles, and tables that have one row per subscriber, onto the labels.
+
+    Ordinary subscribers stay in one partitioning through all joins. The few hot ones are set
+    aside, and their single rows of the other tables are broadcast to them.
+    """
+    labels = labels.select("msno", "is_churn")
     profiles = profile_features(members.where(F.col("msno").isNotNull()))
     hot_labels, hot_profiles = concurrently(
         labels.sparkSession, lambda side: HotKeys.of(side, "msno"), [labels, profiles]
     )
-    rows = many_to_many_left_join(
-        labels.select("msno", "is_churn"), profiles, hot_labels, hot_profiles
-    )
-    for features in per_subscriber:
-        rows = lookup_join(rows, features, ["msno"], hot=hot_labels | hot_profiles)
+    hot = hot_labels | hot_profiles
+    is_hot = hot.is_hot() if hot else F.lit(False)
+
+    rows = labels.where(~is_hot)
+    for features in (profiles, *per_subscriber):
+        rows = rows.join(features.where(~is_hot), "msno", "left")
+    if hot:
+        hot_rows = many_to_many_left_join(
+            labels.where(is_hot), profiles.where(is_hot), hot_labels, hot_profiles
+        )
+        for features in per_subscriber:
+            hot_rows = hot_rows.join(F.broadcast(features.where(is_hot)), "msno", "left")
+        rows = rows.unionByName(hot_rows)
     return with_defaults(rows)
 
 
-def feature_snapshot(tables: RawTables, reference_date: date) -> DataFrame:
+def feature_snapshot(
+    tables: RawTables, reference_date: date, point_in_time: bool = False
+) -> DataFrame:
     """Join profile, billing and usage features onto the labels, and fill what is missing.
 
-    Nothing is de-duplicated: repeated labels and members multiply. Rows dated after the reference
-    date are not cut off; ``operators.backfill`` gives features that never see the future.
+    Nothing is de-duplicated: repeated labels and members multiply. Billing and listening that is
+    undated or dated after the reference date counts as well, unless ``point_in_time`` is set.
     """
+    transactions, logs = tables["billing_transactions"], tables["user_logs"]
+    if point_in_time:
+        transactions = dated_until(transactions, "transaction_date", reference_date)
+        logs = dated_until(logs, "date", reference_date)
     rows = _labels_with(
         tables["train_label"],
         tables["members"],
-        billing_features(tables["billing_transactions"], reference_date),
-        usage_features(tables["user_logs"], reference_date),
+        billing_features(transactions, reference_date),
+        usage_features(logs, reference_date),
     )
     return rows.select(
         "msno",
@@ -89,6 +109,19 @@ def feature_snapshot(tables: RawTables, reference_date: date) -> DataFrame:
     )
 
 
+def subscriber_features(
+    members: DataFrame, transactions: DataFrame, logs: DataFrame, reference_date: date
+) -> DataFrame:
+    """Return the features of everyone in any of the tables; ``members`` has a row per id."""
+    rows = (
+        profile_features(members)
+        .join(billing_features(transactions, reference_date), "msno", "full")
+        .join(usage_features(logs, reference_date), "msno", "full")
+    )
+    dated = rows.select("msno", F.lit(reference_date).alias("snapshot_date"), *FEATURES)
+    return with_defaults(dated)
+
+
 def one_row_per_subscriber(snapshot: DataFrame) -> DataFrame:
     """Drop the label and null ids, and keep each subscriber's greatest age, city and gender.
 

@@ -1,6 +1,6 @@
 WITH billed AS (
     SELECT *, actual_amount_paid AS amount, coalesce(is_cancel, 0) = 0 AS is_order
-    FROM {{dated_billing}} WHERE msno IS NOT NULL AND transaction_date <= '2024-03-31')
+    FROM {{dated_billing}} WHERE transaction_date <= '2024-03-31')
 SELECT date_trunc('month', transaction_date)::DATE AS month_start,
        count(DISTINCT msno) FILTER (is_order AND amount > 0) AS paying_users,
        count(*) FILTER (is_order AND amount > 0) AS payments,

@@ -4,12 +4,13 @@ import re
 
 import pytest
 
+from churnlens.operators.backfill import point_in_time_features
 from churnlens.operators.snapshot import feature_snapshot
 from churnlens.plans.catalog import QUERIES
 from churnlens.plans.statements import statement, statement_names
 from churnlens.sources.tables import read_tables
 from tests.odd_tables import write_odd_tables
-from tests.support import AS_OF, assert_matches_sql, plan_of
+from tests.support import AS_OF, assert_matches_sql, plan_of, table
 
 
 @pytest.fixture(scope="module")
@@ -35,6 +36,35 @@ def test_snapshot_scans_each_table_once_and_only_the_needed_columns(spark, data_
     assert not re.search("num_unq|registered_via|plan_list_price|actual_amount_paid", plan)
 
 
+def test_billing_features_sort_no_rows(spark, data_dir):
+    assert "Sort" not in plan_of(QUERIES["transaction_features"](spark, data_dir))
+
+
+def test_a_hot_label_costs_the_other_subscribers_no_shuffle(spark, data_dir, as_if_large):
+    tables = read_tables(spark, data_dir)
+    (shared,) = tables["train_label"].join(tables["user_logs"], "msno").select("msno").first()
+    labels = tables["train_label"].union(table(spark, "train_label", [(shared, 7)] * 20_000))
+    even = feature_snapshot(tables, AS_OF)
+    skewed = feature_snapshot(tables | {"train_label": labels}, AS_OF)
+    cold_side = re.findall(r"^ *:.*", plan_of(skewed).partition("Union")[2], re.MULTILINE)
+    indent = cold_side[0].index(":")
+    cold_shuffles = [line for line in cold_side if line[indent] == ":" and "Exchange" in line]
+    assert len(cold_shuffles) == plan_of(even).count("Exchange")
+
+    own_rows = even.where(even.msno == shared).drop("is_churn").distinct()
+    added = skewed.where("is_churn = 7").drop("is_churn")
+    assert added.count() == 20_000 * own_rows.count() == skewed.count() - even.count()
+    assert added.subtract(own_rows).isEmpty()
+
+
+def test_date_bounds_reach_the_files(spark, data_dir):
+    labels, _, transactions, logs = read_tables(spark, data_dir).values()
+    backfill = plan_of(point_in_time_features(labels, transactions, logs, [AS_OF]))
+    spells = plan_of(QUERIES["membership_spells"](spark, data_dir))
+    assert "LessThanOrEqual(date,20240331)" in backfill
+    assert all("LessThanOrEqual(transaction_date,20240331)" in plan for plan in (backfill, spells))
+
+
 def test_watchlist_parses_and_scores_once_and_never_sorts_everyone(spark, data_dir):
     plan = plan_of(QUERIES["watchlist"](spark, data_dir))
     assert (plan.count("from_json("), plan.count("ArrowEvalPython")) == (1, 1)
