@@ -1,9 +1,12 @@
 """CSV held in a text column: its lines, its fields and their values.
 
-Spark's own CSV parser repairs stray quotes silently. Delivered files must be refused for them,
-so their lines are matched against the grammar instead.
+Spark's own CSV parser repairs stray quotes silently. Files must be refused for them, so their
+records are matched against the grammar instead.
 """
 
+from collections.abc import Iterable
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,12 +46,41 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def quoted_fields_of(line: Column) -> Column:
+    """Split a record into its fields as they are written; null if its quoting is broken."""
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    is_plain = ~line.contains('"')
+    return F.when(is_plain, F.split(line, ",")).when(line.rlike(_WELL_QUOTED_LINE), fields)
+
+
 def fields_of(line: Column) -> Column:
-    """Split a line into its unquoted fields; null if its quoting is broken."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_WELL_QUOTED_LINE), F.transform(quoted_fields, _unquoted)
-    )
+    """Split a record into its unquoted fields; null if its quoting is broken."""
+    unquoted = F.transform(quoted_fields_of(line), _unquoted)
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
+
+
+@dataclass(frozen=True)
+class NullRules:
+    """What is null besides a bare empty field.
+
+    In the columns of ``force_null`` so is a quoted empty field, and in all columns so is one of
+    the ``null_words``, quoted or not.
+    """
+
+    force_null: tuple[str, ...] = ()
+    null_words: tuple[str, ...] = ()
+
+    @classmethod
+    def for_all_but_the_id(cls, columns: Iterable[str]) -> "NullRules":
+        """Return the usual rules of a bulk load, under which only ``msno`` can be empty text."""
+        return cls(tuple(name for name in columns if name != "msno"))
+
+    def text_of(self, field: Column, column: Column | str) -> Column:
+        """Unquote a field of the named column as it was written, or make it null."""
+        spellings = {"", *self.null_words}
+        spellings |= {'"' + word.replace('"', '""') + '"' for word in self.null_words}
+        is_forced = (field == '""') & F.lit(column).isin(*self.force_null)
+        return F.when(~field.isin(*sorted(spellings)) & ~is_forced, _unquoted(field))
 
 
 def without_null_words(field: Column) -> Column:

@@ -5,16 +5,18 @@ A job keeps its verdicts in ``<job>_verdicts`` and the files that it refused, wi
 record of which deliveries have been applied.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.errors import InvalidInputError
+from churnlens.functions.csv_text import NullRules
 from churnlens.functions.dates import with_real_dates
+from churnlens.operators.stacking import stacked
 from churnlens.operators.usage import features_of_rows, fold_usage, usage_rows
-from churnlens.schemas import RAW_TABLES
+from churnlens.schemas import RAW_TABLES, bulk_columns
 from churnlens.session import checkpointed, concurrently
 from churnlens.sources.deliveries import (
     ACCEPTED,
@@ -24,9 +26,11 @@ from churnlens.sources.deliveries import (
     rows_by_name,
     rows_by_position,
 )
+from churnlens.sources.manifest import TableSpec, table_specs
 from churnlens.sources.warehouse import Release, Warehouse
 
 CURRENT_MEMBERS = "current_members"
+MANIFEST_QUARANTINE = "manifest_quarantine"
 USAGE_STATE = "usage_state"
 USAGE_STATE_DATE = "usage_state_date"
 
@@ -39,6 +43,11 @@ def delivered_table(table: str) -> str:
     return f"delivered_{table}"
 
 
+def _refused(judged: DataFrame) -> DataFrame:
+    refused = judged.where(F.col("status") != ACCEPTED).drop("record_count", "bad_records")
+    return refused.withColumnRenamed("status", "reason")
+
+
 def _admit(
     release: Release,
     job: str,
@@ -48,12 +57,10 @@ def _admit(
     """Judge the files that the job has not seen, quarantine the bad, and return the good."""
     if release.has(f"{job}_verdicts"):
         deliveries = deliveries.join(release.read(f"{job}_verdicts"), "delivery_id", "left_anti")
-    is_refused = F.col("status") != ACCEPTED
-    refused_content = F.when(is_refused, F.col("content"))
-    judged = checkpointed(judge(deliveries).withColumn("content", refused_content))
+    judged = checkpointed(judge(deliveries))
     release.append(f"{job}_verdicts", judged.drop("received_at", "content"))
-    refused = judged.where(is_refused).select(*deliveries.columns, F.col("status").alias("reason"))
-    return deliveries.join(release.append(f"{job}_quarantine", refused), "delivery_id", "left_anti")
+    release.append(f"{job}_quarantine", _refused(judged))
+    return judged.where(F.col("status") == ACCEPTED).select(*deliveries.columns)
 
 
 def validate_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
@@ -83,14 +90,36 @@ def load_deliveries(warehouse: Warehouse, deliveries: DataFrame, table: str) ->
 
 def bulk_load_deliveries(warehouse: Warehouse, deliveries: DataFrame, table: str) -> DataFrame:
     """Load one table's new files by position into ``bulk_<table>``, and return that table."""
-    name = f"bulk_{table}"
+    name, columns = f"bulk_{table}", bulk_columns(table)
+    rules = NullRules.for_all_but_the_id(columns)
     with warehouse.release() as release:
         files = files_for(deliveries, table)
-        accepted = _admit(release, name, files, lambda new: judge_by_position(new, table))
-        release.append(name, rows_by_position(accepted, table))
+        accepted = _admit(release, name, files, lambda new: judge_by_position(new, columns, rules))
+        release.append(name, rows_by_position(accepted, columns, rules))
     return warehouse.read(name)
 
 
+def replace_by_deliveries(warehouse: Warehouse, deliveries: DataFrame, manifest: Mapping) -> None:
+    """Replace the four raw tables together by their files, read as the manifest's specs say.
+
+    A file with any faulty record is refused whole, and kept with the reason in a quarantine.
+    """
+    specs = table_specs(manifest)
+    with warehouse.release() as release:
+
+        def load(spec: TableSpec) -> DataFrame:
+            kinds = RAW_TABLES[spec.table]
+            columns = {name: kinds[name] for name in spec.columns}
+            files = files_for(deliveries, spec.table)
+            judged = checkpointed(judge_by_position(files, columns, spec.rules))
+            rows = rows_by_position(judged.where(F.col("status") == ACCEPTED), columns, spec.rules)
+            absent = {name: F.lit(None).cast(kinds[name]) for name in kinds.keys() - columns.keys()}
+            release.replace(spec.table, rows.withColumns(absent).select(*kinds))
+            return _refused(judged)
+
+        release.replace(MANIFEST_QUARANTINE, stacked(concurrently(warehouse.spark, load, specs)))
+
+
 def _first_members(members: DataFrame) -> DataFrame:
     preferred = F.struct("registration_init_time", "bd", "city", "registered_via", "gender")
     named = members.where(F.col("msno").isNotNull())

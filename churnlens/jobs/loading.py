@@ -1,17 +1,20 @@
 """Loading the four raw tables from CSV files. Either all four are replaced or none is."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from churnlens.errors import InvalidInputError
+from churnlens.functions.csv_text import NULL_WORDS
 from churnlens.functions.dates import with_real_dates
 from churnlens.operators.skew import HotKeys
 from churnlens.schemas import RAW_TABLES, TABLES
 from churnlens.session import concurrently
 from churnlens.sources.csv_files import read_by_name, read_by_position
+from churnlens.sources.csv_records import csv_files_at, load_with_retry
 from churnlens.sources.folders import Folder
-from churnlens.sources.layout import store_by_subscriber
+from churnlens.sources.layout import bucket_count, store_by_subscriber, subscriber_table
+from churnlens.sources.manifest import TableSpec, table_specs
 from churnlens.sources.tables import table_path
 from churnlens.sources.warehouse import Warehouse
 
@@ -29,33 +32,48 @@ def adopt_tables(warehouse: Warehouse, data_dir: str, *names: str) -> Warehouse:
     return warehouse
 
 
-def raw_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Read the four raw tables as they were last loaded."""
-    return {name: warehouse.read(name) for name in RAW_TABLES}
+def raw_tables(
+    warehouse: Warehouse, names: Iterable[str] = tuple(RAW_TABLES)
+) -> dict[str, DataFrame]:
+    """Read raw tables as they were last loaded, by bucket where that saves a shuffle."""
+    return {name: subscriber_table(warehouse, name) for name in names}
 
 
 def ingest_csv_files(
     warehouse: Warehouse,
     paths: Mapping[str, str],
     buckets: int | None = None,
-    multiline: bool | None = None,
+    null_words: Sequence[str] = NULL_WORDS,
 ) -> dict[str, int]:
-    """Read each raw table from its path by header name, store it by subscriber, and count it."""
+    """Read each raw table from its path by header name, store it by subscriber, and count it.
+
+    Unless it is given, the number of buckets follows the size of the files. Hot accounts are
+    looked up in the table that is being replaced, so that the files are parsed only once.
+    """
     if set(paths) != set(RAW_TABLES):
         raise InvalidInputError(f"Ingesting needs one path for each of {', '.join(RAW_TABLES)}.")
+    spark = warehouse.spark
+    sources = [spark.read.text(csv_files_at(spark, path)) for path in paths.values()]
+    buckets = buckets or bucket_count(sources)
     with warehouse.release() as release:
 
         def ingest(table: str) -> int:
-            rows = read_by_name(warehouse.spark, paths[table], table, multiline)
-            return store_by_subscriber(release, table, rows, buckets).count()
+            hot = HotKeys.of(release.read(table), "msno") if release.has(table) else None
+
+            def store(multiline: bool) -> int:
+                rows = read_by_name(spark, paths[table], table, multiline, null_words)
+                return store_by_subscriber(release, table, rows, buckets, hot)
 
-        return dict(zip(paths, concurrently(warehouse.spark, ingest, paths)))
+            return load_with_retry(spark, paths[table], store)
+
+        return dict(zip(paths, concurrently(spark, ingest, paths)))
 
 
 def organise_by_subscriber(
     warehouse: Warehouse, tables: Mapping[str, DataFrame], buckets: int | None = None
 ) -> None:
     """Replace raw tables by these rows, with real dates, organised by subscriber and date."""
+    buckets = buckets or bucket_count(tables.values())
     with warehouse.release() as release:
 
         def store(name: str) -> None:
@@ -65,42 +83,20 @@ def organise_by_subscriber(
         concurrently(warehouse.spark, store, tables)
 
 
-def build_manifest(folder: str, file_names: Mapping[str, str] | None = None) -> dict:
-    """List the file and the field order of each raw table; a file is ``<table>.csv`` by default."""
-    names = {**{table: f"{table}.csv" for table in RAW_TABLES}, **(file_names or {})}
-    root = str(folder).rstrip("/")
-    specs = [
-        {"table": table, "file": f"{root}/{names[table]}", "columns": list(columns)}
-        for table, columns in RAW_TABLES.items()
-    ]
-    return {"table_specs": specs}
-
-
-def _table_specs(manifest: Mapping | None) -> list[Mapping]:
-    specs = (manifest or {}).get("table_specs")
-    if not specs:
-        raise InvalidInputError("The manifest has no table specs.")
-    if sorted(str(spec.get("table")) for spec in specs) != sorted(RAW_TABLES):
-        raise InvalidInputError(f"The manifest must list each of {', '.join(RAW_TABLES)} once.")
-    for spec in specs:
-        table, columns = spec["table"], spec.get("columns") or []
-        if not spec.get("file") or not columns:
-            raise InvalidInputError(f"The spec of {table} needs a file and its columns.")
-        if len(set(columns) & set(RAW_TABLES[table])) != len(columns):
-            raise InvalidInputError(f"The spec of {table} has unknown or repeated columns.")
-    return specs
-
-
-def bulk_load(
-    warehouse: Warehouse, manifest: Mapping | None, multiline: bool | None = None
-) -> dict[str, int]:
+def bulk_load(warehouse: Warehouse, manifest: Mapping | None) -> dict[str, int]:
     """Read each raw table by position as the manifest lists it, store it as it is, and count it."""
-    specs = _table_specs(manifest)
+    spark, specs = warehouse.spark, table_specs(manifest)
+    if not all(spec.file for spec in specs):
+        raise InvalidInputError("Every spec of the manifest needs a file.")
     with warehouse.release() as release:
 
-        def copy(spec: Mapping) -> tuple[str, int]:
-            table, path, columns = spec["table"], spec["file"], spec["columns"]
-            rows = read_by_position(warehouse.spark, path, table, columns, multiline)
-            return table, release.replace(table, rows).count()
+        def copy(spec: TableSpec) -> tuple[str, int]:
+            def store(multiline: bool) -> int:
+                rows = read_by_position(
+                    spark, spec.file, spec.table, spec.columns, multiline, spec.rules
+                )
+                return release.replace(spec.table, rows).count()
+
+            return spec.table, load_with_retry(spark, spec.file, store)
 
-        return dict(concurrently(warehouse.spark, copy, specs))
+        return dict(concurrently(spark, copy, specs))

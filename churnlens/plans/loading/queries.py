@@ -1,12 +1,14 @@
 """Taking in delivered files, moving tables, and checking what the raw tables hold."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnlens.functions.dates import with_real_dates
 from churnlens.jobs import deliveries
-from churnlens.jobs.loading import organise_by_subscriber
+from churnlens.jobs.loading import organise_by_subscriber, raw_tables
 from churnlens.operators import constraints, quality
 from churnlens.operators.sketches import heavy_accounts
 from churnlens.plans.defaults import REFERENCE_DATE
@@ -21,6 +23,21 @@ BILLING_FEATURE_INPUT = """
     FROM {table}
 """
 
+# How the senders of delivered files write a missing value in each table.
+_NULL_WORDS = ["NA", "N/A", "None", "null"]
+_NULL_RULES = {
+    "train_label": {"force_null": ["msno", "is_churn"]},
+    "members": {"force_null": ["city", "bd", "registered_via", "registration_init_time"]},
+    "billing_transactions": {"null_words": _NULL_WORDS},
+    "user_logs": {"force_null": list(RAW_TABLES["user_logs"])[1:], "null_words": _NULL_WORDS},
+}
+DELIVERY_MANIFEST = {
+    "table_specs": [
+        {"table": table, "columns": list(RAW_TABLES[table]), **rules}
+        for table, rules in _NULL_RULES.items()
+    ]
+}
+
 
 def check_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of the four raw tables, to verify a load."""
@@ -54,6 +71,26 @@ def csv_force_null_scan(
     return deliveries.bulk_load_deliveries(warehouse, files, "billing_transactions")
 
 
+def manifest_null_rules(
+    spark: SparkSession,
+    data_dir: str,
+    manifest: Mapping = DELIVERY_MANIFEST,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Load delivered files under each table's own null rules, and return control totals."""
+    warehouse = warehouse or Warehouse(spark)
+    files = read_for_parsing(spark, data_dir, "csv_deliveries")
+    deliveries.replace_by_deliveries(warehouse, files, manifest)
+    refused = (
+        warehouse.read(deliveries.MANIFEST_QUARANTINE)
+        .groupBy(F.col("target_table").alias("table_name"))
+        .agg(F.count("*").alias("files_refused"))
+    )
+    totals = quality.control_totals(raw_tables(warehouse))
+    both = totals.join(refused, "table_name", "left").fillna(0, ["files_refused"])
+    return both.select(*totals.columns[:2], "files_refused", *totals.columns[2:])
+
+
 def member_delivery_upsert(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -91,7 +128,7 @@ def keyed_layout(
     """Store billing and listening by subscriber and date, and return each subscriber's extent."""
     warehouse, names = warehouse or Warehouse(spark), ("billing_transactions", "user_logs")
     organise_by_subscriber(warehouse, read_tables(spark, data_dir, names))
-    return quality.history_extent(*map(warehouse.read, names))
+    return quality.history_extent(*raw_tables(warehouse, names).values())
 
 
 def label_member_preview(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:

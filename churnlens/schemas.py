@@ -155,12 +155,13 @@ def typed_columns(table: str) -> dict[str, str]:
 
 
 EXACT_DECIMAL = "decimal(38,9)"
+MONEY_COLUMNS = ("plan_list_price", "actual_amount_paid")
 
 
 def bulk_columns(table: str) -> dict[str, str]:
-    """Return a raw table's columns once bulk loaded: integer dates, and exact decimals."""
+    """Return a raw table's columns once bulk loaded: integer dates, and exact money."""
     return {
-        name: EXACT_DECIMAL if kind == "double" else kind
+        name: EXACT_DECIMAL if name in MONEY_COLUMNS else kind
         for name, kind in RAW_TABLES[table].items()
     }
 

@@ -1,98 +1,103 @@
 """The raw tables as CSV files, read by header name or by position.
 
-Each path is a file, or a folder of files with the same header. A faulty value fails the action
-that consumes the frame, with the table, column and text in the message.
+Each path is a file or a folder of files. A faulty record or value fails the action that consumes
+the frame, with the table and the text in the message, so no row is ever lost or repaired.
+``multiline=False`` promises that no record spans lines, which saves a checkpoint of the lines; a
+file that breaks the promise is refused.
 """
 
+import csv
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
 
-from churnlens.errors import InvalidInputError, MissingDataError
-from churnlens.functions.csv_text import NEVER_AT_FAULT, NULL_WORDS, fields_of, typed_value
-from churnlens.schemas import bulk_columns, ddl, typed_columns
+from churnlens.errors import InvalidInputError
+from churnlens.functions.csv_text import (
+    NEVER_AT_FAULT,
+    NULL_WORDS,
+    NullRules,
+    quoted_fields_of,
+    typed_value,
+)
+from churnlens.operators.stacking import stacked
+from churnlens.schemas import bulk_columns, typed_columns
+from churnlens.session import concurrently
+from churnlens.sources.csv_records import csv_files_at, read_records
+from churnlens.sources.folders import Folder
 
 # Columns that may not be null in a file that is read by header name.
 REQUIRED_COLUMNS = ("is_churn",)
 
-_UNEVEN_RECORD = "_uneven_record"
-
-# Spark takes a quoted empty field for null unless null is spelled differently. Unicode reserves
-# these two code points for internal use, so no export holds them.
-_UNUSED_TEXT = chr(0xFDD0) + chr(0xFDD1)
-
-
-def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
-    try:
-        lines = spark.read.text(path)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            raise MissingDataError(f"There is no CSV file at {path}.") from error
-        raise
-    line = F.col("value")
-    left_open = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
-    return lines.where(left_open).count() > 0
-
-
-def _reader(spark: SparkSession, path: str, multiline: bool | None) -> DataFrameReader:
-    """Configure a reader that splits files between tasks unless a record spans several lines."""
-    if multiline is None:
-        multiline = _has_quoted_line_breaks(spark, path)
-    return spark.read.options(
-        header=True,
-        escape='"',
-        multiLine=multiline,
-        unescapedQuoteHandling="RAISE_ERROR",
-        columnPruning=False,
+_HEADERS_AT_ONCE = 32
+
+
+def _checked_fields(records: DataFrame, table: str, least: int, most: int) -> DataFrame:
+    """Split records into ``fields``, failing on broken quoting or a field count out of bounds."""
+    malformed = F.raise_error(F.concat(F.lit(f"Malformed record in {table}: "), "record"))
+    is_fine = F.array_size("fields").between(least, most)
+    return records.withColumn("fields", quoted_fields_of(F.col("record"))).select(
+        F.when(is_fine, F.col("fields")).otherwise(malformed).alias("fields")
     )
 
 
-def _checked_value(table: str, name: str, kind: str, null_words: Sequence[str]) -> Column:
-    """Read a field as its type, failing on a numeric field that is neither a number nor null."""
+def _checked_value(table: str, name: str, kind: str) -> Column:
+    """Read a column of text as its type, failing on a numeric that is neither a number nor null."""
     text = F.col(name)
-    value, is_given = typed_value(text, kind), ~text.isin(*null_words)
     if kind in NEVER_AT_FAULT:
-        return F.when(is_given, value) if kind == "string" else value
+        return typed_value(text, kind)
     complaint = F.concat(F.lit(f"Bad number in {table}.{name}: "), text)
-    return F.coalesce(value, F.when(is_given, F.raise_error(complaint)))
+    return F.coalesce(typed_value(text, kind), F.when(text.isNotNull(), F.raise_error(complaint)))
+
+
+def _texts(
+    fields: DataFrame, wanted: Sequence[str], order: Sequence[str], rules: NullRules
+) -> DataFrame:
+    def text(name: str) -> Column:
+        place = order.index(name) if name in order else len(order)
+        return rules.text_of(F.get("fields", place), name).alias(name)
+
+    return fields.select(*map(text, wanted))
+
+
+def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    files, groups = csv_files_at(spark, path), defaultdict(list)
+    lines = concurrently(spark, Folder(spark, path).first_line, files, _HEADERS_AT_ONCE)
+    for file, line in zip(files, lines):
+        if line:
+            groups[tuple(next(csv.reader([line])))].append(file)
+    return groups or {(): files}
 
 
 def read_by_name(
-    spark: SparkSession, path: str, table: str, multiline: bool | None = None
+    spark: SparkSession,
+    path: str,
+    table: str,
+    multiline: bool = True,
+    null_words: Sequence[str] = NULL_WORDS,
 ) -> DataFrame:
-    """Read a raw table into its ingested types, binding columns by the exact header names.
+    """Read a raw table into its ingested types, binding each file by its own header names.
 
-    Extra columns are ignored, and missing trailing fields, null words and invalid dates become
-    null. A missing column, a surplus field, a bad number or an empty label is an error.
-    ``multiline`` says whether quoted fields hold line breaks; stating it saves a pass.
+    Extra columns are ignored, and missing trailing fields, empty fields, null words and invalid
+    dates become null. A missing column, a surplus field, broken quoting, a bad number or an empty
+    label is an error.
     """
-    columns, reader = typed_columns(table), _reader(spark, path, multiline)
-    header = reader.csv(path).schema
-    missing = [name for name in columns if name not in header.names]
-    if missing:
-        raise InvalidInputError(f"{path} must name each of these once: {', '.join(missing)}.")
-
-    records = reader.csv(
-        path,
-        schema=StructType(list(header)).add(_UNEVEN_RECORD, StringType()),
-        enforceSchema=False,
-        columnNameOfCorruptRecord=_UNEVEN_RECORD,
-    )
-    uneven = F.col(_UNEVEN_RECORD)
-    acceptable = uneven.isNull() | (F.array_size(fields_of(uneven)) < len(header))
-    malformed = F.raise_error(F.concat(F.lit(f"Malformed record in {table}: "), uneven))
+    columns, parts = typed_columns(table), []
+    rules = NullRules(tuple(columns), tuple(null_words))
+    for header, files in _files_by_header(spark, path).items():
+        if missing := ", ".join(name for name in columns if header.count(name) != 1):
+            raise InvalidInputError(f"{files[0]} must name each of these once: {missing}.")
+        fields = _checked_fields(read_records(spark, files, multiline), table, 1, len(header))
+        parts.append(_texts(fields, list(columns), header, rules))
 
     def value(name: str, kind: str) -> Column:
-        checked = _checked_value(table, name, kind, NULL_WORDS)
+        checked = _checked_value(table, name, kind)
         if name in REQUIRED_COLUMNS:
             checked = F.coalesce(checked, F.raise_error(f"Empty {name} in {table}."))
         return checked.alias(name)
 
-    well_formed = records.where(F.when(acceptable, True).otherwise(malformed))
-    return well_formed.select(*(value(name, kind) for name, kind in columns.items()))
+    return stacked(parts).select(*(value(name, kind) for name, kind in columns.items()))
 
 
 def read_by_position(
@@ -100,23 +105,18 @@ def read_by_position(
     path: str,
     table: str,
     columns: Sequence[str],
-    multiline: bool | None = None,
+    multiline: bool = True,
+    rules: NullRules | None = None,
 ) -> DataFrame:
-    """Read a raw table into its bulk types from a file whose fields are ``columns``, in order.
+    """Read a raw table into its bulk types from files whose fields are ``columns``, in order.
 
-    The header is skipped unread. An empty field is null, quoted or not, except that a quoted
-    empty ``msno`` stays empty text. A wrong field count or a bad number is an error. Columns of
-    the table that the file lacks are null.
+    Headers are skipped unread. Without ``rules`` an empty field is null, quoted or not, except
+    that a quoted empty ``msno`` stays empty text. A wrong field count, broken quoting or a bad
+    number is an error. Columns of the table that the files lack are null.
     """
-    records = _reader(spark, path, multiline).csv(
-        path, schema=ddl(dict.fromkeys(columns, "string")), mode="FAILFAST", nullValue=_UNUSED_TEXT
-    )
-
-    def value(name: str, kind: str) -> Column:
-        if name not in columns:
-            return F.lit(None).cast(kind)
-        return F.col(name) if name == "msno" else _checked_value(table, name, kind, [""])
-
-    return records.select(
-        *(value(name, kind).alias(name) for name, kind in bulk_columns(table).items())
+    kinds, rules = bulk_columns(table), rules or NullRules.for_all_but_the_id(columns)
+    records = read_records(spark, csv_files_at(spark, path), multiline)
+    fields = _checked_fields(records, table, len(columns), len(columns))
+    return _texts(fields, list(kinds), columns, rules).select(
+        *(_checked_value(table, name, kind).alias(name) for name, kind in kinds.items())
     )

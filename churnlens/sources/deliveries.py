@@ -4,20 +4,22 @@ A file is judged within its row, so judging needs no shuffle and a refused file
 others. Only accepted files are exploded into records.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.functions.csv_text import (
+    NullRules,
     fields_of,
     is_no_number,
     lines_of,
+    quoted_fields_of,
     typed_value,
     without_null_words,
 )
 from churnlens.functions.literals import constant
-from churnlens.schemas import RAW_TABLES, bulk_columns, typed_columns
+from churnlens.schemas import RAW_TABLES, typed_columns
 from churnlens.sources.csv_files import REQUIRED_COLUMNS
 
 ACCEPTED = "ok"
@@ -39,9 +41,11 @@ def _split_files(deliveries: DataFrame) -> DataFrame:
     return deliveries.withColumn("lines", lines_of(F.col("content"))).withColumns(parts)
 
 
-def _per_record(check: Callable[[Column], Column]) -> Column:
+def _per_record(
+    check: Callable[[Column], Column], split: Callable[[Column], Column] = fields_of
+) -> Column:
     """Apply a check to each record's fields, holding only one record's fields at a time."""
-    return F.transform("records", lambda line: F.transform(F.array(fields_of(line)), check)[0])
+    return F.transform("records", lambda line: F.transform(F.array(split(line)), check)[0])
 
 
 def _column_rules() -> Column:
@@ -93,25 +97,31 @@ def judge_by_name(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def judge_by_position(deliveries: DataFrame, table: str) -> DataFrame:
+def judge_by_position(
+    deliveries: DataFrame, columns: Mapping[str, str], rules: NullRules
+) -> DataFrame:
     """Add ``status``, ``record_count`` and ``bad_records``, skipping each header unread.
 
     ``status`` is the first that applies of ``broken_quoting``, ``wrong_field_count``,
     ``bad_number`` and ``ok``.
     """
-    kinds = constant(list(bulk_columns(table).values()), "array<string>")
+    listed = [{"name": name, "kind": kind} for name, kind in columns.items()]
+    declared = constant(listed, "array<struct<name:string,kind:string>>")
+
+    def is_bad(field: Column, column: Column) -> Column:
+        text = rules.text_of(field, column["name"])
+        return text.isNotNull() & is_no_number(text, column["kind"])
 
     def fault(fields: Column) -> Column:
-        bad = F.zip_with(fields, kinds, lambda text, kind: (text != "") & is_no_number(text, kind))
         return (
             F.when(fields.isNull(), 0)
-            .when(F.size(fields) != F.size(kinds), 1)
-            .when(F.array_contains(bad, True), 2)
+            .when(F.size(fields) != len(columns), 1)
+            .when(F.array_contains(F.zip_with(fields, declared, is_bad), True), 2)
         )
 
     worst = F.get(constant(_POSITIONAL_FAULTS, "array<string>"), F.array_min("faults"))
     verdict = _verdict(F.coalesce(worst, F.lit(ACCEPTED)), F.size(F.array_compact("faults")))
-    files = _split_files(deliveries).withColumn("faults", _per_record(fault))
+    files = _split_files(deliveries).withColumn("faults", _per_record(fault, quoted_fields_of))
     return files.select(*deliveries.columns, *verdict)
 
 
@@ -145,21 +155,20 @@ def rows_by_name(accepted: DataFrame, table: str, *origin: str) -> DataFrame:
     return records.select("delivery_id", *origin, *_typed_texts(columns))
 
 
-def rows_by_position(accepted: DataFrame, table: str) -> DataFrame:
-    """Read the accepted files for one table into its bulk types, with their ``delivery_id``.
-
-    An empty field is null, quoted or not, except that a quoted empty ``msno`` stays empty text.
-    """
-
-    def text(field: Column, place: Column) -> Column:
-        return F.when((field != "") | ((place == 0) & F.col("line").startswith('"')), field)
-
-    records = _records(_split_files(files_for(accepted, table)))
-    records = records.withColumn("texts", F.transform("fields", text))
-    return records.select("delivery_id", *_typed_texts(bulk_columns(table)))
+def rows_by_position(
+    accepted: DataFrame, columns: Mapping[str, str], rules: NullRules
+) -> DataFrame:
+    """Read accepted files, whose fields are ``columns``, into rows with their ``delivery_id``."""
+    texts = [rules.text_of(F.get("fields", place), name) for place, name in enumerate(columns)]
+    return (
+        _records(_split_files(accepted))
+        .withColumn("fields", quoted_fields_of(F.col("line")))
+        .withColumn("texts", F.array(*texts))
+        .select("delivery_id", *_typed_texts(columns))
+    )
 
 
-def _typed_texts(columns: dict[str, str]) -> list[Column]:
+def _typed_texts(columns: Mapping[str, str]) -> list[Column]:
     return [
         typed_value(F.get("texts", place), kind).alias(name)
         for place, (name, kind) in enumerate(columns.items())

@@ -40,6 +40,18 @@ class Folder:
         finally:
             stream.close()
 
+    def first_line(self, name: str) -> str:
+        """Read a file's first line that is not blank, even if it is compressed; empty if none."""
+        path, io = self._path_of(name), self._jvm.java.io
+        codecs = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory
+        codec, stream = codecs(self._files.getConf()).getCodec(path), self._files.open(path)
+        try:
+            content = codec.createInputStream(stream) if codec else stream
+            lines = iter(io.BufferedReader(io.InputStreamReader(content, "UTF-8")).readLine, None)
+            return next(filter(str.strip, (line.removeprefix("\N{BOM}") for line in lines)), "")
+        finally:
+            stream.close()
+
     def create_text(self, name: str, text: str) -> bool:
         """Make a file appear complete or not at all. Return false if the name is taken."""
         draft = self._path_of(f"_draft-{uuid.uuid4().hex}")

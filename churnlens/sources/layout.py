@@ -1,11 +1,13 @@
 """Tables organised by subscriber: bucketed by id, and sorted by id and date within each file.
 
-Such a table can be read in two ways. ``Warehouse.read`` treats it as plain Parquet, which splits
-even the largest account over many tasks; since a subscriber's rows lie together, aggregates by
-subscriber are nearly complete before they shuffle. ``bucketed_table`` reads one bucket per task,
-which lets lookups skip all other buckets and lets joins by subscriber do without a shuffle.
+Read by bucket, such a table lets lookups skip all other buckets, and lets aggregates and joins by
+subscriber do without a shuffle. Read as plain Parquet, it splits even the largest account over
+many tasks. ``subscriber_table`` chooses the first unless one account has swollen its bucket.
 """
 
+import math
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,26 +16,33 @@ from churnlens.operators.skew import HotKeys
 from churnlens.schemas import ddl
 from churnlens.sources.warehouse import Release, Warehouse
 
+BUCKET_BYTES = 256 << 20
+LEAST_BUCKETS = 4
+
+# A bucket with more than this many times the mean number of rows would hold up its stage.
+_SWOLLEN = 2
 _DATE_ORDER = {"billing_transactions": ["transaction_date"], "user_logs": ["date"]}
 
 
+def bucket_count(sources: Iterable[DataFrame]) -> int:
+    """Size the buckets of tables that are joined with each other by the largest one's files."""
+    plans = (source._jdf.queryExecution().optimizedPlan() for source in sources)
+    largest = max(int(str(plan.stats().sizeInBytes())) for plan in plans)
+    return max(math.ceil(largest / BUCKET_BYTES), LEAST_BUCKETS)
+
+
 def _catalog_name(folder: str) -> str:
     return folder.rsplit("/", 1)[-1]
 
 
 def store_by_subscriber(
-    release: Release,
-    name: str,
-    frame: DataFrame,
-    buckets: int | None = None,
-    hot: HotKeys | None = None,
-) -> DataFrame:
-    """Replace a table by these rows, in ``buckets`` buckets or else one per core.
-
-    The rows of ``hot`` accounts are written by all tasks. Where finding those would mean parsing
-    the input twice, rebalancing still splits a bucket that one account has made much too large.
+    release: Release, name: str, frame: DataFrame, buckets: int, hot: HotKeys | None = None
+) -> int:
+    """Replace a table by these rows, in ``buckets`` buckets, and return their number.
+
+    The rows of ``hot`` accounts are written by all tasks. Where none is known, rebalancing still
+    splits a bucket that one account has made much too large.
     """
-    buckets = buckets or release.spark.sparkContext.defaultParallelism
     folder, order = release.new_folder(name), ["msno", *_DATE_ORDER.get(name, [])]
     if hot:
         anywhere = F.hash(F.spark_partition_id(), *frame.columns).cast("string")
@@ -42,8 +51,12 @@ def store_by_subscriber(
         routed = frame.hint("rebalance", buckets, "msno")
     writer = routed.write.bucketBy(buckets, "msno").sortBy(*order)
     writer.saveAsTable(_catalog_name(folder), format="parquet", path=folder)
-    release.link(name, dict(frame.dtypes), [folder], buckets=buckets, order=order)
-    return release.read(name)
+
+    stored = release.spark.read.schema("msno string").parquet(folder)
+    sizes = [rows for _, rows in stored.groupBy(F.pmod(F.hash("msno"), buckets)).count().collect()]
+    is_even = max(sizes, default=0) * buckets <= _SWOLLEN * sum(sizes)
+    release.link(name, dict(frame.dtypes), [folder], buckets=buckets, order=order, is_even=is_even)
+    return sum(sizes)
 
 
 def bucketed_table(warehouse: Warehouse, name: str) -> DataFrame:
@@ -61,6 +74,12 @@ def bucketed_table(warehouse: Warehouse, name: str) -> DataFrame:
     return warehouse.spark.table(_catalog_name(folder))
 
 
+def subscriber_table(warehouse: Warehouse, name: str) -> DataFrame:
+    """Read a table by bucket if it has buckets of even size, and otherwise as plain Parquet."""
+    is_even = warehouse.entry(name, {}).get("is_even")
+    return bucketed_table(warehouse, name) if is_even else warehouse.read(name)
+
+
 def subscriber_rows(warehouse: Warehouse, name: str, msno: str) -> DataFrame:
     """Fetch one subscriber's rows from the matching pages of a single bucket."""
     return bucketed_table(warehouse, name).where(F.col("msno") == msno)

@@ -1,17 +1,26 @@
 """CSV files and databases as sources. The faulty files here are made up for the tests."""
 
-from datetime import date
+import csv
+import gzip
+import io
+import random
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from churnlens.errors import InvalidInputError, MissingDataError
-from churnlens.jobs.loading import build_manifest, bulk_load, ingest_csv_files
+from churnlens.jobs.loading import bulk_load, ingest_csv_files, organise_by_subscriber, raw_tables
+from churnlens.operators.quality import history_extent
 from churnlens.schemas import RAW_TABLES
+from churnlens.session import temporary_settings
+from churnlens.sources import layout
 from churnlens.sources.csv_files import read_by_name, read_by_position
 from churnlens.sources.database import Database
 from churnlens.sources.layout import bucketed_table, subscriber_rows
-from tests.support import assert_rows, frame, plan_of, rows_of
+from churnlens.sources.manifest import build_manifest
+from tests.support import assert_rows, frame, plan_of, rows_of, table
 
 FILES = {
     "train_label": "msno,is_churn\na,1\nb,0\n",
@@ -68,13 +77,81 @@ def test_reading_by_position_keeps_a_quoted_empty_id(spark, tmp_path):
     assert_rows(labels, [("", None), (None, 1), ("NA", None)])
 
 
-@pytest.mark.parametrize("record", ["a", "a,1,2", "a,NA"])
+@pytest.mark.parametrize("record", ["a", "a,1,2", "a,NA", 'a"b"c,1', '"a"b,1'])
 def test_reading_by_position_refuses_faulty_records(spark, tmp_path, record):
     path = write_files(tmp_path, {"labels": f"msno,is_churn\n{record}\n"})["labels"]
-    with pytest.raises(Exception, match="Bad number|FAILED_READ_FILE"):
+    with pytest.raises(Exception, match="Bad number|Malformed record"):
         read_by_position(spark, path, "train_label", ["msno", "is_churn"]).collect()
 
 
+@pytest.mark.parametrize("open_quotes", [1, 2])
+def test_an_open_quote_fails_both_loads_and_leaves_the_old_tables(warehouse, tmp_path, open_quotes):
+    paths = write_files(tmp_path / "files", FILES)
+    ingest_csv_files(warehouse, paths)
+    faulty = ('b,1,20,male,7,"20200101\n' + "c,1,20,male,7,20200101\n" * 500) * open_quotes
+    write_files(tmp_path / "files", {"members": FILES["members"] + faulty})
+    with pytest.raises(Exception, match="quote is left open|Malformed record"):
+        ingest_csv_files(warehouse, paths)
+    with pytest.raises(Exception, match="quote is left open|Malformed record"):
+        bulk_load(warehouse, build_manifest(tmp_path / "files"))
+    assert warehouse.read("members").count() == 1
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_records_that_span_lines_and_splits_are_read_by_many_tasks(spark, tmp_path, line_end):
+    draw = random.Random(1)
+    pieces = ["a", '"', ",", "\n", "\r\n", "\n\n", " "]
+    odd = ["x" + "".join(draw.choices(pieces, k=6)) for _ in range(200)]
+    ids = [*odd, *(f"plain {n}" for n in range(1000)), "longer than a split\r\n" * 200, "last"]
+    rows, text = [(msno, len(msno) % 2) for msno in ids], io.StringIO()
+    csv.writer(text, lineterminator=line_end).writerows([("msno", "is_churn"), *rows])
+    path = write_files(tmp_path, {"labels": text.getvalue()})["labels"]
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        for labels in (
+            read_by_name(spark, path, "train_label"),
+            read_by_position(spark, path, "train_label", ["msno", "is_churn"]),
+        ):
+            assert_rows(labels, rows)
+            assert labels.select(F.spark_partition_id()).distinct().count() > 5
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_parts_may_differ_in_column_order_and_compression(spark, tmp_path, multiline):
+    folder = tmp_path / "some parts"
+    parts = {"one": "\N{BOM}msno,is_churn\r\n#a\rz ,1\r\n\r\n", "two": "\nis_churn,msno\n0,-"}
+    write_files(folder, parts | {"empty": ""})
+    (folder / "three.csv.gz").write_bytes(gzip.compress(b"extra,is_churn,msno\nx,1,NA\n"))
+    labels = read_by_name(spark, str(folder), "train_label", multiline, null_words=["-"])
+    assert_rows(labels, [("#a\rz ", 1), (None, 0), ("NA", 1)])
+
+
+def test_a_manifest_sets_the_null_rules_of_each_table(warehouse, tmp_path):
+    members = 'header\n"",-,"","",1,2\n"-",1,2,NA,3,4\n'
+    write_files(tmp_path, FILES | {"members": members, "user_logs": "header\na,1,1,1,1,1,1,1,1e30"})
+    manifest = build_manifest(tmp_path)
+    manifest["table_specs"][1] |= {"force_null": ["msno", "bd"], "null_words": ["-"]}
+    bulk_load(warehouse, manifest)
+    assert_rows(warehouse.read("members"), [(None, None, None, "", 1, 2), (None, 1, 2, "NA", 3, 4)])
+    assert rows_of(warehouse.read("user_logs"), "total_secs") == [(1e30,)]
+
+
+def test_the_number_of_buckets_follows_the_largest_file(warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(layout, "BUCKET_BYTES", 1000)
+    labels = "msno,is_churn\n" + "a,1\n" * 1500
+    ingest_csv_files(warehouse, write_files(tmp_path, FILES | {"train_label": labels}))
+    assert [warehouse.entry(name)["buckets"] for name in RAW_TABLES] == [7] * 4
+
+
+@pytest.mark.parametrize("hot_rows", [0, 5000])
+def test_buckets_spare_all_shuffles_unless_one_is_swollen(spark, warehouse, as_if_large, hot_rows):
+    names = ("billing_transactions", "user_logs")
+    rows = [(f"subscriber {n}",) for n in range(1000)] + [("shared",)] * hot_rows
+    organise_by_subscriber(warehouse, {name: table(spark, name, rows) for name in names})
+    extent = history_extent(*raw_tables(warehouse, names).values())
+    assert ("Exchange" in plan_of(extent)) == bool(hot_rows)
+    assert extent.agg(F.sum("log_rows"), F.sum("transaction_rows")).first() == (len(rows),) * 2
+
+
 def test_ingested_tables_are_fetched_and_joined_by_bucket(warehouse, tmp_path, as_if_large):
     paths = write_files(tmp_path, FILES)
     for _ in range(2):
@@ -102,7 +179,7 @@ def test_bulk_load_replaces_all_tables_or_none(warehouse, tmp_path):
     assert paid == [(Decimal("0.1"),)]
 
     write_files(tmp_path, {"train_label": "msno,is_churn\n", "user_logs": "header\ntoo,short\n"})
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(Exception, match="Malformed record in user_logs: too,short"):
         bulk_load(warehouse, build_manifest(tmp_path))
     assert warehouse.read("train_label").count() == 2
 
@@ -113,7 +190,9 @@ def test_bulk_load_replaces_all_tables_or_none(warehouse, tmp_path):
 def test_faulty_manifests_are_rejected(warehouse):
     specs = build_manifest("anywhere")["table_specs"]
     unknown_column = [{**specs[0], "columns": ["msno", "other"]}, *specs[1:]]
-    for manifest in (None, {}, *({"table_specs": s} for s in ([], specs[1:], unknown_column))):
+    unlisted_forced = [{**specs[0], "columns": ["msno"]}, *specs[1:]]
+    faulty = ([], specs[1:], unknown_column, unlisted_forced)
+    for manifest in (None, {}, *({"table_specs": listed} for listed in faulty)):
         with pytest.raises(InvalidInputError):
             bulk_load(warehouse, manifest)
 
@@ -121,6 +200,7 @@ def test_faulty_manifests_are_rejected(warehouse):
 @pytest.mark.parametrize("longest", [300, 40_000])
 def test_rows_come_back_from_a_database_exactly_as_they_went_in(spark, longest):
     rows = [("a ", 1), ("a ", 1), ("", None), (None, 50), ("Ünï😀", -7), ("x" * longest, 3)]
+    rows += [("more", number) for number in range(4, 12)]
     stored, database = frame(spark, "text string, n int", rows), Database.embedded(spark)
     assert database.write_table(stored.limit(1), "copied") == 1
     assert database.write_table(stored, "copied") == len(rows)
@@ -129,3 +209,12 @@ def test_rows_come_back_from_a_database_exactly_as_they_went_in(spark, longest):
     answer = database.read_query(spark, "SELECT * FROM copied", split_by='"n"')
     assert f"numPartitions={database.connections}" in plan_of(answer)
     assert_rows(answer, rows * 2)
+
+
+def test_one_wild_date_does_not_put_all_rows_on_one_connection(spark):
+    days = [date(2024, 1, 1) + timedelta(days=n % 100) for n in range(400)] + [date.max, None]
+    database = Database.embedded(spark)
+    database.write_table(frame(spark, "day date", zip(days)), "dated")
+    answer = database.read_query(spark, "SELECT * FROM dated", split_by='"day"')
+    assert_rows(answer, zip(days))
+    assert max(rows for _, rows in answer.groupBy(F.spark_partition_id()).count().collect()) < 110
