@@ -1,8 +1,9 @@
 """Keeping the prediction log, its feedback and the monitoring log."""
 
-from datetime import datetime
+from datetime import date, datetime, time, timedelta, timezone
+from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.functions.dates import instant, utc_date
@@ -26,6 +27,10 @@ MOST_LOG_LOSS = 0.45
 _LOG_COLUMNS = {**TABLES[PREDICTIONS], "request_id": "bigint"}
 
 
+def _logged_on() -> Column:
+    return utc_date(F.col("created_at"))
+
+
 def log_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     """Append the successful responses that are not logged yet, and return the whole log."""
     served = responses.where(F.col("status") == SERVED).select(
@@ -42,7 +47,7 @@ def log_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
         log = release.read(PREDICTIONS, _LOG_COLUMNS)
         unlogged = checkpointed(served.join(log, "request_id", "left_anti"))
         rows = with_new_ids(unlogged, log, "prediction_id", ["request_id"])
-        release.append(PREDICTIONS, rows.select(*_LOG_COLUMNS))
+        release.append_by_date(PREDICTIONS, rows.select(*_LOG_COLUMNS), _logged_on())
     return warehouse.read(PREDICTIONS)
 
 
@@ -59,14 +64,43 @@ def purge_predictions(warehouse: Warehouse, before: datetime) -> None:
     """Take older predictions out of the log, and clear every link that then leads nowhere.
 
     Both tables change in one release, so no reader ever sees a link to a purged prediction. The
-    old files are then among ``Warehouse.unused_folders``.
+    old files are then among ``Warehouse.unused_folders``. Since the log is stored by day, at the
+    latest from its first purge on, only the day on which the limit falls is rewritten.
     """
+    boundary = (before.astimezone(timezone.utc) if before.tzinfo else before).date()
+    is_recent = F.col("created_at") >= instant(before)
     with warehouse.release() as release:
-        recent = release.read(PREDICTIONS).where(F.col("created_at") >= instant(before))
-        remaining = release.replace(PREDICTIONS, recent)
+        log, days = release.read(PREDICTIONS), release.dates(PREDICTIONS)
+        if days is None:
+            release.replace_by_date(PREDICTIONS, log.where(is_recent), _logged_on())
+        else:
+            rest_of_day = release.read_dates(PREDICTIONS, {boundary}).where(is_recent)
+            purged = [day for day in days if day <= boundary]
+            release.replace_dates(PREDICTIONS, rest_of_day, _logged_on(), purged)
+        remaining = release.read(PREDICTIONS)
         release.replace(FEEDBACK, clear_dangling_links(release.read(FEEDBACK), remaining))
 
 
+def _made_on_other_days(days: list[date]) -> Column:
+    """Exclude these ascending days; their longest unbroken run as a range that reaches the scan."""
+    if not days:
+        return F.lit(True)
+    runs = groupby(enumerate(days), key=lambda placed: placed[1].toordinal() - placed[0])
+    longest = max(([day for _, day in run] for _, run in runs), key=len)
+    start, stop = (datetime.combine(day, time()) for day in (longest[0], longest[-1]))
+    made = F.col("created_at")
+    is_outside = (made < instant(start)) | (made >= instant(stop + timedelta(days=1)))
+    return is_outside & ~_logged_on().isin(days)
+
+
+def unmonitored_predictions(predictions: DataFrame, log: DataFrame) -> DataFrame:
+    """Keep the predictions of days for which the monitoring log lacks the AUC or the log loss."""
+    metric = F.col("metric_name")
+    is_done = F.bool_or(metric == "auc") & F.bool_or(metric == "log_loss")
+    done = log.groupBy("monitor_date").agg(is_done.alias("is_done")).where("is_done")
+    return predictions.where(_made_on_other_days(sorted(day for day, _ in done.collect())))
+
+
 def log_daily_quality(
     warehouse: Warehouse,
     created_at: datetime,
@@ -76,8 +110,9 @@ def log_daily_quality(
     """Append each day's AUC and log loss, unless logged already, and return the new rows."""
     key, columns = ["monitor_date", "metric_name"], TABLES[MONITORING]
     with warehouse.release() as release:
-        judged = judged_predictions(release.read(PREDICTIONS), release.read(FEEDBACK))
         log = release.read(MONITORING, columns)
+        predictions = unmonitored_predictions(release.read(PREDICTIONS), log)
+        judged = judged_predictions(predictions, release.read(FEEDBACK))
         unlogged = daily_metrics(judged, least_auc, most_log_loss).join(log, key, "left_anti")
         rows = with_new_ids(unlogged, log, "monitor_id", key).withColumns(
             {"notes": F.lit(None).cast("string"), "created_at": instant(created_at)}

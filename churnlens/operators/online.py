@@ -13,6 +13,9 @@ from churnlens.schemas import FEATURE_DEFAULTS, FEATURES, NUMERIC_FEATURES
 KEY_PREFIX = "churn:features:"
 RECORD_FIELDS = ("snapshot_date", *FEATURES)
 
+# Up to this many keys are handed to the scan of the store; more would touch most pages anyway.
+PUSHED_KEYS = 500
+
 # Online and stored numerics that are closer than this count as equal.
 SKEW_TOLERANCE = 1e-6
 
@@ -60,6 +63,14 @@ def subscriber_records(store: DataFrame, prefix: str = KEY_PREFIX) -> DataFrame:
     return findable.select(msno.alias("msno"), "field_values")
 
 
+def pruned_store(store: DataFrame, ids: DataFrame, prefix: str = KEY_PREFIX) -> DataFrame:
+    """Narrow the store's scan to the keys of these subscribers if they are few; lose none."""
+    wanted = ids.select("msno").where(F.col("msno").isNotNull()).distinct().take(PUSHED_KEYS + 1)
+    if len(wanted) > PUSHED_KEYS:
+        return store
+    return store.where(F.col("store_key").isin([prefix + msno for (msno,) in wanted]))
+
+
 def decode_records(records: DataFrame) -> DataFrame:
     """Replace ``field_values`` by typed features, the way the scorer reads them.
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnlens.errors import MissingDataError
 from churnlens.schemas import RAW_TABLES, TABLES, ddl
-from churnlens.session import apply_speed_settings
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -16,7 +15,6 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table."""
-    apply_speed_settings(spark)
     return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
 
 

@@ -9,22 +9,28 @@ import json
 import logging
 import threading
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections import Counter
+from collections.abc import Container, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.errors import InvalidInputError, MissingDataError, PublicationError
 from churnlens.schemas import ddl
-from churnlens.session import apply_speed_settings, scratch_folder
+from churnlens.session import scratch_folder
 from churnlens.sources.folders import Folder
 
 # An upserted table is rewritten as one folder when it has this many, so that reads stay cheap.
 MAX_UPSERT_FOLDERS = 16
 
+# So many appended folders are merged into one, and so many merged ones again. A table's list of
+# folders, and how often a row is rewritten, then grow only with the logarithm of its appends.
+MERGED_FOLDERS = 16
+
+_PUBLISHING_ATTEMPTS = 50
 _LAYER = "_layer"
 _WITHDRAWN = "_withdrawn"
 _PUBLISHING = threading.Lock()
@@ -36,7 +42,6 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         """Open the warehouse at ``root``, or a new one in the session's shared folder."""
-        apply_speed_settings(spark)
         self.spark = spark
         self.root = Folder(spark, str(root or scratch_folder(spark))).absolute_path().rstrip("/")
         self._releases = Folder(spark, f"{self.root}/releases")
@@ -81,23 +86,28 @@ class Warehouse:
         started_from = self._newest()[1]
         release = Release(self, started_from)
         yield release
-        if not release.changes:
-            return
-        with _PUBLISHING:
-            number, current = self._newest()
-            for name in release.changes:
-                if current.get(name) != started_from.get(name):
-                    raise PublicationError(f"Another job has changed {name} meanwhile.")
-            text = json.dumps({**current, **release.changes}, indent=1)
-            if not self._releases.create_text(_release_name(number + 1), text):
-                raise PublicationError("Another job has published at the same moment.")
-        _LOG.info("Release %d publishes %s.", number + 1, ", ".join(release.changes))
+        if release.changes:
+            self._publish(release.changes, started_from)
+
+    def _publish(self, changes: dict[str, Any], started_from: dict[str, Any]) -> None:
+        """Take the next release number, trying again if a job that changed other names took it."""
+        for _ in range(_PUBLISHING_ATTEMPTS):
+            with _PUBLISHING:
+                number, current = self._newest()
+                for name in changes:
+                    if current.get(name) != started_from.get(name):
+                        raise PublicationError(f"Another job has changed {name} meanwhile.")
+                text = json.dumps({**current, **changes}, indent=1)
+                if self._releases.create_text(_release_name(number + 1), text):
+                    _LOG.info("Release %d publishes %s.", number + 1, ", ".join(changes))
+                    return
+        raise PublicationError("Other jobs keep publishing at the same moment.")
 
     def compact(self, name: str) -> None:
         """Rewrite a table that many appends have scattered as one folder of large files."""
         with self.release() as release:
             rows = release.read(name)
-            if release.entry(name).keys() != {"columns", "folders"}:
+            if release.entry(name).keys() - {"columns", "folders", "appends"}:
                 raise InvalidInputError(f"{name} has a layout of its own and needs no compacting.")
             release.replace(name, rows.hint("rebalance"))
 
@@ -160,29 +170,65 @@ class Release:
 
     def append(self, name: str, frame: DataFrame) -> DataFrame:
         """Add rows to a table, creating it if need be. Earlier rows are null in new columns."""
-        return self._write(name, frame, kept=self._earlier_folders(name, frame))
-
-    def _write_by_date(self, name: str, frame: DataFrame, column: str) -> list[str]:
-        folder = self.new_folder(name)
-        frame.withColumn("day", F.col(column)).write.partitionBy("day").parquet(folder)
+        appends = rounds = self.entry(name, {}).get("appends", 0) + 1
+        stored = self._write(name, frame, self._earlier_folders(name, frame), appends=appends)
+        while rounds % MERGED_FOLDERS == 0:
+            folders, rounds = self.entry(name)["folders"], rounds // MERGED_FOLDERS
+            newest = self._read_folders(name, folders[-MERGED_FOLDERS:]).hint("rebalance")
+            self._write(name, newest, folders[:-MERGED_FOLDERS], appends=appends)
+        return stored
+
+    def _read_folders(self, name: str, folders: Sequence[str]) -> DataFrame:
+        return _read(self.spark, name, {**self.entry(name), "folders": folders})
+
+    def _write_by_date(self, name: str, frame: DataFrame, day: Column) -> list[str]:
+        folder, dated = self.new_folder(name), frame.withColumn("day", day)
+        dated.hint("rebalance", "day").write.partitionBy("day").parquet(folder)
         entries = Folder(self.spark, folder).names()
         return [f"{folder}/{entry}" for entry in entries if entry.startswith("day=")]
 
+    def dates(self, name: str) -> set[date] | None:
+        """Return the dates of a table that has folders per date, and None for any other."""
+        table = self.entry(name, {"folders": [], "by_date": True})
+        return set(map(_date_of, table["folders"])) if "by_date" in table else None
+
+    def read_dates(self, name: str, dates: Container[date]) -> DataFrame:
+        """Read only some dates of a table that has folders per date."""
+        folders = self.entry(name)["folders"]
+        return self._read_folders(name, [path for path in folders if _date_of(path) in dates])
+
+    def replace_by_date(self, name: str, frame: DataFrame, day: Column) -> None:
+        """Make these rows the whole table, with a folder for each value of ``day``."""
+        self.link(name, dict(frame.dtypes), self._write_by_date(name, frame, day), by_date=True)
+
     def replace_dates(
-        self, name: str, frame: DataFrame, column: str, dates: Iterable[date] = ()
+        self, name: str, frame: DataFrame, day: Column, dates: Iterable[date] = ()
     ) -> DataFrame:
-        """Replace the dates that occur in ``column`` or in ``dates``, leaving all others alone.
+        """Replace the dates that occur as ``day`` or in ``dates``, leaving all others alone.
 
-        A table that is not yet stored with one folder per date is rewritten that way, once.
+        A table that is not yet stored with folders per date is rewritten that way, once.
         """
-        earlier, columns = self._earlier_folders(name, frame), dict(frame.dtypes)
-        if earlier and "by_date" not in self.entry(name):
-            earlier = self._write_by_date(name, self.read(name), column)
-        written = self._write_by_date(name, frame, column)
-        replaced = {*map(_last_part, written), *(f"day={day}" for day in dates)}
-        kept = [path for path in earlier if _last_part(path) not in replaced]
-        self.link(name, columns, kept + written, by_date=column)
-        return _read(self.spark, name, {"columns": columns, "folders": written})
+        if self.dates(name) is None:
+            self.replace_by_date(name, self.read(name), day)
+        earlier, written = self._earlier_folders(name, frame), self._write_by_date(name, frame, day)
+        replaced = {*map(_date_of, written), *dates}
+        kept = [path for path in earlier if _date_of(path) not in replaced]
+        self.link(name, dict(frame.dtypes), kept + written, by_date=True)
+        return self._read_folders(name, written)
+
+    def append_by_date(self, name: str, frame: DataFrame, day: Column) -> None:
+        """Add rows to their dates, merging a date's folders when they become many.
+
+        A table that exists without folders per date is appended to as it is.
+        """
+        if self.dates(name) is None:
+            self.append(name, frame)
+            return
+        folders = [*self._earlier_folders(name, frame), *self._write_by_date(name, frame, day)]
+        self.link(name, dict(frame.dtypes), folders, by_date=True)
+        counts = Counter(map(_date_of, folders))
+        if scattered := {held for held, count in counts.items() if count >= MERGED_FOLDERS}:
+            self.replace_dates(name, self.read_dates(name, scattered), day)
 
     def upsert(
         self, name: str, rows: DataFrame, key: Sequence[str], withdrawn: DataFrame | None = None
@@ -207,8 +253,8 @@ def _release_name(number: int) -> str:
     return f"{number:010d}.json"
 
 
-def _last_part(path: str) -> str:
-    return path.rsplit("/", 1)[-1]
+def _date_of(folder: str) -> date:
+    return date.fromisoformat(folder.rpartition("day=")[2])
 
 
 def _is_table(entry: Any) -> bool:

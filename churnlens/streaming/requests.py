@@ -6,8 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from churnlens.functions.dates import utc_hour
 from churnlens.jobs.features import ONLINE_STORE
-from churnlens.models.registry import published_model
+from churnlens.models.registry import DEFAULT_MODEL, published_model
 from churnlens.operators import serving
+from churnlens.operators.online import pruned_store
 from churnlens.schemas import UNKNOWN
 from churnlens.session import checkpointed
 from churnlens.sources.warehouse import Release, Warehouse
@@ -27,17 +28,18 @@ _STATUS_COUNTS = {
 
 
 def stream_predictions(
-    requests: DataFrame, warehouse: Warehouse, every: str | None = None
+    requests: DataFrame, warehouse: Warehouse, every: str | None = None, name: str = DEFAULT_MODEL
 ) -> StreamingQuery:
     """Append one response per request, refusals included, however late or often it arrives.
 
     The model is the one in production at the start. Each batch reads the online store afresh.
     """
-    model = published_model(warehouse)
+    model = published_model(warehouse, name)
 
     def answer(batch: DataFrame, release: Release) -> None:
-        store = release.read(ONLINE_STORE)
-        release.append(RESPONSES, serving.answer_requests(checkpointed(batch), store, model))
+        asked = checkpointed(batch)
+        store = pruned_store(release.read(ONLINE_STORE), asked)
+        release.append(RESPONSES, serving.answer_requests(asked, store, model))
 
     return publish_batches(serving.distinct_requests(requests), warehouse, RESPONSES, answer, every)
 
@@ -62,7 +64,7 @@ def _count_traffic(batch: DataFrame, release: Release) -> None:
         F.when(F.col("status") == status, F.col("requests")).alias(name)
         for name, status in _STATUS_COUNTS.items()
     ]
-    rated = serving.with_status(visits, release.read(ONLINE_STORE))
+    rated = serving.with_status(visits, pruned_store(release.read(ONLINE_STORE), visits))
     newcomers = _first_visits(visits, release).select(*_TRAFFIC_KEY, F.lit(1).alias("subscribers"))
     amounts = rated.select(*_TRAFFIC_KEY, "requests", *by_status).unionByName(
         newcomers, allowMissingColumns=True

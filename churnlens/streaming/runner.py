@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from churnlens.errors import PublicationError
+from churnlens.operators.online import PUSHED_KEYS
 from churnlens.session import temporary_settings, unset_settings
 from churnlens.sources.warehouse import Release, Warehouse
 
@@ -18,6 +19,8 @@ _STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The default encoding of timestamps has no statistics, so a time filter could skip no file.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Of a longer list of keys, Parquet compares only the least and the greatest with its pages.
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(PUSHED_KEYS),
 }
 
 

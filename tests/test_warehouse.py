@@ -1,17 +1,16 @@
 """Publishing tables all at once, and the session's shared folder."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from churnlens.errors import InvalidInputError, MissingDataError, PublicationError, SizeLimitError
-from churnlens.session import (
-    apply_speed_settings,
-    collect_bounded,
-    shared_folder,
-    temporary_settings,
-)
+from churnlens.session import collect_bounded, shared_folder, temporary_settings
 from churnlens.sources import warehouse as warehouse_module
+from churnlens.sources.folders import Folder
+from churnlens.sources.tables import read_table
 from churnlens.sources.warehouse import Warehouse
 from tests.support import frame, rows_of
 
@@ -59,6 +58,34 @@ def test_overlapping_jobs_conflict_only_over_the_same_name(spark, warehouse):
     assert warehouse.entry("shared") == "quick"
 
 
+def test_a_publisher_that_loses_its_number_takes_the_next(warehouse, monkeypatch):
+    create_text = Folder.create_text
+
+    def after_a_rival(folder, name, text):
+        monkeypatch.undo()
+        create_text(folder, name, '{"rival": 1}')
+        return create_text(folder, name, text)
+
+    monkeypatch.setattr(Folder, "create_text", after_a_rival)
+    with warehouse.release() as release:
+        release.note("mine", 2)
+    assert (warehouse.entry("rival"), warehouse.entry("mine")) == (1, 2)
+
+
+def test_appends_merge_their_folders_as_they_go(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "MERGED_FOLDERS", 3)
+    day, counts = F.date_add(F.lit(date(2024, 1, 1)), F.col("id") % 2), []
+    for number in range(10):
+        with warehouse.release() as release:
+            release.append("log", pairs(spark, (number, "a")))
+            release.append_by_date("dated", pairs(spark, (number, "a")), day)
+        counts.append(len(warehouse.entry("log")["folders"]))
+        assert len(warehouse.entry("dated")["folders"]) <= 4
+    assert counts == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    for name in ("log", "dated"):
+        assert rows_of(warehouse.read(name)) == [(number, "a") for number in range(10)]
+
+
 def test_appended_rows_may_add_columns_but_not_lack_any(spark, warehouse):
     with warehouse.release() as release:
         release.append("grown", pairs(spark, (1, "a")).select("id"))
@@ -101,14 +128,13 @@ def test_a_relative_root_is_made_absolute(spark):
     assert root.startswith("file:/") and root.endswith("/some/where")
 
 
-def test_speed_settings_leave_the_users_choice_alone(spark):
+def test_reading_changes_no_setting_of_the_session(spark, tiny_data_dir):
     name = "spark.sql.codegen.hugeMethodLimit"
     with temporary_settings(spark, {name: "12345"}):
-        apply_speed_settings(spark)
-        assert spark.conf.get(name) == "12345"
         spark.conf.unset(name)
-        apply_speed_settings(spark)
-        assert spark.conf.get(name) == "8000"
+        before = spark.conf.getAll
+        read_table(Warehouse(spark).spark, tiny_data_dir, "members").count()
+        assert spark.conf.getAll == before
 
 
 def test_collecting_more_than_the_bound_fails_instead_of_truncating(spark):
