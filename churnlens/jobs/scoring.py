@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from churnlens.functions.labels import ENGLISH, DisplayLabels
+from churnlens.models.registry import DEFAULT_MODEL, table_of
 from churnlens.operators.reporting import ranked_scores, retention_report
 from churnlens.sources.warehouse import Warehouse
 
@@ -13,16 +14,24 @@ REPORTS = "retention_reports"
 
 
 def publish_scores(
-    warehouse: Warehouse, scored: DataFrame, labels: DisplayLabels = ENGLISH
+    warehouse: Warehouse,
+    scored: DataFrame,
+    labels: DisplayLabels = ENGLISH,
+    name: str = DEFAULT_MODEL,
 ) -> DataFrame:
-    """Replace the table of scores by these, ranked from the highest risk down, and return it."""
+    """Replace a model's scores by these, ranked from the highest risk down, and return them."""
     with warehouse.release() as release:
-        return release.replace(SCORES, ranked_scores(scored, labels))
+        return release.replace(table_of(SCORES, name), ranked_scores(scored, labels))
 
 
 def publish_report(
-    warehouse: Warehouse, scored: DataFrame, generated_at: datetime, labels: DisplayLabels = ENGLISH
+    warehouse: Warehouse,
+    scored: DataFrame,
+    generated_at: datetime,
+    labels: DisplayLabels = ENGLISH,
+    name: str = DEFAULT_MODEL,
 ) -> DataFrame:
     """Add a report to those that a dashboard can show without scoring anyone, and return it."""
+    report = retention_report(scored, generated_at, labels)
     with warehouse.release() as release:
-        return release.append(REPORTS, retention_report(scored, generated_at, labels))
+        return release.append(table_of(REPORTS, name), report)

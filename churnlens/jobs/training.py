@@ -1,5 +1,6 @@
 """Training the churn model, measuring it on held-out rows, and promoting it."""
 
+import uuid
 from dataclasses import asdict, dataclass
 from datetime import date
 
@@ -8,7 +9,14 @@ from pyspark.sql import functions as F
 
 from churnlens.functions.json_text import feature_document
 from churnlens.models.boosting import PRODUCTION_SETTINGS, BoostingSettings, fit_model
-from churnlens.models.registry import TrainingRun, next_version, published_model, register
+from churnlens.models.registry import (
+    DEFAULT_MODEL,
+    TrainingRun,
+    next_version,
+    published_model,
+    recorded_run,
+    register,
+)
 from churnlens.models.scoring import with_scores
 from churnlens.models.splits import stratified_split
 from churnlens.models.trees import TreeModel
@@ -30,12 +38,18 @@ class Trained:
 
 
 def _fit_and_promote(
-    warehouse: Warehouse, rows: DataFrame, held_out: list[str], settings: BoostingSettings, **facts
+    warehouse: Warehouse,
+    rows: DataFrame,
+    held_out: list[str],
+    settings: BoostingSettings,
+    name: str,
+    run_id: str | None = None,
+    **facts: object,
 ) -> Trained:
     is_train = F.col("split") == "train"
     train = rows.where(is_train).select("is_churn", *FEATURES)
     with warehouse.release() as release:
-        model, preparation = fit_model(train, settings, next_version(release))
+        model, preparation = fit_model(train, settings, next_version(release, name))
         judged = with_scores(rows.where(~is_train), model).withColumnRenamed("is_churn", "outcome")
         quality = {row.split: row for row in ranking_quality(judged, ["split"]).collect()}
         sizes = dict(rows.groupBy("split").count().collect())
@@ -50,20 +64,28 @@ def _fit_and_promote(
                 for metric in ("auc", "log_loss")
             },
             input_examples=[text for (text,) in examples],
+            run_id=run_id or uuid.uuid4().hex,
         )
-        register(release, model, preparation, run)
-    return Trained(run, published_model(warehouse), rows)
+        register(release, model, preparation, run, name)
+    return Trained(run, published_model(warehouse, name), rows)
 
 
 def train_and_publish(
-    warehouse: Warehouse, rows: DataFrame, settings: BoostingSettings = PRODUCTION_SETTINGS
+    warehouse: Warehouse,
+    rows: DataFrame,
+    settings: BoostingSettings = PRODUCTION_SETTINGS,
+    name: str = DEFAULT_MODEL,
+    run_id: str | None = None,
 ) -> Trained:
     """Fit on 70% of the rows labelled 0 or 1, measure on the rest, and promote the new version.
 
-    Promotion does not depend on the metrics. A run that stops leaves production as it was.
+    Promotion does not depend on the metrics, and touches no model of another ``name``. A run that
+    stops leaves production as it was. A ``run_id`` that has published its version fits no other.
     """
     split_rows = stratified_split(rows, settings.seed)
-    return _fit_and_promote(warehouse, split_rows, ["valid", "test"], settings)
+    if run_id and (run := recorded_run(warehouse, run_id, name)):
+        return Trained(run, published_model(warehouse, name), split_rows)
+    return _fit_and_promote(warehouse, split_rows, ["valid", "test"], settings, name, run_id)
 
 
 def retrain_on_feedback(
@@ -71,8 +93,9 @@ def retrain_on_feedback(
     examples: DataFrame,
     cut_off: date,
     settings: BoostingSettings = PRODUCTION_SETTINGS,
+    name: str = DEFAULT_MODEL,
 ) -> Trained:
     """Fit on the examples dated before ``cut_off``, test on the others, and promote the version."""
     split = F.when(F.col("snapshot_date") < cut_off, "train").otherwise("test")
     rows = checkpointed(examples.withColumn("split", split))
-    return _fit_and_promote(warehouse, rows, ["test"], settings, cut_off=cut_off)
+    return _fit_and_promote(warehouse, rows, ["test"], settings, name, cut_off=cut_off)

@@ -1,10 +1,10 @@
-"""What a model's trees and features contribute, and how its versions differ.
+"""What a model's trees and features contribute.
 
 Tasks evaluate the trees on Arrow batches; Spark pairs the rows and adds up the results.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +16,9 @@ from churnlens.functions.risk import (
     DECISION_THRESHOLD,
     LEAST_LIKELIHOOD,
     loss_of,
-    predicts_churn,
     probability_from_margin,
-    risk_band,
 )
-from churnlens.models.scoring import churn_probability, model_input
+from churnlens.models.scoring import model_input
 from churnlens.models.splits import SEED, with_lot
 from churnlens.models.trees import TreeModel
 from churnlens.schemas import FEATURES
@@ -127,28 +125,3 @@ def permutation_importance(
         .withColumn("importance_rank", F.row_number().over(greatest_first))
         .drop("rows")
     )
-
-
-def compare_versions(rows: DataFrame, models: Sequence[TreeModel]) -> DataFrame:
-    """Show how scores and bands move from each earlier model to the last one, in one pass."""
-    *earlier, production = models
-    scored = rows.select(
-        churn_probability(production).alias("now"),
-        F.array(*map(churn_probability, earlier)).cast("array<double>").alias("earlier"),
-    )
-    versions = constant([model.version for model in earlier], "array<bigint>")
-    then, now = F.col("then"), F.col("now")
-    return (
-        scored.select("now", F.posexplode("earlier").alias("place", "then"))
-        .groupBy(
-            F.get(versions, F.col("place")).alias("earlier_version"),
-            risk_band(then).alias("earlier_band"),
-            risk_band(now).alias("production_band"),
-        )
-        .agg(
-            F.count("*").alias("user_count"),
-            F.count_if(predicts_churn(then) != predicts_churn(now)).alias("flipped"),
-            F.avg(F.abs(now - then)).alias("mean_abs_change"),
-            F.max(F.abs(now - then)).alias("max_abs_change"),
-        )
-    )

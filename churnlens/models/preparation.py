@@ -2,17 +2,15 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.functions.literals import constant
 from churnlens.operators.quantiles import exact_medians
 from churnlens.schemas import CATEGORICAL_FEATURES, FEATURE_DEFAULTS, FEATURES, NUMERIC_FEATURES
-from churnlens.session import collect_bounded
-
-# Each category becomes a position in every vector; beyond this a column is not a code.
-MAX_CATEGORIES = 100_000
 
 
 def _category_counts(rows: DataFrame) -> DataFrame:
@@ -45,10 +43,9 @@ class Preparation:
     categories: Mapping[str, Sequence[str]]
 
     @classmethod
-    def learn(cls, rows: DataFrame, least_rows: int = 1) -> "Preparation":
-        """Learn medians, and the categories that at least ``least_rows`` training rows have."""
-        counts = _category_counts(rows).where(F.col("rows") >= least_rows)
-        seen = collect_bounded(counts, MAX_CATEGORIES, "categories in the training rows")
+    def learn(cls, rows: DataFrame) -> "Preparation":
+        """Learn the medians and every category of the training rows."""
+        seen = _category_counts(rows).collect()
         categories = {
             name: sorted(value for feature, value, _ in seen if feature == name)
             for name in CATEGORICAL_FEATURES
@@ -69,8 +66,27 @@ class Preparation:
         known = constant(list(self.categories[name]), "array<string>")
         return F.array_position(known, self._filled(name)).cast("int")
 
+    def _with_indicators(self, rows: DataFrame, name: str) -> DataFrame:
+        # MLlib refuses a category that is empty text, so all of them get a first character.
+        code, place = f"_{name}_code", f"_{name}_place"
+        coded = rows.withColumn(code, F.concat(F.lit("="), self._filled(name)))
+        labels = [f"={value}" for value in self.categories[name]]
+        placed = StringIndexerModel.from_labels(labels, code, place, "keep").transform(coded)
+        return OneHotEncoder(inputCol=place, outputCol=f"_{name}").fit(placed).transform(placed)
+
+    def with_sparse_vector(self, rows: DataFrame) -> DataFrame:
+        """Add ``features``, the encoding as an MLlib vector, by a hashed lookup per categorical."""
+        blocks = [name for name in CATEGORICAL_FEATURES if self.categories[name]]
+        filled = rows.withColumns({f"_{name}": self._filled(name) for name in NUMERIC_FEATURES})
+        encoded = reduce(self._with_indicators, blocks, filled)
+        parts = [f"_{name}" for name in (*NUMERIC_FEATURES, *blocks)]
+        assembler = VectorAssembler(inputCols=parts, outputCol="features", handleInvalid="keep")
+        # Without the column's metadata, trees split an indicator by threshold like any number.
+        vectors = assembler.transform(encoded).withMetadata("features", {})
+        return vectors.select(*rows.columns, "features")
+
     def vector(self) -> Column:
-        """Encode a row. A category that training did not see leaves its block all 0."""
+        """Encode a row as a plain array. A category that training did not see gives all 0."""
 
         def block(name: str) -> Column:
             size, place, zero = len(self.categories[name]), self._place_in_block(name), F.lit(0.0)

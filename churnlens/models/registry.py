@@ -1,13 +1,13 @@
-"""Model versions, kept as two tables: their trees, and a record of the run that made each.
+"""Named models, each kept as two tables: its versions' trees, and a record of the run behind each.
 
-Every saved version is promoted, so the highest is in production and the others are archived.
+Every saved version is promoted, so a name's highest is in production and its others are archived.
 """
 
 import json
-import uuid
+import re
 from collections import defaultdict
-from collections.abc import Mapping
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Iterator, Mapping
+from dataclasses import asdict, dataclass, fields, replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
@@ -17,14 +17,15 @@ from churnlens.errors import MissingDataError
 from churnlens.models.preparation import Preparation
 from churnlens.models.trees import Node, TreeModel
 from churnlens.schemas import FEATURE_TYPES, FEATURES, TABLES, ddl
-from churnlens.session import collect_bounded
+from churnlens.sources.tables import require_rows
 from churnlens.sources.warehouse import Release, Warehouse
 
 TREES = "model_trees"
 RUNS = "model_runs"
+DEFAULT_MODEL = "churn"
 
-# Every scoring task holds the loaded trees, at most 127 nodes each.
-MAX_LOADED_TREES = 20_000
+# Several versions are loaded together until they have this many trees, at most 127 nodes each.
+TREES_AT_ONCE = 2_000
 
 _RUN_COLUMNS = {
     "model_version": "bigint",
@@ -49,18 +50,25 @@ class TrainingRun:
     row_counts: Mapping[str, int]
     metrics: Mapping[str, float | None]
     input_examples: list[str]
-    run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
+    run_id: str
 
     def report(self) -> dict[str, object]:
         """Return what a job prints when it has published the version."""
         return {"run_id": self.run_id, "model_version": self.model_version, **self.metrics}
 
 
-def load_models(trees: DataFrame) -> list[TreeModel]:
-    """Load every version in a table of trees, oldest first. Fail if there is none."""
+def table_of(table: str, name: str) -> str:
+    """Name a model's own table of some kind, in a spelling that is safe for any folder."""
+    if name == DEFAULT_MODEL:
+        return table
+    is_plain = re.fullmatch("[a-z0-9_]+", name)
+    return f"{table}.{name}" if is_plain else f"{table}-{name.encode().hex()}"
+
+
+def _load_models(trees: DataFrame) -> list[TreeModel]:
     as_text = trees.select("model_version", "tree_no", F.to_json("nodes"))
     versions: dict[int, dict] = defaultdict(dict)
-    for version, tree_no, nodes in collect_bounded(as_text, MAX_LOADED_TREES, "trees to load"):
+    for version, tree_no, nodes in as_text.collect():
         versions[version][tree_no] = json.loads(nodes, object_hook=_node)
     if not versions:
         raise MissingDataError("There is no production model.")
@@ -76,51 +84,89 @@ def _node(members: dict) -> Node:
 def production_model(trees: DataFrame) -> TreeModel:
     """Load the highest version in a table of trees. Fail if there is none."""
     highest = trees.select(F.max("model_version")).scalar()
-    return load_models(trees.where(F.col("model_version") == highest))[-1]
-
-
-def published_model(warehouse: Warehouse) -> TreeModel:
-    """Load a warehouse's production model, with the fills that it was trained with."""
-    model = production_model(warehouse.read(TREES))
-    if warehouse.has(RUNS):
-        runs = warehouse.read(RUNS).where(F.col("model_version") == model.version)
+    return _load_models(trees.where(F.col("model_version") == highest))[-1]
+
+
+def model_groups(trees: DataFrame) -> Iterator[list[TreeModel]]:
+    """Load every version in a table of trees, oldest first, a bounded group at a time."""
+    groups, loaded = defaultdict(list), 0
+    for version, count in sorted(trees.groupBy("model_version").count().collect()):
+        groups[loaded // TREES_AT_ONCE].append(version)
+        loaded += count
+    for versions in groups.values():
+        yield _load_models(trees.where(F.col("model_version").isin(versions)))
+
+
+def published_model(warehouse: Warehouse, name: str = DEFAULT_MODEL) -> TreeModel:
+    """Load a name's production model, with the fills that it was trained with."""
+    if not warehouse.has(table_of(TREES, name)):
+        raise MissingDataError(f"There is no production model named {name!r}.")
+    model = production_model(warehouse.read(table_of(TREES, name)))
+    if warehouse.has(table_of(RUNS, name)):
+        runs = warehouse.read(table_of(RUNS, name)).where(F.col("model_version") == model.version)
         if run := runs.select("preparation").first():
             return replace(model, fills=json.loads(run["preparation"])["fills"])
     return model
 
 
-def next_version(release: Release) -> int:
-    """Return the number of the version that this release would add."""
-    (highest,) = release.read(TREES, TABLES[TREES]).agg(F.max("model_version")).first()
+def recorded_run(warehouse: Warehouse, run_id: str, name: str) -> TrainingRun | None:
+    """Return the record of a run, or None if it has published no version of this name."""
+    if not warehouse.has(table_of(RUNS, name)):
+        return None
+    runs = warehouse.read(table_of(RUNS, name)).where(F.col("run_id") == run_id)
+    record = runs.select(*(column.name for column in fields(TrainingRun))).first()
+    return record and TrainingRun(**record.asDict())
+
+
+def next_version(release: Release, name: str = DEFAULT_MODEL) -> int:
+    """Return the number of the version that this release would add to a name."""
+    trees = release.read(table_of(TREES, name), TABLES[TREES])
+    (highest,) = trees.agg(F.max("model_version")).first()
     return (highest or 0) + 1
 
 
+def publish_trees(warehouse: Warehouse, trees: DataFrame, name: str) -> int:
+    """Promote the trees of one finished model as a name's next version, and return its number."""
+    with warehouse.release() as release:
+        version = next_version(release, name)
+        numbered = require_rows(trees, "trees to publish").withColumn(
+            "model_version", F.lit(version).cast("bigint")
+        )
+        release.append(table_of(TREES, name), numbered.select(*TABLES[TREES]))
+    return version
+
+
 def register(
-    release: Release, model: TreeModel, preparation: Preparation, run: TrainingRun
+    release: Release,
+    model: TreeModel,
+    preparation: Preparation,
+    run: TrainingRun,
+    name: str = DEFAULT_MODEL,
 ) -> None:
     """Add a version. Its trees and its record appear together when the release is published."""
     trees = [(model.version, tree_no, nodes) for tree_no, nodes in model.trees.items()]
     record = {
         **asdict(run),
         "trained_at": datetime.now(timezone.utc),
-        "parameters": {name: str(value) for name, value in run.parameters.items()},
+        "parameters": {parameter: str(value) for parameter, value in run.parameters.items()},
         "feature_count": len(FEATURES),
         "preparation": json.dumps(asdict(preparation)),
         "input_schema": ddl(FEATURE_TYPES),
     }
-    for name, rows, columns in ((TREES, trees, TABLES[TREES]), (RUNS, [record], _RUN_COLUMNS)):
-        release.append(name, release.spark.createDataFrame(rows, ddl(columns)).hint("rebalance"))
+    for table, rows, columns in ((TREES, trees, TABLES[TREES]), (RUNS, [record], _RUN_COLUMNS)):
+        frame = release.spark.createDataFrame(rows, ddl(columns))
+        release.append(table_of(table, name), frame.hint("rebalance"))
 
 
-def model_versions(warehouse: Warehouse) -> DataFrame:
-    """List the versions with their stage and size, and the record of those trained here."""
-    trees = warehouse.read(TREES)
+def model_versions(warehouse: Warehouse, name: str = DEFAULT_MODEL) -> DataFrame:
+    """List a name's versions with their stage and size, and the record of those trained here."""
+    trees = warehouse.read(table_of(TREES, name))
     is_highest = F.col("model_version") == trees.select(F.max("model_version")).scalar()
     versions = (
         trees.groupBy("model_version")
         .agg(F.count("*").alias("trees"))
         .withColumn("stage", F.when(is_highest, "production").otherwise("archived"))
     )
-    if not warehouse.has(RUNS):
+    if not warehouse.has(table_of(RUNS, name)):
         return versions
-    return versions.join(warehouse.read(RUNS), "model_version", "left")
+    return versions.join(warehouse.read(table_of(RUNS, name)), "model_version", "left")

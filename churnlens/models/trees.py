@@ -14,16 +14,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from churnlens.errors import SizeLimitError
 from churnlens.schemas import CATEGORICAL_FEATURES, FEATURE_DEFAULTS, FEATURES, NUMERIC_FEATURES
 
-# Every scoring task holds a model's tables. Those of 250 trees of depth 6 take at most 32 MB.
-MAX_TABLE_BYTES = 512 << 20
+# A table has a row for each test and a bit for each leaf of the trees that it covers. With tables
+# per group of trees, each at most 32 MB at depth 6, their size grows only as the model does.
+GROUP_TREES = 256
 
 _WORD_BITS = 32
 
 # Rows are worked through in pieces whose leaf bits stay in the processor's cache.
-_PIECE_ROWS = 256
+_PIECE_WORDS = 1 << 17
 
 
 class Node(NamedTuple):
@@ -62,10 +62,10 @@ class TreeModel:
         return LeafTables(self)
 
 
-class LeafTables:
-    """A model laid out for scoring. Every tree starts on a word of its own."""
+class _TreeGroup:
+    """The leaves of some trees, and a table per feature. Every tree starts on a word of its own."""
 
-    def __init__(self, model: TreeModel) -> None:
+    def __init__(self, trees: Sequence[Sequence[Node | None]]) -> None:
         values: list[float] = []
         splits: list[tuple[Node, slice, slice]] = []
 
@@ -81,34 +81,48 @@ class LeafTables:
                 splits.append((node, *sides))
             return slice(first, len(values))
 
-        self.last_word_of_tree = []
-        for tree_no in sorted(model.trees):
-            add_leaves(model.trees[tree_no], 1)
+        self.tree_words = []
+        for nodes in trees:
+            leaves = add_leaves(nodes, 1)
             values += [0.0] * (-len(values) % _WORD_BITS)
-            self.last_word_of_tree.append(len(values) // _WORD_BITS - 1)
+            self.tree_words.append((len(values) - leaves.start) // _WORD_BITS)
         self.leaf_values = np.array(values)
-        # One more column of zeros serves the words of a large tree in which no bit is left.
-        self._word_values = np.pad(self.leaf_values.reshape(-1, _WORD_BITS), ((0, 0), (0, 1)))
-        tests = {(node.feature, node.test_value) for node, _, _ in splits}
-        if len(tests) * len(values) // 8 > MAX_TABLE_BYTES:
-            raise SizeLimitError(f"Model {model.version} is too large to send to every task.")
         self._tables = {name: _feature_table(name, splits, len(values)) for name in FEATURES}
 
-    def _ranges(self, name: str, column: pa.Array) -> np.ndarray:
-        tested, _ = self._tables[name]
+    def look_up(self, name: str, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Return a feature's table, and the row of it that each value selects."""
+        tested, table = self._tables[name]
         if name in NUMERIC_FEATURES:
-            return np.searchsorted(tested, column.to_numpy(), side="right")
-        return pc.index_in(column, pa.array(tested, column.type)).fill_null(len(tested)).to_numpy()
+            return table, np.searchsorted(tested, column.to_numpy(), side="right")
+        places = pc.index_in(column, pa.array(tested, column.type))
+        return table, places.fill_null(len(tested)).to_numpy()
+
+
+class LeafTables:
+    """A model laid out for scoring."""
+
+    def __init__(self, model: TreeModel) -> None:
+        trees = [model.trees[tree_no] for tree_no in sorted(model.trees)]
+        firsts = range(0, len(trees), GROUP_TREES)
+        self._groups = [_TreeGroup(trees[first : first + GROUP_TREES]) for first in firsts]
+        self.leaf_values = np.concatenate([group.leaf_values for group in self._groups])
+        tree_words = np.concatenate([group.tree_words for group in self._groups])
+        self.last_word_of_tree = np.cumsum(tree_words) - 1
+        # One more column of zeros serves the words of a large tree in which no bit is left.
+        self._word_values = np.pad(self.leaf_values.reshape(-1, _WORD_BITS), ((0, 0), (0, 1)))
 
     def reachable(self, rows: pa.StructArray) -> Iterator[np.ndarray]:
         """Yield, in pieces, the leaf bits that each value allows: features by rows by words."""
-        ranges = [self._ranges(name, rows.field(name)) for name in FEATURES]
+        lookups = [[group.look_up(n, rows.field(n)) for group in self._groups] for n in FEATURES]
         words = len(self._word_values)
-        bits = np.empty((len(FEATURES), _PIECE_ROWS, words), np.uint32)
-        for first in range(0, len(rows), _PIECE_ROWS):
+        step = max(_PIECE_WORDS // words, 1)
+        bits = np.empty((len(FEATURES), step, words), np.uint32)
+        for first in range(0, len(rows), step):
             piece = bits[:, : len(rows) - first]
-            for (_, table), chosen, out in zip(self._tables.values(), ranges, piece):
-                table.take(chosen[first : first + _PIECE_ROWS], axis=0, out=out, mode="clip")
+            for groups, unfilled in zip(lookups, piece):
+                for table, chosen in groups:
+                    own, unfilled = np.hsplit(unfilled, [table.shape[1]])
+                    table.take(chosen[first : first + step], axis=0, out=own, mode="clip")
             yield piece
 
     def word_values(self, reached: np.ndarray) -> np.ndarray:

@@ -61,6 +61,13 @@ def feedback_examples(feedback: DataFrame, history: DataFrame) -> DataFrame:
     return with_unknown_categories(read_documents(outcomes.join(documents_by_date(history), key)))
 
 
+def latest_examples(examples: DataFrame) -> DataFrame:
+    """Keep each subscriber's example of the latest date, so that examples are independent."""
+    latest_first = Window.partitionBy("msno").orderBy(F.desc("snapshot_date"))
+    ranked = examples.withColumn("recency", F.row_number().over(latest_first))
+    return ranked.where(F.col("recency") == 1).drop("recency")
+
+
 def feature_changes(history: DataFrame) -> DataFrame:
     """Compare each document with the subscriber's one before it."""
     documents = read_documents(history.select("msno", "snapshot_date", "features"))

@@ -4,12 +4,14 @@ import itertools
 import math
 import random
 
+import numpy as np
 import pytest
 
-from churnlens.errors import MissingDataError, SizeLimitError
-from churnlens.models import trees
+from churnlens.errors import MissingDataError
+from churnlens.models import registry, trees
+from churnlens.models.comparison import compare_versions, promotion_review
 from churnlens.models.explanations import explain_scores
-from churnlens.models.inspection import boosting_curve, compare_versions, permutation_importance
+from churnlens.models.inspection import boosting_curve, permutation_importance
 from churnlens.models.registry import production_model
 from churnlens.models.scoring import margin
 from churnlens.models.trees import Node, TreeModel
@@ -100,10 +102,10 @@ def test_the_highest_stored_version_is_in_production(spark):
         production_model(table(spark, "model_trees"))
 
 
-def test_a_model_too_large_for_the_tasks_is_refused(monkeypatch):
-    monkeypatch.setattr(trees, "MAX_TABLE_BYTES", 100)
-    with pytest.raises(SizeLimitError):
-        margin(TreeModel(8, MODEL.trees))
+def test_tables_per_group_of_trees_give_the_same_margins(rows, monkeypatch):
+    monkeypatch.setattr(trees, "GROUP_TREES", 3)
+    margins = rows.select("msno", margin(TreeModel(8, MODEL.trees)))
+    assert_rows(margins, [(row["msno"], walked_margin(row)) for row in ROWS])
 
 
 def test_contributions_equal_the_mean_gain_over_all_orders(spark):
@@ -163,5 +165,63 @@ def test_importance_is_near_the_loss_gained_over_all_shuffles(rows):
     assert_rows(permutation_importance(rows.repartition(3), MODEL), estimates)
 
 
-def test_a_single_version_has_nothing_to_be_compared_with(rows):
-    assert compare_versions(rows, [MODEL]).collect() == []
+def test_a_single_version_has_nothing_to_be_compared_with(spark, rows):
+    only = table(spark, "model_trees", [(1, 1, [Node(leaf_value=0.5)])])
+    assert compare_versions(rows, only).collect() == []
+
+
+def test_a_hundred_full_versions_are_compared_in_bounded_groups(spark):
+    def score(version):
+        return 1 / (1 + math.exp(-(version - 50.5) / 10))
+
+    def band(version):
+        return "low" if score(version) <= 0.4 else "medium" if score(version) <= 0.7 else "high"
+
+    numbers = itertools.product(range(1, 101), range(1, 251))
+    leaves = [(version, n, [Node(leaf_value=(version - 50.5) / 2500)]) for version, n in numbers]
+    stored = table(spark, "model_trees", leaves).checkpoint()
+    assert max(map(len, registry.model_groups(stored))) * 250 <= registry.TREES_AT_ONCE
+    expected = [
+        (version, band(version), "high", 3, 3 * (version <= 50), *[score(100) - score(version)] * 2)
+        for version in range(1, 100)
+    ]
+    assert_rows(compare_versions(feature_rows(spark, ROWS[:3]), stored), expected)
+
+
+def test_the_review_equals_delongs_test_over_all_pairs(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(registry, "TREES_AT_ONCE", 2)
+    dice = random.Random(5)
+    versions = {number: random_tree(dice, 3) for number in (1, 2, 3)}
+    judged = [row | {"is_churn": int(walk(versions[1], row) > dice.gauss(0, 0.3))} for row in ROWS]
+    left = np.array([row["is_churn"] == 1 for row in judged])
+
+    def scores(version):
+        return 1 / (1 + np.exp([-walk(versions[version], row) for row in judged]))
+
+    def pair_wins(version):
+        return (np.sign(scores(version)[left, None] - scores(version)[~left]) + 1) / 2
+
+    expected = []
+    for version in versions:
+        gains = pair_wins(version) - pair_wins(3)
+        error = sum(gains.mean(axis).var(ddof=1) / gains.shape[1 - axis] for axis in (0, 1)) ** 0.5
+        quality = pair_wins(version).mean(), mean_log_loss(zip(scores(version), left))
+        verdict = gains.mean(), error, bool(gains.mean() > 1.96 * error)
+        expected.append((version, len(judged), int(left.sum()), *quality, *verdict))
+    stored = table(spark, "model_trees", [(number, 1, nodes) for number, nodes in versions.items()])
+    assert expected[0][-1]
+    assert_rows(promotion_review(feature_rows(spark, judged), stored), expected)
+
+
+@pytest.mark.parametrize(
+    ("outcomes", "figures"),
+    [
+        ([], (0, 0, None, None, None)),
+        ([1, 1], (2, 2, None, math.log(2), None)),
+        ([1, 0, 0], (3, 1, 0.5, math.log(2), 0.0)),
+    ],
+)
+def test_a_review_of_too_few_examples_leaves_figures_null(spark, outcomes, figures):
+    examples = feature_rows(spark, [(str(n), outcome) for n, outcome in enumerate(outcomes)])
+    review = promotion_review(examples, table(spark, "model_trees", [(1, 1, [])]))
+    assert_rows(review, [(1, *figures, None, False)])
