@@ -1,14 +1,21 @@
 """The scheduled run: snapshot, model, online features."""
 
+import hashlib
+import uuid
 from dataclasses import dataclass
 from datetime import date
 
-from churnlens.jobs.features import StoredSnapshot, build_snapshot, publish_online
+from churnlens.jobs.features import StoredSnapshot, build_snapshot, publish_external, publish_online
 from churnlens.jobs.training import Trained, train_and_publish
 from churnlens.models.boosting import PRODUCTION_SETTINGS, BoostingSettings
-from churnlens.operators.snapshot import RawTables
+from churnlens.models.registry import DEFAULT_MODEL
+from churnlens.operators.online import KEY_PREFIX
+from churnlens.operators.snapshot import RawTables, default_reference_date
+from churnlens.sources.key_value import KeyValueStore
 from churnlens.sources.warehouse import Warehouse
 
+_OPEN_RUN = "unfinished_chain"
+
 
 @dataclass(frozen=True)
 class ChainResult:
@@ -27,16 +34,38 @@ class ChainResult:
         }
 
 
+def _begin_or_resume(warehouse: Warehouse, tables: RawTables, *parameters: object) -> str:
+    """Return the id of the unfinished run over these files and parameters, or note a new one."""
+    files = sorted(file for table in tables.values() for file in table.inputFiles())
+    inputs = hashlib.sha256(repr((files, parameters)).encode()).hexdigest()
+    with warehouse.release() as release:
+        if (release.entry(_OPEN_RUN) or {}).get("inputs") != inputs:
+            release.note(_OPEN_RUN, {"inputs": inputs, "run_id": uuid.uuid4().hex})
+        return release.entry(_OPEN_RUN)["run_id"]
+
+
 def run_chain(
     warehouse: Warehouse,
     tables: RawTables,
     reference_date: date | None = None,
     settings: BoostingSettings = PRODUCTION_SETTINGS,
+    name: str = DEFAULT_MODEL,
+    prefix: str = KEY_PREFIX,
+    store: KeyValueStore | None = None,
 ) -> ChainResult:
     """Replace the snapshot, promote a model trained on it, and publish its features last.
 
-    Each stage publishes completely or not at all, and a failure stops the later ones.
+    They go under ``prefix`` to the external ``store``, or without one to the warehouse's own. A
+    failure stops the later stages, and a rerun on the same input adds no second model.
     """
-    snapshot = build_snapshot(warehouse, tables, reference_date)
-    trained = train_and_publish(warehouse, snapshot.rows, settings)
-    return ChainResult(snapshot, trained, publish_online(warehouse, snapshot.rows))
+    snapshot_date = reference_date or default_reference_date(tables)
+    run_id = _begin_or_resume(warehouse, tables, snapshot_date, settings, name)
+    snapshot = build_snapshot(warehouse, tables, snapshot_date)
+    trained = train_and_publish(warehouse, snapshot.rows, settings, name, run_id)
+    if store:
+        records = publish_external(store, snapshot.rows, prefix)
+    else:
+        records = publish_online(warehouse, snapshot.rows, prefix)
+    with warehouse.release() as release:
+        release.note(_OPEN_RUN, None)
+    return ChainResult(snapshot, trained, records)

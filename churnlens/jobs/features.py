@@ -7,12 +7,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.errors import MissingDataError
 from churnlens.functions.dates import instant
 from churnlens.functions.json_text import feature_document
 from churnlens.operators.backfill import point_in_time_features
 from churnlens.operators.identifiers import with_new_ids
-from churnlens.operators.online import encode_records, merge_records
+from churnlens.operators.online import KEY_PREFIX, encode_records, merge_records
 from churnlens.operators.snapshot import (
     RawTables,
     default_reference_date,
@@ -22,6 +21,8 @@ from churnlens.operators.snapshot import (
 from churnlens.operators.stacking import stacked
 from churnlens.schemas import TABLES
 from churnlens.session import checkpointed
+from churnlens.sources.key_value import KeyValueStore, push_records
+from churnlens.sources.tables import require_rows
 from churnlens.sources.warehouse import Warehouse
 
 SNAPSHOT = "feature_snapshot"
@@ -44,12 +45,18 @@ class StoredSnapshot:
 
 
 def build_snapshot(
-    warehouse: Warehouse, tables: RawTables, reference_date: date | None = None
+    warehouse: Warehouse,
+    tables: RawTables,
+    reference_date: date | None = None,
+    point_in_time: bool = False,
 ) -> StoredSnapshot:
-    """Replace the stored snapshot. Without a date, the latest one in the data is used."""
+    """Replace the stored snapshot. Without a date, the latest one in the data is used.
+
+    With ``point_in_time`` it sees no billing or listening that is undated or dated later.
+    """
     snapshot_date = reference_date or default_reference_date(tables)
     with warehouse.release() as release:
-        rows = release.replace(SNAPSHOT, feature_snapshot(tables, snapshot_date))
+        rows = release.replace(SNAPSHOT, feature_snapshot(tables, snapshot_date, point_in_time))
     return StoredSnapshot(rows, rows.count(), snapshot_date)
 
 
@@ -59,18 +66,27 @@ def backfill_features(warehouse: Warehouse, tables: RawTables, dates: Sequence[d
         tables["train_label"], tables["billing_transactions"], tables["user_logs"], dates
     )
     with warehouse.release() as release:
-        return release.replace_dates(BACKFILL, features, "snapshot_date", dates)
+        return release.replace_dates(BACKFILL, features, F.col("snapshot_date"), dates)
 
 
-def publish_online(warehouse: Warehouse, snapshot: DataFrame) -> int:
-    """Upsert a snapshot into the online store, deleting nothing, and return the records written."""
+def publish_online(warehouse: Warehouse, snapshot: DataFrame, prefix: str = KEY_PREFIX) -> int:
+    """Upsert a snapshot into the online store, deleting nothing, and return the records written.
+
+    The store is kept in the order of its keys, so that a lookup of a few reads only their pages.
+    """
+    records = encode_records(require_rows(snapshot, "rows in the snapshot"), prefix)
     with warehouse.release() as release:
-        store = release.read(ONLINE_STORE, TABLES[ONLINE_STORE])
-        merged = release.replace(ONLINE_STORE, merge_records(store, encode_records(snapshot)))
-        written = merged.where("written").count()
-        if written == 0:
-            raise MissingDataError("There are no subscribers in the snapshot.")
-    return written
+        merged = merge_records(release.read(ONLINE_STORE, TABLES[ONLINE_STORE]), records)
+        return release.replace(ONLINE_STORE, merged.orderBy("store_key")).where("written").count()
+
+
+def publish_external(store: KeyValueStore, snapshot: DataFrame, prefix: str = KEY_PREFIX) -> int:
+    """Set each subscriber's fields in an external store, and return the records written.
+
+    Nothing is deleted, so publishing again after a stop simply completes the publication.
+    """
+    records = encode_records(require_rows(snapshot, "rows in the snapshot"), prefix)
+    return push_records(records, store.publisher())
 
 
 def upsert_history(
@@ -108,7 +124,7 @@ def upsert_history(
         merged = checkpointed(
             stacked(parts[name].select(*columns, F.lit(name).alias("action")) for name in parts)
         )
-        rewritten = release.replace_dates(HISTORY, merged.drop("action"), "snapshot_date")
+        rewritten = release.replace_dates(HISTORY, merged.drop("action"), F.col("snapshot_date"))
 
     untouched = warehouse.read(HISTORY).where(~is_touched).withColumn("action", F.lit("kept"))
     actions = merged.select("snapshot_id", "action")

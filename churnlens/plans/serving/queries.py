@@ -1,21 +1,24 @@
 """The online store, the answers given from it, and the log of those answers."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.jobs import logs
-from churnlens.jobs.features import HISTORY, ONLINE_STORE, publish_online
+from churnlens.jobs.features import HISTORY, ONLINE_STORE, publish_external, publish_online
 from churnlens.jobs.loading import adopt_tables
 from churnlens.jobs.logs import FEEDBACK, PREDICTIONS
 from churnlens.models.registry import TREES, production_model
 from churnlens.operators import online, predictions
+from churnlens.operators.history import scoring_rows
 from churnlens.operators.serving import RESPONSE_COLUMNS, answer_requests, distinct_requests
 from churnlens.operators.snapshot import feature_snapshot
 from churnlens.plans.defaults import REFERENCE_DATE, RETENTION_START
 from churnlens.schemas import FEATURES, TABLES
-from churnlens.session import checkpointed
+from churnlens.session import checkpointed, scratch_folder
+from churnlens.sources.key_value import FileStore, copy_store
 from churnlens.sources.tables import read_for_parsing, read_table, read_tables
 from churnlens.sources.warehouse import Warehouse
 
@@ -39,6 +42,25 @@ def online_features_upsert(
     return online.stored_fields(warehouse.read(ONLINE_STORE))
 
 
+def external_store_publish(
+    spark: SparkSession,
+    data_dir: str,
+    prefixes: Sequence[str] = (online.KEY_PREFIX, "trial:features:"),
+    store: FileStore | None = None,
+) -> DataFrame:
+    """Publish the newest stored features to an external store under each prefix, and read it back.
+
+    Without a ``store``, a new one starts as a copy of the online features.
+    """
+    subscribers = checkpointed(scoring_rows(read_table(spark, data_dir, HISTORY)))
+    if store is None:
+        store = FileStore(spark, scratch_folder(spark))
+        copy_store(read_table(spark, data_dir, ONLINE_STORE), store)
+    for prefix in prefixes:
+        publish_external(store, subscribers, prefix)
+    return online.stored_fields(store.read())
+
+
 def online_features_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the online store as the scorer reads it, and name the fields that it cannot read."""
     store = read_for_parsing(spark, data_dir, ONLINE_STORE)

@@ -1,17 +1,33 @@
 """Sending online records to an external key-value store, straight from the executors."""
 
+import uuid
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, nullcontext
+from dataclasses import dataclass
+from typing import Protocol
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnlens.functions.numbers import sum_or_zero
+from churnlens.schemas import TABLES, ddl
+from churnlens.sources.folders import Folder
 
-Send = Callable[[Mapping[str, Mapping[str, str]]], object]
+Records = Mapping[str, Mapping[str, str]]
+Connect = Callable[[], AbstractContextManager[Callable[[Records], object]]]
 
 
-def push_records(records: DataFrame, connect: Callable[[], AbstractContextManager[Send]]) -> int:
+class KeyValueStore(Protocol):
+    """An external store that maps keys to records of text fields."""
+
+    def publisher(self) -> Connect:
+        """Begin a publication, and return what each task calls to connect for it."""
+
+
+def push_records(records: DataFrame, connect: Connect) -> int:
     """Send every ``store_key`` with its ``field_values``, and return how many were sent.
 
     Each task calls ``connect`` once and gets a function that sets the fields of a batch of keys.
@@ -28,3 +44,53 @@ def push_records(records: DataFrame, connect: Callable[[], AbstractContextManage
 
     receipts = records.select("store_key", "field_values").mapInArrow(push, "sent bigint")
     return receipts.agg(sum_or_zero("sent")).first()[0]
+
+
+def copy_store(records: DataFrame, store: KeyValueStore) -> int:
+    """Move a table of records into an external store, which knows empty text but no null."""
+    texts = F.transform_values("field_values", lambda _, value: F.coalesce(value, F.lit("")))
+    filled = records.where(F.size("field_values") > 0).withColumn("field_values", texts)
+    return push_records(filled, store.publisher())
+
+
+def _write_file(folder: str, records: Records) -> None:
+    """Let a file of records appear complete or not at all; Spark skips the hidden draft."""
+    files, path = FileSystem.from_uri(folder)
+    files.create_dir(path)
+    fields = [list(record.items()) for record in records.values()]
+    columns = [list(records), pa.array(fields, pa.map_(pa.string(), pa.string()))]
+    name = f"{uuid.uuid4().hex}.parquet"
+    with files.open_output_stream(f"{path}/_{name}") as draft:
+        pq.write_table(pa.table(columns, names=["store_key", "field_values"]), draft)
+    files.move(f"{path}/_{name}", f"{path}/{name}")
+
+
+@dataclass(frozen=True)
+class FileStore:
+    """A key-value store in a shared folder, to stand in where no server may run.
+
+    Each publication adds a numbered folder, and a field has the value that was published last.
+    """
+
+    spark: SparkSession
+    folder: str
+
+    def publisher(self) -> Connect:
+        """Begin a publication, and return what each task calls to connect for it."""
+        root = Folder(self.spark, self.folder)
+        folder = f"{root.absolute_path()}/publication={len(root.names())}"
+        return lambda: nullcontext(lambda records: _write_file(folder, records))
+
+    def read(self) -> DataFrame:
+        """Return every ``store_key`` that has any field, with its current ``field_values``."""
+        columns = TABLES["online_features"] | {"publication": "int"}
+        return (
+            self.spark.read.schema(ddl(columns))
+            .parquet(self.folder)
+            .repartition("store_key")
+            .select("store_key", "publication", F.explode("field_values"))
+            .groupBy("store_key", "key")
+            .agg(F.max_by("value", "publication").alias("value"))
+            .groupBy("store_key")
+            .agg(F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("field_values"))
+        )

@@ -10,18 +10,20 @@ import pytest
 
 from churnlens.errors import MissingDataError
 from churnlens.jobs import logs
-from churnlens.jobs.features import ONLINE_STORE, publish_online
+from churnlens.jobs.features import ONLINE_STORE, publish_external, publish_online
 from churnlens.models.trees import Node, TreeModel
-from churnlens.operators.online import decode_records, subscriber_records
+from churnlens.operators import online
+from churnlens.operators.online import decode_records, pruned_store, subscriber_records
 from churnlens.operators.serving import answer_requests, distinct_requests
 from churnlens.plans.catalog import QUERIES
 from churnlens.plans.statements import statement
 from churnlens.schemas import FEATURE_DEFAULTS
-from churnlens.sources.key_value import push_records
+from churnlens.sources.key_value import FileStore, copy_store, push_records
 from tests.support import (
     AS_OF,
     assert_matches_sql,
     assert_rows,
+    plan_of,
     publish,
     rows_of,
     stopped,
@@ -88,6 +90,39 @@ def test_an_empty_snapshot_is_not_published(spark, warehouse):
     assert not warehouse.has(ONLINE_STORE)
 
 
+def test_a_snapshot_of_only_null_ids_writes_no_record(spark, warehouse):
+    publish(warehouse, online_features=STORE)
+    nameless = snapshot(spark, {"msno": "a"}, {"msno": None}).where("msno IS NULL")
+    assert publish_online(warehouse, nameless) == 0
+    assert warehouse.read(ONLINE_STORE).count() == len(STORE)
+
+
+def test_an_external_store_keeps_other_fields_and_takes_repeats(spark, tmp_path):
+    store = FileStore(spark, str(tmp_path / "store"))
+    copy_store(table(spark, ONLINE_STORE, [*STORE, ("nulls", {"age": None})]), store)
+    with pytest.raises(MissingDataError):
+        publish_external(store, snapshot(spark, {"msno": "older"}).limit(0))
+    for age in (50.0, 41.0, 41.0):
+        assert publish_external(store, snapshot(spark, {"msno": "older", "age": age})) == 1
+    publish_external(store, snapshot(spark, {"msno": "older"}), prefix="trial:")
+
+    records = dict(store.read().collect())
+    older = records.pop("churn:features:older")
+    assert (older["age"], older["extra"], older["snapshot_date"]) == ("41.0", "kept", "2024-03-31")
+    assert (len(older), len(records.pop("trial:older"))) == (20, 19)
+    assert records == dict([STORE[0], STORE[2], STORE[4], ("nulls", {"age": ""})])
+
+
+def test_few_keys_reach_the_scan_of_the_store_and_many_lose_nothing(spark, warehouse, monkeypatch):
+    publish(warehouse, online_features=STORE)
+    store = warehouse.read(ONLINE_STORE)
+    asked = table(spark, "train_label", [("young",), ("absent",), (None,)])
+    assert "PushedFilters: [In(store_key, [churn:features:" in plan_of(pruned_store(store, asked))
+    assert rows_of(pruned_store(store, asked), "store_key") == [("churn:features:young",)]
+    monkeypatch.setattr(online, "PUSHED_KEYS", 1)
+    assert pruned_store(store, asked).count() == len(STORE)
+
+
 def test_records_reach_an_external_store(spark, tmp_path):
     @contextmanager
     def connect():
@@ -174,3 +209,26 @@ def test_daily_quality_is_logged_once_and_flags_breaches(warehouse):
     )
     assert logs.log_daily_quality(warehouse, next_day).isEmpty()
     assert warehouse.read(logs.MONITORING).count() == 4
+
+
+def test_later_purges_rewrite_only_the_boundary_day(warehouse):
+    moments = [utc(2024, 3, day, hour) for day in (1, 2, 3, 4) for hour in (0, 23)]
+    logged = [prediction(number, 0.5, moment) for number, moment in enumerate(moments)]
+    publish(warehouse, prediction_log=logged, label_feedback=[])
+    logs.purge_predictions(warehouse, utc(2024, 3, 2))
+    *_, last_day = earlier = warehouse.entry(logs.PREDICTIONS)["folders"]
+
+    logs.purge_predictions(warehouse, utc(2024, 3, 3, 23))
+    kept, rewritten = warehouse.entry(logs.PREDICTIONS)["folders"]
+    assert kept == last_day and rewritten.endswith("day=2024-03-03") and rewritten not in earlier
+    assert rows_of(warehouse.read(logs.PREDICTIONS), "prediction_id") == [(5,), (6,), (7,)]
+
+
+def test_monitoring_reads_no_day_that_is_fully_logged(spark, warehouse):
+    logged = [prediction(day, 0.5, utc(2024, 3, day, 23 * (day % 2))) for day in range(1, 8)]
+    publish(warehouse, prediction_log=logged)
+    done = [(day, metric) for day in (2, 3, 6) for metric in ("auc", "log_loss")] + [(4, "auc")]
+    log = table(spark, "monitoring_log", [(0, date(2024, 3, day), name) for day, name in done])
+    remaining = logs.unmonitored_predictions(warehouse.read(logs.PREDICTIONS), log)
+    assert rows_of(remaining, "prediction_id") == [(1,), (4,), (5,), (7,)]
+    assert "Or(LessThan(created_at" in plan_of(remaining)

@@ -1,27 +1,33 @@
 """Splitting, preparing, fitting and publishing models."""
 
+import json
 from collections import Counter, defaultdict
 from datetime import date
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from churnlens.errors import MissingDataError
+from churnlens.jobs import chain
 from churnlens.jobs.chain import run_chain
 from churnlens.jobs.features import ONLINE_STORE, SNAPSHOT
 from churnlens.jobs.loading import adopt_tables
 from churnlens.jobs.training import train_and_publish
+from churnlens.models import boosting
 from churnlens.models.baseline import logistic_coefficients
-from churnlens.models.boosting import BoostingSettings, as_tree_model, prepare
+from churnlens.models.boosting import BoostingSettings, as_tree_model, fit_model, prepare
 from churnlens.models.preparation import Preparation, learn_fills
 from churnlens.models.registry import TREES, model_versions, published_model
 from churnlens.models.scoring import churn_probability
 from churnlens.models.splits import stratified_folds, stratified_split
-from churnlens.models.tuning import cross_validate
 from churnlens.plans.training import queries
-from churnlens.schemas import FEATURE_DEFAULTS, NUMERIC_FEATURES, RAW_TABLES
+from churnlens.schemas import CATEGORICAL_FEATURES, FEATURE_DEFAULTS, NUMERIC_FEATURES, RAW_TABLES
+from churnlens.sources.key_value import FileStore
+from churnlens.sources.tables import read_tables
 from tests.support import AS_OF, feature_rows, mean_log_loss, pairwise_auc, rows_of, stopped, table
 
 # For tests of what happens around a fit; the production settings have a test of their own.
@@ -73,6 +79,32 @@ def test_fills_and_vectors_come_from_the_training_rows(spark):
     ]
 
 
+def test_sparse_vectors_equal_the_plain_ones_however_many_categories_there_are(spark):
+    seen = feature_rows(spark, [{"age": n, "city": str(n), "gender": ""} for n in range(3000)])
+    preparation = Preparation.learn(seen)
+    later = feature_rows(spark, [{"city": "7", "gender": ""}, {"age": 0, "city": "new"}, {}])
+    for sparse, plain in (
+        preparation.with_sparse_vector(later).select("features", preparation.vector()).collect()
+    ):
+        assert isinstance(sparse, SparseVector) and sparse.toArray().tolist() == plain
+
+
+def test_the_same_rows_give_the_same_model_on_any_cluster(training_rows, monkeypatch):
+    monkeypatch.setattr(boosting, "_LEAST_ROWS_PER_TASK", 50)
+
+    def fitted_trees(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        return fit_model(training_rows.repartition(cores), FEW_TREES, version=1)[0].trees
+
+    assert fitted_trees(2) == fitted_trees(16)
+
+
+def test_the_bound_on_fitted_rows_costs_no_category(training_rows):
+    preparation, matrix = prepare(training_rows, BoostingSettings(most_rows=100))
+    assert 60 < matrix.count() < 140
+    assert preparation == Preparation.learn(training_rows)
+
+
 def test_a_converted_model_scores_as_the_fitted_one(spark, training_rows):
     settings = BoostingSettings(trees=3)
     preparation, matrix = prepare(training_rows, settings)
@@ -85,7 +117,9 @@ def test_a_converted_model_scores_as_the_fitted_one(spark, training_rows):
     np.testing.assert_allclose(*zip(*rows_of(both)), rtol=1e-12)
 
 
-def test_the_production_model_is_accurate_recorded_and_promoted(spark, data_dir, warehouse):
+def test_the_production_model_is_accurate_recorded_and_promoted(
+    spark, data_dir, warehouse, training_rows
+):
     scored = queries.train_and_publish(spark, data_dir, warehouse=warehouse).collect()
     judged = defaultdict(list)
     for row in scored:
@@ -96,6 +130,8 @@ def test_the_production_model_is_accurate_recorded_and_promoted(spark, data_dir,
     assert [versions[number].stage for number in (4, 5, 6, 7)] == ["archived"] * 3 + ["production"]
     run = versions[7]
     assert (run.trees, run.feature_count, len(run.input_examples)) == (250, 18, 3)
+    seen = {name: sorted({*sum(rows_of(training_rows, name), ())}) for name in CATEGORICAL_FEATURES}
+    assert json.loads(run.preparation)["categories"] == seen
     assert run.row_counts == {split: len(pairs) for split, pairs in judged.items()}
     for split in ("valid", "test"):
         assert run.metrics[f"{split}_auc"] == pytest.approx(pairwise_auc(judged[split]))
@@ -111,8 +147,27 @@ def test_a_stopped_run_leaves_production_as_it_was(data_dir, warehouse, training
     assert published_model(warehouse).version == 6
 
 
-def test_the_chain_serves_online_what_it_scores_offline(spark, tiny_data_dir):
-    rows = queries.churn_end_to_end(spark, tiny_data_dir, settings=FEW_TREES).collect()
+def test_a_chain_stopped_in_its_last_stage_adds_one_version_in_all(
+    spark, tiny_data_dir, warehouse, tmp_path, monkeypatch
+):
+    tables, store = read_tables(spark, tiny_data_dir), FileStore(spark, str(tmp_path / "store"))
+
+    def run():
+        return run_chain(warehouse, tables, AS_OF, FEW_TREES, prefix="x:", store=store).report()
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(chain, "publish_external", lambda *_: 1 / 0)
+        run()
+    resumed = run()
+    assert rows_of(model_versions(warehouse), "model_version", "run_id") == [(1, resumed["run_id"])]
+    assert store.read().where("store_key LIKE 'x:%'").count() == resumed["online_records"] > 0
+    assert run()["model_version"] == 2
+
+
+def test_the_chain_is_accurate_and_serves_online_what_it_scores_offline(spark, data_dir):
+    rows = queries.churn_end_to_end(spark, data_dir).collect()
+    held_out = [row for row in rows if row.split in ("valid", "test")]
+    assert pairwise_auc((row.churn_probability, row.is_churn) for row in held_out) >= 0.68
     offline = defaultdict(set)
     for row in rows:
         offline[row.msno].add(row.churn_probability)
@@ -140,15 +195,17 @@ def test_retraining_is_tested_on_later_months_only(spark, data_dir, warehouse):
     assert run.metrics["test_auc"] == pytest.approx(auc)
 
 
-def test_tuning_marks_the_lowest_mean_loss(training_rows):
-    base = BoostingSettings(trees=3)
-    trials = cross_validate(training_rows, (1, 3), (20,), folds=3, base=base).collect()
-    by_depth = {depth: [row for row in trials if row.max_depth == depth] for depth in (1, 3)}
+def test_tuning_marks_the_lowest_mean_loss_of_four_settings(spark, data_dir, training_rows):
+    trials = queries.cross_validated_tuning(spark, data_dir).collect()
+    by_setting = defaultdict(list)
+    for row in trials:
+        by_setting[row.max_depth, row.learning_rate_pct].append(row)
+    assert sorted(by_setting) == [(3, 5), (3, 20), (6, 5), (6, 20)]
     assert len({(row.fold, row.row_count, row.churners) for row in trials}) == 3
-    assert sum(row.row_count for row in by_depth[1]) == training_rows.count()
-    best = min(by_depth, key=lambda depth: sum(row.log_loss for row in by_depth[depth]))
-    assert all(row.is_best == (row.max_depth == best) for row in trials)
-    assert all(row.auc > 0.6 for row in by_depth[best])
+    best = min(by_setting.values(), key=lambda folds: sum(row.log_loss for row in folds))
+    assert sum(row.row_count for row in best) == training_rows.count()
+    assert all(row.is_best == (row in best) for row in trials)
+    assert np.mean([row.auc for row in best]) >= 0.75
 
 
 def test_logistic_weights_equal_those_of_newtons_method(training_rows):
