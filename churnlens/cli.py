@@ -10,8 +10,12 @@ from datetime import date, datetime
 
 from churnlens import commands
 from churnlens.errors import ChurnLensError
+from churnlens.functions.csv_text import NULL_WORDS
 from churnlens.jobs.logs import LEAST_AUC, MOST_LOG_LOSS
 from churnlens.models.boosting import PRODUCTION_SETTINGS
+from churnlens.models.registry import DEFAULT_MODEL
+from churnlens.operators.membership import GRACE_DAYS
+from churnlens.operators.online import KEY_PREFIX
 from churnlens.plans.catalog import QUERIES
 from churnlens.schemas import RAW_TABLES, TABLES
 from churnlens.session import build_session
@@ -28,6 +32,10 @@ def _option(name: str, **details: object) -> Argument:
     return f"--{name.replace('_', '-')}", details
 
 
+def _count_or_all(text: str) -> int | None:
+    return None if text == "all" else int(text)
+
+
 _DATE = {"type": date.fromisoformat, "help": "YYYY-MM-DD"}
 _FOLDER = _argument("folder")
 _REFERENCE_DATE = _option("reference_date", **_DATE)
@@ -35,6 +43,12 @@ _FROM_HISTORY = _option(
     "from_history", action="store_true", help="read the newest stored documents, not the snapshot"
 )
 _EVERY = _option("every", help='an interval such as "1 minute"; without it, catch up and stop')
+_ROWS = _option("rows", type=_count_or_all, default=20, help='how many rows to print, or "all"')
+_MODEL = _option("model", default=DEFAULT_MODEL, help="the model's name; default: %(default)s")
+_ONLINE_TARGET = [
+    _option("prefix", default=KEY_PREFIX, help="what each key starts with; default: %(default)s"),
+    _option("store", help="the folder of an external file store, in place of the warehouse's own"),
+]
 _BOOSTING = [
     _option(name, type=type(value), default=value, help="default: %(default)s")
     for name, value in asdict(PRODUCTION_SETTINGS).items()
@@ -43,23 +57,32 @@ _BOOSTING = [
 _COMMANDS: dict[Callable, list[Argument]] = {
     commands.ingest: [
         *(_option(table, required=True, metavar="CSV") for table in RAW_TABLES),
-        _option("buckets", type=int, help="default: one per core"),
+        _option("buckets", type=int, help="default: by the size of the files"),
+        _option("null_words", nargs="*", default=NULL_WORDS, help="what else stands for null"),
     ],
     commands.bulk_load: [_FOLDER],
     commands.adopt: [_FOLDER, _option("tables", nargs="+", choices=TABLES, default=list(TABLES))],
     commands.check: [],
-    commands.subscriber: [_argument("msno")],
-    commands.snapshot: [_REFERENCE_DATE],
+    commands.subscriber: [_argument("msno"), _ROWS],
+    commands.snapshot: [
+        _REFERENCE_DATE,
+        _option("point_in_time", action="store_true", help="ignore later and undated history"),
+    ],
+    commands.derive_labels: [
+        _argument("dates", nargs="+", **_DATE),
+        _option("grace_days", type=int, default=GRACE_DAYS),
+    ],
     commands.backfill: [_argument("dates", nargs="+", **_DATE)],
     commands.keep_history: [],
-    commands.publish_online: [],
-    commands.train: [_FROM_HISTORY, *_BOOSTING],
-    commands.retrain: [_argument("cut_off", **_DATE), *_BOOSTING],
-    commands.versions: [],
-    commands.run: [_REFERENCE_DATE, *_BOOSTING],
-    commands.score: [_FROM_HISTORY],
-    commands.report: [_FROM_HISTORY],
-    commands.predict: [_argument("msno", nargs="+")],
+    commands.publish_online: _ONLINE_TARGET,
+    commands.train: [_FROM_HISTORY, _MODEL, *_BOOSTING],
+    commands.retrain: [_argument("cut_off", **_DATE), _MODEL, *_BOOSTING],
+    commands.versions: [_MODEL, _ROWS],
+    commands.run: [_REFERENCE_DATE, _MODEL, *_ONLINE_TARGET, *_BOOSTING],
+    commands.run_day: [_FOLDER, _argument("run_date", **_DATE), _MODEL],
+    commands.score: [_FROM_HISTORY, _MODEL],
+    commands.report: [_FROM_HISTORY, _MODEL],
+    commands.predict: [_argument("msno", nargs="+"), _MODEL],
     commands.log_responses: [],
     commands.link_feedback: [],
     commands.monitor: [
@@ -68,7 +91,7 @@ _COMMANDS: dict[Callable, list[Argument]] = {
     ],
     commands.purge: [_argument("before", type=datetime.fromisoformat, help="a UTC date or time")],
     commands.compact: [_argument("tables", nargs="*")],
-    commands.serve: [_FOLDER, _EVERY],
+    commands.serve: [_FOLDER, _EVERY, _MODEL],
     commands.follow_traffic: [_FOLDER, _EVERY],
     commands.follow_deliveries: [_FOLDER, _EVERY],
     commands.follow_usage: [_FOLDER, _argument("as_of", **_DATE), _EVERY],
@@ -78,7 +101,7 @@ _COMMANDS: dict[Callable, list[Argument]] = {
     commands.query: [
         _argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s"),
         _FOLDER,
-        _option("rows", type=int, default=10, help="how many rows to print"),
+        _ROWS,
     ],
 }
 

@@ -11,7 +11,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.jobs import features, loading, logs, scoring, training
+from churnlens.jobs import daily, features, labels, loading, logs, scoring, training
 from churnlens.jobs.chain import run_chain
 from churnlens.models.boosting import BoostingSettings
 from churnlens.models.registry import model_versions, published_model
@@ -20,36 +20,42 @@ from churnlens.operators import history, online, quality, serving
 from churnlens.plans.catalog import QUERIES
 from churnlens.schemas import FEATURES, RAW_TABLES
 from churnlens.sources.folders import Folder
+from churnlens.sources.key_value import FileStore
 from churnlens.sources.layout import subscriber_rows
-from churnlens.sources.tables import require_rows, stream_table
+from churnlens.sources.manifest import build_manifest
+from churnlens.sources.tables import read_for_parsing, require_rows, stream_table
 from churnlens.sources.warehouse import Warehouse
 from churnlens.streaming import predictions, requests
 from churnlens.streaming.deliveries import stream_deliveries
 from churnlens.streaming.features import stream_billing_features, stream_usage_features
 
-PRINTED_ROWS = 100
 
-
-def _printed(frame: DataFrame, rows: int = PRINTED_ROWS) -> list[dict]:
+def _printed(frame: DataFrame) -> list[dict]:
     documents = frame.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
-    return [json.loads(text) for (text,) in documents.take(rows)]
+    return [json.loads(text) for (text,) in documents.toLocalIterator()]
+
+
+def _listing(frame: DataFrame, rows: int | None) -> dict:
+    """Print the first rows, or all if ``rows`` is None, and how many there are."""
+    shown = frame if rows is None else frame.limit(rows)
+    return {"total": frame.count(), "rows": _printed(shown)}
 
 
 def _now() -> datetime:
     return datetime.now(timezone.utc)
 
 
-def _scored(warehouse: Warehouse, from_history: bool) -> DataFrame:
+def _scored(warehouse: Warehouse, from_history: bool, model: str) -> DataFrame:
     if from_history:
         subscribers = history.scoring_rows(warehouse.read(features.HISTORY))
     else:
         subscribers = require_rows(warehouse.read(features.SNAPSHOT), "rows in the snapshot")
-    return with_scores(subscribers, published_model(warehouse))
+    return with_scores(subscribers, published_model(warehouse, model))
 
 
-def ingest(warehouse: Warehouse, buckets: int | None, **paths: str) -> dict:
+def ingest(warehouse: Warehouse, buckets: int | None, null_words: list[str], **paths: str) -> dict:
     """Load the four raw CSV files by header name, organised by subscriber."""
-    return loading.ingest_csv_files(warehouse, paths, buckets)
+    return loading.ingest_csv_files(warehouse, paths, buckets, null_words)
 
 
 def bulk_load(warehouse: Warehouse, folder: str) -> dict:
@@ -57,7 +63,7 @@ def bulk_load(warehouse: Warehouse, folder: str) -> dict:
     files = Folder(warehouse.spark, folder)
     if files.holds("manifest.json"):
         return loading.bulk_load(warehouse, json.loads(files.read_text("manifest.json")))
-    return loading.bulk_load(warehouse, loading.build_manifest(folder))
+    return loading.bulk_load(warehouse, build_manifest(folder))
 
 
 def adopt(warehouse: Warehouse, folder: str, tables: list[str]) -> dict:
@@ -75,15 +81,22 @@ def check(warehouse: Warehouse) -> dict:
     return {"rows": dict(quality.row_counts(tables).collect()), "preview": _printed(preview)}
 
 
-def subscriber(warehouse: Warehouse, msno: str) -> dict:
-    """Show one subscriber's first rows in each ingested raw table."""
-    return {name: _printed(subscriber_rows(warehouse, name, msno)) for name in RAW_TABLES}
+def subscriber(warehouse: Warehouse, msno: str, rows: int | None) -> dict:
+    """Show one subscriber's rows in each ingested raw table."""
+    return {name: _listing(subscriber_rows(warehouse, name, msno), rows) for name in RAW_TABLES}
 
 
-def snapshot(warehouse: Warehouse, reference_date: date | None) -> dict:
+def snapshot(warehouse: Warehouse, reference_date: date | None, point_in_time: bool) -> dict:
     """Replace the feature snapshot; without a date, as of the latest one in the data."""
     tables = loading.raw_tables(warehouse)
-    return features.build_snapshot(warehouse, tables, reference_date).report()
+    return features.build_snapshot(warehouse, tables, reference_date, point_in_time).report()
+
+
+def derive_labels(warehouse: Warehouse, dates: list[date], grace_days: int) -> dict:
+    """Store, from billing history, who renewed and who left after each of some past dates."""
+    transactions = warehouse.read("billing_transactions")
+    stored = labels.derive_labels(warehouse, transactions, dates, grace_days)
+    return {"rows_written": stored.count(), "churners": stored.where("is_churn = 1").count()}
 
 
 def backfill(warehouse: Warehouse, dates: list[date]) -> dict:
@@ -98,58 +111,77 @@ def keep_history(warehouse: Warehouse) -> dict:
     return dict(merged.groupBy("action").count().collect())
 
 
-def publish_online(warehouse: Warehouse) -> dict:
-    """Upsert the snapshot into the online store."""
-    return {"rows_written": features.publish_online(warehouse, warehouse.read(features.SNAPSHOT))}
+def publish_online(warehouse: Warehouse, prefix: str, store: str | None) -> dict:
+    """Upsert the snapshot into the online store, or into an external one."""
+    rows = warehouse.read(features.SNAPSHOT)
+    if store:
+        external = FileStore(warehouse.spark, store)
+        return {"rows_written": features.publish_external(external, rows, prefix)}
+    return {"rows_written": features.publish_online(warehouse, rows, prefix)}
 
 
-def train(warehouse: Warehouse, from_history: bool, **settings: float) -> dict:
+def train(warehouse: Warehouse, from_history: bool, model: str, **settings: float) -> dict:
     """Train a model, measure it on held-out rows, and promote it."""
     if from_history:
-        labels = warehouse.read("train_label")
-        rows = history.training_rows(labels, warehouse.read(features.HISTORY))
+        outcomes = warehouse.read("train_label")
+        rows = history.training_rows(outcomes, warehouse.read(features.HISTORY))
     else:
         rows = warehouse.read(features.SNAPSHOT)
-    return training.train_and_publish(warehouse, rows, BoostingSettings(**settings)).run.report()
+    boosting = BoostingSettings(**settings)
+    return training.train_and_publish(warehouse, rows, boosting, model).run.report()
 
 
-def retrain(warehouse: Warehouse, cut_off: date, **settings: float) -> dict:
+def retrain(warehouse: Warehouse, cut_off: date, model: str, **settings: float) -> dict:
     """Train on the true outcomes before a date, test on the later ones, and promote the model."""
     feedback, boosting = warehouse.read(logs.FEEDBACK), BoostingSettings(**settings)
     examples = history.feedback_examples(feedback, warehouse.read(features.HISTORY))
-    return training.retrain_on_feedback(warehouse, examples, cut_off, boosting).run.report()
+    return training.retrain_on_feedback(warehouse, examples, cut_off, boosting, model).run.report()
 
 
-def versions(warehouse: Warehouse) -> list[dict]:
-    """List the newest model versions with their stage, parameters and metrics."""
-    listed = model_versions(warehouse).drop("preparation", "input_schema", "input_examples")
-    return _printed(listed.orderBy(F.desc("model_version")))
+def versions(warehouse: Warehouse, model: str, rows: int | None) -> dict:
+    """List a model's versions, newest first, with their stage, parameters and metrics."""
+    listed = model_versions(warehouse, model).drop("preparation", "input_schema", "input_examples")
+    return _listing(listed.orderBy(F.desc("model_version")), rows)
 
 
-def run(warehouse: Warehouse, reference_date: date | None, **settings: float) -> dict:
+def run(
+    warehouse: Warehouse,
+    reference_date: date | None,
+    model: str,
+    prefix: str,
+    store: str | None,
+    **settings: float,
+) -> dict:
     """Run the scheduled chain: snapshot, model, online features."""
-    tables = loading.raw_tables(warehouse)
-    return run_chain(warehouse, tables, reference_date, BoostingSettings(**settings)).report()
+    tables, boosting = loading.raw_tables(warehouse), BoostingSettings(**settings)
+    external = FileStore(warehouse.spark, store) if store else None
+    return run_chain(warehouse, tables, reference_date, boosting, model, prefix, external).report()
+
+
+def run_day(warehouse: Warehouse, folder: str, run_date: date, model: str) -> dict:
+    """Apply a folder's table of delivered files, then refresh and score every subscriber."""
+    files = read_for_parsing(warehouse.spark, folder, "csv_deliveries")
+    return {"rows_written": daily.run_day(warehouse, files, run_date, model).count()}
 
 
-def score(warehouse: Warehouse, from_history: bool) -> dict:
+def score(warehouse: Warehouse, from_history: bool, model: str) -> dict:
     """Score and rank every subscriber with the production model."""
-    scores = scoring.publish_scores(warehouse, _scored(warehouse, from_history))
+    scores = scoring.publish_scores(warehouse, _scored(warehouse, from_history, model), name=model)
     return {"rows_written": scores.count()}
 
 
-def report(warehouse: Warehouse, from_history: bool) -> dict:
+def report(warehouse: Warehouse, from_history: bool, model: str) -> dict:
     """Store and print the retention report: figures, bands, flags, segments and watchlist."""
-    return _printed(scoring.publish_report(warehouse, _scored(warehouse, from_history), _now()))[0]
+    scored = _scored(warehouse, from_history, model)
+    return _printed(scoring.publish_report(warehouse, scored, _now(), name=model))[0]
 
 
-def predict(warehouse: Warehouse, msno: list[str]) -> list[dict]:
+def predict(warehouse: Warehouse, msno: list[str], model: str) -> list[dict]:
     """Score a few subscribers from their online records."""
     asked = warehouse.spark.createDataFrame([(value,) for value in msno], "msno string")
-    is_asked_for = F.col("store_key").isin([online.KEY_PREFIX + value for value in msno])
-    records = warehouse.read(features.ONLINE_STORE).where(is_asked_for)
-    answers = serving.answer_requests(asked, records, published_model(warehouse))
-    return _printed(answers.withColumn("features", F.struct(*FEATURES)).drop(*FEATURES), len(msno))
+    records = online.pruned_store(warehouse.read(features.ONLINE_STORE), asked)
+    answers = serving.answer_requests(asked, records, published_model(warehouse, model))
+    return _printed(answers.withColumn("features", F.struct(*FEATURES)).drop(*FEATURES))
 
 
 def log_responses(warehouse: Warehouse) -> dict:
@@ -181,10 +213,10 @@ def compact(warehouse: Warehouse, tables: list[str]) -> dict:
     return {"unused_folders": warehouse.unused_folders()}
 
 
-def serve(warehouse: Warehouse, folder: str, every: str | None) -> None:
+def serve(warehouse: Warehouse, folder: str, every: str | None, model: str) -> None:
     """Answer the prediction requests that arrive in a folder, each once."""
     arriving = stream_table(warehouse.spark, folder, "prediction_requests")
-    requests.stream_predictions(arriving, warehouse, every).awaitTermination()
+    requests.stream_predictions(arriving, warehouse, every, model).awaitTermination()
 
 
 def follow_traffic(warehouse: Warehouse, folder: str, every: str | None) -> None:
@@ -224,11 +256,11 @@ def follow_quality(warehouse: Warehouse, folder: str, feedback: str, every: str
     predictions.stream_feedback_quality(served, outcomes, warehouse, every).awaitTermination()
 
 
-def query(warehouse: Warehouse, name: str, folder: str, rows: int) -> dict:
+def query(warehouse: Warehouse, name: str, folder: str, rows: int | None) -> dict:
     """Run a ready-made query over a folder of Parquet tables, and store it as <name>_result."""
     function, table = QUERIES[name], f"{name}_result"
     stores = "warehouse" in inspect.signature(function).parameters
     result = function(warehouse.spark, folder, **({"warehouse": warehouse} if stores else {}))
     with warehouse.release() as release:
         stored = release.replace(table, result)
-    return {"table": table, "rows_written": stored.count(), "first_rows": _printed(stored, rows)}
+    return {"table": table, **_listing(stored, rows)}

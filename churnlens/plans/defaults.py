@@ -1,10 +1,14 @@
 """The reporting period that the ready-made queries assume unless they are given another."""
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 REFERENCE_DATE = date(2024, 3, 31)
 FIRST_BILLED_MONTH = date(2023, 1, 1)
 BACKFILL_DATES = (date(2024, 1, 31), date(2024, 2, 29), REFERENCE_DATE)
+BACK_DATE = date(2024, 2, 29)
+
+# The month ends whose memberships have all fallen due and passed their grace period.
+LABEL_DATES = tuple(date(2023 + n // 12, n % 12 + 1, 1) - timedelta(days=1) for n in range(1, 14))
 
 # The week of deliveries after the reference date, and the moment at which its jobs run.
 REFRESH_DATE = date(2024, 4, 7)

@@ -13,7 +13,14 @@ from churnlens.jobs.features import HISTORY, backfill_features, build_snapshot,
 from churnlens.jobs.loading import adopt_tables
 from churnlens.operators import billing, history, snapshot, usage
 from churnlens.operators.profile import profile_features
-from churnlens.plans.defaults import BACKFILL_DATES, MIDWEEK, REFERENCE_DATE, REFRESH_DATE, RUN_TIME
+from churnlens.plans.defaults import (
+    BACK_DATE,
+    BACKFILL_DATES,
+    MIDWEEK,
+    REFERENCE_DATE,
+    REFRESH_DATE,
+    RUN_TIME,
+)
 from churnlens.sources.tables import read_for_parsing, read_table, read_tables
 from churnlens.sources.warehouse import Warehouse
 
@@ -70,6 +77,14 @@ def build_snapshot_default_date(
     return build_snapshot(warehouse or Warehouse(spark), read_tables(spark, data_dir)).rows
 
 
+def point_in_time_snapshot(
+    spark: SparkSession, data_dir: str, as_of: date = BACK_DATE, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Store a back-dated snapshot that sees no later billing or listening, ready for training."""
+    tables = read_tables(spark, data_dir)
+    return build_snapshot(warehouse or Warehouse(spark), tables, as_of, point_in_time=True).rows
+
+
 def feature_backfill(
     spark: SparkSession,
     data_dir: str,

@@ -6,20 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.functions.labels import ENGLISH, DisplayLabels
+from churnlens.functions.literals import constant
+from churnlens.jobs.daily import run_day
 from churnlens.jobs.features import HISTORY
+from churnlens.jobs.loading import adopt_tables
 from churnlens.jobs.scoring import publish_scores
+from churnlens.models import registry
+from churnlens.models.comparison import compare_versions, promotion_review
 from churnlens.models.explanations import explain_scores
-from churnlens.models.inspection import compare_versions
-from churnlens.models.registry import TREES, load_models, production_model
+from churnlens.models.registry import TREES, production_model
 from churnlens.models.scoring import with_scores
 from churnlens.operators import reporting
-from churnlens.operators.billing import monthly_values
-from churnlens.operators.history import scoring_rows
-from churnlens.operators.membership import membership_spells
+from churnlens.operators.billing import current_expiries, monthly_values
+from churnlens.operators.history import feedback_examples, latest_examples, scoring_rows
 from churnlens.operators.snapshot import feature_snapshot
-from churnlens.plans.defaults import REFERENCE_DATE, RUN_TIME
+from churnlens.operators.stacking import stacked
+from churnlens.plans.defaults import REFERENCE_DATE, REFRESH_DATE, RUN_TIME
 from churnlens.schemas import CATEGORICAL_FEATURES
-from churnlens.sources.tables import read_table, read_tables
+from churnlens.session import checkpointed
+from churnlens.sources.tables import read_for_parsing, read_table, read_tables
 from churnlens.sources.warehouse import Warehouse
 
 
@@ -41,6 +46,18 @@ def batch_score(spark: SparkSession, data_dir: str, as_of: date = REFERENCE_DATE
     )
 
 
+def daily_scoring_run(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = REFRESH_DATE,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Take in a day's delivered files, then store every subscriber's fresh features and score."""
+    stored = ("members", "billing_transactions", "user_logs", TREES)
+    warehouse = adopt_tables(warehouse or Warehouse(spark), data_dir, *stored)
+    return run_day(warehouse, read_for_parsing(spark, data_dir, "csv_deliveries"), run_date)
+
+
 def ranked_risk_scores(
     spark: SparkSession,
     data_dir: str,
@@ -104,8 +121,8 @@ def expiring_at_risk(
     spark: SparkSession, data_dir: str, as_of: date = REFERENCE_DATE, days: int = 30
 ) -> DataFrame:
     """List the subscribers at risk whose membership ends soon, to reach them before it does."""
-    spells = membership_spells(read_table(spark, data_dir, "billing_transactions"), as_of)
-    return reporting.expiring_at_risk(_scored(spark, data_dir), spells, as_of, days)
+    expiries = current_expiries(read_table(spark, data_dir, "billing_transactions"), as_of)
+    return reporting.expiring_at_risk(_scored(spark, data_dir), expiries, as_of, days)
 
 
 def revenue_at_risk(spark: SparkSession, data_dir: str, as_of: date = REFERENCE_DATE) -> DataFrame:
@@ -116,8 +133,39 @@ def revenue_at_risk(spark: SparkSession, data_dir: str, as_of: date = REFERENCE_
 
 def model_version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how scores and bands shift between each earlier version and the production model."""
-    models = load_models(read_table(spark, data_dir, TREES))
-    return compare_versions(scoring_frame(spark, data_dir), models)
+    return compare_versions(scoring_frame(spark, data_dir), read_table(spark, data_dir, TREES))
+
+
+def model_promotion_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test on the same true outcomes whether any version ranks better than production."""
+    feedback = read_table(spark, data_dir, "label_feedback")
+    examples = latest_examples(feedback_examples(feedback, read_table(spark, data_dir, HISTORY)))
+    return promotion_review(examples, read_table(spark, data_dir, TREES))
+
+
+def named_model_registry(
+    spark: SparkSession, data_dir: str, trial: str = "trial", warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Step back through the stored versions under a trial name, then score by both names."""
+    warehouse = adopt_tables(warehouse or Warehouse(spark), data_dir, TREES)
+    trees, subscribers = warehouse.read(TREES), checkpointed(scoring_frame(spark, data_dir))
+
+    def versions(name: str) -> list[int]:
+        listed = registry.model_versions(warehouse, name).select("model_version")
+        return sorted(version for (version,) in listed.collect())
+
+    def scored_by(name: str) -> DataFrame:
+        return with_scores(subscribers, registry.published_model(warehouse, name)).select(
+            F.lit(name).alias("model_name"),
+            "msno",
+            "model_version",
+            constant(versions(name)[:-1], "array<bigint>").alias("archived_versions"),
+            "churn_probability",
+        )
+
+    for version in reversed(versions(registry.DEFAULT_MODEL)):
+        registry.publish_trees(warehouse, trees.where(F.col("model_version") == version), trial)
+    return stacked(map(scored_by, (registry.DEFAULT_MODEL, trial)))
 
 
 def score_explanations(spark: SparkSession, data_dir: str) -> DataFrame:

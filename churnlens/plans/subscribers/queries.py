@@ -1,15 +1,17 @@
 """Who stays, who leaves and who listens, from the raw tables alone."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from churnlens.jobs.labels import derive_labels
 from churnlens.jobs.summaries import summarise_listeners
 from churnlens.models import segments
 from churnlens.operators import audience, membership, sketches, snapshot
 from churnlens.operators.billing import monthly_billing
 from churnlens.operators.usage import usage_features
-from churnlens.plans.defaults import FIRST_BILLED_MONTH, REFERENCE_DATE
+from churnlens.plans.defaults import FIRST_BILLED_MONTH, LABEL_DATES, REFERENCE_DATE
 from churnlens.sources.tables import read_table
 from churnlens.sources.warehouse import Warehouse
 
@@ -30,6 +32,18 @@ def membership_spells(
     return membership.membership_spells(read_table(spark, data_dir, "billing_transactions"), as_of)
 
 
+def churn_labels_from_billing(
+    spark: SparkSession,
+    data_dir: str,
+    dates: Sequence[date] = LABEL_DATES,
+    grace_days: int = membership.GRACE_DAYS,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Derive and store, for each past month end, who renewed a membership due and who left."""
+    transactions = read_table(spark, data_dir, "billing_transactions")
+    return derive_labels(warehouse or Warehouse(spark), transactions, dates, grace_days)
+
+
 def monthly_subscriber_flow(
     spark: SparkSession,
     data_dir: str,

@@ -30,17 +30,21 @@ def test_from_csv_files_to_online_features(run, tmp_path):
 
     options = [f"--{name.replace('_', '-')}={path}" for name, path in paths.items()]
     assert run("ingest", *options) == run("check")["rows"] == ROW_COUNTS
-    assert len(run("subscriber", "a")["user_logs"]) == 2
+    for rows, printed in (("1", 1), ("all", 2)):
+        logs = run("subscriber", "a", "--rows", rows)["user_logs"]
+        assert (logs["total"], len(logs["rows"])) == (2, printed)
+    assert run("snapshot", "--point-in-time")["rows_written"] == 2
     assert run("snapshot", "--reference-date", "2024-03-02")["snapshot_date"] == "2024-03-02"
     assert run("backfill", "2024-02-29", "2024-03-01") == {"rows_written": 4}
     assert run("keep-history") == {"inserted": 2}
     assert run("publish-online") == {"rows_written": 2}
+    assert run("publish-online", "--store", tmp_path / "kv", "--prefix=x:") == {"rows_written": 2}
 
 
 def test_from_raw_tables_to_logged_predictions(run, tiny_data_dir, tmp_path):
     assert run("adopt", tiny_data_dir, "--tables", *RAW_TABLES) == {"adopted": list(RAW_TABLES)}
     chain = run("run", "--reference-date", "2024-03-31", *FEW_TREES)
-    assert run("versions")[0]["run_id"] == chain["run_id"]
+    assert run("versions")["rows"][0]["run_id"] == chain["run_id"]
     assert run("score") == {"rows_written": chain["rows_written"]}
 
     riskiest = run("report")["watchlist"][-1]
@@ -61,6 +65,11 @@ def test_upkeep_of_the_logs(run, tiny_data_dir):
     assert run("monitor", "--least-auc", "0", "--most-log-loss", "99")["breaches"] == 0
     assert run("retrain", "2024-02-29", *FEW_TREES)["model_version"] == 7
     assert run("train", "--from-history", *FEW_TREES)["model_version"] == 8
+    assert run("train", "--from-history", "--model", "Try/1", *FEW_TREES)["model_version"] == 1
+    assert run("report", "--from-history", "--model", "Try/1")["model_version"] == 1
+    assert run("versions", "--rows", "1")["total"] == 5
+    assert run("derive-labels", "2023-12-31")["churners"] > 0
+    assert run("run-day", tiny_data_dir, "2024-04-02")["rows_written"] > 0
     assert run("purge", "2100-01-01") == {"log_rows": 0}
     unused = run("compact", "monitoring_log")["unused_folders"]
     assert any("monitoring_log" in path for path in unused)
@@ -68,8 +77,8 @@ def test_upkeep_of_the_logs(run, tiny_data_dir):
 
 def test_a_query_is_stored_whole_and_printed_in_part(run, warehouse, tiny_data_dir):
     report = run("query", "check_raw_tables", tiny_data_dir, "--rows", "1")
-    assert len(report["first_rows"]) == 1
-    assert warehouse.read(report["table"]).count() == report["rows_written"] == 4
+    assert len(report["rows"]) == 1
+    assert warehouse.read(report["table"]).count() == report["total"] == 4
 
 
 def test_a_missing_table_is_reported_without_a_traceback(run, warehouse, capsys):
