@@ -8,9 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.typing import ArrayLike
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlens.session import checkpointed, temporary_settings, unset_settings
+
 Tool = TypeVar("Tool")
 
 SLICE_BYTES = 4 << 20
@@ -50,7 +52,7 @@ def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8), offsets_of(pc.binary_length(texts))
 
 
-def id_lists(offsets: np.ndarray, ids: ArrayLike) -> pa.ListArray:
+def id_lists(offsets: ArrayLike, ids: ArrayLike) -> pa.ListArray:
     """Cut a run of token ids into one list per pair of neighbouring offsets."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
 
@@ -62,6 +64,13 @@ def slices(sizes: ArrayLike, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise(cuts))
 
 
+def checkpointed_in_slices(frame: DataFrame) -> DataFrame:
+    """Checkpoint a frame, sending its texts to Python a slice at a time to keep workers small."""
+    spark, setting = frame.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch"
+    with temporary_settings(spark, unset_settings(spark, {setting: str(SLICE_BYTES)})):
+        return checkpointed(frame)
+
+
 def map_texts(
     text: Column | str,
     function: Callable[[pa.Array], pa.Array],

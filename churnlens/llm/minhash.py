@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.errors import InvalidInputError
-from churnlens.llm.batches import joined_bytes, whole_text
+from churnlens.llm.batches import checkpointed_in_slices, joined_bytes, whole_text
 from churnlens.llm.components import connected_components
 from churnlens.llm.shingles import shingle_hashes
 from churnlens.session import checkpointed
@@ -219,7 +219,7 @@ def _verified(pairs: DataFrame, documents: DataFrame, settings: MinHash) -> Data
     """Keep the pairs that reach the threshold. Only their own texts are shuffled with them."""
     ids = pairs.select(F.explode(F.array("one", "other")).alias("doc_id")).distinct()
     texts = documents.select("doc_id", "text").join(_broadcast_if_small(ids), "doc_id", "left_semi")
-    return (
+    return checkpointed_in_slices(
         pairs.join(texts.toDF("one", "one_text"), "one")
         .join(texts.toDF("other", "other_text"), "other")
         .where(jaccard("one_text", "other_text", settings) >= settings.threshold)
@@ -273,4 +273,5 @@ def near_duplicate_classes(documents: DataFrame, settings: MinHash = MinHash())
         signatures("text", settings=settings)[0].alias("signature"),
         text_digest("text").alias("text_digest"),
     )
-    return with_duplicate_classes(checkpointed(signed), documents, settings).drop("text_digest")
+    classed = with_duplicate_classes(checkpointed_in_slices(signed), documents, settings)
+    return classed.drop("text_digest")
