@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 from churnlens.errors import InvalidInputError
 from churnlens.llm.batches import id_lists, offsets_of, slices, whole_text
-from churnlens.llm.tokenizing import checksums, document_encoder
+from churnlens.llm.tokenizing import LINE_FEED, checksums, document_encoder
 from churnlens.operators.ordered import running_sums
 
 MAX_BLOCKS = 1 << 20
@@ -27,8 +27,7 @@ _PIECES = (
     "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
     "sequence_id bigint, offset bigint, token_ids array<int>"
 )
-# A token ends a sentence with a closing mark, or with the letter that stands for a line feed.
-_SENTENCE_END = re.compile(r"""([.!?]["')\]]*(</w>)?|Ċ)$""")
+_SENTENCE_END = re.compile(rf"""([.!?]["')\]]*(</w>)?|{LINE_FEED})$""")
 _TOKENS_AT_ONCE = 1 << 20
 
 

@@ -2,7 +2,7 @@
 
 import json
 import zlib
-from itertools import chain, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -14,6 +14,11 @@ from tokenizers import Tokenizer
 from churnlens.llm.batches import PerWorker, id_lists, offsets_of, slices
 from churnlens.llm.word_cache import WordCache
 
+# A byte-level vocabulary spells a visible byte as itself, and the others as letters from U+0100 on.
+_IS_VISIBLE = np.array([chr(byte).isprintable() and byte != ord(" ") for byte in range(256)])
+_BYTE_LETTERS = np.where(_IS_VISIBLE, np.arange(256), 255 + np.cumsum(~_IS_VISIBLE)).astype("<u2")
+LINE_FEED = chr(_BYTE_LETTERS[ord("\n")])
+
 _UNCACHED_BYTES = 1 << 18
 
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
@@ -30,6 +35,10 @@ _WORD_BY_WORD = [
     ],
 ]
 
+# Latin or Cyrillic letters, perhaps after a space. The first list of steps leaves such a word as it
+# is, and the second only strips and lower-cases it.
+_PLAIN_WORD = r"^ ?[A-Za-zÀ-ÖØ-öø-ÿА-я]+$"
+
 
 def _works_word_by_word(definition: dict) -> bool:
     steps = []
@@ -43,10 +52,10 @@ class DocumentEncoder:
     """Encodes whole texts. Special tokens are neither added nor recognised, and nothing is cut."""
 
     def __init__(self, definition: str, end_id: int, word_by_word: bool) -> None:
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
         self._end_id = end_id
         self._cache = WordCache() if word_by_word else None
 
@@ -54,14 +63,27 @@ class DocumentEncoder:
         ids = []
         for rows in slices(pc.binary_length(texts), _UNCACHED_BYTES):
             some = texts[rows].to_pylist()
-            encodings = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
             ids += [encoding.ids for encoding in encodings]
-        flat = np.fromiter(chain.from_iterable(ids), np.int32)
-        return id_lists(offsets_of([len(found) for found in ids]), flat)
+        return pa.array(ids, pa.list_(pa.int32()))
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Hand plain words straight to the model, which is four times as fast as a full call."""
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        lines = "\n".join([*words.filter(is_plain).to_pylist(), ""])
+        if self._tokenizer.normalizer:
+            lines = lines.replace(" ", "").lower()
+        spelled = str(_BYTE_LETTERS[np.frombuffer(lines.encode(), np.uint8)].data, "utf-16-le")
+        ids, offsets = [], [0]
+        for tokens in map(self._tokenizer.model.tokenize, spelled.split(LINE_FEED)[:-1]):
+            ids += [token.id for token in tokens]
+            offsets.append(len(ids))
+        both = pa.concat_arrays([id_lists(offsets, ids), self._encode(words.filter(~is_plain))])
+        return both.take(np.argsort(np.argsort(~is_plain, kind="stable")))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Return the ids of each text, followed by the end id."""
-        ids = self._cache.encode(texts, self._encode) if self._cache else self._encode(texts)
+        ids = self._cache.encode(texts, self._encode_words) if self._cache else self._encode(texts)
         offsets = ids.offsets.to_numpy()
         ended = np.insert(ids.values.to_numpy(), offsets[1:], self._end_id)
         return id_lists(offsets + np.arange(len(offsets)), ended)

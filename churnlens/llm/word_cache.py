@@ -1,5 +1,6 @@
 """Encoding texts word by word, so that a word that was seen before costs only a lookup."""
 
+import string
 from collections.abc import Callable
 
 import numpy as np
@@ -13,22 +14,23 @@ CACHE_BYTES = 32 << 20
 _NEW_WORD_BYTES = 1 << 17
 # The bytes with which a white space character can begin in UTF-8, and the control characters.
 _MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Return the words of all texts, and the offset of each text among them.
 
     Texts are cut only where the usual byte-level split patterns are sure to cut: before the last
-    space ahead of a word, and between an ASCII letter and a full stop or comma.
+    space ahead of a word, after a lone line feed, and where a run of ASCII letters plainly ends.
     """
     data, offsets = joined_bytes(texts)
+    places = np.flatnonzero(data[1:-1] < ord("A"))
+    before, byte, after = data[places], data[1:][places], data[2:][places]
+    opens_word = ~_MAY_BE_SPACE.take(after)
     is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:][places] = (byte == ord(" ")) & opens_word | _IS_LETTER.take(before)
+    is_cut[2:][places[(byte == ord("\n")) & opens_word & ~_MAY_BE_SPACE.take(before)]] = True
     is_cut[offsets] = True
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
-    is_cut[spaces[~_MAY_BE_SPACE[data[spaces + 1]]]] = True
-    before_stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
-    is_cut[before_stops[_IS_LETTER[data[before_stops]]] + 1] = True
     cuts = np.flatnonzero(is_cut)
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
     return words, np.searchsorted(cuts, offsets)

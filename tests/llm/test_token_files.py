@@ -41,6 +41,7 @@ def rows_scanned(result: DataFrame) -> int:
 def test_encoding_word_by_word_equals_encoding_whole_texts(spark, name):
     draw, alphabet = random.Random(1), "sTt'1.,!éΣ語̸́<   \n  \x1c"
     texts = [*AWKWARD_TEXTS[1:], *("".join(draw.choices(alphabet, k=30)) for _ in range(5000))]
+    texts += [f"{chr(code)}a {chr(code)}\nA{chr(code)}" for code in range(0x500)]
     encoder = document_encoder(spark, tokenizer_path(name), END_ID).get()
     assert encoder.encode(pa.array(texts)).to_pylist() == library_ids(name, texts)
 
