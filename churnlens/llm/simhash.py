@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.errors import InvalidInputError
-from churnlens.functions.literals import constant_rows
+from churnlens.functions.literals import constant
 from churnlens.llm.batches import map_texts
 from churnlens.llm.components import connected_components
 from churnlens.llm.shingles import shingle_hashes
@@ -77,20 +77,17 @@ def _wider_masks(mask: int, settings: SimHash) -> list[int]:
 
 def _split(entries: DataFrame, masks: list[int], settings: SimHash) -> DataFrame:
     """Put each entry into one narrower bucket for each extension of its mask."""
-    extensions = [(mask, wider) for mask in masks for wider in _wider_masks(mask, settings)]
-    table = constant_rows(entries.sparkSession, extensions, {"mask": "bigint", "wider": "bigint"})
-    return entries.join(F.broadcast(table), "mask").select(
-        "fingerprint",
-        F.col("wider").alias("mask"),
-        F.col("wider").bitwiseAND(F.col("fingerprint")).alias("bits"),
-    )
+    extensions = constant([_wider_masks(mask, settings) for mask in masks], "array<array<bigint>>")
+    by_mask = F.map_from_arrays(constant(masks, "array<bigint>"), extensions)
+    narrowed = entries.select("fingerprint", F.explode(by_mask[F.col("mask")]).alias("mask"))
+    return narrowed.withColumn("bits", F.col("mask").bitwiseAND(F.col("fingerprint")))
 
 
 def close_pairs(fingerprints: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """Return every pair, ``fingerprint`` below ``other``, within the distance; some repeatedly.
 
     ``fingerprints`` holds distinct values and should be cheap to read again. The masks, whose
-    number depends on the settings alone, are all that is collected or broadcast.
+    number depends on the settings alone, are all that is collected.
     """
     entries, masks, levels = fingerprints.select("fingerprint", F.lit(0).alias("mask")), [0], []
     while masks:
