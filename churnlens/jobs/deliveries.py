@@ -17,7 +17,7 @@ from churnlens.functions.dates import with_real_dates
 from churnlens.operators.stacking import stacked
 from churnlens.operators.usage import features_of_rows, fold_usage, usage_rows
 from churnlens.schemas import RAW_TABLES, bulk_columns
-from churnlens.session import checkpointed, concurrently
+from churnlens.session import broadcast_if_small, checkpointed, concurrently
 from churnlens.sources.deliveries import (
     ACCEPTED,
     files_for,
@@ -56,7 +56,10 @@ def _admit(
 ) -> DataFrame:
     """Judge the files that the job has not seen, quarantine the bad, and return the good."""
     if release.has(f"{job}_verdicts"):
-        deliveries = deliveries.join(release.read(f"{job}_verdicts"), "delivery_id", "left_anti")
+        # Only ids meet the growing table of verdicts, so that no file's content is shuffled.
+        ids, verdicts = deliveries.select("delivery_id"), release.read(f"{job}_verdicts")
+        unseen = broadcast_if_small(ids.join(verdicts, "delivery_id", "left_anti"))
+        deliveries = deliveries.join(unseen, "delivery_id", "left_semi")
     judged = checkpointed(judge(deliveries))
     release.append(f"{job}_verdicts", judged.drop("received_at", "content"))
     release.append(f"{job}_quarantine", _refused(judged))

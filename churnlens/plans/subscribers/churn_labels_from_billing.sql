@@ -4,7 +4,8 @@ WITH billed AS (
     FROM {{dated_billing}}
     WHERE msno IS NOT NULL AND day IS NOT NULL AND expiry IS NOT NULL),
 month_ends AS (
-    SELECT last_day(DATE '2023-01-01' + to_months(n::INT)) AS snapshot_date FROM range(13) months(n)),
+    SELECT last_day(DATE '2023-01-01' + to_months(n::INT)) AS snapshot_date
+    FROM range(13) months(n)),
 due AS (
     SELECT msno, snapshot_date,
            first(expiry ORDER BY day DESC, cancels DESC, expiry DESC) AS expiry_date

@@ -1,5 +1,6 @@
 """Sessions, the shared working folder, and the few ways in which jobs run Spark actions."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -9,12 +10,15 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from churnlens.errors import InvalidInputError, SizeLimitError
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+MAX_BROADCAST_ROWS = 2_000_000
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a longer method, and wide rows of parsed text generate such methods.
@@ -46,14 +50,17 @@ def unset_settings(spark: SparkSession, settings: Mapping[str, str]) -> dict[str
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder of its own,
+    which goes when the process ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise InvalidInputError("Set spark.checkpoint.dir to a folder that executors share.")
-        folder = tempfile.mkdtemp(prefix="churnlens-")
+        own = tempfile.TemporaryDirectory(prefix="churnlens-", ignore_cleanup_errors=True)
+        atexit.register(own.cleanup)
+        folder = own.name
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -70,6 +77,12 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
+    """Checkpoint a frame of a few numbers per row, and broadcast it only if its count allows."""
+    keys = checkpointed(keys)
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_ROWS else keys
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Return the number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

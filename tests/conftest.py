@@ -1,4 +1,3 @@
-import os
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -7,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from churnlens.session import build_session, temporary_settings
 from churnlens.sources.warehouse import Warehouse
+from tests.samples import sample_tables
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -30,12 +30,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
-def sample_tables(scale: str) -> str:
-    if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
-    return str(Path(os.environ["TEST_DATA_DIR"], scale))
-
-
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     return sample_tables("sf0.01")

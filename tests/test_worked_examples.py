@@ -161,7 +161,8 @@ def test_checks_of_the_raw_tables(query_on):
     assert_rows(
         query("raw_quality_report").where("row_count > 0"),
         [
-            *(("train_label", issue, 1, 0.2) for issue in ("repeated_row", "null_msno", "bad_label")),
+            ("train_label", "repeated_row", 1, 0.2),
+            *(("train_label", issue, 1, 0.2) for issue in ("null_msno", "bad_label")),
             ("train_label", "conflicting_label", 2, 0.4),
             *(("members", issue, 1, 0.5) for issue in ("bad_date", "bad_age", "bad_gender")),
             ("billing_transactions", "bad_date", 1, 0.5),
@@ -255,10 +256,8 @@ def test_views_of_the_prediction_log(query_on):
         ],
         label_feedback=[(n, n, "a", FEBRUARY, int(n in (3, 4))) for n in range(1, 6)],
     )
-    assert_rows(
-        query("latest_prediction").select("prediction_id", "previous_probability", "prediction_count"),
-        [(3, 0.9, 3), (4, 1.5, 2)],
-    )
+    shown = ("prediction_id", "previous_probability", "prediction_count")
+    assert rows_of(query("latest_prediction"), *shown) == [(3, 0.9, 3), (4, 1.5, 2)]
     assert_rows(
         query("risk_band_migration"),
         [
@@ -275,8 +274,9 @@ def test_views_of_the_prediction_log(query_on):
             *((number, None, None, None, False) for number in (4, 5)),
         ],
     )
+    by_gender = query("segment_model_quality").where("dimension = 'gender'")
     assert_rows(
-        query("segment_model_quality").where("dimension = 'gender'").select("segment", "auc", "log_loss"),
+        by_gender.select("segment", "auc", "log_loss"),
         [("male", 0.5, -math.log(0.6 * 0.1 * 0.7) / 3), ("unknown", None, math.log(2))],
     )
 
@@ -322,8 +322,8 @@ def test_a_daily_run_is_the_same_after_earlier_days_and_stops(query_on, warehous
         query("daily_scoring_run", warehouse=warehouse)
     scores = query("daily_scoring_run", warehouse=warehouse)
     assert_rows(
-        scores.select("msno", "city", "transaction_count", "listen_days_7d", "churn_probability"),
-        [("a", "2", 0.0, 0.0, 0.5), ("b", "unknown", 3.0, 0.0, 0.9), ("c", "unknown", 0.0, 1.0, 0.9)],
+        scores.select("msno", "age", "transaction_count", "listen_days_7d", "churn_probability"),
+        [("a", 30.0, 0.0, 0.0, 0.5), ("b", 0.0, 3.0, 0.0, 0.9), ("c", 0.0, 0.0, 1.0, 0.9)],
     )
     assert rows_of(scores) == rows_of(query("daily_scoring_run"))
     assert warehouse.read("daily_scores").count() == 6
