@@ -1,33 +1,23 @@
-"""MinHash fingerprints of texts, and the classes of near duplicates that their bands reveal.
-
-Two texts are linked if they share a band and their shingle sets reach the Jaccard threshold. To
-spare a large group of near copies its square of pairs, each bucket is first checked against its
-most central member alone. Only texts that are then still in different classes are paired up.
-"""
+"""MinHash signatures of whole texts, and estimated and exact Jaccard similarity."""
 
 import math
 from dataclasses import dataclass
-from functools import lru_cache, reduce
+from functools import cache, reduce
 from operator import add
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from churnlens.errors import InvalidInputError
-from churnlens.llm.batches import checkpointed_in_slices, joined_bytes, whole_text
-from churnlens.llm.components import connected_components
+from churnlens.llm.batches import joined_bytes, map_texts, whole_text
 from churnlens.llm.shingles import shingle_hashes
-from churnlens.session import checkpointed
-
-MAX_BROADCAST_ROWS = 2_000_000
 
 # A signature keeps the low 16 bits of each minimum; two minima collide once in 65,536 times.
 _VALUE = np.dtype(">u2")
 _SHINGLES_AT_ONCE = 512
-_SLICE_ROWS = 1024
 
 
 @dataclass(frozen=True)
@@ -100,19 +90,31 @@ def likeness(one: Column | str, other: Column | str, settings: MinHash = MinHash
     return agreement(one, other)
 
 
+def _shingle_set(text: bytes, words: int) -> np.ndarray:
+    hashes = np.sort(np.concatenate([np.empty(0, np.uint64), *shingle_hashes(text, words)]))
+    return np.delete(hashes, np.flatnonzero(hashes[1:] == hashes[:-1])).view(np.int64)
+
+
+def shingle_set(text: Column | str, settings: MinHash = MinHash()) -> Column:
+    """Return the 64-bit hashes of a text's distinct shingles."""
+
+    def of_texts(texts: pa.Array) -> pa.Array:
+        encoded = texts.cast(pa.large_binary()).to_pylist()
+        sets = [_shingle_set(one, settings.shingle_words) for one in encoded]
+        return pa.array(sets, pa.list_(pa.int64()))
+
+    return map_texts(text, of_texts, "array<bigint>")
+
+
 def jaccard(one: Column | str, other: Column | str, settings: MinHash = MinHash()) -> Column:
     """Return the exact Jaccard similarity of two texts' shingle sets; 1 if both are empty."""
 
     @F.arrow_udf("double")
     def overlap(ones: pa.Array, others: pa.Array) -> pa.Array:
-        @lru_cache(maxsize=1024)
-        def shingle_set(text: bytes) -> np.ndarray:
-            found = shingle_hashes(text, settings.shingle_words)
-            hashes = np.sort(np.concatenate([np.empty(0, np.uint64), *found]))
-            return np.delete(hashes, np.flatnonzero(hashes[1:] == hashes[:-1]))
+        set_of = cache(lambda text: _shingle_set(text, settings.shingle_words))
 
         def similarity(*pair: pa.Scalar) -> float:
-            left, right = (shingle_set(text.as_py()) for text in pair)
+            left, right = (set_of(text.as_py()) for text in pair)
             shared = len(np.intersect1d(left, right, assume_unique=True))
             union = len(left) + len(right) - shared
             return shared / union if union else 1.0
@@ -122,7 +124,14 @@ def jaccard(one: Column | str, other: Column | str, settings: MinHash = MinHash(
     return overlap.asNondeterministic()(*(whole_text(text).cast("binary") for text in (one, other)))
 
 
-def _sketch(signature: str, settings: MinHash) -> Column:
+def band_keys(signature: Column | str, settings: MinHash = MinHash()) -> Column:
+    """Return an array with a hash of each band of a signature."""
+    width = settings.band_rows * _VALUE.itemsize
+    starts = range(1, settings.permutations // settings.band_rows * width, width)
+    return F.array(*(F.xxhash64(F.lit(at), F.substring(signature, at, width)) for at in starts))
+
+
+def sketch(signature: Column | str, settings: MinHash = MinHash()) -> Column:
     """Pack the two lowest bits of each place into longs, which a join condition can compare."""
 
     @F.arrow_udf("array<bigint>")
@@ -134,7 +143,7 @@ def _sketch(signature: str, settings: MinHash) -> Column:
     return bit_planes(signature)
 
 
-def _may_be_close(one: Column, other: Column, settings: MinHash) -> Column:
+def may_be_close(one: Column, other: Column, settings: MinHash = MinHash()) -> Column:
     """Rule out sketches that differ 4.5 deviations more than those of a pair at the threshold."""
     words = settings.permutations // 64
     unequal = [one[word].bitwiseXOR(other[word]) for word in range(2 * words)]
@@ -142,136 +151,3 @@ def _may_be_close(one: Column, other: Column, settings: MinHash) -> Column:
     chance = 0.75 * (1 - settings.threshold)
     expected = settings.permutations * chance
     return reduce(add, places) <= expected + 4.5 * math.sqrt(expected * (1 - chance))
-
-
-def _broadcast_if_small(keys: DataFrame) -> DataFrame:
-    """Fix a frame of a few numbers per row, and broadcast it only if its count allows."""
-    keys = checkpointed(keys)
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_ROWS else keys
-
-
-def _bucket_members(distinct: DataFrame, settings: MinHash) -> DataFrame:
-    """Return ``bucket``, ``doc_id``, ``sketch`` and ``company`` for buckets of several texts.
-
-    A text's company is the total size of its buckets, which is greatest for a group's original.
-    """
-    width = settings.band_rows * _VALUE.itemsize
-    bands = range(settings.permutations // settings.band_rows)
-    keys = (F.xxhash64(F.lit(n), F.substring("signature", n * width + 1, width)) for n in bands)
-    banded = distinct.select("doc_id", F.explode(F.array(*keys)).alias("bucket"))
-    shared = banded.groupBy("bucket").count().where(F.col("count") > 1)
-    texts = (
-        banded.join(_broadcast_if_small(shared), "bucket")
-        .groupBy("doc_id")
-        .agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("company"))
-        .join(distinct, "doc_id")
-        .select("doc_id", "buckets", "company", _sketch("signature", settings).alias("sketch"))
-    )
-    return checkpointed(texts).withColumn("bucket", F.explode("buckets")).drop("buckets")
-
-
-def _pairs_with_centres(members: DataFrame, settings: MinHash) -> DataFrame:
-    centre = F.max(F.struct("company", "doc_id", "sketch")).alias("centre")
-    return (
-        members.join(checkpointed(members.groupBy("bucket").agg(centre)), "bucket")
-        .where(F.col("doc_id") != F.col("centre.doc_id"))
-        .where(_may_be_close(F.col("sketch"), F.col("centre.sketch"), settings))
-        .select(F.col("doc_id").alias("one"), F.col("centre.doc_id").alias("other"))
-    )
-
-
-def _pairs_across_classes(members: DataFrame, roots: DataFrame, settings: MinHash) -> DataFrame:
-    """Pair those outside a bucket's largest class with each slice of the bucket's members."""
-    classed = members.join(roots.toDF("doc_id", "root"), "doc_id", "left").select(
-        "bucket", "doc_id", "sketch", F.coalesce("root", "doc_id").alias("root")
-    )
-    mixed = (
-        classed.groupBy("bucket", "root")
-        .count()
-        .groupBy("bucket")
-        .agg(
-            F.max(F.struct("count", "root"))["root"].alias("largest"),
-            F.ceil(F.sum("count") / _SLICE_ROWS).alias("slices"),
-            F.count("*").alias("classes"),
-        )
-        .where(F.col("classes") > 1)
-    )
-    unsettled = checkpointed(classed.join(_broadcast_if_small(mixed), "bucket"))
-    outside = F.col("root") != F.col("largest")
-    member = F.struct("doc_id", "sketch", "root", outside.alias("outside"))
-    outsiders = unsettled.where(outside).select(
-        "bucket",
-        F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"),
-        member.alias("a"),
-    )
-    everyone = unsettled.select(
-        "bucket", F.pmod(F.xxhash64("doc_id"), "slices").alias("slice"), member.alias("b")
-    )
-    return (
-        outsiders.join(everyone, ["bucket", "slice"])
-        .where(~F.col("b.outside") | (F.col("a.root") < F.col("b.root")))
-        .where(_may_be_close(F.col("a.sketch"), F.col("b.sketch"), settings))
-        .select(F.col("a.doc_id").alias("one"), F.col("b.doc_id").alias("other"))
-    )
-
-
-def _verified(pairs: DataFrame, documents: DataFrame, settings: MinHash) -> DataFrame:
-    """Keep the pairs that reach the threshold. Only their own texts are shuffled with them."""
-    ids = pairs.select(F.explode(F.array("one", "other")).alias("doc_id")).distinct()
-    texts = documents.select("doc_id", "text").join(_broadcast_if_small(ids), "doc_id", "left_semi")
-    return checkpointed_in_slices(
-        pairs.join(texts.toDF("one", "one_text"), "one")
-        .join(texts.toDF("other", "other_text"), "other")
-        .where(jaccard("one_text", "other_text", settings) >= settings.threshold)
-        .select("one", "other")
-    )
-
-
-def text_digest(text: Column | str) -> Column:
-    """Return the 128 bits by which exact copies are recognised."""
-    return F.substring(F.unhex(F.sha2(whole_text(text), 256)), 1, 16)
-
-
-def with_duplicate_classes(
-    signed: DataFrame, documents: DataFrame, settings: MinHash = MinHash()
-) -> DataFrame:
-    """Add ``class_id``, the least id that links lead to, to rows that are already signed.
-
-    ``signed`` has ``doc_id``, ``signature`` and ``text_digest`` of ``documents`` and should be
-    cheap to read again. Rows that share an id share a class, and rows without an id have none.
-    """
-    known = signed.where(F.col("doc_id").isNotNull()).select("doc_id", "signature", "text_digest")
-    repeated = (
-        known.groupBy("text_digest")
-        .agg(F.min("doc_id").alias("original"), F.max("doc_id").alias("last"))
-        .where(F.col("original") < F.col("last"))
-    )
-    marked = known.join(_broadcast_if_small(repeated), "text_digest", "left")
-    is_copy = F.col("doc_id") > F.coalesce("original", "doc_id")
-    members = _bucket_members(marked.where(~is_copy).select("doc_id", "signature"), settings)
-
-    tried = checkpointed(_pairs_with_centres(members, settings).distinct())
-    roots = connected_components(_verified(tried, documents, settings))
-    rest = checkpointed(_pairs_across_classes(members, roots, settings).distinct().subtract(tried))
-    copies = marked.where(is_copy).select("doc_id", "original")
-    roots = connected_components(roots.union(copies).union(_verified(rest, documents, settings)))
-
-    rows = signed.drop("class_id").select(F.col("doc_id").alias("node"), F.struct("*").alias("row"))
-    return rows.join(_broadcast_if_small(roots), "node", "left").select(
-        "row.*", F.coalesce("root", "node").alias("class_id")
-    )
-
-
-def near_duplicate_classes(documents: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
-    """Return each row's ``doc_id``, ``signature`` and ``class_id``, the least id it is linked to.
-
-    Null and wordless texts form one class. Repeated rows each get a row, a row without an id has
-    a null class, and no documents give no rows.
-    """
-    signed = documents.select(
-        "doc_id",
-        signatures("text", settings=settings)[0].alias("signature"),
-        text_digest("text").alias("text_digest"),
-    )
-    classed = with_duplicate_classes(checkpointed_in_slices(signed), documents, settings)
-    return classed.drop("text_digest")

@@ -5,8 +5,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from churnlens.llm import minhash
-from churnlens.llm.minhash import MinHash, jaccard, likeness, near_duplicate_classes, signatures
+from churnlens import session
+from churnlens.llm import minhash_classes
+from churnlens.llm.minhash import MinHash, jaccard, likeness, signatures
+from churnlens.llm.minhash_classes import near_duplicate_classes
 from tests.llm.corpora import AWKWARD_TEXTS, corpus, least_reachable, prose, shingles
 from tests.support import assert_rows, frame, rows_of
 
@@ -43,9 +45,11 @@ def test_likeness_estimates_the_exact_jaccard(spark):
         assert abs(row.estimate - expected) <= 4 * (expected * (1 - expected) / 128) ** 0.5
 
 
-@pytest.mark.parametrize("broadcast_rows", [minhash.MAX_BROADCAST_ROWS, -1])
-def test_classes_are_those_of_all_pairs(spark, as_if_large, monkeypatch, broadcast_rows):
-    monkeypatch.setattr(minhash, "MAX_BROADCAST_ROWS", broadcast_rows)
+@pytest.mark.parametrize("broadcast_rows, crowd", [(10**6, 1000), (10**6, 16), (-1, 1)])
+def test_classes_are_those_of_all_pairs(spark, as_if_large, monkeypatch, broadcast_rows, crowd):
+    monkeypatch.setattr(session, "MAX_BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(minhash_classes, "CROWDED_BUCKET", crowd)
+    monkeypatch.setattr(minhash_classes, "_SLICE_ROWS", 20)
     draw, texts = random.Random(2), list(AWKWARD_TEXTS)
     texts += [edited(prose(1, 200), draw.randint(0, 7), draw) for _ in range(150)]
     texts += [f"{prose(2, 100)} {prose(100 + seed, draw.randint(2, 40))}" for seed in range(80)]
@@ -57,6 +61,21 @@ def test_classes_are_those_of_all_pairs(spark, as_if_large, monkeypatch, broadca
     assert dict(rows_of(found, "doc_id", "class_id")) == slow_classes(dict(enumerate(texts)))
 
 
+def test_a_cloud_of_near_copies_needs_few_verifications_per_text(spark, monkeypatch):
+    verified, verify = [], minhash_classes._verified
+
+    def counting(pairs, *rest):
+        verified.append(pairs.count())
+        return verify(pairs, *rest)
+
+    monkeypatch.setattr(minhash_classes, "_verified", counting)
+    draw, original = random.Random(3), prose(1, 150)
+    texts = [edited(original, draw.randint(0, 8), draw) for _ in range(1500)]
+    found = near_duplicate_classes(corpus(spark, enumerate(texts)))
+    assert dict(rows_of(found, "doc_id", "class_id")) == slow_classes(dict(enumerate(texts)))
+    assert sum(verified) < 10 * len(texts)
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     words = prose(4, 104).split()
     rows = [(1, " ".join(words)), (2, " ".join(words[:84])), (3, " ".join(words[21:]))]
