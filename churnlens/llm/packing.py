@@ -17,8 +17,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from churnlens.errors import InvalidInputError
-from churnlens.llm.batches import id_lists, offsets_of, slices, whole_text
-from churnlens.llm.tokenizing import LINE_FEED, checksums, document_encoder
+from churnlens.llm.batches import id_lists, offsets_of, slices
+from churnlens.llm.tokenizing import (
+    DOCUMENT_ORDER,
+    LINE_FEED,
+    checksums,
+    document_encoder,
+    orderable_texts,
+)
 from churnlens.operators.ordered import running_sums
 
 MAX_BLOCKS = 1 << 20
@@ -90,13 +96,18 @@ def best_cuts(places: np.ndarray, penalties: np.ndarray, length: int) -> np.ndar
     return places[chosen[::-1]]
 
 
+def _order_keys(doc_ids: pa.Array, text_hashes: pa.Array) -> np.ndarray:
+    columns = doc_ids.fill_null(np.iinfo(np.int64).min).to_numpy(), text_hashes.to_numpy()
+    return np.column_stack(columns).view("i8,i8").ravel()
+
+
 def _block_starts(texts: DataFrame, block_bytes: int) -> np.ndarray:
-    """Return the first id of each block but the first; there are at most ``MAX_BLOCKS``."""
-    sizes = texts.groupBy("doc_id").agg(F.sum(F.octet_length("text") + 1).alias("size"))
+    """Return the first key of each block but the first; there are at most ``MAX_BLOCKS``."""
+    sizes = texts.groupBy(DOCUMENT_ORDER).agg(F.sum(F.octet_length("text") + 1).alias("size"))
     block_size = F.greatest(F.lit(block_bytes), F.ceil(F.col("total_size") / MAX_BLOCKS))
-    block = F.floor((F.col("running_size") - F.col("size")) / block_size).alias("block")
-    firsts = running_sums(sizes, [], ["doc_id"], ["size"]).groupBy(block).agg(F.min("doc_id"))
-    return np.sort(firsts.where(F.col("block") > 0).toArrow()[1].to_numpy())
+    fills_a_block = F.col("running_size") % block_size < F.col("size")
+    firsts = running_sums(sizes, [], DOCUMENT_ORDER, ["size"]).where(fills_a_block)
+    return np.sort(_order_keys(*firsts.select(DOCUMENT_ORDER).toArrow().columns))
 
 
 def _pieces(
@@ -134,16 +145,16 @@ def pack_documents(
     packed, rows without an id come first, and no documents give no rows.
     """
     spark = documents.sparkSession
-    texts = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
+    texts = orderable_texts(documents)
     block_starts = spark.sparkContext.broadcast(_block_starts(texts, settings.block_bytes))
     encoder = document_encoder(spark, tokenizer_file, end_id)
     vocabulary = Tokenizer.from_file(tokenizer_file).get_vocab()
     closing_ids = [number for token, number in vocabulary.items() if _SENTENCE_END.search(token)]
 
     @F.arrow_udf("int")
-    def block_of(doc_ids: pa.Array) -> pa.Array:
-        known = doc_ids.fill_null(np.iinfo(np.int64).min).to_numpy()
-        return pa.array(np.searchsorted(block_starts.value, known, "right"), pa.int32())
+    def block_of(doc_ids: pa.Array, text_hashes: pa.Array) -> pa.Array:
+        keys = _order_keys(doc_ids, text_hashes)
+        return pa.array(np.searchsorted(block_starts.value, keys, "right"), pa.int32())
 
     def pack_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         doc_ids, lengths, runs = [], [], []
@@ -162,8 +173,8 @@ def pack_documents(
             yield from _pieces(block, pa.array(doc_ids, pa.int64()), offsets, ids, cuts)
 
     return (
-        texts.withColumn("block", block_of("doc_id"))
+        texts.withColumn("block", block_of(*DOCUMENT_ORDER))
         .repartitionById(len(block_starts.value) + 1, "block")
-        .sortWithinPartitions("doc_id", F.xxhash64("text"))
+        .sortWithinPartitions(*DOCUMENT_ORDER)
         .mapInArrow(pack_block, _PIECES)
     )

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from churnlens.errors import MissingDataError
 from churnlens.functions.literals import constant
-from churnlens.llm.batches import offsets_of, slices, whole_text
-from churnlens.llm.tokenizing import document_encoder
+from churnlens.llm.batches import offsets_of, slices
+from churnlens.llm.tokenizing import DOCUMENT_ORDER, document_encoder, orderable_texts
 from churnlens.sources.folders import Folder
 
 _STORED = "doc_id bigint, part int, start_in_part bigint, n_tokens bigint, token_ids array<int>"
@@ -79,9 +79,9 @@ def write_token_files(
                 written += len(ids.values)
 
     (
-        documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", F.xxhash64("text"))
+        orderable_texts(documents)
+        .repartitionByRange(*DOCUMENT_ORDER)
+        .sortWithinPartitions(*DOCUMENT_ORDER)
         .mapInArrow(encode_part, _STORED)
         .write.options(**layout.options())
         .orc(folder)

@@ -8,10 +8,11 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from churnlens.llm.batches import PerWorker, id_lists, offsets_of, slices
+from churnlens.llm.batches import PerWorker, id_lists, offsets_of, slices, whole_text
 from churnlens.llm.word_cache import WordCache
 
 # A byte-level vocabulary spells a visible byte as itself, and the others as letters from U+0100 on.
@@ -19,6 +20,8 @@ _IS_VISIBLE = np.array([chr(byte).isprintable() and byte != ord(" ") for byte in
 _BYTE_LETTERS = np.where(_IS_VISIBLE, np.arange(256), 255 + np.cumsum(~_IS_VISIBLE)).astype("<u2")
 LINE_FEED = chr(_BYTE_LETTERS[ord("\n")])
 
+DOCUMENT_ORDER = ["doc_id", "text_hash"]
+
 _UNCACHED_BYTES = 1 << 18
 
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
@@ -98,6 +101,12 @@ def document_encoder(
     return PerWorker(spark, DocumentEncoder, definition, end_id, word_by_word)
 
 
+def orderable_texts(documents: DataFrame) -> DataFrame:
+    """Return texts with ``DOCUMENT_ORDER``, which also parts rows that share or lack an id."""
+    texts = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
+    return texts.withColumn("text_hash", F.xxhash64("text"))
+
+
 def checksums(sequences: pa.Array) -> pa.Array:
     """Return the CRC-32 of each list of ids, taken as little-endian unsigned 32-bit integers."""
     ids = sequences.flatten().to_numpy().astype("<i4", copy=False)

@@ -79,6 +79,12 @@ def test_pieces_spell_out_awkward_rows_in_order_whatever_the_partitions(spark, a
     assert rows_of(pack(corpus(spark, rows).repartition(7), settings)) == rows_of(packed)
 
 
+def test_rows_without_an_id_are_spread_over_blocks(spark):
+    nameless = corpus(spark, [(None, prose(seed, 100)) for seed in range(200)])
+    pieces = pack(nameless, Packing(block_bytes=10_000)).where("start = 0").collect()
+    assert len(pieces) == 200 and len({piece.sequence_id >> 32 for piece in pieces}) > 10
+
+
 def test_no_documents_give_no_pieces(spark):
     assert pack(corpus(spark, []), Packing()).count() == 0
 
