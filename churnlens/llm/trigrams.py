@@ -18,6 +18,7 @@ from churnlens.llm.batches import joined_bytes
 
 _MAX_CLASS = 8
 _MAX_SPELLINGS = 64
+_BYTES_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -117,14 +118,16 @@ class TrigramIndex:
 
     def __init__(self, texts: pa.Array, trigrams: Iterable[bytes]) -> None:
         data, offsets = joined_bytes(pc.ascii_lower(texts))
-        wide = data.astype(np.int32)
-        codes = wide[:-2] << 16 | wide[1:-1] << 8 | wide[2:]
-        is_wanted = np.zeros(1 << 24, bool)
+        is_wanted, postings = np.zeros(1 << 24, bool), [np.empty(0, np.int64)]
         is_wanted[[int.from_bytes(trigram) for trigram in trigrams]] = True
-        places = np.flatnonzero(is_wanted[codes])
-        holders = np.searchsorted(offsets, places, "right") - 1
-        postings = codes[places].astype(np.int64) << 32 | holders
-        self._postings = np.unique(postings[places + 3 <= offsets[holders + 1]])
+        for start in range(0, len(data), _BYTES_AT_ONCE):
+            wide = data[start : start + _BYTES_AT_ONCE + 2].astype(np.int32)
+            codes = wide[:-2] << 16 | wide[1:-1] << 8 | wide[2:]
+            places = np.flatnonzero(is_wanted[codes])
+            holders = np.searchsorted(offsets, start + places, "right") - 1
+            is_inside = start + places + 3 <= offsets[holders + 1]
+            postings.append(np.unique((codes[places].astype(np.int64) << 32 | holders)[is_inside]))
+        self._postings = np.unique(np.concatenate(postings))
         self._size = len(texts)
 
     def candidates(self, query: Query | bytes) -> np.ndarray:
