@@ -33,8 +33,8 @@ class Training:
 
     At most ``max_examples`` texts are sampled, equally many per language where there are enough,
     and each gives ``excerpt_characters`` from a random place. A tenth of them is held out to
-    calibrate scores, and to find the least score, of at least ``min_score``, from which on
-    predictions have the wanted ``precision``.
+    calibrate scores into probabilities. A text is rejected unless its score exceeds ``min_score``,
+    by default unless one language is likelier than all others together.
     """
 
     max_examples: int = 8000
@@ -43,8 +43,7 @@ class Training:
     dimensions: int = 16
     steps: int = 1200
     batch_size: int = 16
-    learning_rate: float = 1.0
-    precision: float = 0.99
+    learning_rate: float = 0.3
     min_score: float = 0.5
     seed: int = 0
 
@@ -106,7 +105,7 @@ class _Subwords:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Subword embeddings, calibrated weights per language, and the score below which it rejects."""
+    """Subword embeddings, calibrated weights per language, and the score that a text must beat."""
 
     languages: list[str]
     embeddings: np.ndarray
@@ -128,7 +127,7 @@ class _Predictor:
         best = np.array(self._model.languages, object)[chances.argmax(axis=1)]
         labels = np.where(subwords.has_letter, best, UNDETERMINED)
         scores = np.where(labels == UNDETERMINED, 0, chances.max(axis=1))
-        rejected = ~subwords.has_letter | (scores < self._model.threshold)
+        rejected = ~subwords.has_letter | (scores <= self._model.threshold)
         columns = [pa.array(labels, pa.string()), pa.array(scores), pa.array(rejected)]
         return pa.StructArray.from_arrays(columns, ["lang", "score", "rejected"])
 
@@ -200,19 +199,19 @@ def _descend(
     return embeddings, weights
 
 
-def _calibrate(logits: np.ndarray, labels: np.ndarray, settings: Training) -> tuple[float, float]:
-    """Return the factor on logits with the least held-out loss, and the score to reject below."""
+def _calibration_factor(logits: np.ndarray, labels: np.ndarray) -> float:
+    """Return the factor on the logits that gives held-out snippets the least loss.
+
+    Some snippets are quotations or boilerplate that their text's label does not describe. Their
+    share is fitted along with the factor, so that they do not flatten the scores of all others.
+    """
 
     def loss(factor: float) -> float:
-        return -np.log(_softmax(factor * logits)[np.arange(len(labels)), labels] + 1e-12).mean()
+        right = _softmax(factor * logits)[np.arange(len(labels)), labels]
+        noise = np.geomspace(1e-4, 0.5, 20)[:, None]
+        return -np.log((1 - noise) * right + noise / logits.shape[1]).mean(axis=1).max()
 
-    factor = min(np.geomspace(1 / 16, 4, 37), key=loss)
-    scores = _softmax(factor * logits).max(axis=1)
-    order = np.argsort(-scores)
-    right = np.cumsum(logits.argmax(axis=1)[order] == labels[order])
-    precise = np.flatnonzero(right >= settings.precision * np.arange(1, len(order) + 1))
-    first_rejected = np.append(scores[order], 0)[precise.max(initial=-1) + 1]
-    return float(factor), max(float(first_rejected), settings.min_score)
+    return float(min(np.geomspace(1 / 16, 4, 37), key=loss))
 
 
 def train_language_model(labelled: DataFrame, settings: Training = Training()) -> LanguageModel:
@@ -223,7 +222,7 @@ def train_language_model(labelled: DataFrame, settings: Training = Training()) -
     """
     sample = _sample(labelled, settings)
     if not sample:
-        return LanguageModel([UNDETERMINED], np.zeros((3, 1)), np.ones((1, 1)), 0.0)
+        return LanguageModel([UNDETERMINED], np.zeros((3, 1)), np.ones((1, 1)), -1.0)
     random, letters = np.random.default_rng(settings.seed), _letter_table()
     held_out = [texts[: len(texts) // 10] or texts for texts in sample.values()]
     examples = [texts[len(texts) // 10 :] for texts in sample.values()]
@@ -231,8 +230,8 @@ def train_language_model(labelled: DataFrame, settings: Training = Training()) -
 
     snippets, labels = _snippets(random, held_out, _CALIBRATION_SNIPPETS)
     logits = _Subwords(snippets, letters, settings.bucket_bits).averages(embeddings) @ weights
-    factor, threshold = _calibrate(logits, labels, settings)
-    return LanguageModel(list(sample), embeddings, factor * weights, threshold)
+    calibrated = _calibration_factor(logits, labels) * weights
+    return LanguageModel(list(sample), embeddings, calibrated, settings.min_score)
 
 
 def identify_language(spark: SparkSession, model: LanguageModel, text: Column | str) -> Column:

@@ -30,7 +30,8 @@ def examples(first_seed: int, count: int, words: int) -> list[tuple[str, str]]:
 
 
 def predict(spark, model, texts) -> list:
-    found = corpus(spark, enumerate(texts)).select("doc_id", identify_language(spark, model, "text"))
+    language = identify_language(spark, model, "text")
+    found = corpus(spark, enumerate(texts)).select("doc_id", language)
     return [answer for _, answer in sorted(found.collect())]
 
 
@@ -57,6 +58,14 @@ def test_scores_of_short_texts_are_close_to_their_accuracy(spark, model):
     assert np.mean([answer.score for answer in answers]) == pytest.approx(accuracy, abs=0.04)
 
 
+def test_wrong_labels_do_not_get_clean_texts_rejected(spark):
+    wrong = [(text, "south" if lang == "east" else "east") for text, lang in examples(500, 60, 60)]
+    model = train_language_model(labelled(spark, examples(0, 300, 60) + wrong))
+    texts, languages = zip(*examples(1000, 50, 60))
+    answers = predict(spark, model, texts)
+    assert [(answer.lang, answer.rejected) for answer in answers] == [(n, False) for n in languages]
+
+
 def test_letterless_texts_are_undetermined_and_a_foreign_script_is_rejected(spark, model):
     letterless = [None, "", " 12 + 3 = 15 🙂 ́"]
     *unknown, foreign = predict(spark, model, [*letterless, "これは全く別の文字で書かれた文です"])
