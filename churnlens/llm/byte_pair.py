@@ -175,3 +175,13 @@ class BytePairCodec:
                     yield decoder.get().decode(sequences[rows])
 
         return join_tokens.asNondeterministic()(ids)
+
+    def round_trip(self, text: Column | str) -> Column:
+        """Return a text's ``ids`` and the bytes ``decoded`` from them, both by one worker."""
+        encoder, decoder = self._encoder, self._decoder
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = encoder.get().encode(texts)
+            return pa.StructArray.from_arrays([ids, decoder.get().decode(ids)], ["ids", "decoded"])
+
+        return map_texts(text, there_and_back, "struct<ids array<int>, decoded binary>")

@@ -25,11 +25,12 @@ def byte_pair_round_trip(
     """Encode every document and decode it again, returning hashes of the ids and of the bytes."""
     codec = BytePairCodec(spark, tokenizer_path("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
     documents = spread(read_corpus_table(spark, data_dir, "documents"))
-    return documents.select("doc_id", codec.encode("text").alias("ids")).select(
+    ids = F.col("coded.ids")
+    return documents.select("doc_id", codec.round_trip("text").alias("coded")).select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.size(ids).cast("bigint").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", ids.cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 
