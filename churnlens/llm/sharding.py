@@ -62,7 +62,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
 
     No value is looked at, so nulls and repeated rows are placed like any others, and no rows give
     no rows. Columns of the two names are replaced. A seed repeats its order for the same input
-    partitions. Each shard is permuted in many buckets of random keys, never in one task.
+    partitions. Each partition of the result holds consecutive slots of one shard, in order.
     """
     if not 1 <= shards <= MAX_MATRIX_ENTRIES:
         raise InvalidInputError(f"There must be 1 to {MAX_MATRIX_ENTRIES:,} shards.")
@@ -81,24 +81,22 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     route_table = constant_rows(spark, routes, {"source": "int", "ends": "array<bigint>"})
 
     position = F.col("place").bitwiseAND((1 << _POSITION_BITS) - 1)
-    key = F.xxhash64("place", F.lit(seed))
-    bucket_bits = math.ceil(8 * shuffle_partitions(spark) / shards).bit_length()
-    routed = permuted.join(F.broadcast(route_table), "source").select(
-        "row",
-        "place",
-        F.size(F.filter("ends", lambda end: end <= position)).alias("shard"),
-        F.shiftrightunsigned(key, 64 - bucket_bits).alias("bucket"),
+    shard = F.size(F.filter("ends", lambda end: end <= position))
+    key, buckets = F.xxhash64("place", F.lit(seed)), math.ceil(shuffle_partitions(spark) / shards)
+    routed = (
+        permuted.join(F.broadcast(route_table), "source")
+        .select("row", "place", shard.alias("shard"))
+        .withColumn("bucket", (F.col("shard") * buckets + F.pmod(key, buckets)).cast("int"))
     )
 
-    earlier = Window.partitionBy("shard").orderBy("bucket")
-    first_slots = (
-        routed.groupBy("shard", "bucket")
-        .count()
-        .select("shard", "bucket", (F.sum("count").over(earlier) - F.col("count")).alias("first"))
-    )
-    in_bucket = F.row_number().over(Window.partitionBy("shard", "bucket").orderBy(key, "place"))
-    placed = routed.join(F.broadcast(first_slots), ["shard", "bucket"]).select(
-        "row", "shard", (F.col("first") + in_bucket - 1).alias("slot")
+    so_far = F.sum("count").over(Window.partitionBy("shard").orderBy("bucket"))
+    bucket_sizes = routed.groupBy("shard", "bucket").count()
+    first_slots = bucket_sizes.select("bucket", (so_far - F.col("count")).alias("first"))
+    in_bucket = F.row_number().over(Window.partitionBy("bucket").orderBy(key, "place"))
+    placed = (
+        routed.repartitionById(shards * buckets, "bucket")
+        .join(F.broadcast(first_slots), "bucket")
+        .select("row", "shard", (F.col("first") + in_bucket - 1).alias("slot"))
     )
     row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
     return placed.select(row.alias("row")).select("row.*")
