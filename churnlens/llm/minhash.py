@@ -17,7 +17,7 @@ from churnlens.llm.shingles import shingle_hashes
 
 # A signature keeps the low 16 bits of each minimum; two minima collide once in 65,536 times.
 _VALUE = np.dtype(">u2")
-_SHINGLES_AT_ONCE = 512
+_SHINGLES_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -41,15 +41,15 @@ class MinHash:
 
 
 def _least_hashes(text: bytes, words: int, factors: np.ndarray, addends: np.ndarray) -> bytes:
-    """Minimise ``(a * x + b) mod 2**64 div 2**32``, a strongly universal family on 32-bit keys."""
-    least = np.full(len(factors), np.iinfo(np.uint64).max)
+    """Minimise each ``(a * x + b) mod 2**32``: for odd ``a``, universal hashes that permute."""
+    least = np.full(len(factors), np.iinfo(np.uint32).max, np.uint32)
     for hashes in shingle_hashes(text, words):
-        keys = hashes >> np.uint64(32)
+        keys = hashes.astype(np.uint32)
         for start in range(0, len(keys), _SHINGLES_AT_ONCE):
-            permuted = keys[start : start + _SHINGLES_AT_ONCE, None] * factors
+            permuted = factors * keys[start : start + _SHINGLES_AT_ONCE]
             permuted += addends
-            np.minimum(least, permuted.min(axis=0), out=least)
-    return (least >> np.uint64(32)).astype(_VALUE).tobytes()
+            np.minimum(least, permuted.min(axis=1), out=least)
+    return least.astype(_VALUE).tobytes()
 
 
 def signatures(*texts: Column | str, settings: MinHash = MinHash()) -> Column:
@@ -59,7 +59,8 @@ def signatures(*texts: Column | str, settings: MinHash = MinHash()) -> Column:
     wordless texts share one signature.
     """
     random = np.random.default_rng(settings.seed)
-    factors, addends = random.integers(0, 2**64, (2, settings.permutations), np.uint64)
+    factors, addends = random.integers(0, 2**32, (2, settings.permutations, 1), np.uint32)
+    factors |= 1
 
     @F.arrow_udf("array<binary>")
     def sign(rows: pa.Array) -> pa.Array:
