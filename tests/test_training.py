@@ -130,7 +130,8 @@ def test_the_production_model_is_accurate_recorded_and_promoted(
     assert [versions[number].stage for number in (4, 5, 6, 7)] == ["archived"] * 3 + ["production"]
     run = versions[7]
     assert (run.trees, run.feature_count, len(run.input_examples)) == (250, 18, 3)
-    seen = {name: sorted({*sum(rows_of(training_rows, name), ())}) for name in CATEGORICAL_FEATURES}
+    train = stratified_split(training_rows).where("split = 'train'").collect()
+    seen = {name: sorted({row[name] for row in train}) for name in CATEGORICAL_FEATURES}
     assert json.loads(run.preparation)["categories"] == seen
     assert run.row_counts == {split: len(pairs) for split, pairs in judged.items()}
     for split in ("valid", "test"):
