@@ -77,9 +77,14 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def checkpointed_keys(keys: DataFrame) -> DataFrame:
+    """Checkpoint a frame of a few numbers per row, to be read back by one wave of tasks."""
+    return checkpointed(keys).coalesce(keys.sparkSession.sparkContext.defaultParallelism)
+
+
 def broadcast_if_small(keys: DataFrame) -> DataFrame:
     """Checkpoint a frame of a few numbers per row, and broadcast it only if its count allows."""
-    keys = checkpointed(keys)
+    keys = checkpointed_keys(keys)
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_ROWS else keys
 
 
