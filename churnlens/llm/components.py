@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.session import checkpointed
+from churnlens.session import broadcast_if_small, checkpointed_keys
 
 
 def _edges(frame: DataFrame, one: Column | str, other: Column | str) -> DataFrame:
     ends = frame.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    return checkpointed(ends.where(F.col("high") != F.col("low")).distinct())
+    return checkpointed_keys(ends.where(F.col("high") != F.col("low")).distinct())
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,19 +17,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns of nodes. Each round takes a node's least neighbour as its parent,
     points the node at its grandparent and hands its other edges to the parents, so that paths
     halve and edges never multiply, until only stars are left. Parents are aggregated on the map
-    side, and both sides of each join are checkpoints, so adaptive execution can split a hub.
+    side. If they are too many to broadcast, adaptive execution splits a hub in the joins.
     """
     edges = _edges(links, *links.columns)
     while True:
         ends = F.stack(F.lit(2), "high", "low", "low", F.lit(None)).alias("node", "below")
-        parents = checkpointed(
+        parents = broadcast_if_small(
             edges.select(ends)
             .groupBy("node")
             .agg(F.min("below").alias("parent"), F.count("*").alias("degree"))
             .where(F.col("parent").isNotNull())
         )
         if parents.where(F.col("degree") > 1).isEmpty():
-            return parents.select("node", F.col("parent").alias("root"))
+            return edges.toDF("node", "root")
 
         lifted = edges
         for end in ("high", "low"):

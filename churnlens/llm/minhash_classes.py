@@ -13,7 +13,7 @@ from churnlens.llm import minhash
 from churnlens.llm.batches import checkpointed_in_slices, whole_text
 from churnlens.llm.components import connected_components
 from churnlens.llm.minhash import MinHash
-from churnlens.session import broadcast_if_small, checkpointed
+from churnlens.session import broadcast_if_small, checkpointed_keys
 
 CROWDED_BUCKET = 16
 
@@ -37,7 +37,7 @@ def _bucket_members(distinct: DataFrame, settings: MinHash) -> DataFrame:
         .withColumn("sketch", minhash.sketch("signature", settings))
         .drop("signature")
     )
-    return checkpointed(texts).withColumn("bucket", F.explode("buckets")).drop("buckets")
+    return checkpointed_keys(texts).withColumn("bucket", F.explode("buckets")).drop("buckets")
 
 
 def _pair() -> list[Column]:
@@ -49,7 +49,7 @@ def _pairs_with_centres(entries: DataFrame, may_link: Column) -> DataFrame:
     centre = F.max(F.struct("company", *entries.drop("company", "bucket").columns)).alias("b")
     return (
         entries.select("bucket", F.struct("*").alias("a"))
-        .join(checkpointed(entries.groupBy("bucket").agg(centre)), "bucket")
+        .join(checkpointed_keys(entries.groupBy("bucket").agg(centre)), "bucket")
         .where((F.col("a.doc_id") != F.col("b.doc_id")) & may_link)
         .select(*_pair())
     )
@@ -70,7 +70,7 @@ def _in_mixed_buckets(entries: DataFrame, roots: DataFrame) -> DataFrame:
         )
         .where(F.col("classes") > 1)
     )
-    return checkpointed(entries.join(broadcast_if_small(mixed.drop("classes")), "bucket"))
+    return checkpointed_keys(entries.join(broadcast_if_small(mixed.drop("classes")), "bucket"))
 
 
 def _pairs_across_classes(mixed: DataFrame, may_link: Column) -> DataFrame:
@@ -109,8 +109,8 @@ def _rare_shingles(texts: DataFrame, settings: MinHash) -> DataFrame:
     uses = held.groupBy("bucket").agg(F.count("*").alias("uses"), F.min(size).alias("least_size"))
     rare_first = F.sort_array(F.collect_set(F.struct("uses", "bucket", "least_size")))
     smallest_partner = F.greatest("least_size", settings.threshold * size)
-    return checkpointed(
-        held.join(checkpointed(uses.where(F.col("uses") > 1)), "bucket")
+    return checkpointed_keys(
+        held.join(checkpointed_keys(uses.where(F.col("uses") > 1)), "bucket")
         .groupBy("owner", size)
         .agg(rare_first.alias("shared"), (F.sum("uses") / size).alias("company"))
         .select("*", F.posexplode(F.reverse("shared")).alias("after", "shingle"))
@@ -138,10 +138,10 @@ def _link_classes(members: DataFrame, documents: DataFrame, settings: MinHash) -
     is_close = minhash.may_be_close(F.col("a.sketch"), F.col("b.sketch"), settings)
     sizes = F.col("a.size"), F.col("b.size")
     can_overlap = _suffices(F.least("a.remains", "b.remains"), *sizes, settings)
-    tried = checkpointed(_pairs_with_centres(members, is_close).distinct())
+    tried = checkpointed_keys(_pairs_with_centres(members, is_close).distinct())
 
     def links(pairs: DataFrame) -> DataFrame:
-        return _verified(checkpointed(pairs.subtract(tried)), documents, settings)
+        return _verified(checkpointed_keys(pairs.subtract(tried)), documents, settings)
 
     roots = connected_components(_verified(tried, documents, settings))
     mixed, is_crowded = _in_mixed_buckets(members, roots), F.col("members") > CROWDED_BUCKET
