@@ -2,17 +2,20 @@
 
 The corpus is cut into blocks of consecutive ids by the running size of its texts, so the result
 does not depend on files, partitions or the cluster. Each block is packed optimally by one task.
+Only a row whose repeats fill several blocks is dealt to them partition by partition.
 """
 
 import re
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -102,12 +105,43 @@ def _order_keys(doc_ids: pa.Array, text_hashes: pa.Array) -> np.ndarray:
 
 
 def _block_starts(texts: DataFrame, block_bytes: int) -> np.ndarray:
-    """Return the first key of each block but the first; there are at most ``MAX_BLOCKS``."""
-    sizes = texts.groupBy(DOCUMENT_ORDER).agg(F.sum(F.octet_length("text") + 1).alias("size"))
+    """Return the first key of each block but the first; there are at most ``MAX_BLOCKS``.
+
+    A key is listed once for each block that its rows reach into, but not more often than it has
+    rows.
+    """
+    sizes = texts.groupBy(DOCUMENT_ORDER).agg(
+        F.sum(F.octet_length("text") + 1).alias("size"), F.count("*").alias("rows")
+    )
     block_size = F.greatest(F.lit(block_bytes), F.ceil(F.col("total_size") / MAX_BLOCKS))
-    fills_a_block = F.col("running_size") % block_size < F.col("size")
-    firsts = running_sums(sizes, [], DOCUMENT_ORDER, ["size"]).where(fills_a_block)
-    return np.sort(_order_keys(*firsts.select(DOCUMENT_ORDER).toArrow().columns))
+    reached = F.ceil((F.col("size") - F.col("running_size") % block_size) / block_size)
+    firsts = (
+        running_sums(sizes, [], DOCUMENT_ORDER, ["size"])
+        .where(reached > 0)
+        .select(*DOCUMENT_ORDER, F.least(reached, "rows").alias("blocks"))
+    )
+    *keys, blocks = firsts.toArrow().columns
+    return np.sort(np.repeat(_order_keys(*keys), blocks.to_numpy()))
+
+
+def _block_number(starts: Broadcast) -> Column:
+    """Return each row's block. Rows whose key starts several blocks go to each of them in turn.
+
+    Such rows are equal, so a task that runs again sends the same ones in whatever order it reads.
+    """
+
+    @F.arrow_udf("int")
+    def look_up(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        turns = defaultdict(lambda: count(TaskContext.get().partitionId()))
+        for doc_ids, text_hashes in batches:
+            keys = _order_keys(doc_ids, text_hashes)
+            blocks = np.searchsorted(starts.value, keys, "right")
+            choices = blocks - np.searchsorted(starts.value, keys, "left")
+            for row in np.flatnonzero(choices > 1):
+                blocks[row] -= next(turns[blocks[row]]) % choices[row]
+            yield pa.array(blocks, pa.int32())
+
+    return look_up(*DOCUMENT_ORDER)
 
 
 def _pieces(
@@ -151,11 +185,6 @@ def pack_documents(
     vocabulary = Tokenizer.from_file(tokenizer_file).get_vocab()
     closing_ids = [number for token, number in vocabulary.items() if _SENTENCE_END.search(token)]
 
-    @F.arrow_udf("int")
-    def block_of(doc_ids: pa.Array, text_hashes: pa.Array) -> pa.Array:
-        keys = _order_keys(doc_ids, text_hashes)
-        return pa.array(np.searchsorted(block_starts.value, keys, "right"), pa.int32())
-
     def pack_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         doc_ids, lengths, runs = [], [], []
         for batch in batches:
@@ -173,7 +202,7 @@ def pack_documents(
             yield from _pieces(block, pa.array(doc_ids, pa.int64()), offsets, ids, cuts)
 
     return (
-        texts.withColumn("block", block_of(*DOCUMENT_ORDER))
+        texts.withColumn("block", _block_number(block_starts))
         .repartitionById(len(block_starts.value) + 1, "block")
         .sortWithinPartitions(*DOCUMENT_ORDER)
         .mapInArrow(pack_block, _PIECES)

@@ -1,6 +1,7 @@
 """Packing: optimal cuts against exhaustive search, and pieces that spell out every document."""
 
 import random
+from collections import Counter
 from itertools import chain, combinations, groupby, pairwise
 
 import numpy as np
@@ -85,6 +86,17 @@ def test_rows_without_an_id_are_spread_over_blocks(spark):
     assert len(pieces) == 200 and len({piece.sequence_id >> 32 for piece in pieces}) > 10
 
 
+@pytest.mark.parametrize("doc_id", [None, 5])
+def test_the_repeats_of_one_row_are_spread_over_blocks(spark, as_if_large, doc_id):
+    rows = [*[(doc_id, "Nineteen characters")] * 5000, (6, "After."), (7, "Last.")]
+    packed = pack(corpus(spark, rows), Packing(block_bytes=10_000))
+    pieces = packed.orderBy("sequence_id", "offset").collect()
+    ids = library_ids(PACKING_TOKENIZER, [text for _, text in rows])
+    assert [*chain.from_iterable(piece.token_ids for piece in pieces)] == [*chain(*ids)]
+    per_block = Counter(piece.sequence_id >> 32 for piece in pieces if piece.start == 0)
+    assert len(per_block) == 10 and max(per_block.values()) < 520
+
+
 def test_no_documents_give_no_pieces(spark):
     assert pack(corpus(spark, []), Packing()).count() == 0
 
