@@ -78,9 +78,11 @@ def write_token_files(
                 )
                 written += len(ids.values)
 
+    # The source partition lets a file end among the repeats of one row, however many they are.
     (
         orderable_texts(documents)
-        .repartitionByRange(*DOCUMENT_ORDER)
+        .withColumn("source", F.spark_partition_id())
+        .repartitionByRange(*DOCUMENT_ORDER, "source")
         .sortWithinPartitions(*DOCUMENT_ORDER)
         .mapInArrow(encode_part, _STORED)
         .write.options(**layout.options())

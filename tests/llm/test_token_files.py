@@ -56,6 +56,15 @@ def test_a_tokenizer_of_another_build_sees_whole_texts(spark, tmp_path):
     assert encoder.encode(pa.array(texts)).to_pylist() == expected
 
 
+def test_the_repeats_of_one_row_are_spread_over_files(spark, as_if_large, tmp_path):
+    folder, (ids,) = tmp_path / "tokens", library_ids(TOKENIZER, ["again and again"])
+    repeats = corpus(spark, [(5, "again and again")] * 4000).repartition(8)
+    write_token_files(repeats, str(folder), tokenizer_path(TOKENIZER), END_ID)
+    expected = [(5, number * len(ids), len(ids), ids) for number in range(4000)]
+    assert_rows(read_token_files(spark, str(folder)), expected)
+    assert max(orc.ORCFile(path).nrows for path in folder.glob("*.orc")) <= 1500
+
+
 def test_awkward_rows_come_back_in_order_of_their_ids(spark, as_if_large, tmp_path):
     rows = [(None, "no id"), (-5, "twice"), (-5, "twice"), *enumerate(AWKWARD_TEXTS)]
     folder, ids = str(tmp_path / "tokens"), library_ids(TOKENIZER, [text for _, text in rows])
