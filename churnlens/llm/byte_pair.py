@@ -6,6 +6,7 @@ of words, and gives the ids that ``tiktoken`` gives for the same ranks without s
 
 import base64
 import heapq
+import re
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
@@ -25,6 +26,20 @@ from churnlens.llm.word_cache import WordCache
 # The usual split pattern of byte-level BPE: contractions, letters, digits, symbols, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits that are newer than Unicode 16, by whose classes tiktoken splits texts.
+_NEWER_CODE_POINTS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F
+    12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2
+    18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF
+    1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E
+    2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER_CHARACTER = re.compile(
+    "[" + re.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _NEWER_CODE_POINTS) + "]"
+)
+_NEVER_ASSIGNED = "\uffff"
+
 # The recursion costs the square of a word's length, so longer words follow its rule on a heap.
 LONGEST_RECURSIVE_WORD = 256
 
@@ -42,6 +57,17 @@ def read_ranks(content: bytes) -> dict[bytes, int]:
     return ranks
 
 
+def split_texts(texts: list[str], pattern: str) -> list[list[str]]:
+    """Return each text's matches, taking characters newer than Unicode 16 as unassigned."""
+    matches_in = regex.compile(pattern).finditer
+
+    def split(text: str) -> list[str]:
+        masked = text if text.isascii() else _NEWER_CHARACTER.sub(_NEVER_ASSIGNED, text)
+        return [text[hit.start() : hit.end()] for hit in matches_in(masked)]
+
+    return list(map(split, texts))
+
+
 def _database(name: str, rows: pa.Table) -> duckdb.DuckDBPyConnection:
     """Open a private in-memory database with one table, on the task's one core."""
     database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
@@ -89,7 +115,7 @@ class _Encoder:
     def __init__(self, content: bytes, pattern: str) -> None:
         self._ranks = read_ranks(content)
         self._byte_ids = np.array([self._ranks[bytes([byte])] for byte in range(256)], np.int32)
-        self._pattern = regex.compile(pattern)
+        self._pattern = pattern
         self._database = _database("merges", _merge_table(self._ranks))
         self._cache = WordCache() if pattern == SPLIT_PATTERN else None
 
@@ -97,7 +123,7 @@ class _Encoder:
         return self._cache.encode(texts, self._encode) if self._cache else self._encode(texts)
 
     def _encode(self, texts: pa.Array) -> pa.ListArray:
-        matches = [[hit[0] for hit in self._pattern.finditer(text)] for text in texts.to_pylist()]
+        matches = split_texts(texts.to_pylist(), self._pattern)
         coded = pa.array(list(chain.from_iterable(matches)), pa.binary()).dictionary_encode()
         per_match = self._encode_words(coded.dictionary.to_pylist()).take(coded.indices)
         offsets = offsets_of([len(found) for found in matches])

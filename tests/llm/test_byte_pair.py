@@ -14,7 +14,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from churnlens.errors import InvalidInputError
-from churnlens.llm.byte_pair import LONGEST_RECURSIVE_WORD, SPLIT_PATTERN, BytePairCodec, read_ranks
+from churnlens.llm.byte_pair import (
+    LONGEST_RECURSIVE_WORD,
+    SPLIT_PATTERN,
+    BytePairCodec,
+    read_ranks,
+    split_texts,
+)
 from churnlens.llm.corpus import tokenizer_path
 from churnlens.llm.queries import byte_pair_round_trip
 from churnlens.llm.word_cache import WordCache
@@ -46,6 +52,19 @@ def test_awkward_and_repeated_texts_get_the_ids_of_tiktoken(spark, rank_file):
     assert_round_trip(spark, rank_file, [*AWKWARD_TEXTS, "one", every_character, " " * 50_000])
 
 
+@pytest.mark.parametrize("pattern", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_code_point_is_in_the_class_that_tiktoken_gives_it(rank_file, pattern):
+    text = "".join(chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000)
+    encoding = library(rank_file, pattern)
+    expected = encoding.decode(encoding.encode_ordinary(text))
+    assert set(split_texts([text], pattern)[0]) ^ set(expected) == set()
+
+
+def test_letters_and_digits_newer_than_unicode_16_split_as_symbols(spark, rank_file):
+    newer = "\u088f\U00011de0\U000323b0"
+    assert_round_trip(spark, rank_file, [f"a{one}'s 1{one}2 {one}'ll" for one in newer])
+
+
 def test_overlapping_pairs_and_disordered_ranks_merge_leftmost_first(spark, tmp_path):
     draw = random.Random(1)
     longer = [bytes(word) for size in range(2, 6) for word in product(b"ab", repeat=size)]
