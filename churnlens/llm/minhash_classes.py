@@ -171,6 +171,9 @@ def with_duplicate_classes(
     cheap to read again. Rows that share an id share a class, and rows without an id have none.
     """
     known = signed.where(F.col("doc_id").isNotNull()).select("doc_id", "signature", "text_digest")
+    if not known.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
+        # Texts are fetched by id, so the repeats of two linked rows would multiply.
+        known, documents = known.distinct(), documents.select("doc_id", "text").distinct()
     repeated = (
         known.groupBy("text_digest")
         .agg(F.min("doc_id").alias("original"), F.max("doc_id").alias("last"))

@@ -76,6 +76,20 @@ def test_a_cloud_of_near_copies_needs_few_verifications_per_text(spark, monkeypa
     assert sum(verified) < 10 * len(texts)
 
 
+def test_the_repeats_of_two_linked_rows_are_verified_once(spark, monkeypatch):
+    links, verify = [], minhash_classes._verified
+
+    def recording(*arguments):
+        links.append(verify(*arguments))
+        return links[-1]
+
+    monkeypatch.setattr(minhash_classes, "_verified", recording)
+    text = prose(6, 100)
+    found = near_duplicate_classes(corpus(spark, [(1, text), (2, f"{text} more")] * 200))
+    assert_rows(found.groupBy("doc_id", "class_id").count(), [(1, 1, 200), (2, 1, 200)])
+    assert sum(some.count() for some in links) == 1
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     words = prose(4, 104).split()
     rows = [(1, " ".join(words)), (2, " ".join(words[:84])), (3, " ".join(words[21:]))]
