@@ -1,18 +1,20 @@
 """Whether a score of 0.7 means that seven in ten leave, and how to make it so."""
 
 from collections.abc import Sequence
+from itertools import cycle
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
 
+from churnlens.errors import InvalidInputError
 from churnlens.operators.evaluation import counts_by_score, outcome_counts, steps_reached
-from churnlens.operators.ordered import BLOCK, block_per_task, in_blocks
+from churnlens.operators.ordered import BLOCK, as_of_join, numbered
 from churnlens.session import checkpointed
 
 BINS = 10
+POOLS_PER_BLOCK = 500_000
 
 
 def calibration_table(judged: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -31,43 +33,46 @@ def calibration_table(judged: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _pool_adjacent_violators(points: pd.DataFrame) -> pd.DataFrame:
-    """Merge neighbours until churn rates rise strictly; ``pool`` is a pool's lowest probability."""
-    points = points.sort_values("churn_probability")
-    starts = np.arange(len(points))
-    counts = points[["churners", "predictions"]].to_numpy()
+def _pool_adjacent_violators(pools: pd.DataFrame) -> pd.DataFrame:
+    """Merge neighbours until churn rates rise strictly; a pool keeps its lowest probability."""
+    pools = pools.sort_values("churn_probability").drop(columns=BLOCK)
+    starts = np.arange(len(pools))
+    counts = pools[["churners", "predictions"]].to_numpy()
     while True:
         rates = counts[:, 0] / counts[:, 1]
         rising = np.flatnonzero(np.diff(rates, prepend=-1.0) > 0)
         if len(rising) == len(starts):
-            break
+            return pools.iloc[starts].assign(churners=counts[:, 0], predictions=counts[:, 1])
         starts, counts = starts[rising], np.add.reduceat(counts, rising)
-    lowest = points["churn_probability"].to_numpy()[starts]
-    return points.assign(pool=np.repeat(lowest, np.diff(starts, append=len(points))))
 
 
-def _pooled(points: DataFrame, keys: Sequence[str]) -> DataFrame:
-    schema = StructType(list(points.schema)).add("pool", DoubleType())
-    return points.groupBy(*keys).applyInPandas(_pool_adjacent_violators, schema)
+def _pooled_in_blocks(pools: DataFrame, keys: Sequence[str], size: int, shift: int) -> DataFrame:
+    """Pool within blocks of ``size`` neighbours, of which the first is ``shift`` shorter."""
+    placed = numbered(pools, [*keys, "churn_probability"], "_place")
+    blocks = placed.withColumn(BLOCK, F.floor((F.col("_place") - 1 + shift) / size)).drop("_place")
+    return checkpointed(
+        blocks.groupBy(*keys, BLOCK).applyInPandas(_pool_adjacent_violators, pools.schema)
+    )
 
 
-def isotonic_calibration(judged: DataFrame, keys: Sequence[str]) -> DataFrame:
+def isotonic_calibration(
+    judged: DataFrame, keys: Sequence[str], block_size: int = POOLS_PER_BLOCK
+) -> DataFrame:
     """Fit, per group, the non-decreasing map from score to churn rate with least squared error.
 
-    Violating neighbours may be pooled in any order, so each block of scores is pooled in its own
-    task and then the blocks' pools are pooled again. A block leaves few of them, since their rates
-    are distinct fractions: at worst about the two-thirds power of its predictions.
+    Violating neighbours may be pooled in any order. So each round pools blocks of ``block_size``
+    neighbours, whose edges lie in the middle of those of the round before, until one block held
+    everything or two rounds merged nothing. The block size changes no result.
     """
-    sums = [F.sum("churners").alias("churners"), F.sum("predictions").alias("predictions")]
-    blocks = in_blocks(counts_by_score(judged, keys), [*keys, "churn_probability"])
-    points = checkpointed(_pooled(block_per_task(blocks), [*keys, BLOCK]))
-
-    pools = points.groupBy(*keys, F.col("pool").alias("churn_probability")).agg(*sums)
-    run = Window.partitionBy(*keys, "pool")
-    rate = F.sum("churners").over(run) / F.sum("predictions").over(run)
-    by_pool = (
-        _pooled(pools, keys)
-        .withColumn("calibrated_probability", rate)
-        .select(*keys, F.col("churn_probability").alias("pool"), "calibrated_probability")
-    )
-    return points.join(by_pool, [*keys, "pool"]).drop("pool", BLOCK)
+    if block_size < 2:
+        raise InvalidInputError("A block must hold at least two neighbours.")
+    pools = points = checkpointed(counts_by_score(judged, keys))
+    count, idle_rounds = points.count(), 0
+    for shift in cycle((0, block_size // 2)):
+        pools = _pooled_in_blocks(pools, keys, block_size, shift)
+        before, count = count, pools.count()
+        idle_rounds = idle_rounds + 1 if count == before else 0
+        if before + shift <= block_size or idle_rounds == 2:
+            break
+    rate = F.col("churners") / F.col("predictions")
+    return as_of_join(points, pools, keys, "churn_probability", rate, "calibrated_probability")

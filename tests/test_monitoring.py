@@ -9,7 +9,7 @@ from datetime import date
 import pytest
 
 from churnlens.jobs.summaries import summarise_listeners
-from churnlens.operators.calibration import calibration_table, isotonic_calibration
+from churnlens.operators.calibration import POOLS_PER_BLOCK, calibration_table, isotonic_calibration
 from churnlens.operators.drift import feature_drift, score_drift
 from churnlens.operators.evaluation import lift_by_decile, ranking_quality, threshold_sweep
 from churnlens.operators.predictions import judged_predictions
@@ -79,7 +79,8 @@ def test_few_predictions_skip_deciles_and_lift_needs_a_churner(spark):
     )
 
 
-def test_recalibration_equals_the_max_min_formula(spark, as_if_large):
+@pytest.mark.parametrize("block_size", [POOLS_PER_BLOCK, 6])
+def test_recalibration_equals_the_max_min_formula(spark, as_if_large, block_size):
     versions = {"noisy": JUDGED, "reversed": [(score, int(score < 0.3)) for score in SCORES]}
     expected = []
     for name, pairs in versions.items():
@@ -94,7 +95,7 @@ def test_recalibration_equals_the_max_min_formula(spark, as_if_large):
             )
             counts = rows[place + 1] - rows[place], left[place + 1] - left[place]
             expected.append((name, score, *counts, rate))
-    assert_rows(isotonic_calibration(judged(spark, **versions), ["version"]), expected)
+    assert_rows(isotonic_calibration(judged(spark, **versions), ["version"], block_size), expected)
 
 
 def test_score_drift_is_the_largest_gap_between_shares(spark, as_if_large):
