@@ -2,21 +2,23 @@
 
 A line's hidden state is its speaker's role and whether it opens a turn with a marker, opens one
 without, or continues one. The model is counted from all labelled transcripts by a Spark
-aggregation, has a fixed size, and decodes each transcript by Viterbi without any shuffle.
+aggregation, has a fixed size, and decodes each transcript by Viterbi without any shuffle. A task
+works on the lines of many transcripts at once, since array code is slow on a few lines at a time.
 """
 
 import re
 import zlib
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.llm.batches import map_texts, offsets_of, whole_text
+from churnlens.llm.batches import map_texts, offsets_of, slices, whole_text
 
 ROLES = ("user", "assistant", "system", "tool")
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
@@ -34,63 +36,119 @@ _SHAPES = (
     rf"<{_NAME}>",
 )
 _MARKER = re.compile(rf"(?:\[\d\d?:\d\d(?::\d\d)?\] )?(?:{'|'.join(_SHAPES)}) ?")
-_LINE_BREAK = re.compile(r"\r?\n")
+_BLANK = -1
+_ENDINGS = {"": _BLANK, ".": 1, "?": 2, "!": 3, ":": 4}
 
 # Each feature of a line, and how many values it has.
 _FEATURES = {"name": 4096, "speaker": 5, "layout": 24, "length": 12, "ending": 5, "is_last": 2}
 _FEATURE_STARTS = offsets_of(list(_FEATURES.values()))
 # No feature makes a state less likely than this, compared with the state that it favours most.
 _DOUBT = 0.002
-_TURN = pa.struct({"role": pa.string(), "text": pa.string()})
+# A line takes some hundred bytes of arrays however short it is, so slices are kept small.
+_SLICE_BYTES = 1 << 20
 
 
 class _Lines:
-    """A transcript's lines, and the features of those that are not blank."""
+    """The lines of some transcripts in one run, and the features of those that are not blank.
 
-    def __init__(self, transcript: str) -> None:
-        self.texts = _LINE_BREAK.split(transcript)
-        self.numbers = [number for number, text in enumerate(self.texts) if text.strip()]
-        self.markers = [_MARKER.match(self.texts[number]) for number in self.numbers]
+    ``bounds`` tells where each transcript starts among all lines, ``offsets`` among the latter.
+    """
+
+    def __init__(self, transcripts: Sequence[str]) -> None:
+        split = [transcript.replace("\r\n", "\n").split("\n") for transcript in transcripts]
+        self.texts = [text for texts in split for text in texts]
+        self.bounds = offsets_of([len(texts) for texts in split])
+        endings = np.array([_ENDINGS.get(text.rstrip()[-1:], 0) for text in self.texts], np.int64)
+        self.numbers = np.flatnonzero(endings != _BLANK)
+        self.offsets = np.searchsorted(self.numbers, self.bounds)
+        self.owners = np.repeat(np.arange(len(split)), np.diff(self.offsets))
+        self.is_first = np.diff(self.owners, prepend=-1) != 0
+        self._endings = endings[self.numbers]
+        self._filled = [self.texts[number] for number in self.numbers.tolist()]
+        self.markers = list(map(_MARKER.match, self._filled))
+        self.has_marker = np.fromiter(map(bool, self.markers), bool)
 
     def features(self) -> np.ndarray:
-        """Return for each line the column of each of its features' values.
+        """Return for each line the column of each of its features' values."""
+        first = self.offsets[self.owners]
+        fences = offsets_of([text.count("```") if "`" in text else 0 for text in self._filled])
+        in_fence = (fences[:-1] - fences[first]) % 2
+        name, speaker, kind = self._marker_features(in_fence).T
+        is_last = np.diff(self.owners, append=-1) != 0
+        after_gap = self.is_first | (np.diff(self.numbers, prepend=0) > 1)
+        layout = 8 * kind + 4 * self.has_marker[first] + 2 * in_fence + after_gap
+        _, bits = np.frexp(np.fromiter(map(len, self._filled), float))
+        values = name, speaker, layout, np.minimum(bits, 11), self._endings, is_last
+        return np.column_stack(values) + _FEATURE_STARTS[:-1]
+
+    def _marker_features(self, in_fence: np.ndarray) -> np.ndarray:
+        """Return the name, the speaker and the kind of each line's marker; 0 where it has none.
 
         A marker is regular if it has the shape of the transcript's first. ``speaker`` tells if it
         names the first, the second, a later or the same speaker, which needs no known name.
         """
-        regular = next((marker.lastindex for marker in self.markers if marker), None)
-        opens_with_marker = any(self.markers[:1])
-        speakers, speaking, in_fence, previous, rows = {}, None, False, -2, []
-        for number, marker in zip(self.numbers, self.markers):
-            text, name, speaker, kind = self.texts[number], 0, 0, 0
-            if marker:
-                label = marker[marker.lastindex].lower()
-                name = 1 + zlib.crc32(label.encode()) % (_FEATURES["name"] - 1)
-                kind = 1 + (marker.lastindex == regular)
-                if marker.lastindex == regular and not in_fence:
-                    place = min(speakers.setdefault(label, len(speakers) + 1), 3)
-                    speaker, speaking = 4 if label == speaking else place, label
-            layout = 8 * kind + 4 * opens_with_marker + 2 * in_fence + (number > previous + 1)
-            length, ending = min(len(text).bit_length(), 11), 1 + ".?!:".find(text.rstrip()[-1])
-            rows.append((name, speaker, layout, length, ending, number == self.numbers[-1]))
-            in_fence ^= text.count("```") % 2 == 1
-            previous = number
-        return np.array(rows, np.int64).reshape(-1, len(_FEATURES)) + _FEATURE_STARTS[:-1]
-
-
-def viterbi(start: np.ndarray, transitions: np.ndarray, emissions: np.ndarray) -> list[int]:
-    """Return the likeliest states, from log probabilities; ties go to the lower state."""
+        marked, current, rows = self.has_marker, None, []
+        owners, fenced = self.owners[marked].tolist(), in_fence[marked].tolist()
+        for marker, owner, is_fenced in zip(filter(None, self.markers), owners, fenced):
+            shape, speaker = marker.lastindex, 0
+            if owner != current:
+                current, regular, speakers, speaking = owner, shape, {}, None
+            label = marker[shape].lower()
+            if shape == regular and not is_fenced:
+                place = min(speakers.setdefault(label, len(speakers) + 1), 3)
+                speaker, speaking = 4 if label == speaking else place, label
+            name = 1 + zlib.crc32(label.encode()) % (_FEATURES["name"] - 1)
+            rows += name, speaker, 1 + (shape == regular)
+        values = np.zeros((len(marked), 3), np.int64)
+        values[marked] = np.array(rows, np.int64).reshape(-1, 3)
+        return values
+
+    def states(self, openings: pa.Array, roles: Sequence[str]) -> np.ndarray:
+        """Return the state that the openings give each line; negative where they give none."""
+        turns = pc.list_flatten(openings)
+        line, role, marked = (pc.struct_field(turns, name) for name in ("line", "role", "marked"))
+        owner = np.repeat(np.arange(len(openings)), pc.list_value_length(openings).fill_null(0))
+        line = line.fill_null(-1).to_numpy()
+        usable = np.flatnonzero((line >= 0) & (line < np.diff(self.bounds)[owner]))
+        # Of several openings on one line the last counts. A line without any reads the last entry.
+        opening = np.full(len(self.texts), -1)
+        np.maximum.at(opening, self.bounds[owner[usable]] + line[usable], usable)
+        opening = opening[self.numbers]
+        role = np.append(pc.index_in(role, pa.array(roles, role.type)).fill_null(-1), -1)
+        phase = np.append(np.where(marked.fill_null(False), _MARKED, _UNMARKED), _CONTINUED)
+        sets_role = (opening >= 0) | self.is_first
+        latest = np.maximum.accumulate(np.where(sets_role, np.arange(len(opening)), 0))
+        return role[opening[latest]] * len(_PHASES) + phase[opening]
+
+
+def viterbi(
+    start: np.ndarray,
+    transitions: np.ndarray,
+    emissions: np.ndarray,
+    offsets: np.ndarray | None = None,
+) -> list[int]:
+    """Return the likeliest states, from log probabilities; ties go to the lower state.
+
+    ``offsets`` cuts the emissions into independent sequences, which advance side by side.
+    """
     if not len(emissions):
         return []
-    best, came_from = start + emissions[0], np.zeros(emissions.shape, np.int16)
-    for step in range(1, len(emissions)):
-        ways = best[:, None] + transitions
-        came_from[step] = ways.argmax(axis=0)
-        best = ways.max(axis=0) + emissions[step]
-    path = [int(best.argmax())]
-    for choices in came_from[:0:-1]:
-        path.append(int(choices[path[-1]]))
-    return path[::-1]
+    offsets = np.array([0, len(emissions)]) if offsets is None else offsets
+    lengths = np.diff(offsets)
+    # With the longest first, the sequences that reach a step are always the first ones.
+    firsts = offsets[np.argsort(-lengths)]
+    reaching = (len(lengths) - np.cumsum(np.bincount(lengths))[:-1]).tolist()
+    best, came_from = start + emissions[firsts[: reaching[0]]], np.zeros(emissions.shape, np.int16)
+    for step, count in enumerate(reaching[1:], 1):
+        places, ways = firsts[:count] + step, best[:count].T[:, :, None] + transitions[:, None]
+        came_from[places] = ways.argmax(axis=0)
+        best[:count] = ways.max(axis=0) + emissions[places]
+    states, path = best.argmax(axis=1), np.empty(len(emissions), np.int64)
+    for step, count in reversed(list(enumerate(reaching))):
+        places = firsts[:count] + step
+        path[places] = states[:count]
+        states[:count] = came_from[places, states[:count]]
+    return path.tolist()
 
 
 @dataclass(frozen=True)
@@ -121,20 +179,27 @@ class TranscriptModel:
 
     def parse(self, transcript: str) -> list[tuple[str, str]]:
         """Return the role and the text of each turn of one transcript."""
-        lines = _Lines(transcript)
-        emissions = sum(self.emissions[feature] for feature in lines.features().T)
-        emissions[[not marker for marker in lines.markers], _MARKED :: len(_PHASES)] = -np.inf
-        states = viterbi(self.start, self.transitions, emissions)
+        return [(turn["role"], turn["text"]) for turn in self.parse_all([transcript])[0].as_py()]
 
-        turns, stop = [], len(lines.texts)
-        for number, marker, state in reversed(list(zip(lines.numbers, lines.markers, states))):
-            role, phase = divmod(state, len(_PHASES))
-            if phase != _CONTINUED:
-                text = "\n".join(lines.texts[number:stop])
-                spoken = text[marker.end() :] if phase == _MARKED else text
-                turns.append((self.roles[role], spoken.strip()))
-                stop = number
-        return turns[::-1]
+    def parse_all(self, transcripts: Sequence[str]) -> pa.ListArray:
+        """Return for each transcript its turns, each a ``role`` and a ``text``."""
+        lines = _Lines(transcripts)
+        emissions = sum(self.emissions[feature] for feature in lines.features().T)
+        emissions[~lines.has_marker, _MARKED :: len(_PHASES)] = -np.inf
+        states = viterbi(self.start, self.transitions, emissions, lines.offsets)
+        role, phase = np.divmod(np.array(states, np.int64), len(_PHASES))
+
+        opening, texts = np.flatnonzero(phase != _CONTINUED), lines.texts
+        marked = np.flatnonzero(phase == _MARKED)
+        for place, number in zip(marked.tolist(), lines.numbers[marked].tolist()):
+            texts[number] = texts[number][lines.markers[place].end() :]
+        # A transcript's last turn may run into the blank lines that start the next; they go again.
+        cuts = pairwise([*lines.numbers[opening].tolist(), len(texts)])
+        spoken = pa.array(["\n".join(texts[at:stop]).strip() for at, stop in cuts], pa.string())
+        speakers = pa.array(self.roles, pa.string()).take(role[opening])
+        turns = pa.StructArray.from_arrays([speakers, spoken], ["role", "text"])
+        offsets = pa.array(np.searchsorted(opening, lines.offsets), pa.int32())
+        return pa.ListArray.from_arrays(offsets, turns)
 
 
 def fit_transcript_model(labelled: DataFrame, roles: Sequence[str] = ROLES) -> TranscriptModel:
@@ -145,32 +210,26 @@ def fit_transcript_model(labelled: DataFrame, roles: Sequence[str] = ROLES) -> T
     rows count again. Without any rows, all roles are equally likely.
     """
     states, features = len(roles) * len(_PHASES), int(_FEATURE_STARTS[-1])
-
-    def events(transcript: str, openings: list[dict]) -> Iterator[tuple[int, int]]:
-        lines, opened = _Lines(transcript), {turn["line"]: turn for turn in openings if turn}
-        role, before = None, states
-        for number, columns in zip(lines.numbers, lines.features().tolist()):
-            phase, state = _CONTINUED, None
-            if turn := opened.get(number):
-                role, phase = turn["role"], _MARKED if turn["marked"] else _UNMARKED
-            if role in roles:
-                state = roles.index(role) * len(_PHASES) + phase
-                columns += [] if before is None else [features + before]
-                yield from ((state, column) for column in columns)
-            before = state
+    shape = states, features + states + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counted = Counter()
-        for batch in batches:
-            for transcript, openings in zip(*batch.columns):
-                counted.update(events(transcript.as_py(), openings.as_py() or []))
-        rows = np.array([(*event, times) for event, times in counted.items()], np.int64)
-        yield pa.record_batch(list(rows.reshape(-1, 3).T), ["state", "column", "times"])
+        counted = np.zeros(shape, np.int64)
+        for transcripts, openings in (batch.columns for batch in batches):
+            for rows in slices(pc.binary_length(transcripts), _SLICE_BYTES):
+                lines = _Lines(transcripts[rows].to_pylist())
+                state = lines.states(openings[rows], roles)
+                before = np.where(lines.is_first, states, np.roll(state, 1))
+                taught, moved = state >= 0, (state >= 0) & (before >= 0)
+                np.add.at(counted, (state[taught, None], lines.features()[taught]), 1)
+                np.add.at(counted, (state[moved], features + before[moved]), 1)
+        yield pa.record_batch(
+            [*counted.nonzero(), counted[counted > 0]], ["state", "column", "times"]
+        )
 
     partial = labelled.select(whole_text("transcript").alias("transcript"), "openings").mapInArrow(
         count, "state bigint, column bigint, times bigint"
     )
-    counts = np.zeros((states, features + states + 1))
+    counts = np.zeros(shape)
     for state, column, times in partial.groupBy("state", "column").sum("times").collect():
         counts[state, column] = times
     return TranscriptModel.from_counts(roles, counts)
@@ -184,9 +243,9 @@ def parse_turns(model: TranscriptModel, transcript: Column | str) -> Column:
     """
 
     def parse(transcripts: pa.Array) -> pa.Array:
-        return pa.array(map(model.parse, transcripts.to_pylist()), pa.list_(_TURN))
+        return model.parse_all(transcripts.to_pylist())
 
-    return map_texts(transcript, parse, "array<struct<role string, text string>>")
+    return map_texts(transcript, parse, "array<struct<role string, text string>>", _SLICE_BYTES)
 
 
 def render_turns(turns: Column | str) -> Column:
@@ -197,7 +256,8 @@ def render_turns(turns: Column | str) -> Column:
     """
 
     def framed(turn: Column) -> Column:
-        text = F.regexp_replace(turn["text"], r"<\|(im_start|im_end)\|>", "<$1>")
+        disarmed = F.regexp_replace(turn["text"], r"<\|(im_start|im_end)\|>", "<$1>")
+        text = F.when(turn["text"].contains("<|im_"), disarmed).otherwise(turn["text"])
         return F.concat_ws("", F.lit(TURN_START), turn["role"], F.lit("\n"), text, F.lit(TURN_END))
 
     return F.concat_ws("\n", F.transform(turns, framed))

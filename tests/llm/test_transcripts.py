@@ -55,6 +55,34 @@ def test_viterbi_finds_the_likeliest_of_all_paths():
         assert viterbi(start, moves, emitted) == list(best)
 
 
+def test_sequences_decoded_side_by_side_get_the_paths_that_they_get_alone():
+    random_numbers = np.random.default_rng(2)
+    offsets = np.cumsum([0, 0, 3, 1, 0, 40, 3, 7, 0])
+    # Whole numbers make many ties.
+    sizes = 4, (4, 4), (offsets[-1], 4)
+    start, moves, emitted = (random_numbers.normal(size=size).round() for size in sizes)
+    alone = [viterbi(start, moves, emitted[first:stop]) for first, stop in pairwise(offsets)]
+    assert viterbi(start, moves, emitted, offsets) == [state for path in alone for state in path]
+
+
+def test_transcripts_parsed_together_do_not_affect_each_other(model):
+    awkward = ["", "User: open\n```", " \n\n[Kim] hi\r\n[Lee] ho\n\n", "\n", "### Kim", "plain\0"]
+    texts = [text for seed in range(20) for text in (chat(seed, NAMES, True)[0], awkward[seed % 6])]
+    together = model.parse_all(texts).to_pylist()
+    assert [[tuple(turn.values()) for turn in turns] for turns in together] == [
+        model.parse(text) for text in texts
+    ]
+
+
+def test_openings_teach_nothing_about_the_lines_of_another_transcript(spark):
+    taught = ("User: hi\nmore", [(0, "tool", False), (0, "user", True), (2, "system", True)])
+    untaught = ("Bot: ho\n\nmore", [(-1, "system", True), (1, "assistant", True)])
+    both = fit_transcript_model(frame(spark, LABELLED, [taught, untaught]).coalesce(1))
+    alone = fit_transcript_model(frame(spark, LABELLED, [(taught[0], [(0, "user", True)])]))
+    for name in ("start", "transitions", "emissions"):
+        np.testing.assert_array_equal(getattr(both, name), getattr(alone, name))
+
+
 @pytest.mark.parametrize("names", [NAMES, {"user": "Kim Lee", "assistant": "Helpdesk"}])
 def test_held_out_chats_are_recovered_even_with_unknown_speakers(spark, model, names):
     chats = [chat(seed, names, "system" in names and seed % 2 == 0) for seed in range(1000, 1300)]
