@@ -6,7 +6,7 @@ many tasks. ``subscriber_table`` chooses the first unless one account has swolle
 """
 
 import math
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from churnlens.schemas import ddl
 from churnlens.sources.warehouse import Release, Warehouse
 
 BUCKET_BYTES = 256 << 20
+BUCKET_ROWS = 1_000_000
 LEAST_BUCKETS = 4
 
 # A bucket with more than this many times the mean number of rows would hold up its stage.
@@ -31,6 +32,15 @@ def bucket_count(sources: Iterable[DataFrame]) -> int:
     return max(math.ceil(largest / BUCKET_BYTES), LEAST_BUCKETS)
 
 
+def table_bucket_count(tables: Collection[DataFrame]) -> int:
+    """Size the buckets of typed tables by their rows as well as their files.
+
+    A task sorts a bucket's rows in memory, where they take many times their size in Parquet.
+    """
+    most_rows = max(table.count() for table in tables)
+    return max(math.ceil(most_rows / BUCKET_ROWS), bucket_count(tables))
+
+
 def _catalog_name(folder: str) -> str:
     return folder.rsplit("/", 1)[-1]
 

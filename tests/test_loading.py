@@ -142,6 +142,17 @@ def test_the_number_of_buckets_follows_the_largest_file(warehouse, tmp_path, mon
     assert [warehouse.entry(name)["buckets"] for name in RAW_TABLES] == [7] * 4
 
 
+def test_buckets_stay_small_however_well_the_rows_compress(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(layout, "BUCKET_ROWS", 500)
+    rows, path = [(f"subscriber {n % 1000}",) for n in range(5000)], str(tmp_path / "logs")
+    table(spark, "user_logs", rows).write.parquet(path)
+    organise_by_subscriber(warehouse, {"user_logs": spark.read.parquet(path)})
+    files = warehouse.read("user_logs").withColumn("file", F.input_file_name()).groupBy("file")
+    sizes = [size for _, size in files.count().collect()]
+    assert warehouse.entry("user_logs")["buckets"] == 10
+    assert sum(sizes) == len(rows) and max(sizes) < 750
+
+
 @pytest.mark.parametrize("hot_rows", [0, 5000])
 def test_buckets_spare_all_shuffles_unless_one_is_swollen(spark, warehouse, as_if_large, hot_rows):
     names = ("billing_transactions", "user_logs")
