@@ -8,7 +8,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlens.models.boosting import BoostingSettings, encoded, prepare
+from churnlens.models.boosting import BoostingSettings, encoded, prepare, suits_histograms
+from churnlens.models.histograms import fit_by_histograms
+from churnlens.models.scoring import churn_probability
 from churnlens.models.splits import stratified_folds
 from churnlens.operators.evaluation import ranking_quality
 from churnlens.operators.stacking import stacked
@@ -42,10 +44,15 @@ def cross_validate(
         depth, rate_pct, fold = trial
         preparation, matrix = prepared[fold - 1]
         settings = replace(base, max_depth=depth, learning_rate=rate_pct / 100)
-        fitted = settings.classifier().fit(matrix)
-        return fitted.transform(encoded(folded.where(F.col("fold") == fold), preparation)).select(
+        held_out = folded.where(F.col("fold") == fold)
+        if suits_histograms(matrix):
+            score = churn_probability(fit_by_histograms(matrix, preparation, settings, version=0))
+        else:
+            held_out = settings.classifier().fit(matrix).transform(encoded(held_out, preparation))
+            score = vector_to_array(F.col("probability"))[1]
+        return held_out.select(
             *(F.lit(value).alias(name) for name, value in zip([*_SETTING, "fold"], trial)),
-            vector_to_array(F.col("probability"))[1].alias("churn_probability"),
+            score.alias("churn_probability"),
             F.col("is_churn").alias("outcome"),
         )
 
