@@ -23,12 +23,23 @@ from churnlens.models.boosting import BoostingSettings, as_tree_model, fit_model
 from churnlens.models.preparation import Preparation, learn_fills
 from churnlens.models.registry import TREES, model_versions, published_model
 from churnlens.models.scoring import churn_probability
-from churnlens.models.splits import stratified_folds, stratified_split
+from churnlens.models.splits import stratified_folds, stratified_split, with_lot
+from churnlens.operators import history
 from churnlens.plans.training import queries
 from churnlens.schemas import CATEGORICAL_FEATURES, FEATURE_DEFAULTS, NUMERIC_FEATURES, RAW_TABLES
 from churnlens.sources.key_value import FileStore
 from churnlens.sources.tables import read_tables
-from tests.support import AS_OF, feature_rows, mean_log_loss, pairwise_auc, rows_of, stopped, table
+from tests.support import (
+    AS_OF,
+    feature_rows,
+    frame,
+    mean_log_loss,
+    pairwise_auc,
+    plan_of,
+    rows_of,
+    stopped,
+    table,
+)
 
 # For tests of what happens around a fit; the production settings have a test of their own.
 FEW_TREES = BoostingSettings(trees=4, max_depth=3)
@@ -66,6 +77,24 @@ def test_a_labels_folds_differ_by_at_most_one_row(spark):
     assert sorted(sizes.values()) == [94, 94, 95, 107, 107, 107]
 
 
+def test_drawing_lots_parses_the_stored_documents_once(spark, as_if_large):
+    stored = "snapshot_id bigint, msno string, snapshot_date date, features string"
+    documents = frame(spark, stored, [(1, "repeated", AS_OF, '{"age": 30}')])
+    rows = history.training_rows(table(spark, "train_label", LABELS), documents)
+    plan = plan_of(with_lot(rows, ["msno", "is_churn"], seed=1))
+    assert plan.count("from_json(") == 1
+    # A sort samples its input first, which repeats all work since the last shuffle.
+    assert plan.index("Exchange") < plan.index("Join") < plan.index("from_json(")
+
+
+def test_many_copies_of_a_row_draw_their_own_lots_in_several_tasks(spark, as_if_large):
+    copies = spark.range(400_001).selectExpr("if(id < 0, null, 'repeated') AS msno")
+    drawn = with_lot(copies, ["msno"], seed=1)
+    assert drawn.select("lot").distinct().count() == 400_001
+    sizes = [rows for _, rows in drawn.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 400_001 and max(sizes) < 150_000
+
+
 def test_fills_and_vectors_come_from_the_training_rows(spark):
     seen = [{"age": 1, "city": "9"}, {"age": 2, "city": "10"}, {"age": 3}, {"age": 10}, {}]
     rows = feature_rows(spark, seen)
