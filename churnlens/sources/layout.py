@@ -8,7 +8,7 @@ many tasks. ``subscriber_table`` chooses the first unless one account has swolle
 import math
 from collections.abc import Collection, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from churnlens.errors import MissingDataError
@@ -45,6 +45,13 @@ def _catalog_name(folder: str) -> str:
     return folder.rsplit("/", 1)[-1]
 
 
+def _largest_bucket_rows(buckets: int) -> Column:
+    """Aggregate the rows of the fullest bucket. The sketch has room for all, so it is exact."""
+    bucket = F.pmod(F.hash("msno"), buckets)
+    fullest = F.call_function("approx_top_k", bucket, F.lit(1), F.lit(buckets))
+    return F.coalesce(F.get(fullest, 0)["count"], F.lit(0))
+
+
 def store_by_subscriber(
     release: Release, name: str, frame: DataFrame, buckets: int, hot: HotKeys | None = None
 ) -> int:
@@ -59,14 +66,18 @@ def store_by_subscriber(
         routed = frame.repartition(buckets, F.when(hot.is_hot(), anywhere).otherwise(F.col("msno")))
     else:
         routed = frame.hint("rebalance", buckets, "msno")
-    writer = routed.write.bucketBy(buckets, "msno").sortBy(*order)
+    # Rows are counted after the shuffle, where a task that runs again is not counted twice.
+    written = Observation()
+    counted = routed.observe(
+        written, F.count("*").alias("rows"), _largest_bucket_rows(buckets).alias("largest")
+    )
+    writer = counted.write.bucketBy(buckets, "msno").sortBy(*order)
     writer.saveAsTable(_catalog_name(folder), format="parquet", path=folder)
 
-    stored = release.spark.read.schema("msno string").parquet(folder)
-    sizes = [rows for _, rows in stored.groupBy(F.pmod(F.hash("msno"), buckets)).count().collect()]
-    is_even = max(sizes, default=0) * buckets <= _SWOLLEN * sum(sizes)
+    sizes = written.get
+    is_even = sizes["largest"] * buckets <= _SWOLLEN * sizes["rows"]
     release.link(name, dict(frame.dtypes), [folder], buckets=buckets, order=order, is_even=is_even)
-    return sum(sizes)
+    return sizes["rows"]
 
 
 def bucketed_table(warehouse: Warehouse, name: str) -> DataFrame:

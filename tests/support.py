@@ -153,3 +153,18 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 def plan_of(result: DataFrame) -> str:
     """Return a frame's physical plan as text."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Give a list that, after the block, holds the plan of each query that the block ran."""
+
+    def plans_after(number: int) -> Iterator[tuple[int, str]]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        runs = spark._jsparkSession.sharedState().statusStore().executionsList().reverseIterator()
+        while runs.hasNext() and (run := runs.next()).executionId() > number:
+            yield run.executionId(), run.physicalPlanDescription()
+
+    plans, (last, _) = [], next(plans_after(-1), (-1, ""))
+    yield plans
+    plans.extend(plan for _, plan in plans_after(last))

@@ -20,7 +20,7 @@ from churnlens.sources.csv_files import read_by_name, read_by_position
 from churnlens.sources.database import Database
 from churnlens.sources.layout import bucketed_table, subscriber_rows
 from churnlens.sources.manifest import build_manifest
-from tests.support import assert_rows, frame, plan_of, rows_of, table
+from tests.support import assert_rows, executed_plans, frame, plan_of, rows_of, table
 
 FILES = {
     "train_label": "msno,is_churn\na,1\nb,0\n",
@@ -175,6 +175,36 @@ def test_ingested_tables_are_fetched_and_joined_by_bucket(warehouse, tmp_path, a
     assert "Exchange" not in plan_of(logs.join(labels, "msno"))
 
 
+def test_ingesting_scans_each_file_once_and_reads_nothing_back(spark, warehouse, tmp_path):
+    paths = write_files(tmp_path, FILES | {"train_label": "msno,is_churn\n"})
+    with executed_plans(spark) as plans:
+        assert ingest_csv_files(warehouse, paths) == ROW_COUNTS | {"train_label": 0}
+    assert sum("Scan csv" in plan for plan in plans) == len(paths)
+    assert not any("Scan parquet" in plan for plan in plans)
+
+
+@pytest.mark.parametrize(
+    "ids, buckets",
+    [
+        ([], 4),
+        ([None, None, "", "a", "a"], 1),
+        ([None] * 50 + list("abcdefgh"), 4),
+        ([None, ""] + [str(n) for n in range(600)] * 2, 24),
+    ],
+)
+def test_counts_taken_while_writing_are_those_of_the_stored_rows(spark, warehouse, ids, buckets):
+    labels = table(spark, "train_label", zip(ids))
+    with warehouse.release() as release:
+        assert layout.store_by_subscriber(release, "train_label", labels, buckets) == len(ids)
+
+    stored = warehouse.read("train_label")
+    assert_rows(stored.select("msno"), zip(ids))
+    sizes = stored.groupBy(F.pmod(F.hash("msno"), buckets)).count().collect()
+    largest = max((rows for _, rows in sizes), default=0)
+    assert stored.select(layout._largest_bucket_rows(buckets)).first() == (largest,)
+    assert warehouse.entry("train_label")["is_even"] == (largest * buckets <= 2 * len(ids))
+
+
 def test_a_missing_file_fails_the_whole_ingest(warehouse, tmp_path):
     paths = write_files(tmp_path, FILES) | {"members": str(tmp_path / "absent.csv")}
     with pytest.raises(MissingDataError):
