Merge whole records when external_store_publish reads back

Symptom: Reading the file store back held far more in each task than the records themselves, so external_store_publish spilled once memory was short.
Evidence: Every record was exploded into a row per field, sorted, and gathered again by a second aggregation. That stage held 84 MB in a task on 0.03 GB of input; no other held more than 35 MB.
Fix: FileStore.read sorts whole records once, drops those that the next publication overwrites, and lays what is left of each key over each other.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1061 -> 977 s, shuffle 1.12 -> 1.12 GB, spill 0.51 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 35 -> 18 s, peak JVM execution memory of a task 671 -> 243 MB; at 6 GB of input CPU 4122 -> 3792 s, shuffle 6.89 -> 6.89 GB, spill 11.01 -> 0.00 GB, read 3.01 -> 3.01 GB, longest task 53 -> 60 s, peak JVM execution memory of a task 1074 -> 470 MB; with hot keys, at 1 GB of input CPU 1032 -> 932 s, shuffle 1.12 -> 1.12 GB, spill 0.51 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 29 -> 17 s, peak JVM execution memory of a task 671 -> 243 MB.

@@ -9,7 +9,7 @@ from typing import Protocol
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions.numbers import sum_or_zero
@@ -65,6 +65,30 @@ def _write_file(folder: str, records: Records) -> None:
     files.move(f"{path}/_{name}", f"{path}/{name}")
 
 
+def _laid_over(new: Column, old: Column) -> Column:
+    return F.map_concat(new, F.map_filter(old, lambda name, _: ~F.map_contains_key(new, name)))
+
+
+def _current_records(published: DataFrame) -> DataFrame:
+    """Merge each key's records, newest on top, with one sort of whole records.
+
+    A record is dropped first if the next one overwrites all its fields. However often the same
+    fields are published, only one record of them is then left to merge.
+    """
+    fields = F.col("field_values")
+    newest_first = Window.partitionBy("store_key").orderBy(F.desc("publication"))
+    surviving = F.array_except(F.map_keys(fields), F.map_keys(F.lag(fields).over(newest_first)))
+    older = F.collect_list(fields).over(newest_first.rowsBetween(1, Window.unboundedFollowing))
+    return (
+        published.where(F.size(fields) > 0)
+        .withColumn("is_overwritten", F.array_size(surviving).eqNullSafe(0))
+        .where(~F.col("is_overwritten"))
+        .withColumns({"recency": F.row_number().over(newest_first), "older": older})
+        .where(F.col("recency") == 1)
+        .select("store_key", F.reduce("older", fields, _laid_over).alias("field_values"))
+    )
+
+
 @dataclass(frozen=True)
 class FileStore:
     """A key-value store in a shared folder, to stand in where no server may run.
@@ -84,13 +108,4 @@ class FileStore:
     def read(self) -> DataFrame:
         """Return every ``store_key`` that has any field, with its current ``field_values``."""
         columns = TABLES["online_features"] | {"publication": "int"}
-        return (
-            self.spark.read.schema(ddl(columns))
-            .parquet(self.folder)
-            .repartition("store_key")
-            .select("store_key", "publication", F.explode("field_values"))
-            .groupBy("store_key", "key")
-            .agg(F.max_by("value", "publication").alias("value"))
-            .groupBy("store_key")
-            .agg(F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("field_values"))
-        )
+        return _current_records(self.spark.read.schema(ddl(columns)).parquet(self.folder))

@@ -21,6 +21,7 @@ from churnlens.schemas import FEATURE_DEFAULTS
 from churnlens.sources.key_value import FileStore, copy_store, push_records
 from tests.support import (
     AS_OF,
+    arrive,
     assert_matches_sql,
     assert_rows,
     plan_of,
@@ -113,6 +114,34 @@ def test_an_external_store_keeps_other_fields_and_takes_repeats(spark, tmp_path)
     assert records == dict([STORE[0], STORE[2], STORE[4], ("nulls", {"age": ""})])
 
 
+def test_each_field_of_an_external_store_has_the_value_published_last(spark, tmp_path):
+    publications = [
+        [("a", {"x": "1", "y": "1", "z": "1"}), ("b", {"x": "1"}), (None, {"x": "1"}), ("c", {})],
+        [("a", {"x": "2"}), ("b", {"x": "2", "y": "2"}), (None, {"y": "2"})] * 2,
+        [("a", {"y": "3"}), ("b", {"y": None, "x": ""})],
+        [("a", {"w": "4"}), ("b", {}), ("", {"": "4"})],
+    ]
+    for number, records in enumerate(publications):
+        arrive(tmp_path / f"publication={number}", ONLINE_STORE, records)
+
+    stored = FileStore(spark, str(tmp_path)).read().collect()
+    assert len(stored) == 4
+    assert dict(stored) == {
+        "a": {"w": "4", "x": "2", "y": "3", "z": "1"},
+        "b": {"x": "", "y": None},
+        "": {"": "4"},
+        None: {"x": "1", "y": "2"},
+    }
+
+
+def test_an_external_store_is_read_with_one_sort_of_whole_records(spark, tmp_path):
+    store = FileStore(spark, str(tmp_path / "store"))
+    copy_store(table(spark, ONLINE_STORE, STORE), store)
+    plan = plan_of(online.stored_fields(store.read()))
+    assert "Generate" not in plan and "Aggregate" not in plan
+    assert plan.count("Exchange") == plan.count("Sort [") == plan.count("map_concat") == 1
+
+
 def test_few_keys_reach_the_scan_of_the_store_and_many_lose_nothing(spark, warehouse, monkeypatch):
     publish(warehouse, online_features=STORE)
     store = warehouse.read(ONLINE_STORE)
