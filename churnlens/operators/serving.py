@@ -52,8 +52,11 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
 
 
 def _requested_records(parsed: DataFrame, store: DataFrame) -> DataFrame:
-    """Decode each record that is asked for once, however many requests ask for it."""
-    asked_for = parsed.select("msno").distinct()
+    """Decode each record that is asked for once, however many requests ask for it.
+
+    A task holds only its share of the distinct ids; the far wider records pass by unsorted.
+    """
+    asked_for = parsed.select("msno").distinct().hint("shuffle_hash")
     records = decode_records(subscriber_records(store).join(asked_for, "msno"))
     return records.withColumn("is_readable", F.size("bad_fields") == 0)
 

@@ -24,6 +24,7 @@ from tests.support import (
     arrive,
     assert_matches_sql,
     assert_rows,
+    executed_plans,
     plan_of,
     publish,
     rows_of,
@@ -152,6 +153,34 @@ def test_few_keys_reach_the_scan_of_the_store_and_many_lose_nothing(spark, wareh
     assert pruned_store(store, asked).count() == len(STORE)
 
 
+@pytest.mark.parametrize(
+    "ids, kept, shuffles",
+    [
+        ([None], 0, False),
+        (["young", None, "young", ""], 1, False),
+        (["young", "older", "garbled"] * 10, len(STORE), False),
+        (["young"] * 30 + ["older"], 2, True),
+        (["young"] * 30 + ["older", "garbled"], len(STORE), True),
+    ],
+)
+def test_ids_are_shuffled_only_if_the_first_leave_pruning_open(
+    spark, monkeypatch, ids, kept, shuffles
+):
+    monkeypatch.setattr(online, "PUSHED_KEYS", 2)
+    store, asked = table(spark, ONLINE_STORE, STORE), table(spark, "train_label", zip(ids))
+    with executed_plans(spark) as plans:
+        pruned = pruned_store(store, asked)
+    assert any("Exchange" in plan for plan in plans) == shuffles
+    assert len(pruned.collect()) == kept
+
+
+def test_records_are_matched_against_hashed_ids_without_a_sort(spark, as_if_large):
+    plan = plan_of(responses(spark, "young", "older"))
+    lookup = plan[plan.index("ShuffledHashJoin") :]
+    assert "Inner, BuildRight" in lookup.splitlines()[0]
+    assert "Sort [msno" not in lookup
+
+
 def test_records_reach_an_external_store(spark, tmp_path):
     @contextmanager
     def connect():

@@ -9,6 +9,7 @@ from churnlens.errors import InvalidInputError, MissingDataError
 from churnlens.models.trees import Node
 from churnlens.operators.billing import billing_features
 from churnlens.operators.usage import usage_features
+from churnlens.session import temporary_settings
 from churnlens.sources.tables import stream_table
 from churnlens.streaming import deliveries, features, predictions, requests
 from churnlens.streaming.runner import publish_batches
@@ -62,6 +63,21 @@ def test_requests_are_answered_once_by_the_model_of_the_start(warehouse, arrivin
     )
 
 
+def test_the_shuffles_of_a_small_batch_end_in_one_file(spark, warehouse, arriving):
+    store = [record("a"), record(""), record("garbled", age="old")]
+    publish(warehouse, online_features=store, model_trees=[(1, 1, [Node(leaf_value=0.0)])])
+    statuses = [("a", 200), ("garbled", 500), ("absent", 404), (None, 422), ("", 422)] * 8
+    rows = [request(number, msno) for number, (msno, _) in enumerate(statuses)]
+    arrived = arriving("prediction_requests", *rows, *rows)
+    # So tiny a store would be broadcast, which leaves no shuffle to size.
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        requests.stream_predictions(arrived, warehouse).awaitTermination()
+
+    answers = warehouse.read(requests.RESPONSES)
+    assert_rows(answers.select("request_id", "status"), enumerate(code for _, code in statuses))
+    assert len(answers.inputFiles()) == 1
+
+
 def test_traffic_counts_each_request_and_subscriber_once(warehouse, arriving):
     def follow(*rows):
         arrived = arriving("prediction_requests", *rows)
